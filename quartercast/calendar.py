@@ -1,0 +1,111 @@
+"""The fiscal calendar that the reports cover."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+# Caps the calendar at 200 quarters, which is what makes it safe to broadcast.
+MAX_YEARS = 50
+
+
+def _first_of_month(year: int, month: int) -> date:
+    """The first day of a month whose number may lie outside 1 to 12."""
+    years, months = divmod(month - 1, 12)
+    return date(year + years, months + 1, 1)
+
+
+@dataclass(frozen=True)
+class Period:
+    """A span of whole months, both ends included."""
+
+    start: date
+    end: date
+
+    @property
+    def months(self) -> list[Period]:
+        """The months of the period, oldest first."""
+        count = (self.end.year - self.start.year) * 12 + self.end.month - self.start.month + 1
+        firsts = [_first_of_month(self.start.year, self.start.month + n) for n in range(count + 1)]
+        return [Period(first, after - timedelta(1)) for first, after in zip(firsts, firsts[1:])]
+
+
+@dataclass(frozen=True)
+class Quarter(Period):
+    """Three months of a fiscal year."""
+
+    fiscal_year: int
+    number: int
+
+    @property
+    def label(self) -> str:
+        """The quarter as the reports write it, such as ``FY27-Q2``."""
+        return f"FY{self.fiscal_year % 100:02d}-Q{self.number}"
+
+
+@dataclass(frozen=True)
+class FiscalCalendar:
+    """Consecutive fiscal years, each named for the calendar year in which it ends."""
+
+    first_year: int
+    years: int = 2
+    start_month: int = 2
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.start_month <= 12:
+            raise ValueError(f"start_month must be from 1 to 12, not {self.start_month}")
+        if not 1 <= self.years <= MAX_YEARS:
+            raise ValueError(f"years must be from 1 to {MAX_YEARS}, not {self.years}")
+
+    @classmethod
+    def around(cls, today: date, start_month: int = 2) -> FiscalCalendar:
+        """The fiscal year that holds ``today`` and the one before it."""
+        current_year = cls(today.year, start_month=start_month).year_of(today)
+        return cls(current_year - 1, start_month=start_month)
+
+    @property
+    def month_shift(self) -> int:
+        """The months to add to a date so that its calendar year and quarter are its fiscal ones."""
+        return (13 - self.start_month) % 12
+
+    @property
+    def start(self) -> date:
+        """The calendar's first day."""
+        return self.year(self.first_year).start
+
+    @property
+    def end(self) -> date:
+        """The calendar's last day."""
+        return self.year(self.first_year + self.years - 1).end
+
+    @property
+    def quarters(self) -> list[Quarter]:
+        """The calendar's quarters, oldest first."""
+        years = range(self.first_year, self.first_year + self.years)
+        return [self.quarter(year, number) for year in years for number in (1, 2, 3, 4)]
+
+    def year_of(self, day: date) -> int:
+        """The fiscal year that holds ``day``."""
+        return self.quarter_of(day).fiscal_year
+
+    def year(self, fiscal_year: int) -> Period:
+        """A fiscal year, inside or outside the calendar."""
+        return Period(self.quarter(fiscal_year, 1).start, self.quarter(fiscal_year, 4).end)
+
+    def quarter(self, fiscal_year: int, number: int) -> Quarter:
+        """A fiscal quarter, inside or outside the calendar."""
+        if not 1 <= number <= 4:
+            raise ValueError(f"a quarter's number must be from 1 to 4, not {number}")
+        first_month = 3 * number - 2 - self.month_shift
+        start = _first_of_month(fiscal_year, first_month)
+        end = _first_of_month(fiscal_year, first_month + 3) - timedelta(1)
+        return Quarter(start, end, fiscal_year, number)
+
+    def quarter_before(self, quarter: Quarter) -> Quarter:
+        """The quarter that ends where ``quarter`` starts."""
+        return self.quarter_of(quarter.start - timedelta(1))
+
+    def quarter_of(self, day: date) -> Quarter:
+        """The fiscal quarter that holds ``day``."""
+        shifted = _first_of_month(day.year, day.month + self.month_shift)
+        return self.quarter(shifted.year, (shifted.month + 2) // 3)

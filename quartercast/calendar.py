@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-# Caps the calendar at 200 quarters, which is what makes it safe to broadcast.
+# Caps the calendar at 200 quarters, which is what makes it safe to carry in a query as a constant.
 MAX_YEARS = 50
 
 

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = ","
 
 
-def chain_entries(chain: Column | str = "chain", separator: str = SEPARATOR) -> Column:
+def _without_padding(chain: str, separator: str) -> Column:
+    """The chain without spaces around its entries. Only chains with a space pay for the search."""
+    unpadded = F.regexp_replace(F.trim(chain), f" *({re.escape(separator)}) *", "$1")
+    return F.when(F.col(chain).contains(" "), unpadded).otherwise(F.col(chain))
+
+
+def chain_entries(chain: str = "chain", separator: str = SEPARATOR) -> Column:
     """The distinct, non-empty entries of a chain, trimmed of spaces. Null for a null chain."""
-    entries = F.split(F.trim(chain), rf" *\Q{separator}\E *")
+    entries = F.split(_without_padding(chain, separator), re.escape(separator))
     return F.array_distinct(F.array_remove(entries, ""))
 
 
@@ -18,5 +26,6 @@ def names_viewer(email: str) -> Column:
     """Whether a row's chain has ``email`` as a whole entry. An empty address matches every row."""
     if not email:
         return F.lit(True)
-    # The plain text search reaches the Parquet scan and spares most rows the split.
-    return F.col("chain").contains(email) & F.array_contains(chain_entries(), email)
+    fenced = F.concat(F.lit(SEPARATOR), _without_padding("chain", SEPARATOR), F.lit(SEPARATOR))
+    # The first test is implied by the second, but it is the one that reaches the Parquet scan.
+    return F.col("chain").contains(email) & fenced.contains(SEPARATOR + email + SEPARATOR)

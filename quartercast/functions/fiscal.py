@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,20 +80,25 @@ def calendar_months(calendar: FiscalCalendar) -> Column:
     )
 
 
+def quarter_records(calendar: FiscalCalendar) -> list[dict[str, Any]]:
+    """The calendar's quarters, oldest first; ``first_month`` is a ``month_index``."""
+    return [
+        {
+            "first_month": 3 * index,
+            "fq": quarter.label,
+            "fiscal_year": quarter.fiscal_year,
+            "fiscal_quarter": quarter.number,
+            "quarter_start": quarter.start,
+            "quarter_end": quarter.end,
+        }
+        for index, quarter in enumerate(calendar.quarters)
+    ]
+
+
 def calendar_quarters(calendar: FiscalCalendar) -> Column:
-    """The calendar's quarters as a constant array; ``first_month`` is a ``month_index``."""
+    """:func:`quarter_records` as a constant array."""
     return constant_rows(
-        (
-            {
-                "first_month": 3 * index,
-                "fq": quarter.label,
-                "fiscal_year": quarter.fiscal_year,
-                "fiscal_quarter": quarter.number,
-                "quarter_start": quarter.start,
-                "quarter_end": quarter.end,
-            }
-            for index, quarter in enumerate(calendar.quarters)
-        ),
+        quarter_records(calendar),
         "first_month int, fq string, fiscal_year int, fiscal_quarter int, "
         "quarter_start date, quarter_end date",
     )

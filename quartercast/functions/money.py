@@ -10,11 +10,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-# The type of a sum of amounts. Derived totals are cast back to it, because at the maximum of 38
-# digits Spark drops decimals when it has to fit two decimal types into one column.
-TOTAL = DecimalType(28, 2)
 
 
 def _column(value: Column | str) -> Column:

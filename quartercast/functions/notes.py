@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -92,13 +93,13 @@ def tagged_date(notes: str, tag: str) -> Column:
     return F.try_to_date(F.get(written, 0), "d-MMM-yyyy")
 
 
-def bracketed_text(notes: str) -> Column:
+def _bracketed_text(notes: str) -> Column:
     """What lies between the first ``[`` and the last ``]`` of each line, one line each."""
     spans = F.regexp_extract_all(notes, F.lit(r"(?md)^[^\[\n]*+\[(.*)\]"))
     return F.array_join(spans, "\n")
 
 
-def opening_words(notes: str) -> Column:
+def _opening_words(notes: str) -> Column:
     """The words in which an opening date would stand, without ordinal endings such as ``22nd``.
 
     One leading line of #tags is skipped. No spelling spans more than three words.
@@ -107,23 +108,29 @@ def opening_words(notes: str) -> Column:
     return F.regexp_replace(words, rf"(?<=\d)(?:st|nd|rd|th){_WORD_END}", "")
 
 
-def note_date(bracketed: str, opening: str, default_year: int) -> Column:
+def note_date(notes: str, default_year: int) -> Column:
     """The date that a note gives for itself: that of the first spelling to yield a real date.
 
-    ``bracketed`` and ``opening`` name columns that hold :func:`bracketed_text` and
-    :func:`opening_words`. They are separate columns so that a long note is scanned twice, and not
-    once per spelling. A date without a year falls in ``default_year``.
+    A date in square brackets wins over one at the start. Without a year it is in ``default_year``.
     """
-    places = [(bracketed, "", BRACKETED_SPELLINGS), (opening, r"\A", OPENING_SPELLINGS)]
     return F.coalesce(
-        *(
-            _parse(F.regexp_substr(text, F.lit(start + spelling.shape)), spelling, default_year)
-            for text, start, spellings in places
-            for spelling in spellings
-        )
+        _first_date(_bracketed_text(notes), "", BRACKETED_SPELLINGS, default_year),
+        _first_date(_opening_words(notes), r"\A", OPENING_SPELLINGS, default_year),
     )
 
 
+def _first_date(
+    text: Column, start: str, spellings: Sequence[DateSpelling], default_year: int
+) -> Column:
+    def first_date(found: Column) -> Column:
+        written = (F.regexp_substr(found, F.lit(start + spelling.shape)) for spelling in spellings)
+        return F.coalesce(*(_parse(*pair, default_year) for pair in zip(written, spellings)))
+
+    # Mapping over one element extracts the text once rather than once per spelling. It also keeps
+    # the spellings out of the generated code, which would grow too long for the JVM to compile.
+    return F.get(F.transform(F.array(text), first_date), 0)
+
+
 def _parse(written: Column, spelling: DateSpelling, default_year: int) -> Column:
     pattern = spelling.pattern
     if spelling.separator:

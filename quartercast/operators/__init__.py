@@ -1,5 +1,6 @@
 """The report logic, as functions from DataFrames to DataFrames.
 
-Operators know nothing about folders or stored tables, never read the clock and never change a
-session setting. They are lazy, except the two graph walks in ``graphs``.
+Operators know nothing about sources or stored tables, never read the clock and never change a
+session setting. Most are lazy. The few that need an intermediate result twice, or its size, write
+it to the cluster's checkpoint folder.
 """

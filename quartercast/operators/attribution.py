@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.chains import SEPARATOR, chain_entries
-from quartercast.functions.money import sums
+from quartercast.operators.relational import sum_by
 
 
 def _per_address(rows: DataFrame, separator: str) -> DataFrame:
@@ -39,10 +39,8 @@ def sum_by_member(
     a top manager reaches the join with one row per key. Managers get their organisation's total;
     adding across members therefore counts a row several times.
     """
-    per_chain = rows.groupBy("chain", *keys).agg(*sums(measures))
-    types = dict(per_chain.dtypes)
-    totals = (F.sum(name).cast(types[name]).alias(name) for name in measures)
-    per_address = _per_address(per_chain, separator).groupBy("email", *keys).agg(*totals)
+    per_chain = sum_by(rows, ["chain", *keys], measures)
+    per_address = sum_by(_per_address(per_chain, separator), ["email", *keys], measures)
     return per_address.join(members, "email")
 
 
@@ -51,29 +49,31 @@ def attribute_by_substring(rows: DataFrame, members: DataFrame) -> DataFrame:
 
     This looser rule also credits ``ann@example.com`` for ``joann@example.com``; ``is_exact`` is
     false for such credits. Rather than test every address against every chain, it cuts each
-    distinct chain into the pieces that are as long as some address, and joins on equality.
+    distinct entry into the pieces that are as long as some address, and joins on equality.
     """
     addresses = members.where(F.col("email") != "")
-    chains = rows.select("chain").distinct()
     spans_entries = F.col("email").contains(SEPARATOR)
-    # An address without the separator lies within one entry, and entries have few such pieces.
-    entries = chains.withColumn("text", F.explode(F.array_distinct(F.split("chain", SEPARATOR))))
-    pieces = _pieces(entries, addresses.where(~spans_entries)).union(
-        _pieces(chains.withColumn("text", F.col("chain")), addresses.where(spans_entries))
-    )
-    credits = pieces.join(addresses, "email").distinct()
-    is_exact = F.array_contains(chain_entries(), F.col("email"))
-    return rows.join(credits.withColumn("is_exact", is_exact), "chain")
-
-
-def _pieces(texts: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each ``text`` cut at every position to every length that one of the addresses has."""
-    lengths = addresses.select(F.collect_set(F.length("email"))).scalar()
-    last_start = F.length("text") - F.col("width") + 1
-    return (
-        texts.withColumn("widths", lengths)
+    # The whole chain stands beside its entries, for addresses that hold the separator themselves.
+    parts = F.array_distinct(F.array_append(F.split("chain", SEPARATOR), F.col("chain")))
+    chain_parts = rows.select("chain").distinct().withColumn("part", F.explode(parts))
+
+    def widths(of: Column) -> Column:
+        return addresses.select(F.collect_set(F.when(of, F.length("email")))).scalar()
+
+    is_whole_chain = F.col("part").contains(SEPARATOR)
+    last_start = F.length("part") - F.col("width") + 1
+    found = (
+        chain_parts.select("part")
+        .distinct()
+        .withColumn(
+            "widths", F.when(is_whole_chain, widths(spans_entries)).otherwise(widths(~spans_entries))
+        )
         .withColumn("width", F.explode("widths"))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("chain", F.substr("text", "start", "width").alias("email"))
+        .select("part", F.substr("part", "start", "width").alias("email"))
+        .join(addresses, "email")
     )
+    credits = chain_parts.join(found, "part").drop("part").distinct()
+    is_exact = F.array_contains(chain_entries(), F.col("email"))
+    return rows.join(credits.withColumn("is_exact", is_exact), "chain")

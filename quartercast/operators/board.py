@@ -15,6 +15,7 @@ from quartercast.functions.money import ratio, zero_filled
 from quartercast.operators import blockers, deals, movement, ramp, rules
 from quartercast.operators.attribution import attribute_to_chain, sum_by_member
 from quartercast.settings import Scope, Settings
+from quartercast.sources.schemas import SCHEMAS
 
 FINDING_COLUMNS = (
     "deal_id",
@@ -37,9 +38,9 @@ _NOT_APPLICABLE = "N/A"
 def deal_findings(
     open_deals: DataFrame, blocker_summary: DataFrame, deal_movement: DataFrame, settings: Settings
 ) -> DataFrame:
-    """One row per open deal, with its chain, blockers, movement, note findings and rule results.
+    """Add to each open deal its blockers, movement, note findings and rule results.
 
-    The notes are read before the joins, so the long texts are never shuffled.
+    The notes are read before the joins, so a report that doesn't show them never shuffles them.
     """
     limits = settings.thresholds
     return (
@@ -53,7 +54,6 @@ def deal_findings(
         .transform(movement.with_movement, deal_movement)
         .join(blocker_summary, "deal_id", "left")
         .withColumns(zero_filled(["blocked_count", "friction_count"]))
-        .select(*FINDING_COLUMNS, "chain")
     )
 
 
@@ -63,34 +63,28 @@ def enriched_deals(findings: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def deal_board(
-    enriched: DataFrame,
-    open_deals: DataFrame,
+    findings: DataFrame,
     approval_summary: DataFrame,
+    members: DataFrame,
     calendar: FiscalCalendar,
     cutoff: Column,
 ) -> DataFrame:
     """One wide row per deal and responsible address: findings, attributes, ramp and approvals.
 
-    Members who share an address share a row, under the lowest of their user ids.
+    Members who share an address share a row, under the lowest of their user ids. A deal's row is
+    complete before it fans out to them.
     """
-    # A window holds the members that one chain names.
-    namesakes = Window.partitionBy("deal_id", "email")
-    attributes = [column for column in open_deals.columns if column not in FINDING_COLUMNS]
-    source = F.nullif(F.trim("migration_source"), F.lit(""))
-    details = (
-        ramp.with_levels(open_deals, calendar, cutoff)
-        .select("deal_id", *attributes, *ramp.quarter_cells(calendar), *ramp.month_cells(calendar))
-        .join(approval_summary, "deal_id", "left")
-        .withColumn("migration_source", source)
+    attributes = [name for name in SCHEMAS["deals"].names if name not in FINDING_COLUMNS]
+    cells = [*ramp.quarter_cells(calendar), *ramp.month_cells(calendar)]
+    rows = (
+        findings.join(approval_summary, "deal_id", "left")
+        .withColumn("migration_source", F.nullif(F.trim("migration_source"), F.lit("")))
         .fillna(_NOT_APPLICABLE, ["migration_source", "approval_digest"])
+        .transform(ramp.with_levels, calendar, cutoff)
+        .select(*FINDING_COLUMNS, *attributes, *cells, "approval_digest")
     )
-    return (
-        enriched.repartition("deal_id")
-        .withColumn("lowest_id", F.min("user_id").over(namesakes))
-        .where(F.col("user_id") == F.col("lowest_id"))
-        .drop("lowest_id")
-        .join(details, "deal_id")
-    )
+    lowest_ids = members.groupBy("email").agg(F.min("user_id").alias("user_id"))
+    return attribute_to_chain(rows, lowest_ids).select("user_id", "email", *rows.columns)
 
 
 def visible_deals(rows: DataFrame, viewer: str, scope: Scope) -> DataFrame:

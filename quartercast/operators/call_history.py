@@ -9,7 +9,7 @@ from quartercast.functions.filters import in_scope
 from quartercast.functions.money import growth, maxima, or_zero
 from quartercast.operators.attribution import sum_by_member
 from quartercast.operators.forecast_inputs import of_grain, quarter_grain
-from quartercast.operators.periods import with_quarter
+from quartercast.operators.periods import Quarters
 from quartercast.operators.snapshots import latest_date, latest_snapshot
 from quartercast.settings import Scope
 
@@ -43,23 +43,23 @@ def forecast_accuracy(
     submissions: DataFrame,
     model_forecasts: DataFrame,
     members: DataFrame,
-    quarters: DataFrame,
+    quarters: Quarters,
     scope: Scope,
 ) -> DataFrame:
     """How far each member's call and the model missed each closed quarter, as fractions of actuals.
 
     Both are taken from their last snapshot within the quarter, since later ones know the answer.
     """
-    closed = quarters.where("is_closed").select("fq", "quarter_start", "quarter_end")
     calls = (
-        _last_within_quarter(of_grain(submissions, "seller").where(in_scope(scope)), closed)
+        _last_within_quarter(of_grain(submissions, "seller").where(in_scope(scope)), quarters)
         .groupBy("email", "fq")
         .agg(*maxima(["own_call"]))
     )
-    model_rows = _last_within_quarter(quarter_grain(model_forecasts).where(in_scope(scope)), closed)
-    model = sum_by_member(model_rows, members, ["fq"], ["forecast"])
+    runs = _last_within_quarter(quarter_grain(model_forecasts).where(in_scope(scope)), quarters)
+    model = sum_by_member(runs, members, ["fq"], ["forecast"])
     return (
-        with_quarter(actuals, closed, "quarter_start")
+        quarters.attach(actuals, "quarter_start")
+        .where("is_closed")
         .join(calls, ["email", "fq"], "left")
         .join(model.select("user_id", "fq", "forecast"), ["user_id", "fq"], "left")
         .select(
@@ -74,10 +74,11 @@ def forecast_accuracy(
     )
 
 
-def _last_within_quarter(forecasts: DataFrame, quarters: DataFrame) -> DataFrame:
+def _last_within_quarter(forecasts: DataFrame, quarters: Quarters) -> DataFrame:
     """The forecasts for each quarter at the last snapshot that was taken during it."""
-    during = with_quarter(forecasts, quarters, "quarter_end").where(
+    during = quarters.attach(forecasts, "quarter_end").where(
         F.col("snapshot_date").between(F.col("quarter_start"), F.col("quarter_end"))
     )
-    last_snapshots = during.groupBy("fq").agg(*maxima(["snapshot_date"]))
-    return with_quarter(during, last_snapshots, ["fq", "snapshot_date"])
+    # One row per quarter, and a calendar has at most 200.
+    last_snapshots = F.broadcast(during.groupBy("fq").agg(*maxima(["snapshot_date"])))
+    return during.join(last_snapshots, ["fq", "snapshot_date"])

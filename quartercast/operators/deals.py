@@ -102,15 +102,9 @@ def with_note_freshness(deals: DataFrame, today: date, stale_after_days: int) ->
 
     A date without a year is read as today's year, so it may lie in the future and count as fresh.
     """
-    searched = deals.withColumns(
-        {"bracketed": notes.bracketed_text("notes"), "opening": notes.opening_words("notes")}
-    )
     is_old = F.datediff(F.lit(today), "last_update") > stale_after_days
-    return (
-        searched.withColumn("last_update", notes.note_date("bracketed", "opening", today.year))
-        .withColumn("is_stale", F.coalesce(is_old, F.lit(True)))
-        .drop("bracketed", "opening")
-    )
+    dated = deals.withColumn("last_update", notes.note_date("notes", today.year))
+    return dated.withColumn("is_stale", F.coalesce(is_old, F.lit(True)))
 
 
 def stage_age() -> Column:

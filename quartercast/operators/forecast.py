@@ -13,12 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.functions.money import TOTAL, growth, or_zero, ratio, zero_filled
-from quartercast.operators.forecast_inputs import FISCAL_QUARTER
-from quartercast.operators.periods import with_quarter
+from quartercast.functions.money import growth, or_zero, ratio, zero_filled
+from quartercast.operators.periods import FISCAL_QUARTER, Quarters, days_left
 from quartercast.operators.ramp import HEALTH_COLUMNS
+from quartercast.operators.relational import line_up
 from quartercast.settings import Scenario
-from quartercast.sources.schemas import RATES
+from quartercast.sources.schemas import MONEY, RATES
 
 SELLER_KEY = ("user_id",)
 ACCOUNT_KEY = ("user_id", "account_id")
@@ -50,13 +50,13 @@ def _unless_closed(value: Column) -> Column:
     return F.when(F.col("is_closed"), 0).otherwise(value)
 
 
-def actuals_once_closed(call: str) -> Column:
+def _actuals_once_closed(call: str) -> Column:
     """A call, or what actually happened if the quarter is over."""
     return F.when(F.col("is_closed"), F.col("actuals")).otherwise(F.col(call))
 
 
 def with_run_rate(
-    rows: DataFrame, key: Sequence[str], rates: Sequence[str], zero_is_missing: bool
+    rows: DataFrame, key: Sequence[str], cutoff: Column, zero_is_missing: bool
 ) -> DataFrame:
     """Fill in missing daily rates, and project them over the days that the quarter has left.
 
@@ -71,52 +71,56 @@ def with_run_rate(
         own = F.nullif(F.col(rate), F.lit(0)) if zero_is_missing else F.col(rate)
         return F.coalesce(own, F.first(rate).over(anchor_first))
 
-    days_left = F.col("days_left")
-    return rows.withColumns({rate: filled(rate) for rate in rates}).withColumns(
+    days = F.col("days_left")
+    rates = {rate: filled(rate) for rate in RATES}
+    return rows.withColumns({**rates, "days_left": days_left(cutoff)}).withColumns(
         {
-            "rest_t7d": _unless_closed(F.col("t7d") * days_left).cast(TOTAL),
-            "rest_t28d": _unless_closed(F.col("t28d") * days_left).cast(TOTAL),
-            "required_rate": ratio(F.col("own_call") - or_zero("actuals"), days_left),
-            "outcome": or_zero(actuals_once_closed("own_call")),
+            "rest_t7d": _unless_closed(F.col("t7d") * days).cast(MONEY),
+            "rest_t28d": _unless_closed(F.col("t28d") * days).cast(MONEY),
+            "required_rate": ratio(F.col("own_call") - or_zero("actuals"), days),
+            "outcome": or_zero(_actuals_once_closed("own_call")),
         }
     )
 
 
-def _aligned(
-    actuals: DataFrame, quarters: DataFrame, calls: DataFrame, targets: DataFrame, key: Sequence[str]
+def _run_rate(
+    actuals: DataFrame,
+    calls: DataFrame,
+    targets: DataFrame,
+    quarters: Quarters,
+    cutoff: Column,
+    key: Sequence[str],
 ) -> DataFrame:
-    """Actuals in the calendar's quarters, beside their calls and targets, with the run rate."""
-    target_key = [*key, *FISCAL_QUARTER]
-    rows = (
-        with_quarter(actuals, quarters, "quarter_start")
-        .join(calls, [*key, "quarter_end"], "left")
-        .join(targets.select(*target_key, "target"), target_key, "left")
-    )
-    return with_run_rate(rows, key, RATES, zero_is_missing=True).withColumns(
+    plans = [
+        quarters.attach(targets, *FISCAL_QUARTER).select(*key, "quarter_start", PLAN_COLUMNS[0]),
+        quarters.attach(calls, "quarter_end").select(*key, "quarter_start", *PLAN_COLUMNS[1:]),
+    ]
+    rows = quarters.attach(line_up(actuals, plans, key, "quarter_start"), "quarter_start")
+    return with_run_rate(rows, key, cutoff, zero_is_missing=True).withColumns(
         {
-            "own_call": actuals_once_closed("own_call"),
-            "directs": actuals_once_closed("directs"),
+            "own_call": _actuals_once_closed("own_call"),
+            "directs": _actuals_once_closed("directs"),
             **zero_filled(["actuals", "required_rate"]),
         }
     )
 
 
 def seller_run_rate(
-    actuals: DataFrame, quarters: DataFrame, calls: DataFrame, targets: DataFrame
+    actuals: DataFrame, calls: DataFrame, targets: DataFrame, quarters: Quarters, cutoff: Column
 ) -> DataFrame:
     """Per member and quarter with usage: target, calls and the projected rest of the quarter.
 
     Closed quarters show their actuals as the call. A missing target or call stays null.
     """
-    rows = _aligned(actuals, quarters, calls, targets, SELLER_KEY)
+    rows = _run_rate(actuals, calls, targets, quarters, cutoff, SELLER_KEY)
     return rows.select(*SELLER_COLUMNS, *PLAN_COLUMNS, "actuals", *RATE_COLUMNS)
 
 
 def account_run_rate(
-    actuals: DataFrame, quarters: DataFrame, calls: DataFrame, targets: DataFrame
+    actuals: DataFrame, calls: DataFrame, targets: DataFrame, quarters: Quarters, cutoff: Column
 ) -> DataFrame:
     """:func:`seller_run_rate` per owner and account, except that a missing target or call is 0."""
-    rows = _aligned(actuals, quarters, calls, targets, ACCOUNT_KEY)
+    rows = _run_rate(actuals, calls, targets, quarters, cutoff, ACCOUNT_KEY)
     filled = rows.withColumns(zero_filled(PLAN_COLUMNS))
     return filled.select(*ACCOUNT_COLUMNS, *PLAN_COLUMNS, "actuals", *RATE_COLUMNS)
 
@@ -151,7 +155,7 @@ def building_blocks(scenario: Scenario) -> dict[str, Column]:
 
 
 def with_scenarios(
-    run_rate: DataFrame, ramp: DataFrame, quarters: DataFrame, key: Sequence[str], scenario: Scenario
+    run_rate: DataFrame, ramp: DataFrame, quarters: Quarters, key: Sequence[str], scenario: Scenario
 ) -> DataFrame:
     """Add the :data:`SCENARIO_COLUMNS` to run-rate rows.
 
@@ -170,7 +174,7 @@ def with_scenarios(
     best = actuals + baseline * scenario.best_growth + best_case_deals(scenario)
     worst = actuals + baseline * scenario.worst_growth + worst_case_deals(scenario)
     return (
-        with_quarter(run_rate, quarters, "fq")
+        quarters.attach(run_rate, "fq")
         .withColumn("previous", or_zero(F.lag("outcome").over(in_order)))
         .withColumn("baseline", by_state(0, F.col("rest_t7d"), F.col("previous")))
         .join(ramp.select(*key, "fq", *HEALTH_COLUMNS), [*key, "fq"], "left")

@@ -7,19 +7,22 @@ owns a large share of the rows weighs no more in the join than the rows they end
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.filters import in_scope
-from quartercast.functions.money import maxima, or_zero, sums, zero_filled
+from quartercast.functions.money import maxima, or_zero, zero_filled
 from quartercast.operators.attribution import sum_by_member
 from quartercast.operators.organisation import current_accounts
-from quartercast.operators.periods import with_quarter
+from quartercast.operators.periods import FISCAL_QUARTER, Quarters
+from quartercast.operators.relational import stack, sum_by
 from quartercast.operators.snapshots import latest_snapshot
 from quartercast.settings import Scope
-from quartercast.sources.schemas import RATES
+from quartercast.sources.schemas import MONEY, RATES
 
-FISCAL_QUARTER = ["fiscal_year", "fiscal_quarter"]
 USAGE_MEASURES = ("actuals", *RATES)
 CALLS = ("own_call", "call_with_actuals", "directs", "weighted")
 
@@ -111,10 +114,9 @@ def account_calls(submissions: DataFrame, members: DataFrame, account_model: Dat
     has no reports under it, so its ``directs`` is its own call.
     """
     key = ["user_id", "account_id", "quarter_end"]
+    latest = latest_snapshot(of_grain(submissions, "account"))
     return (
-        latest_snapshot(of_grain(submissions, "account"))
-        .groupBy(*key)
-        .agg(*sums(["own_call", "call_with_actuals", "weighted"]))
+        sum_by(latest, key, ["own_call", "call_with_actuals", "weighted"])
         .join(account_model.groupBy(*key).agg(*maxima(["model"])), key, "left")
         .join(members, "user_id")
         .withColumn("directs", F.col("own_call"))
@@ -127,7 +129,7 @@ def parent_account_plans(
     submissions: DataFrame,
     accounts: DataFrame,
     members: DataFrame,
-    quarters: DataFrame,
+    quarters: Quarters,
     scope: Scope,
 ) -> DataFrame:
     """Account targets and calls added up to parent accounts, for the owner and every manager.
@@ -136,19 +138,16 @@ def parent_account_plans(
     organic baseline, what the model adds, the plan adjustment and the open deals in the plan.
     """
     measures = ["target", "own_call", "weighted", "model", "directs"]
-    targets = with_quarter(_account_quotas(quotas), quarters, FISCAL_QUARTER)
-    calls = (
-        with_quarter(latest_snapshot(of_grain(submissions, "account")), quarters, "quarter_end")
-        .withColumn("directs", sum(or_zero(part) for part in _BOTTOM_UP_PARTS))
-        .groupBy("account_id", "fq")
-        .agg(*sums(measures[1:]))
-    )
-    parents = current_accounts(accounts, "parent_account", "chain", in_scope(scope).alias("in_scope"))
+    targets = quarters.attach(_account_quotas(quotas), *FISCAL_QUARTER)
+    months = quarters.attach(latest_snapshot(of_grain(submissions, "account")), "quarter_end")
+    bottom_up = reduce(operator.add, map(or_zero, _BOTTOM_UP_PARTS)).cast(MONEY)
+    calls = sum_by(months.withColumn("directs", bottom_up), ["account_id", "fq"], measures[1:])
+    is_in_scope = in_scope(scope).alias("in_scope")
+    parents = current_accounts(accounts, "parent_account", "chain", is_in_scope)
     plans = (
-        targets.select("account_id", "fq", "target", F.lit(True).alias("is_target"))
-        .unionByName(calls.withColumn("is_target", F.lit(False)), allowMissingColumns=True)
+        stack([targets, calls])
         .join(parents.where(F.col("parent_account").isNotNull()), "account_id")
-        .where(F.col("in_scope") | ~F.col("is_target"))
+        .where(F.col("in_scope") | F.col("directs").isNotNull())
     )
     totals = sum_by_member(plans, members, ["parent_account", "fq"], measures)
     return totals.select("user_id", "parent_account", "fq", *measures)
@@ -169,11 +168,9 @@ def account_actuals(
     The regions are those of the account's original territory and not its owner's.
     """
     key = ["user_id", "account_id", "quarter_start"]
+    owned = usage.where(in_scope(scope)).withColumnRenamed("owner_id", "user_id")
     return (
-        usage.where(in_scope(scope))
-        .withColumnRenamed("owner_id", "user_id")
-        .groupBy(*key)
-        .agg(*maxima(["account_name"]), *sums(USAGE_MEASURES))
+        sum_by(owned, key, USAGE_MEASURES, *maxima(["account_name"]))
         .join(members, "user_id")
         .join(territory, "account_id", "left")
         .select(*key, "account_name", "region_2", "region_3", *USAGE_MEASURES)

@@ -7,7 +7,6 @@ amounts that are joined to it.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.chains import names_viewer
 from quartercast.functions.filters import in_scope
 from quartercast.operators.attribution import attribute_to_chain
+from quartercast.operators.relational import stack
 from quartercast.operators.snapshots import latest_snapshot
 from quartercast.settings import Scope
 
@@ -87,8 +87,7 @@ def field_directory(sellers: DataFrame, scope: Scope) -> DataFrame:
 def stack_pick_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
     """Several pick lists as one table; a column that a list doesn't have is null in its rows."""
     named = (rows.withColumn("list_name", F.lit(name)) for name, rows in lists.items())
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-    return stacked.select("list_name", "email", "name", "chain", *TERRITORY)
+    return stack(named).select("list_name", "email", "name", "chain", *TERRITORY)
 
 
 def current_accounts(accounts: DataFrame, *columns: Column | str) -> DataFrame:

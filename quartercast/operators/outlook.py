@@ -6,17 +6,17 @@ from collections.abc import Sequence
 from decimal import Decimal
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.literals import constant_rows
-from quartercast.functions.money import ratio, sums, zero_filled
+from quartercast.functions.money import or_zero, ratio, sums, zero_filled
 from quartercast.operators.attribution import sum_by_member
 from quartercast.operators.forecast import best_case_deals, worst_case_deals
-from quartercast.operators.forecast_inputs import FISCAL_QUARTER
 from quartercast.operators.organisation import current_accounts
-from quartercast.operators.periods import with_quarter
+from quartercast.operators.periods import FISCAL_QUARTER, Quarters, days_left
 from quartercast.operators.ramp import HEALTH_COLUMNS
+from quartercast.operators.relational import stack, sum_by
 from quartercast.settings import Scenario
 
 _PER_CENT = Decimal("0.01")
@@ -24,7 +24,7 @@ _PER_CENT = Decimal("0.01")
 
 def scenario_sweep(
     org: DataFrame,
-    quarters: DataFrame,
+    quarters: Quarters,
     scenario: Scenario,
     growth_pcts: Sequence[int] = (90, 95, 100, 105, 110),
     confidence_pcts: Sequence[int] = (50, 75, 100),
@@ -41,7 +41,8 @@ def scenario_sweep(
     )
     scaled = F.col("baseline") * F.col("growth_pct") + F.col("deals") * F.col("confidence_pct")
     return (
-        with_quarter(org, quarters.where(~F.col("is_closed")), "fq")
+        quarters.attach(org, "fq")
+        .where(~F.col("is_closed"))
         .withColumn("deals", best_case_deals(scenario))
         .select("*", F.inline(grid))
         .withColumn("projection", F.col("actuals") + scaled * _PER_CENT + F.col("adjustment"))
@@ -64,9 +65,8 @@ def territory_rollup(account_forecast: DataFrame) -> DataFrame:
         .otherwise("region_3")
     )
     # An account lies in one territory, so distinct counts per district add up the tree.
-    districts = account_forecast.groupBy(*levels[0]).agg(
-        F.count_distinct("account_id").alias("account_count"), *sums(measures)
-    )
+    account_count = F.count_distinct("account_id").alias("account_count")
+    districts = sum_by(account_forecast, levels[0], measures, account_count)
     return (
         districts.groupingSets(levels, *levels[0])
         .agg(level_name.alias("rollup_level"), *sums(["account_count", *measures]))
@@ -76,7 +76,7 @@ def territory_rollup(account_forecast: DataFrame) -> DataFrame:
 
 
 def top_shortfalls(
-    account_forecast: DataFrame, lines: DataFrame, quarters: DataFrame, limit: int = 10
+    account_forecast: DataFrame, lines: DataFrame, quarters: Quarters, limit: int = 10
 ) -> DataFrame:
     """For each viewer, the accounts whose run rate falls furthest short of this quarter's target.
 
@@ -90,7 +90,8 @@ def top_shortfalls(
 
     columns = ("account_id", "user_id", "account_name", "target", "flat_t7d", "shortfall")
     short = (
-        with_quarter(account_forecast, quarters.where("is_current"), "fq")
+        quarters.attach(account_forecast, "fq")
+        .where("is_current")
         .withColumn("shortfall", F.col("target") - F.col("flat_t7d"))
         .where(F.col("shortfall") > 0)
         .select(*columns)
@@ -104,7 +105,7 @@ def coverage_split(
     increments: DataFrame,
     accounts: DataFrame,
     members: DataFrame,
-    quarters: DataFrame,
+    quarters: Quarters,
     scenario: Scenario,
 ) -> DataFrame:
     """Each member's usage and open deals per quarter, split by whether a stand-in covers the account.
@@ -114,10 +115,9 @@ def coverage_split(
     usage_measures, deal_measures = ["actuals", "t7d"], ["incremental", *HEALTH_COLUMNS]
     measures = usage_measures + deal_measures
     columns = ["account_id", "chain", "fq"]
+    dated_usage = quarters.attach(usage, "quarter_start").select(*columns, *usage_measures)
     facts = (
-        with_quarter(usage, quarters, "quarter_start")
-        .select(*columns, *usage_measures)
-        .unionByName(increments.select(*columns, *deal_measures), allowMissingColumns=True)
+        stack([dated_usage, sum_by(increments, columns, deal_measures)])
         .join(current_accounts(accounts, "is_interim").where("is_interim"), "account_id", "left")
         .fillna({"is_interim": False})
     )
@@ -133,10 +133,11 @@ def coverage_split(
 
 def organic_outlook(
     realised: DataFrame,
-    quarters: DataFrame,
     targets: DataFrame,
     calls: DataFrame,
     actuals: DataFrame,
+    quarters: Quarters,
+    cutoff: Column,
     growth: Decimal,
 ) -> DataFrame:
     """Project the quarters that have both a target and a call by organic growth alone.
@@ -154,13 +155,15 @@ def organic_outlook(
         ignorenulls=True,
     ).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     distance = ordinal - F.col("last_closed.ordinal")
-    projection = F.col("actuals") + F.col("t7d") * F.col("days_left") * growth
+    projection = F.col("actuals") + F.col("t7d") * days_left(cutoff) * growth
     compounded = F.col("last_closed.value") * F.pow(F.lit(growth), distance)
+    key = ["user_id", "quarter_start"]
     return (
-        with_quarter(realised, quarters, "fq")
-        .join(targets, ["user_id", *FISCAL_QUARTER])
-        .join(calls, ["user_id", "quarter_end"])
-        .join(actuals, ["user_id", "quarter_start"], "left")
+        quarters.attach(realised, "fq")
+        .join(quarters.attach(targets, *FISCAL_QUARTER).select(*key, "target"), key)
+        .join(quarters.attach(calls, "quarter_end").select(*key, "own_call"), key)
+        .join(actuals, key, "left")
+        .withColumn("own_call", or_zero("own_call"))
         .withColumn("last_closed", last_closed)
         .select(
             "user_id",

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.captions import attainment_caption
-from quartercast.functions.money import growth, or_zero, sums
+from quartercast.functions.money import growth, or_zero
 from quartercast.operators.forecast import PLAN_COLUMNS, with_run_rate, with_scenarios
-from quartercast.operators.forecast_inputs import FISCAL_QUARTER
-from quartercast.operators.periods import with_quarter
+from quartercast.operators.periods import FISCAL_QUARTER, Quarters
 from quartercast.operators.ramp import HEALTH_COLUMNS
+from quartercast.operators.relational import line_up, stack, sum_by
 from quartercast.operators.variance import ALL_ACCOUNTS, gaps_to
 from quartercast.settings import Scenario
+from quartercast.sources.scratch import materialize
 
 _KEY = ("user_id", "parent_account")
 _PROJECTIONS = ("previous", "baseline", "flat_t7d", "flat_t28d", "best", "worst")
@@ -20,18 +21,24 @@ _COMPARED_WITH_CALL = ("target", "best", "worst")
 
 
 def parent_account_forecast(
-    actuals: DataFrame, plans: DataFrame, ramp: DataFrame, quarters: DataFrame, scenario: Scenario
+    actuals: DataFrame,
+    plans: DataFrame,
+    ramp: DataFrame,
+    quarters: Quarters,
+    cutoff: Column,
+    scenario: Scenario,
 ) -> DataFrame:
     """The best, worst and flat forecast per member, parent account and quarter with usage.
 
     It shows the plan as it was submitted: closed quarters keep their call, a rate of 0 is taken
     at its word, and undefined ratios stay null. A null parent has usage but no plans or deals.
     """
+    dated_plans = quarters.attach(plans, "fq").select(*_KEY, "quarter_start", *PLAN_COLUMNS)
     planned = (
-        with_quarter(actuals.withColumn("actuals", or_zero("actuals")), quarters, "quarter_start")
-        .join(plans, [*_KEY, "fq"], "left")
-        .transform(with_run_rate, _KEY, ["t7d", "t28d"], zero_is_missing=False)
-        .drop(*(column for column in quarters.columns if column != "fq"))
+        line_up(actuals, [dated_plans], _KEY, "quarter_start")
+        .withColumn("actuals", or_zero("actuals"))
+        .transform(quarters.attach, "quarter_start")
+        .transform(with_run_rate, _KEY, cutoff, zero_is_missing=False)
     )
     return with_scenarios(planned, ramp, quarters, _KEY, scenario).select(
         *_KEY,
@@ -49,42 +56,34 @@ def parent_account_forecast(
 
 
 def with_totals(
-    forecast: DataFrame, targets: DataFrame, calls: DataFrame, quarters: DataFrame
+    forecast: DataFrame, targets: DataFrame, calls: DataFrame, quarters: Quarters
 ) -> DataFrame:
     """:func:`parent_account_forecast` with a total row per member and quarter.
 
     A seller's own target and calls needn't equal the sum over their accounts, and where they
     exist they replace it in the total row. Ratios, gaps and the caption follow from the result.
-    Grouping sets give detail and total rows from one pass over the forecast.
+    The forecast is needed twice, so it is computed once and written down.
     """
-    measures = (*PLAN_COLUMNS, "actuals", *_PROJECTIONS)
-    detail, total = [*_KEY, "fq"], ["user_id", "fq"]
-    own_targets = with_quarter(targets, quarters, FISCAL_QUARTER).select(*total, "target")
-    own_calls = with_quarter(calls, quarters, "quarter_end").select(*total, "own_call", "directs")
-    overrides = {name: f"override_{name}" for name in ("target", "own_call", "directs")}
-    own_figures = own_targets.unionByName(own_calls, allowMissingColumns=True)
-    rows = (
-        forecast.select(*detail, *measures, F.lit(True).alias("has_usage"))
-        .unionByName(own_figures.withColumnsRenamed(overrides), allowMissingColumns=True)
-        .groupingSets([detail, total], *detail)
-        .agg(
-            (F.grouping("parent_account") == 1).alias("is_total"),
-            F.bool_or("has_usage").alias("has_usage"),
-            *sums([*measures, *overrides.values()]),
-        )
-        .where("has_usage")
-        .withColumns(
-            {
-                name: F.coalesce(F.when(F.col("is_total"), F.col(override)), name)
-                for name, override in overrides.items()
-            }
-        )
+    key, measures = ["user_id", "fq"], (*PLAN_COLUMNS, "actuals", *_PROJECTIONS)
+    details = materialize(forecast.select(*_KEY, "fq", *measures))
+    own_targets = quarters.attach(targets, *FISCAL_QUARTER).select(
+        *key, F.col("target").alias("stated_target")
+    )
+    own_calls = quarters.attach(calls, "quarter_end").select(
+        *key, F.col("own_call").alias("stated_own_call"), F.col("directs").alias("stated_directs")
+    )
+    stated = {name: F.coalesce(f"stated_{name}", name) for name in ("target", "own_call", "directs")}
+    totals = (
+        sum_by(details, key, measures)
+        .join(own_targets, key, "left")
+        .join(own_calls, key, "left")
+        .withColumns({**stated, "is_total": F.lit(True), "parent_account": F.lit(ALL_ACCOUNTS)})
     )
     caption = attainment_caption(F.col("own_call"), F.col("target"), F.col("previous"))
-    return rows.select(
+    return stack([details.withColumn("is_total", F.lit(False)), totals]).select(
         "user_id",
         "is_total",
-        F.when(F.col("is_total"), ALL_ACCOUNTS).otherwise(F.col(_KEY[1])).alias(_KEY[1]),
+        "parent_account",
         "fq",
         *measures,
         growth("target", "previous").alias("target_growth"),

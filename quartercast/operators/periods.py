@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from quartercast.calendar import MAX_YEARS, FiscalCalendar
 from quartercast.functions import fiscal
+from quartercast.operators.relational import stack
+
+FISCAL_QUARTER = ("fiscal_year", "fiscal_quarter")
+QUARTER_COLUMNS = ("fq", *FISCAL_QUARTER, "quarter_start", "quarter_end")
 
 
 def _constant_table(spark: SparkSession, rows: Column) -> DataFrame:
@@ -38,44 +43,66 @@ def quarter_list(spark: SparkSession, calendar: FiscalCalendar, years_ahead: int
     return quarters.select(F.col("fq").alias("name"))
 
 
-def quarter_spans(spark: SparkSession, calendar: FiscalCalendar, today: date) -> DataFrame:
-    """One row per quarter of the calendar, with where it stands relative to ``today``.
+@dataclass(frozen=True)
+class Quarters:
+    """The calendar's quarters as they stand on one day.
 
     A quarter is current up to and including its last day, and closed only after it.
     """
-    now = F.lit(today)
-    return _constant_table(spark, fiscal.calendar_quarters(calendar)).select(
-        "fq",
-        "fiscal_year",
-        "fiscal_quarter",
-        "quarter_start",
-        "quarter_end",
-        (F.datediff("quarter_end", "quarter_start") + 1).alias("days_in_quarter"),
-        (now > F.col("quarter_end")).alias("is_closed"),
-        now.between(F.col("quarter_start"), F.col("quarter_end")).alias("is_current"),
-        (F.col("fiscal_year") == calendar.year_of(today)).alias("in_current_year"),
-    )
 
+    calendar: FiscalCalendar
+    today: date
+
+    def attach(self, rows: DataFrame, *on: str) -> DataFrame:
+        """Add each row's quarter and its state, and drop the rows outside the calendar.
+
+        ``on`` names the columns that tell the quarter: ``fq``, ``quarter_start``, ``quarter_end``,
+        or ``fiscal_year`` with ``fiscal_quarter``. The calendar is a constant, so this is a lookup
+        and not a join, and the filter reaches the scan.
+        """
+        records = fiscal.quarter_records(self.calendar)
+        table = fiscal.calendar_quarters(self.calendar)
+        is_listed = (F.col(name).isin(sorted({row[name] for row in records})) for name in on)
+        # A year's first position plus a quarter number's first position is that quarter's.
+        position = sum(F.array_position(table[name], F.col(name)) - 1 for name in on)
+        quarter = F.get(table, position.cast("int"))
+        current_start = self.calendar.quarter_of(self.today).start
+        return rows.where(reduce(operator.and_, is_listed)).withColumns(
+            {
+                **{name: quarter[name] for name in QUARTER_COLUMNS if name not in on},
+                "is_closed": quarter["quarter_start"] < current_start,
+                "is_current": quarter["quarter_start"] == current_start,
+            }
+        )
 
-def quarter_status(spans: DataFrame, cutoff: Column) -> DataFrame:
-    """Add to :func:`quarter_spans` the days of each quarter that have no usage yet.
 
-    They count from ``cutoff``, the last day with usage, because usage arrives a few days late and
-    those days would otherwise be neither actuals nor projection.
-    """
-    days_to_end = F.greatest(F.datediff("quarter_end", "cutoff"), F.lit(0))
-    days_left = F.when(F.col("cutoff").isNull(), F.col("days_in_quarter")).otherwise(
-        F.least(days_to_end, F.col("days_in_quarter"))
-    )
-    return spans.withColumn("cutoff", cutoff).withColumn("days_left", days_left)
+def _days_in_quarter() -> Column:
+    return F.datediff("quarter_end", "quarter_start") + 1
 
 
-def with_quarter(rows: DataFrame, quarters: DataFrame, on: str | list[str]) -> DataFrame:
-    """Attach each row's quarter, and drop the rows that lie outside the calendar.
+def days_left(cutoff: Column) -> Column:
+    """The days of a row's quarter that have no usage yet.
 
-    The quarters are broadcast: a calendar has at most 200, whatever the size of the data.
+    They count from ``cutoff``, the last day with usage, and not from today. Usage arrives a few
+    days late, and those days would otherwise be neither actuals nor projection.
     """
-    return rows.join(F.broadcast(quarters), on)
+    return F.greatest(F.least(F.datediff("quarter_end", cutoff), _days_in_quarter()), F.lit(0))
+
+
+def quarter_status(usage_daily: DataFrame, quarters: Quarters) -> DataFrame:
+    """One row per quarter, with its state and the days of usage that are still to come."""
+    starts = F.explode(fiscal.calendar_quarters(quarters.calendar)["quarter_start"])
+    cutoff = usage_daily.select(F.max("usage_date").alias("cutoff"))
+    current_year = quarters.calendar.year_of(quarters.today)
+    return quarters.attach(cutoff.withColumn("quarter_start", starts), "quarter_start").select(
+        *QUARTER_COLUMNS,
+        _days_in_quarter().alias("days_in_quarter"),
+        "is_closed",
+        "is_current",
+        (F.col("fiscal_year") == current_year).alias("in_current_year"),
+        "cutoff",
+        days_left(F.col("cutoff")).alias("days_left"),
+    )
 
 
 def fiscal_periods(
@@ -111,6 +138,4 @@ def normalize_quarters(labels: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
     )
     year, quarter = fiscal.read_quarter("label")
     spellings = {name: fiscal.spell_quarter(year, quarter, name) for name in fiscal.SPELLINGS}
-    return reduce(DataFrame.union, counts).withColumns(
-        {"fiscal_year": year, "fiscal_quarter": quarter, **spellings}
-    )
+    return stack(counts).withColumns({"fiscal_year": year, "fiscal_quarter": quarter, **spellings})

@@ -9,7 +9,8 @@ from quartercast.calendar import FiscalCalendar
 from quartercast.functions.chains import chain_entries
 from quartercast.functions.filters import in_scope, is_friday
 from quartercast.functions.fiscal import fiscal_year, quarter_label, relabel_quarter
-from quartercast.functions.money import decimal_ratio, or_zero, sums
+from quartercast.functions.money import decimal_ratio, maxima, or_zero
+from quartercast.operators.relational import having_keys, sum_by
 from quartercast.settings import Scope
 from quartercast.sources.schemas import ACTIVATION_PRODUCTS, PRODUCT_MEASURES, PRODUCTS
 
@@ -63,15 +64,13 @@ def product_adoption(usage: DataFrame, cutoff: Column, first_year: int, threshol
         for name, decimals in SHARE_DECIMALS.items()
         for rate in ("t7d", "t28d")
     }
-    return (
+    sampled = (
         _consuming(usage, first_year)
         .withColumn("is_latest", F.col("usage_date") == cutoff)
         .where(is_friday("usage_date") | F.col("is_latest"))
         .withColumn("fq", relabel_quarter("quarter_label"))
-        .groupBy(*keys)
-        .agg(*sums(_MEASURES))
-        .withColumns(activations | shares)
     )
+    return sum_by(sampled, keys, _MEASURES).withColumns(activations | shares)
 
 
 def product_activation(usage_daily: DataFrame, threshold: int) -> DataFrame:
@@ -123,13 +122,15 @@ def product_deal_outlook(
 def quarter_end_run_rate(usage: DataFrame, first_year: int) -> DataFrame:
     """Each parent account's average 28-day rate on its last day with usage in every quarter.
 
-    Where several chains or regions share that day, the one that sorts first is shown. The pick is
-    a top-1 window, which Spark applies before the shuffle as well, so a large parent is no hot key.
+    Where several chains or regions share that day, the one that sorts first is shown. A first pass
+    over three columns finds the last days, so that only those are averaged and ranked.
     """
     tie_breaks = ("chain", "region_2", "fiscal_year")
     last_first = Window.partitionBy("parent_account", "fq").orderBy(F.desc("usage_date"), *tie_breaks)
+    recent = usage.where(F.col("fiscal_year") >= first_year)
+    last_days = recent.groupBy("parent_account", "quarter_label").agg(*maxima(["usage_date"]))
     days = (
-        usage.where(F.col("fiscal_year") >= first_year)
+        having_keys(recent, last_days)
         .withColumn("fq", relabel_quarter("quarter_label"))
         .groupBy("parent_account", "fq", *tie_breaks, "usage_date")
         .agg(F.sum("t28d").alias("total"), F.count("t28d").alias("readings"))

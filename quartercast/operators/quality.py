@@ -1,23 +1,20 @@
 """Source rows that would distort the reports without making them fail.
 
 Each check returns its table's failing rows with a ``rule_name``, once for every rule they break.
-Checks against other rows find the offending keys from the key columns alone. Those are written
-down first, so that the planner sees how few they are and needn't shuffle the wide rows.
+Checks against other rows first find the offending keys from the key columns alone, by an
+aggregation that no hot key can upset, and only then fetch the wide rows.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.operators.attribution import attribute_to_chain
 from quartercast.operators.deals import open_deals
+from quartercast.operators.relational import having_keys, stack
 from quartercast.operators.snapshots import latest_snapshot
 from quartercast.settings import Scope
-from quartercast.sources.scratch import materialize
 
 # The faults that show in a deal's own row.
 DEAL_FAULTS = {
@@ -43,10 +40,7 @@ RULES = {
 
 
 def _rows_with(rows: DataFrame, keys: DataFrame, rule_name: str) -> DataFrame:
-    """The rows that have one of ``keys``, where null equals null."""
-    keys = materialize(keys)
-    same_key = reduce(operator.and_, (rows[name].eqNullSafe(keys[name]) for name in keys.columns))
-    return rows.join(keys, same_key, "left_semi").withColumn("rule_name", F.lit(rule_name))
+    return having_keys(rows, keys).withColumn("rule_name", F.lit(rule_name))
 
 
 def _unmatched(rows: DataFrame, known: DataFrame, key: str, rule_name: str) -> DataFrame:
@@ -94,7 +88,7 @@ def rule_counts(source: str, rows: DataFrame, failing: DataFrame) -> DataFrame:
         "rule_name", F.explode(F.lit(list(RULES[source])))
     )
     return (
-        checked.unionByName(failing.select("rule_name"), allowMissingColumns=True)
+        stack([checked, failing.select("rule_name")])
         .groupBy(F.lit(source).alias("source"), "rule_name")
         .agg(
             F.max("checked_rows").alias("checked_rows"),

@@ -21,7 +21,7 @@ from quartercast.functions.fiscal import calendar_months, calendar_quarters
 from quartercast.functions.money import or_zero
 from quartercast.operators.attribution import attribute_to_chain, sum_by_member
 from quartercast.operators.deals import DISPLAY_DEFAULTS, displayed, stage_age, with_schedule
-from quartercast.operators.periods import with_quarter
+from quartercast.operators.periods import Quarters, days_left
 from quartercast.sources.schemas import MONEY
 
 # The column that takes a deal's incremental usage, by its health. Other health texts have none.
@@ -195,19 +195,30 @@ def member_ramp(increments: DataFrame, members: DataFrame, *keys: str) -> DataFr
     return sum_by_member(increments, members, [*keys, "fq"], QUARTER_MEASURES)
 
 
-def member_monthly_ramp(
-    ramps: DataFrame, members: DataFrame, quarters: DataFrame, calendar: FiscalCalendar, today: date
-) -> DataFrame:
+def upcoming(increments: DataFrame, today: date) -> DataFrame:
+    """The rows of :func:`quarterly_increments` that add to an open quarter: about one per deal."""
+    return increments.where((F.col("quarter_end") >= F.lit(today)) & (F.col("incremental") > 0))
+
+
+def member_monthly_ramp(ramps: DataFrame, members: DataFrame, quarters: Quarters) -> DataFrame:
     """:func:`monthly_increments` for every member responsible for a deal.
 
     Deals meet their members before they are spread over the months, so the join sees one row for
     every 24 that come out.
     """
-    months = monthly_increments(attribute_to_chain(ramps, members), calendar, today).select(
-        "user_id", "deal_id", "month_start", "fq", *MONTH_MEASURES, "account_id"
+    credited = attribute_to_chain(ramps, members)
+    months = monthly_increments(credited, quarters.calendar, quarters.today)
+    return quarters.attach(months, "quarter_end").select(
+        "user_id",
+        "deal_id",
+        "month_start",
+        "fq",
+        *MONTH_MEASURES,
+        "account_id",
+        "is_closed",
+        "is_current",
+        days_left(F.col("cutoff")).alias("days_left"),
     )
-    dated = with_quarter(months, quarters, "fq")
-    return dated.select(*months.columns, "is_closed", "is_current", "days_left")
 
 
 def month_cells(calendar: FiscalCalendar) -> list[Column]:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartercast.operators.relational import stack
+
 
 def latest_date(rows: DataFrame, column: str) -> Column:
     """The greatest value of a column, as a scalar that any other table's expressions can use."""
@@ -27,8 +28,7 @@ def latest_snapshot(rows: DataFrame, column: str = "snapshot_date") -> DataFrame
 def data_cutoffs(dates: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """One row with each source's latest date. ``dates`` maps a name to rows and a date column."""
     columns = (rows.select(F.col(column).alias(name)) for name, (rows, column) in dates.items())
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), columns)
-    return stacked.select(*(F.max(name).alias(name) for name in dates))
+    return stack(columns).select(*(F.max(name).alias(name) for name in dates))
 
 
 def latest_loads(usage: DataFrame) -> DataFrame:

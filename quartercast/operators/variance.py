@@ -11,10 +11,14 @@ from quartercast.functions.captions import attainment_caption
 from quartercast.functions.money import growth, or_zero, ratio
 from quartercast.operators import forecast
 from quartercast.operators.organisation import LEADS, TERRITORY
-from quartercast.operators.periods import with_quarter
+from quartercast.operators.periods import Quarters, days_left
+from quartercast.operators.relational import stack
 from quartercast.settings import Scenario
 
+Caption = Callable[[Column, Column, Column], Column]
+
 FORECASTS = ("own_call", "best", "worst", "flat_t7d", "flat_t28d", "weighted", "model", "directs")
+LABELS = tuple(f"label_{name}" for name in FORECASTS)
 VIEW_KEY = ("view_name", "user_id", "account_id", "fq")
 
 ORG_VIEW, ACCOUNT_VIEW, INDIVIDUAL_VIEW = "Org Forecast", "Account Forecast", "Individual Forecast"
@@ -35,8 +39,7 @@ WATERFALL_BARS = {
 def stack_views(org: DataFrame, accounts: DataFrame) -> DataFrame:
     """Seller and account rows in one table, told apart by ``view_name``."""
     org_rows = org.withColumns({"view_name": F.lit(ORG_VIEW), "account_name": F.lit(ALL_ACCOUNTS)})
-    account_rows = accounts.withColumn("view_name", F.lit(ACCOUNT_VIEW))
-    return org_rows.unionByName(account_rows, allowMissingColumns=True)
+    return stack([org_rows, accounts.withColumn("view_name", F.lit(ACCOUNT_VIEW))])
 
 
 def _variances() -> dict[str, Column]:
@@ -52,9 +55,13 @@ def _variances() -> dict[str, Column]:
     return columns
 
 
-def _labels(caption: Callable[[Column, Column, Column], Column]) -> dict[str, Column]:
-    target, previous = F.col("target"), F.col("previous")
-    return {f"label_{name}": caption(F.col(name), target, previous) for name in FORECASTS}
+def _with_labels(views: DataFrame, caption: Caption) -> DataFrame:
+    # One expression over an array, because eight copies of it are too long for the JVM to compile.
+    captions = F.transform(
+        F.array(*FORECASTS), lambda value: caption(value, F.col("target"), F.col("previous"))
+    )
+    labels = {name: F.get("captions", index) for index, name in enumerate(LABELS)}
+    return views.withColumn("captions", captions).withColumns(labels)
 
 
 def forecast_variance(views: DataFrame) -> DataFrame:
@@ -66,16 +73,13 @@ def forecast_variance(views: DataFrame) -> DataFrame:
     return views.withColumns(variances).select(*VIEW_KEY, "account_name", *variances)
 
 
-def forecast_labels(
-    views: DataFrame, caption: Callable[[Column, Column, Column], Column] = attainment_caption
-) -> DataFrame:
+def forecast_labels(views: DataFrame, caption: Caption = attainment_caption) -> DataFrame:
     """A caption for each forecast, in one of the styles of ``functions.captions``."""
-    labels = _labels(caption)
-    return views.withColumns(labels).select(*VIEW_KEY, *labels)
+    return _with_labels(views, caption).select(*VIEW_KEY, *LABELS)
 
 
 def forecast_summary(
-    views: DataFrame, roster: DataFrame, quarters: DataFrame, scenario: Scenario
+    views: DataFrame, roster: DataFrame, quarters: Quarters, cutoff: Column, scenario: Scenario
 ) -> DataFrame:
     """Every figure, variance and caption of the stacked views, with the seller and their leads.
 
@@ -89,20 +93,22 @@ def forecast_summary(
         F.when(is_org, F.col(f"own.{level}")).otherwise(F.col(level)).alias(level)
         for level in TERRITORY[2:]
     ]
-    derived = forecast.building_blocks(scenario) | _variances() | _labels(attainment_caption)
-    return with_quarter(views.drop("email").join(sellers, "user_id"), quarters, "fq").select(
+    derived = forecast.building_blocks(scenario) | _variances()
+    rows = quarters.attach(views.drop("email").join(sellers, "user_id"), "fq")
+    return _with_labels(rows, attainment_caption).select(
         *VIEW_KEY,
         "account_name",
         *person,
         *regions,
         "is_closed",
         "is_current",
-        "days_left",
+        days_left(cutoff).alias("days_left"),
         *forecast.PLAN_COLUMNS,
         "actuals",
         *forecast.RATE_COLUMNS,
         *forecast.SCENARIO_COLUMNS,
         *(column.alias(name) for name, column in derived.items()),
+        *LABELS,
     )
 
 

@@ -114,8 +114,10 @@ def forecast_summary(
 ) -> DataFrame:
     """The dashboard's one wide table: all figures and captions, with each seller's leads."""
     tables = Tables(spark, source_dir, settings)
-    views, roster, quarters = tables.forecast_views, tables.seller_roster, tables.quarter_status
-    return present(variance.forecast_summary(views, roster, quarters, settings.scenario))
+    summary = variance.forecast_summary(
+        tables.forecast_views, tables.seller_roster, tables.quarters, tables.cutoff, settings.scenario
+    )
+    return present(summary)
 
 
 def _visible_forecast(tables: Tables) -> DataFrame:
@@ -164,7 +166,7 @@ def forecast_accuracy(
         tables.sources["submissions"],
         tables.sources["model_forecasts"],
         tables.members,
-        tables.quarter_spans,
+        tables.quarters,
         settings.scope,
     )
     return present(errors)
@@ -186,7 +188,7 @@ def parent_forecast_totals(
         tables.parent_account_forecast,
         tables.seller_targets,
         tables.submitted_calls,
-        tables.quarter_spans,
+        tables.quarters,
     )
     return present(rows)
 
@@ -196,7 +198,7 @@ def scenario_sweep(
 ) -> DataFrame:
     """A what-if grid over growth, deal confidence and adjustment for each member's open quarters."""
     tables = Tables(spark, source_dir, settings)
-    grid = outlook.scenario_sweep(tables.org_forecast, tables.quarter_spans, settings.scenario)
+    grid = outlook.scenario_sweep(tables.org_forecast, tables.quarters, settings.scenario)
     return present(grid)
 
 
@@ -213,7 +215,7 @@ def top_shortfall_accounts(
     """For each member, the accounts whose run rate falls furthest short of this quarter's target."""
     tables = Tables(spark, source_dir, settings)
     accounts, lines = tables.account_forecast, tables.reporting_lines
-    return present(outlook.top_shortfalls(accounts, lines, tables.quarter_spans, limit))
+    return present(outlook.top_shortfalls(accounts, lines, tables.quarters, limit))
 
 
 def coverage_split(
@@ -226,7 +228,7 @@ def coverage_split(
         tables.quarterly_increments,
         tables.sources["accounts"],
         tables.members,
-        tables.quarter_spans,
+        tables.quarters,
         settings.scenario,
     )
     return present(split)
@@ -239,10 +241,11 @@ def organic_outlook(
     tables = Tables(spark, source_dir, settings)
     rows = outlook.organic_outlook(
         ramp.member_realised(tables.ramps, tables.members, settings.calendar),
-        tables.quarter_status,
         tables.seller_targets,
-        tables.seller_calls,
+        tables.submitted_calls,
         tables.seller_actuals,
+        tables.quarters,
+        tables.cutoff,
         settings.scenario.best_growth,
     )
     return present(rows)

@@ -1,7 +1,7 @@
 -- uses: refresh_enriched_deals, ramp_quarter_matrix, ramp_month_matrix, approval_summary
 SELECT * REPLACE (coalesce(nullif(trim(migration_source, ' '), ''), 'N/A') AS migration_source,
                   coalesce(approval_digest, 'N/A') AS approval_digest)
-FROM (SELECT deal_id, * EXCLUDE (deal_id) FROM refresh_enriched_deals
+FROM (SELECT * FROM refresh_enriched_deals
       QUALIFY user_id = min(user_id) OVER (PARTITION BY deal_id, email))
 JOIN (SELECT * EXCLUDE (account_id, stage, monthly_amount, blocker_count, specialist, partner,
                         health)

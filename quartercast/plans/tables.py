@@ -53,6 +53,7 @@ class Tables:
         self.settings = settings
         self.scope = settings.scope
         self.calendar = settings.calendar
+        self.quarters = periods.Quarters(settings.calendar, settings.today)
 
     def scoped(self, source: str) -> DataFrame:
         """The rows of a source table that lie in the scope."""
@@ -73,14 +74,9 @@ class Tables:
     def fiscal_months(self) -> DataFrame:
         return periods.fiscal_months(self.spark, self.calendar)
 
-    @cached_property
-    def quarter_spans(self) -> DataFrame:
-        """The quarters without their days left, for which the daily usage has to be read."""
-        return periods.quarter_spans(self.spark, self.calendar, self.settings.today)
-
     @cached_property
     def quarter_status(self) -> DataFrame:
-        return periods.quarter_status(self.quarter_spans, self.cutoff)
+        return periods.quarter_status(self.sources["usage_daily"], self.quarters)
 
     # Organisation
 
@@ -182,7 +178,7 @@ class Tables:
     @cached_property
     def deal_board(self) -> DataFrame:
         return board.deal_board(
-            self.enriched_deals, self.open_deals, self.approval_summary, self.calendar, self.cutoff
+            self.deal_findings, self.approval_summary, self.members, self.calendar, self.cutoff
         )
 
     # Ramp
@@ -198,9 +194,7 @@ class Tables:
 
     @cached_property
     def seller_monthly_ramp(self) -> DataFrame:
-        return ramp.member_monthly_ramp(
-            self.ramps, self.members, self.quarter_status, self.calendar, self.settings.today
-        )
+        return ramp.member_monthly_ramp(self.ramps, self.members, self.quarters)
 
     @cached_property
     def quarterly_increments(self) -> DataFrame:
@@ -214,9 +208,14 @@ class Tables:
     @cached_property
     def seller_ramp(self) -> DataFrame:
         totals = ramp.member_ramp(self.quarterly_increments, self.members)
-        return periods.with_quarter(totals, self.quarter_status, "fq").select(
-            "user_id", "email", "fq", "is_closed", "is_current", "days_left", *ramp.QUARTER_MEASURES
-        )
+        state = ("is_closed", "is_current", periods.days_left(self.cutoff).alias("days_left"))
+        dated = self.quarters.attach(totals, "fq")
+        return dated.select("user_id", "email", "fq", *state, *ramp.QUARTER_MEASURES)
+
+    def upcoming_ramp(self, *keys: str) -> DataFrame:
+        """What open deals add to open quarters, per member and ``keys``."""
+        increments = ramp.upcoming(self.quarterly_increments, self.settings.today)
+        return ramp.member_ramp(increments, self.members, *keys)
 
     # Forecast per seller
 
@@ -249,12 +248,12 @@ class Tables:
     @cached_property
     def seller_run_rate(self) -> DataFrame:
         return forecast.seller_run_rate(
-            self.seller_actuals, self.quarter_status, self.seller_calls, self.seller_targets
+            self.seller_actuals, self.seller_calls, self.seller_targets, self.quarters, self.cutoff
         )
 
     @cached_property
     def seller_scenarios(self) -> DataFrame:
-        return self._scenarios(self.seller_run_rate, self.seller_ramp, forecast.SELLER_KEY)
+        return self._scenarios(self.seller_run_rate, forecast.SELLER_KEY)
 
     @cached_property
     def org_forecast(self) -> DataFrame:
@@ -286,21 +285,20 @@ class Tables:
 
     @cached_property
     def account_run_rate(self) -> DataFrame:
-        return forecast.account_run_rate(
-            self.account_actuals, self.quarter_status, self.account_calls, self.account_targets
-        )
+        actuals, calls, targets = self.account_actuals, self.account_calls, self.account_targets
+        return forecast.account_run_rate(actuals, calls, targets, self.quarters, self.cutoff)
 
     @cached_property
     def account_scenarios(self) -> DataFrame:
-        return self._scenarios(self.account_run_rate, self.account_ramp, forecast.ACCOUNT_KEY)
+        return self._scenarios(self.account_run_rate, forecast.ACCOUNT_KEY)
 
     @cached_property
     def account_forecast(self) -> DataFrame:
         return self.account_scenarios.drop(*forecast.RATE_COLUMNS)
 
-    def _scenarios(self, run_rate: DataFrame, deal_ramp: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        scenario = self.settings.scenario
-        return forecast.with_scenarios(run_rate, deal_ramp, self.quarter_spans, key, scenario)
+    def _scenarios(self, run_rate: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        deal_ramp, scenario = self.upcoming_ramp(*key[1:]), self.settings.scenario
+        return forecast.with_scenarios(run_rate, deal_ramp, self.quarters, key, scenario)
 
     # Sellers and accounts together
 
@@ -325,7 +323,7 @@ class Tables:
             self.sources["submissions"],
             self.sources["accounts"],
             self.members,
-            self.quarter_spans,
+            self.quarters,
             self.scope,
         )
 
@@ -335,8 +333,9 @@ class Tables:
         return parent_forecast.parent_account_forecast(
             forecast_inputs.member_actuals(usage, self.members, self.scope, "parent_account"),
             self.parent_account_plans,
-            ramp.member_ramp(self.quarterly_increments, self.members, "parent_account"),
-            self.quarter_status,
+            self.upcoming_ramp("parent_account"),
+            self.quarters,
+            self.cutoff,
             self.settings.scenario,
         )
 

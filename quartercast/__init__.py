@@ -1,6 +1,6 @@
 """Consumption forecasting and deal analytics for businesses whose revenue is metered usage."""
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.settings import (
     DEFAULT_SETTINGS,
     Links,

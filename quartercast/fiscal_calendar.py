@@ -42,6 +42,11 @@ class Quarter(Period):
         """The quarter as the reports write it, such as ``FY27-Q2``."""
         return f"FY{self.fiscal_year % 100:02d}-Q{self.number}"
 
+    @property
+    def identifier(self) -> str:
+        """The quarter as part of a column or table name, such as ``fy27_q2``."""
+        return self.label.lower().replace("-", "_")
+
 
 @dataclass(frozen=True)
 class FiscalCalendar:

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions.literals import constant_rows
 
 # Each spelling of a quarter: the text before the year, the year's digits, the text after it.

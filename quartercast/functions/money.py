@@ -6,7 +6,9 @@ Only ratios are doubles.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def add_up(values: Iterable[Column | str]) -> Column:
+    """The sum of several columns of one row, with nulls as 0."""
+    return reduce(operator.add, map(or_zero, values))
+
+
 def zero_filled(names: Iterable[str]) -> dict[str, Column]:
     """An argument for ``withColumns`` that shows null as 0 in the named columns."""
     return {name: or_zero(name) for name in names}

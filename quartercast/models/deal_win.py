@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.money import or_zero
 from quartercast.models.registry import publish_model
 from quartercast.operators.deals import LIVE
-from quartercast.sources.reader import ParquetSources
+from quartercast.sources.reader import open_sources
 from quartercast.sources.store import TableStore
 
 MODEL_NAME = "deal_win"
@@ -87,9 +87,11 @@ def evaluate(scored: DataFrame) -> DataFrame:
     ).withColumn("constant_error", holdout_rate * (1 - rate) ** 2 + (1 - holdout_rate) * rate**2)
 
 
-def deal_win_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def deal_win_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and store the model, and return every deal's probability of going live."""
-    deals = with_outcome(ParquetSources(spark, source_dir)["deals"])
+    deals = with_outcome(open_sources(spark, source_dir)["deals"])
     model = fit(deals.where(F.col("split") == "train"))
     scored = score(model, deals).select("deal_id", "split", "won", "win_probability")
     closed = scored.where(F.col("split") != "open")

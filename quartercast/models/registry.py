@@ -14,8 +14,10 @@ from quartercast.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 
-def publish_model(store: TableStore, name: str, model: PipelineModel, evaluation: DataFrame) -> None:
-    """Store a model, then its one-row evaluation. Publishing that row makes it the current model."""
+def publish_model(
+    store: TableStore, name: str, model: PipelineModel, evaluation: DataFrame
+) -> None:
+    """Store a model and then its one-row evaluation, which makes it the current model."""
     folder = (store.folder / "_models" / f"{name}-{uuid.uuid4().hex}").uri
     model.save(folder)
     record = evaluation.withColumn("model_folder", F.lit(folder))

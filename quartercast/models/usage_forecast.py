@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.money import or_zero
 from quartercast.models.registry import publish_model
 from quartercast.operators.snapshots import latest_date
-from quartercast.sources.reader import ParquetSources
+from quartercast.sources.reader import open_sources
 from quartercast.sources.scratch import materialize
 from quartercast.sources.store import TableStore
 
@@ -38,7 +38,7 @@ def horizons(usage_daily: DataFrame, origin: Column, lags: Sequence[int] = (0,))
 
     A lag is a number of horizons before ``origin``. ``week_1`` is the week that ends on the lagged
     origin, ``flat_forecast`` is the four weeks' total and ``actual`` the total of the 28 days
-    after. Only accounts with a row in those four weeks appear. Only the latest load of a day counts.
+    after. Only accounts with a row in those four weeks appear. A day's latest load counts.
     """
     earliest = F.date_sub(origin, HORIZON_DAYS * (max(lags) + 1) - 1)
     weeks = (
@@ -112,8 +112,8 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
 def usage_forecast_model(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store the model as of 28 days before the last usage, and back-test it on those days."""
-    usage = ParquetSources(spark, source_dir)["usage_daily"]
+    """Fit and store the model as of 28 days before the last usage, and back-test it on them."""
+    usage = open_sources(spark, source_dir)["usage_daily"]
     origin = F.date_sub(latest_date(usage, "usage_date"), HORIZON_DAYS)
     examples = materialize(horizons(usage, origin, range(TRAINING_HORIZONS + 1)))
     model = fit(examples.where(F.col("lag") > 0))

@@ -2,8 +2,7 @@
 
 A row's ``chain`` is split into addresses, which turns "the chain names the member" into an
 equality join. A top manager is in nearly every chain and so is a hot key of that join. Totals
-avoid it by adding up first (:func:`sum_by_member`). Row-level credit can't, so its join is left in
-the plain form that Spark broadcasts when the members are few and splits when they are not.
+are added up before it, and what remains goes through ``relational.skewed_join``.
 """
 
 from __future__ import annotations
@@ -14,16 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.chains import SEPARATOR, chain_entries
-from quartercast.operators.relational import sum_by
+from quartercast.operators.relational import skewed_join, sum_by
 
 
 def _per_address(rows: DataFrame, separator: str) -> DataFrame:
     return rows.withColumn("email", F.explode(chain_entries("chain", separator)))
 
 
-def attribute_to_chain(rows: DataFrame, members: DataFrame, separator: str = SEPARATOR) -> DataFrame:
-    """Repeat each row for every member whose ``email`` is a whole entry of its ``chain``."""
-    return _per_address(rows, separator).join(members, "email")
+def attribute_to_chain(
+    rows: DataFrame, members: DataFrame, row_id: str, separator: str = SEPARATOR
+) -> DataFrame:
+    """Repeat each row for every member whose ``email`` is a whole entry of its ``chain``.
+
+    ``row_id`` is a column that tells rows apart, by which a manager's rows are spread over tasks.
+    """
+    return skewed_join(_per_address(rows, separator), members, "email", [row_id])
 
 
 def sum_by_member(
@@ -41,7 +45,7 @@ def sum_by_member(
     """
     per_chain = sum_by(rows, ["chain", *keys], measures)
     per_address = sum_by(_per_address(per_chain, separator), ["email", *keys], measures)
-    return per_address.join(members, "email")
+    return skewed_join(per_address, members, "email", keys)
 
 
 def attribute_by_substring(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -57,23 +61,22 @@ def attribute_by_substring(rows: DataFrame, members: DataFrame) -> DataFrame:
     parts = F.array_distinct(F.array_append(F.split("chain", SEPARATOR), F.col("chain")))
     chain_parts = rows.select("chain").distinct().withColumn("part", F.explode(parts))
 
-    def widths(of: Column) -> Column:
+    def lengths(of: Column) -> Column:
         return addresses.select(F.collect_set(F.when(of, F.length("email")))).scalar()
 
     is_whole_chain = F.col("part").contains(SEPARATOR)
+    widths = F.when(is_whole_chain, lengths(spans_entries)).otherwise(lengths(~spans_entries))
     last_start = F.length("part") - F.col("width") + 1
     found = (
         chain_parts.select("part")
         .distinct()
-        .withColumn(
-            "widths", F.when(is_whole_chain, widths(spans_entries)).otherwise(widths(~spans_entries))
-        )
+        .withColumn("widths", widths)
         .withColumn("width", F.explode("widths"))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .select("part", F.substr("part", "start", "width").alias("email"))
         .join(addresses, "email")
     )
-    credits = chain_parts.join(found, "part").drop("part").distinct()
+    credits = skewed_join(chain_parts, found, "part", ["chain"]).drop("part").distinct()
     is_exact = F.array_contains(chain_entries(), F.col("email"))
     return rows.join(credits.withColumn("is_exact", is_exact), "chain")

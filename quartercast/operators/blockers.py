@@ -97,7 +97,9 @@ def blocker_list(blockers: DataFrame, deals: DataFrame, links: Links) -> DataFra
     return rows.select(*order, "deal_id", *_DETAILS, *_IMPACT_COLUMNS).orderBy(*order)
 
 
-def approval_summary(approvals: DataFrame, deals: DataFrame, scope: Scope, links: Links) -> DataFrame:
+def approval_summary(
+    approvals: DataFrame, deals: DataFrame, scope: Scope, links: Links
+) -> DataFrame:
     """Per deal of ``deals``, one sorted digest of the scope's approval requests linked to it.
 
     A request with a null part is left out. A repeated request repeats in the digest, but crosses
@@ -115,13 +117,13 @@ def approval_summary(approvals: DataFrame, deals: DataFrame, scope: Scope, links
     )
     entries = (
         approvals.where(in_scope(scope))
-        .join(deals.select("deal_id"), "deal_id", "left_semi")
         .groupBy("deal_id", entry.alias("entry"))
         .agg(F.count("*").cast("int").alias("copies"))
     )
     repeated = F.array_join(F.array_repeat("entry", F.col("copies")), _DIGEST_SEPARATOR)
     run = F.when(F.col("entry").isNotNull(), F.struct("entry", repeated.alias("text")))
     in_order = F.sort_array(F.collect_list(run))["text"]
-    return entries.groupBy("deal_id").agg(
+    digests = entries.groupBy("deal_id").agg(
         F.array_join(in_order, _DIGEST_SEPARATOR).alias("approval_digest")
     )
+    return digests.join(deals, "deal_id", "left_semi")

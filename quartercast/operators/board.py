@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions.chains import names_viewer
 from quartercast.functions.filters import in_scope
 from quartercast.functions.money import ratio, zero_filled
@@ -59,7 +59,8 @@ def deal_findings(
 
 def enriched_deals(findings: DataFrame, members: DataFrame) -> DataFrame:
     """:func:`deal_findings` once per member whom the deal's chain names."""
-    return attribute_to_chain(findings, members).select("user_id", "email", *FINDING_COLUMNS)
+    credited = attribute_to_chain(findings, members, "deal_id")
+    return credited.select("user_id", "email", *FINDING_COLUMNS)
 
 
 def deal_board(
@@ -84,7 +85,7 @@ def deal_board(
         .select(*FINDING_COLUMNS, *attributes, *cells, "approval_digest")
     )
     lowest_ids = members.groupBy("email").agg(F.min("user_id").alias("user_id"))
-    return attribute_to_chain(rows, lowest_ids).select("user_id", "email", *rows.columns)
+    return attribute_to_chain(rows, lowest_ids, "deal_id").select("user_id", "email", *rows.columns)
 
 
 def visible_deals(rows: DataFrame, viewer: str, scope: Scope) -> DataFrame:

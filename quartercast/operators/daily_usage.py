@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.calendar import Period
+from quartercast.fiscal_calendar import Period
 from quartercast.functions.money import or_zero
 from quartercast.operators.attribution import sum_by_member
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions.fiscal import fiscal_year, quarter_label, relabel_quarter
 from quartercast.operators.deals import EVALUATING, LIVE
 
@@ -35,14 +35,14 @@ def migration_deal_value(deals: DataFrame, first_year: int) -> DataFrame:
 
 
 def evaluation_velocity(deals: DataFrame, calendar: FiscalCalendar, fast_days: int) -> DataFrame:
-    """How long each architect's deals spent evaluating, by the month in which they were confirmed."""
+    """How long each architect's deals spent evaluating, by the month of their confirmation."""
     month = F.substring(F.col("confirming_date").cast("string"), 1, 7).alias("confirming_month")
     evaluated = deals.where(F.col("stage") > EVALUATING)
     return _velocity(evaluated, "evaluating", "confirming_date", calendar, fast_days, month)
 
 
 def go_live_velocity(deals: DataFrame, calendar: FiscalCalendar, fast_days: int) -> DataFrame:
-    """How long each architect's live deals have been live, by the quarter in which they went live."""
+    """How long each architect's live deals have been live, by the quarter of their go-live."""
     live = deals.where(F.col("stage") == LIVE)
     return _velocity(live, "live", "actual_live_date", calendar, fast_days)
 
@@ -55,9 +55,10 @@ def _velocity(
     Each is null and not 0 when no deal qualifies, which leaves a gap in a chart.
     """
     days = F.col(f"days_{phase}")
-    period = (fiscal_year(day, calendar).alias("fiscal_year"), quarter_label(day, calendar).alias("fq"))
+    period = {"fiscal_year": fiscal_year(day, calendar), "fq": quarter_label(day, calendar)}
     return (
         deals.where(F.col("architect").isNotNull() & (F.col(day) >= calendar.start))
+        .withColumns(period)
         .groupBy("chain", "region_2", "architect", *keys, *period)
         .agg(
             F.sum(F.when(F.col(f"days_{phase}_all_time") == 0, 1)).alias("skipped_count"),

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions import notes
 from quartercast.functions.filters import in_scope
 from quartercast.functions.fiscal import quarter_label

@@ -6,33 +6,44 @@ had an account of that name; ``graphs.account_families`` shows where that counts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions.chains import names_viewer
 from quartercast.functions.filters import in_scope, is_friday
 from quartercast.functions.fiscal import fiscal_year, quarter_label
-from quartercast.functions.money import decimal_ratio, or_zero, sums
+from quartercast.functions.money import add_up, decimal_ratio, maxima, or_zero
+from quartercast.operators.relational import skewed_join, sum_by
 from quartercast.operators.snapshots import latest_date
 from quartercast.settings import Scope
-from quartercast.sources.schemas import FEATURE_SPEND, FEATURE_USERS, FEATURES
+from quartercast.sources.schemas import FEATURE_SPEND, FEATURE_USERS, FEATURES, MONEY
 
 # The days that each trailing spend sum covers.
 _WINDOW_DAYS = {"spend_t7d": 7, "spend_t7d_lag28": 7, "spend_t28d": 28, "spend_t28d_lag28": 28}
 _USER_COLUMNS = (*FEATURE_USERS, "users_start", "users_gain")
 
-# The number of tasks over which one parent's weeks are spread when they meet its chains.
-_WEEK_SLICES = 16
-
 
 def name_parents(accounts: DataFrame) -> DataFrame:
     """The distinct pairs of account name and parent account, over all snapshots."""
     return accounts.select("account_name", "parent_account").dropna().distinct()
 
 
-def _with_landmarks(rows: DataFrame, features: DataFrame, calendar: FiscalCalendar) -> DataFrame:
-    """Mark the latest day with feature data, and the first such day of its fiscal year."""
+def _sum_by_parent(features: DataFrame, parents: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Sum per row of ``parents``, less its name, and day.
+
+    Namesakes are added up first. A name that many accounts share also has many parents, and each
+    of its rows would otherwise meet each of them.
+    """
+    names = sum_by(features, ["account_name", "usage_date"], measures)
+    keys = [*parents.drop("account_name").columns, "usage_date"]
+    return sum_by(names.join(parents, "account_name"), keys, measures)
+
+
+def _landmarks(features: DataFrame, calendar: FiscalCalendar) -> dict[str, Column]:
+    """Flags for the latest day with feature data, and for the first such day of its fiscal year."""
     years = (
         features.select("usage_date")
         .distinct()
@@ -40,12 +51,10 @@ def _with_landmarks(rows: DataFrame, features: DataFrame, calendar: FiscalCalend
         .agg(F.min("usage_date").alias("first_day"), F.max("usage_date").alias("last_day"))
     )
     day = F.col("usage_date")
-    return rows.withColumns(
-        {
-            "is_year_start": day == latest_date(years, "first_day"),
-            "is_latest": day == latest_date(years, "last_day"),
-        }
-    )
+    return {
+        "is_year_start": day == latest_date(years, "first_day"),
+        "is_latest": day == latest_date(years, "last_day"),
+    }
 
 
 def _users_at_year_start() -> Column:
@@ -63,21 +72,19 @@ def feature_adoption(
     repeat for every chain and region under which it has ``usage``, so that dashboards can filter.
     """
     measures = (*FEATURE_USERS, *FEATURE_SPEND)
-    day = ("usage_date", "is_latest", "is_year_start")
+    landmarks = _landmarks(features, calendar)
     is_sampled = F.col("usage_date").between(calendar.start, calendar.end) & (
         is_friday("usage_date") | F.col("is_latest")
     )
-    combined = {name: sum(or_zero(f"{feature}_{name}") for feature in FEATURES) for name in measures}
+    combined = {name: add_up(f"{feature}_{name}" for feature in FEATURES) for name in measures}
+    combined |= {name: combined[name].cast(MONEY) for name in FEATURE_SPEND}
     averages = {
         name: F.round(decimal_ratio(name, F.lit(days)), 2) for name, days in _WINDOW_DAYS.items()
     }
+    needed = features.withColumns(landmarks).where(is_sampled | F.col("is_year_start"))
     weeks = (
-        _with_landmarks(features, features, calendar)
-        .where(is_sampled | F.col("is_year_start"))
-        .withColumns(combined)
-        .join(parents, "account_name")
-        .groupBy("parent_account", *day)
-        .agg(*sums(measures))
+        _sum_by_parent(needed.withColumns(combined), parents, measures)
+        .withColumns(landmarks)
         .withColumn("users_start", or_zero(_users_at_year_start()))
         .where(is_sampled)
         .withColumns(
@@ -85,33 +92,30 @@ def feature_adoption(
                 **averages,
                 "users_gain": F.col("users_t28d") - F.col("users_start"),
                 "fq": quarter_label("usage_date", calendar),
-                "slice": F.pmod(F.hash("usage_date"), F.lit(_WEEK_SLICES)),
             }
         )
     )
-    # A large parent has many chains, and each comes out once per week. Joining slice by slice
-    # keeps one task from producing all of those rows.
     coverage = (
         usage.where(F.col("usage_date") >= calendar.start)
         .select("parent_account", "chain", "region_2")
         .distinct()
     )
-    sliced = coverage.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_SLICES - 1))))
-    return sliced.join(weeks, ["parent_account", "slice"]).select(
+    # A large parent has many chains, and each comes out once per week.
+    return skewed_join(weeks, coverage, "parent_account", ["usage_date"]).select(
         *coverage.columns, "usage_date", "fq", "is_latest", *_USER_COLUMNS, "spend_t1d", *averages
     )
 
 
 def viewer_parents(
-    usage_daily: DataFrame, viewer: str, scope: Scope, calendar: FiscalCalendar
+    parents: DataFrame, usage_daily: DataFrame, viewer: str, scope: Scope, calendar: FiscalCalendar
 ) -> DataFrame:
-    """The parent accounts with usage under the viewer; ``is_regional`` if some is in the scope."""
-    is_recent = F.col("usage_date") >= calendar.start
-    return (
-        usage_daily.where(is_recent & F.col("parent_account").isNotNull() & names_viewer(viewer))
+    """The :func:`name_parents` with usage under the viewer; ``is_regional`` if any is in scope."""
+    own = (
+        usage_daily.where((F.col("usage_date") >= calendar.start) & names_viewer(viewer))
         .groupBy("parent_account")
         .agg(F.bool_or(in_scope(scope)).alias("is_regional"))
     )
+    return skewed_join(parents, own, "parent_account", ["account_name"])
 
 
 def viewer_feature_adoption(
@@ -119,25 +123,22 @@ def viewer_feature_adoption(
 ) -> DataFrame:
     """Weekly users and spend of one feature per parent account, sorted by date and parent.
 
-    ``parents`` is :func:`name_parents` joined to :func:`viewer_parents`. Spend is shown only for
-    regional parents. ``spend_t7d_prev`` looks seven daily sums back, so a missing day shifts it.
+    ``parents`` comes from :func:`viewer_parents`, and spend is shown only for the regional ones.
+    ``spend_t7d_prev`` looks seven daily sums back, so a missing day shifts it.
     """
     spend = ("spend_t1d", "spend_t7d", "spend_t28d", "spend_t28d_lag28")
     recent = features.where(F.col("usage_date") >= calendar.start)
-    matched = recent.join(parents, "account_name")
-    daily = matched.groupBy("parent_account", "usage_date").agg(
-        *(F.sum(f"{feature}_{name}").alias(name) for name in FEATURE_USERS),
-        *(
-            F.sum(F.when(F.col("is_regional"), F.col(f"{feature}_{name}"))).alias(name)
-            for name in spend
-        ),
-    )
+    own_names = {f"{feature}_{name}": name for name in (*FEATURE_USERS, *spend)}
+    daily = _sum_by_parent(recent.withColumnsRenamed(own_names), parents, list(own_names.values()))
+    last_days = recent.groupBy("account_name").agg(*maxima(["usage_date"]))
+    own_latest = latest_date(parents.join(last_days, "account_name"), "usage_date")
     in_order = Window.partitionBy("parent_account").orderBy("usage_date")
     return (
-        _with_landmarks(daily, recent, calendar)
+        daily.withColumns(_landmarks(recent, calendar))
+        .withColumns({name: F.when(F.col("is_regional"), F.col(name)) for name in spend})
         .withColumns(
             {
-                "is_latest": F.col("usage_date") == latest_date(matched, "usage_date"),
+                "is_latest": F.col("usage_date") == own_latest,
                 "users_start": _users_at_year_start(),
                 "spend_t7d_prev": F.lag("spend_t7d", 7).over(in_order),
             }

@@ -1,24 +1,19 @@
 """What a forecast is made from: targets, submitted calls, the model's figures and actual usage.
 
 Seller figures cover everyone under the seller. Account figures belong to the direct owner alone.
-Wherever facts are many per key they are reduced before they meet the members, so a seller who
-owns a large share of the rows weighs no more in the join than the rows they end up with.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.filters import in_scope
-from quartercast.functions.money import maxima, or_zero, zero_filled
+from quartercast.functions.money import add_up, maxima, or_zero, zero_filled
 from quartercast.operators.attribution import sum_by_member
 from quartercast.operators.organisation import current_accounts
 from quartercast.operators.periods import FISCAL_QUARTER, Quarters
-from quartercast.operators.relational import stack, sum_by
+from quartercast.operators.relational import skewed_join, stack, sum_by
 from quartercast.operators.snapshots import latest_snapshot
 from quartercast.settings import Scope
 from quartercast.sources.schemas import MONEY, RATES
@@ -40,10 +35,15 @@ def quarter_grain(model_forecasts: DataFrame) -> DataFrame:
     return model_forecasts.where(F.col("date_grain") == "Fiscal Quarter")
 
 
+def with_owner(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Join rows about accounts to the member in their ``user_id``, who may own very many."""
+    return skewed_join(rows, members, "user_id", ["account_id"])
+
+
 def seller_targets(
     quotas: DataFrame, members: DataFrame, scope: Scope, target_type: str = "usage"
 ) -> DataFrame:
-    """Each member's target per quarter in the latest snapshot; the greatest if there are several."""
+    """Each member's target per quarter in the latest snapshot; of several, the greatest."""
     key = ["user_id", *FISCAL_QUARTER]
     return (
         latest_snapshot(of_grain(quotas, "seller"))
@@ -69,11 +69,12 @@ def _account_quotas(quotas: DataFrame) -> DataFrame:
 
 def account_targets(quotas: DataFrame, accounts: DataFrame, roster: DataFrame) -> DataFrame:
     """Each current account's target per quarter, under its owner and the owner's regions."""
-    owners = current_accounts(accounts, F.col("owner_id").alias("user_id")).join(
-        roster.select("user_id", "region_2", "region_3"), "user_id"
-    )
+    owned = current_accounts(accounts, F.col("owner_id").alias("user_id"))
+    owners = with_owner(owned, roster.select("user_id", "region_2", "region_3"))
     targets = _account_quotas(quotas).join(owners, "account_id")
-    return targets.select("account_id", *FISCAL_QUARTER, "user_id", "region_2", "region_3", "target")
+    return targets.select(
+        "account_id", *FISCAL_QUARTER, "user_id", "region_2", "region_3", "target"
+    )
 
 
 def latest_model(model_forecasts: DataFrame, scope: Scope) -> DataFrame:
@@ -107,7 +108,9 @@ def seller_calls(submitted: DataFrame, seller_model: DataFrame) -> DataFrame:
     return both.withColumns(zero_filled([*CALLS, "model"]))
 
 
-def account_calls(submissions: DataFrame, members: DataFrame, account_model: DataFrame) -> DataFrame:
+def account_calls(
+    submissions: DataFrame, members: DataFrame, account_model: DataFrame
+) -> DataFrame:
     """Members' latest monthly account calls added up to quarters, beside the model's figure.
 
     The model's figure is quarterly already, so it joins after the months are added. An account
@@ -118,7 +121,7 @@ def account_calls(submissions: DataFrame, members: DataFrame, account_model: Dat
     return (
         sum_by(latest, key, ["own_call", "call_with_actuals", "weighted"])
         .join(account_model.groupBy(*key).agg(*maxima(["model"])), key, "left")
-        .join(members, "user_id")
+        .transform(with_owner, members)
         .withColumn("directs", F.col("own_call"))
         .select(*key, *(or_zero(name).alias(name) for name in (*CALLS, "model")))
     )
@@ -140,7 +143,7 @@ def parent_account_plans(
     measures = ["target", "own_call", "weighted", "model", "directs"]
     targets = quarters.attach(_account_quotas(quotas), *FISCAL_QUARTER)
     months = quarters.attach(latest_snapshot(of_grain(submissions, "account")), "quarter_end")
-    bottom_up = reduce(operator.add, map(or_zero, _BOTTOM_UP_PARTS)).cast(MONEY)
+    bottom_up = add_up(_BOTTOM_UP_PARTS).cast(MONEY)
     calls = sum_by(months.withColumn("directs", bottom_up), ["account_id", "fq"], measures[1:])
     is_in_scope = in_scope(scope).alias("in_scope")
     parents = current_accounts(accounts, "parent_account", "chain", is_in_scope)
@@ -171,7 +174,7 @@ def account_actuals(
     owned = usage.where(in_scope(scope)).withColumnRenamed("owner_id", "user_id")
     return (
         sum_by(owned, key, USAGE_MEASURES, *maxima(["account_name"]))
-        .join(members, "user_id")
+        .transform(with_owner, members)
         .join(territory, "account_id", "left")
         .select(*key, "account_name", "region_2", "region_3", *USAGE_MEASURES)
         .withColumns(zero_filled(USAGE_MEASURES))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.chains import chain_entries
+from quartercast.operators.relational import skewed_join
 from quartercast.operators.snapshots import latest_snapshot
 from quartercast.sources.scratch import materialize
 
@@ -82,7 +83,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(closed.groupBy("node").agg(least.alias("component")))
         merges.append(merged)
         ends = merged.toDF("other", "other_component")
-        joined = edges.where(F.col("node") < F.col("other")).join(merged, "node").join(ends, "other")
+        one_way = edges.where(F.col("node") < F.col("other"))
+        joined = one_way.join(merged, "node").join(ends, "other")
         edges = materialize(_undirected(joined.select("component", "other_component")))
 
     labels = edges.toDF("node", "component")
@@ -106,7 +108,8 @@ def account_families(name_parents: DataFrame) -> DataFrame:
     least of them rather than to one another, so a common name adds one edge per parent.
     """
     hubs = name_parents.groupBy("account_name").agg(F.min("parent_account").alias("hub"))
-    spokes = materialize(name_parents.join(hubs, "account_name").select("parent_account", "hub"))
+    linked = skewed_join(name_parents, hubs, "account_name", ["parent_account"])
+    spokes = materialize(linked.select("parent_account", "hub"))
     components = connected_components(spokes).withColumnRenamed("node", "parent_account")
     # Each name is counted at its hub, so the counts of a family's parents add up.
     parents = materialize(
@@ -120,4 +123,5 @@ def account_families(name_parents: DataFrame) -> DataFrame:
         F.count("*").alias("parent_count"),
         F.sum("names").alias("name_count"),
     )
-    return parents.join(families, "component").drop("component", "names")
+    named = skewed_join(parents, families, "component", ["parent_account"])
+    return named.select("parent_account", "family", "parent_count", "name_count")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.calendar import FiscalCalendar, Period
+from quartercast.fiscal_calendar import FiscalCalendar, Period
 from quartercast.functions.money import growth, ratio, sums
 from quartercast.operators.organisation import current_accounts
 
@@ -79,7 +79,9 @@ def _compared(totals: DataFrame) -> DataFrame:
     )
 
 
-def owner_growth(usage: DataFrame, accounts: DataFrame, current: Period, prior: Period) -> DataFrame:
+def owner_growth(
+    usage: DataFrame, accounts: DataFrame, current: Period, prior: Period
+) -> DataFrame:
     """Growth and product mix per district and current account owner."""
     keys = ["region_3", "owner_name"]
     account_keys = ["account_id", "region_3"]
@@ -92,7 +94,9 @@ def owner_growth(usage: DataFrame, accounts: DataFrame, current: Period, prior:
     return _compared(totals).select(*keys, "measure", *_COMPARISON)
 
 
-def account_growth(usage: DataFrame, accounts: DataFrame, current: Period, prior: Period) -> DataFrame:
+def account_growth(
+    usage: DataFrame, accounts: DataFrame, current: Period, prior: Period
+) -> DataFrame:
     """Growth and product mix per account, with the account's current details."""
     totals = period_sums(usage, ["account_id"], {"current": current, "prior": prior})
     detailed = totals.join(current_accounts(accounts, *_ACCOUNT_DETAILS), "account_id", "left")

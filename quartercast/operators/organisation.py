@@ -53,7 +53,7 @@ def reporting_lines(roster: DataFrame) -> DataFrame:
     """:func:`reporting_line` for every member at once, as one row per viewer and person."""
     viewers = roster.select(F.col("user_id").alias("viewer_id"), "email")
     people = roster.select("user_id", F.col("email").alias("own"), "name", "sales_level", "chain")
-    return attribute_to_chain(people, viewers).select(
+    return attribute_to_chain(people, viewers, "user_id").select(
         "viewer_id",
         "user_id",
         F.col("email").alias("viewer_email"),

@@ -108,7 +108,7 @@ def coverage_split(
     quarters: Quarters,
     scenario: Scenario,
 ) -> DataFrame:
-    """Each member's usage and open deals per quarter, split by whether a stand-in covers the account.
+    """Each member's usage and open deals per quarter, split into interim and own accounts.
 
     An account with no flag, or missing from the latest snapshot, counts as not interim.
     """

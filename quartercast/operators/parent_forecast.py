@@ -17,6 +17,7 @@ from quartercast.sources.scratch import materialize
 
 _KEY = ("user_id", "parent_account")
 _PROJECTIONS = ("previous", "baseline", "flat_t7d", "flat_t28d", "best", "worst")
+_STATED_BY_SELLER = ("target", "own_call", "directs")
 _COMPARED_WITH_CALL = ("target", "best", "worst")
 
 
@@ -72,7 +73,7 @@ def with_totals(
     own_calls = quarters.attach(calls, "quarter_end").select(
         *key, F.col("own_call").alias("stated_own_call"), F.col("directs").alias("stated_directs")
     )
-    stated = {name: F.coalesce(f"stated_{name}", name) for name in ("target", "own_call", "directs")}
+    stated = {name: F.coalesce(f"stated_{name}", name) for name in _STATED_BY_SELLER}
     totals = (
         sum_by(details, key, measures)
         .join(own_targets, key, "left")

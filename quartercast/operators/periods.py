@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.calendar import MAX_YEARS, FiscalCalendar
+from quartercast.fiscal_calendar import MAX_YEARS, FiscalCalendar
 from quartercast.functions import fiscal
 from quartercast.operators.relational import stack
 
@@ -108,7 +108,7 @@ def quarter_status(usage_daily: DataFrame, quarters: Quarters) -> DataFrame:
 def fiscal_periods(
     rows: DataFrame, keys: Sequence[str], milestones: Sequence[str], calendar: FiscalCalendar
 ) -> DataFrame:
-    """One row per key and non-null date among the ``milestones`` columns, with its fiscal period."""
+    """One row per key and non-null date among the ``milestones``, with its fiscal period."""
     day = "milestone_date"
     return (
         rows.unpivot(list(keys), list(milestones), "milestone", day)

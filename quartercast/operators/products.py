@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions.chains import chain_entries
 from quartercast.functions.filters import in_scope, is_friday
 from quartercast.functions.fiscal import fiscal_year, quarter_label, relabel_quarter
@@ -52,13 +52,17 @@ def is_activated(product: str, threshold: int) -> Column:
     return (this_window > threshold) & (the_one_before > threshold)
 
 
-def product_adoption(usage: DataFrame, cutoff: Column, first_year: int, threshold: int) -> DataFrame:
+def product_adoption(
+    usage: DataFrame, cutoff: Column, first_year: int, threshold: int
+) -> DataFrame:
     """Each product's share of usage and its activation, per parent account, chain and week.
 
     Weeks are sampled on Fridays, and the unfinished one on ``cutoff``.
     """
     keys = ("chain", "region_2", "parent_account", "fiscal_year", "fq", "usage_date", "is_latest")
-    activations = {f"{name}_activated": is_activated(name, threshold) for name in ACTIVATION_PRODUCTS}
+    activations = {
+        f"{name}_activated": is_activated(name, threshold) for name in ACTIVATION_PRODUCTS
+    }
     shares = {
         f"{name}_{rate}_pct": F.round(decimal_ratio(F.col(f"{name}_{rate}") * 100, rate), decimals)
         for name, decimals in SHARE_DECIMALS.items()
@@ -91,7 +95,7 @@ def product_activation(usage_daily: DataFrame, threshold: int) -> DataFrame:
 def product_deal_outlook(
     usage: DataFrame, usage_quarterly: DataFrame, calendar: FiscalCalendar, current_year: int
 ) -> DataFrame:
-    """The weighted projection and number of deals of each product, per consuming account and quarter.
+    """Each product's weighted projection and number of deals, per consuming account and quarter.
 
     Accounts count as consuming from the calendar's first year, and deals from the year after.
     An account without deals keeps one row of nulls, which shows it as unworked.
@@ -104,8 +108,9 @@ def product_deal_outlook(
         for product in DEAL_PRODUCTS
         for name, field in (("weighted", "weighted"), ("deals", "deal_count"))
     ]
+    second_year = calendar.year(calendar.first_year + 1)
     outlook = (
-        usage_quarterly.where(F.col("quarter_start") >= calendar.year(calendar.first_year + 1).start)
+        usage_quarterly.where(F.col("quarter_start") >= second_year.start)
         .select(
             "account_id",
             quarter_label("quarter_start", calendar, "year_form").alias("quarter_name"),
@@ -126,7 +131,9 @@ def quarter_end_run_rate(usage: DataFrame, first_year: int) -> DataFrame:
     over three columns finds the last days, so that only those are averaged and ranked.
     """
     tie_breaks = ("chain", "region_2", "fiscal_year")
-    last_first = Window.partitionBy("parent_account", "fq").orderBy(F.desc("usage_date"), *tie_breaks)
+    last_first = Window.partitionBy("parent_account", "fq").orderBy(
+        F.desc("usage_date"), *tie_breaks
+    )
     recent = usage.where(F.col("fiscal_year") >= first_year)
     last_days = recent.groupBy("parent_account", "quarter_label").agg(*maxima(["usage_date"]))
     days = (

@@ -52,11 +52,13 @@ def _unmatched(rows: DataFrame, known: DataFrame, key: str, rule_name: str) -> D
     return _rows_with(rows, keys.where(~F.col("is_known")).select(key), rule_name)
 
 
-def faulty_deals(deals: DataFrame, accounts: DataFrame, members: DataFrame, scope: Scope) -> DataFrame:
+def faulty_deals(
+    deals: DataFrame, accounts: DataFrame, members: DataFrame, scope: Scope
+) -> DataFrame:
     """Deals that can't ramp properly, have no current account, or reach no member's forecast."""
     faults = F.array(*(F.when(F.expr(condition), name) for name, condition in DEAL_FAULTS.items()))
     open_rows = open_deals(deals, scope)
-    credited_chains = attribute_to_chain(open_rows.select("chain").distinct(), members)
+    credited_chains = attribute_to_chain(open_rows.select("chain").distinct(), members, "chain")
     return (
         deals.withColumn("rule_name", F.explode(faults))
         .where(F.col("rule_name").isNotNull())

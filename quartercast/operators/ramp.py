@@ -16,9 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions.fiscal import calendar_months, calendar_quarters
-from quartercast.functions.money import or_zero
+from quartercast.functions.money import add_up, or_zero
 from quartercast.operators.attribution import attribute_to_chain, sum_by_member
 from quartercast.operators.deals import DISPLAY_DEFAULTS, displayed, stage_age, with_schedule
 from quartercast.operators.periods import Quarters, days_left
@@ -125,7 +125,7 @@ def _is_onboarding() -> Column:
 
 
 def ramp_schedule(ramps: DataFrame, calendar: FiscalCalendar) -> DataFrame:
-    """One row per deal of :func:`with_levels` and month, split into realised and remaining usage."""
+    """One row per deal of :func:`with_levels` and month, with realised and remaining usage."""
     level, month_start, month_end = F.col("ramp"), F.col("month_start"), F.col("month_end")
     return _per_month(ramps, calendar).select(
         "deal_id",
@@ -142,7 +142,7 @@ def ramp_schedule(ramps: DataFrame, calendar: FiscalCalendar) -> DataFrame:
 
 def _total(values: Sequence[Column]) -> Column:
     """The sum of columns as an aggregate would give it: nulls are skipped, and all null is null."""
-    return F.when(F.coalesce(*values).isNotNull(), reduce(operator.add, map(or_zero, values)))
+    return F.when(F.coalesce(*values).isNotNull(), add_up(values))
 
 
 def _quarterly_totals(ramps: DataFrame, calendar: FiscalCalendar) -> DataFrame:
@@ -206,7 +206,7 @@ def member_monthly_ramp(ramps: DataFrame, members: DataFrame, quarters: Quarters
     Deals meet their members before they are spread over the months, so the join sees one row for
     every 24 that come out.
     """
-    credited = attribute_to_chain(ramps, members)
+    credited = attribute_to_chain(ramps, members, "deal_id")
     months = monthly_increments(credited, quarters.calendar, quarters.today)
     return quarters.attach(months, "quarter_end").select(
         "user_id",
@@ -232,11 +232,10 @@ def month_cells(calendar: FiscalCalendar) -> list[Column]:
 
 def quarter_cells(calendar: FiscalCalendar) -> list[Column]:
     """For :func:`with_levels` rows, one column per quarter (``fy27_q2``) with the usage added."""
+    first_months = {quarter.identifier: 3 * n for n, quarter in enumerate(calendar.quarters)}
     return [
-        _quarter_gain(3 * index, F.greatest(_previous_peak(3 * index), "baseline")).alias(
-            quarter.label.lower().replace("-", "_")
-        )
-        for index, quarter in enumerate(calendar.quarters)
+        _quarter_gain(first, F.greatest(_previous_peak(first), "baseline")).alias(name)
+        for name, first in first_months.items()
     ]
 
 

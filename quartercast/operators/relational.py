@@ -1,4 +1,4 @@
-"""Sums and joins that several reports need in a form that suits large tables."""
+"""Sums and joins in the forms that suit large tables with hot keys."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from quartercast.sources.schemas import MONEY
 from quartercast.sources.scratch import materialize
 
+# The number of tasks over which a salted join spreads each key, before Spark splits any further.
+SALTS = 8
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables, matched by column name. A column that one lacks is null."""
@@ -36,7 +39,32 @@ def sum_by(
     return rows.groupBy(*keys).agg(*map(total, measures), *others)
 
 
-def line_up(rows: DataFrame, others: Sequence[DataFrame], key: Sequence[str], period: str) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def skewed_join(
+    rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join for when one value of ``key`` may hold a large share of ``rows``.
+
+    A dimension that :func:`fits_broadcast` is left for Spark to broadcast. A larger one is salted:
+    it is repeated :data:`SALTS` times, and each row picks one copy by its ``spread_by`` columns.
+    The salt also gives the join a shuffle of its own, without which adaptive execution can't split
+    what is still too large. It is a hash and not random, so a retried task picks the same copies.
+    """
+    if not spread_by or fits_broadcast(dimension):
+        return rows.join(dimension, key)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [key, "salt"]).drop("salt")
+
+
+def line_up(
+    rows: DataFrame, others: Sequence[DataFrame], key: Sequence[str], period: str
+) -> DataFrame:
     """Left-join ``others`` to ``rows``, where each has at most one row per ``key`` and ``period``.
 
     A chain of joins would shuffle by key and period, and a window over each key's periods would

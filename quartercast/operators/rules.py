@@ -61,14 +61,14 @@ WARNINGS = (*LIVE_RISKS, LIVE_NEAR, *ONBOARDING_RISKS, ONBOARDING_NEAR)
 
 def hygiene_rules(document_min_amount: int) -> tuple[Rule, ...]:
     """The record-keeping rules. Deals of at least the given monthly amount need documents."""
-    undocumented = f"onboarding_doc IS NULL AND stage = 4 AND monthly_amount >= {document_min_amount}"
+    is_large = f"monthly_amount >= {document_min_amount}"
     return (
         NO_HEALTH,
         LIVE_OVERDUE,
         ONBOARDING_OVERDUE,
         LIVE_RED,
         Rule("Eval doc required", "eval_doc = 'Required'"),
-        Rule("Onboarding doc required", undocumented),
+        Rule("Onboarding doc required", f"onboarding_doc IS NULL AND stage = 4 AND {is_large}"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.captions import attainment_caption
 from quartercast.functions.money import growth, or_zero, ratio
 from quartercast.operators import forecast
+from quartercast.operators.forecast_inputs import with_owner
 from quartercast.operators.organisation import LEADS, TERRITORY
 from quartercast.operators.periods import Quarters, days_left
 from quartercast.operators.relational import stack
@@ -94,7 +95,7 @@ def forecast_summary(
         for level in TERRITORY[2:]
     ]
     derived = forecast.building_blocks(scenario) | _variances()
-    rows = quarters.attach(views.drop("email").join(sellers, "user_id"), "fq")
+    rows = quarters.attach(with_owner(views.drop("email"), sellers), "fq")
     return _with_labels(rows, attainment_caption).select(
         *VIEW_KEY,
         "account_name",

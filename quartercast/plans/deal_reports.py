@@ -143,7 +143,8 @@ def seller_risk_scorecard(
 ) -> DataFrame:
     """Per member, their open deals that are stale, slipping, blocked, untidy or losing ground."""
     tables = Tables(spark, source_dir, settings)
-    return present(board.risk_scorecard(tables.deal_findings, tables.roster("email", "sales_level")))
+    roster = tables.roster("email", "sales_level")
+    return present(board.risk_scorecard(tables.deal_findings, roster))
 
 
 def viewer_deal_board(

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.functions.captions import growth_caption
-from quartercast.operators import call_history, organisation, outlook, parent_forecast, ramp, variance
+from quartercast.operators import (
+    call_history,
+    organisation,
+    outlook,
+    parent_forecast,
+    ramp,
+    variance,
+)
 from quartercast.plans.tables import Tables, present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
 
@@ -114,9 +121,8 @@ def forecast_summary(
 ) -> DataFrame:
     """The dashboard's one wide table: all figures and captions, with each seller's leads."""
     tables = Tables(spark, source_dir, settings)
-    summary = variance.forecast_summary(
-        tables.forecast_views, tables.seller_roster, tables.quarters, tables.cutoff, settings.scenario
-    )
+    views, roster, quarters = tables.forecast_views, tables.seller_roster, tables.quarters
+    summary = variance.forecast_summary(views, roster, quarters, tables.cutoff, settings.scenario)
     return present(summary)
 
 
@@ -196,7 +202,7 @@ def parent_forecast_totals(
 def scenario_sweep(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """A what-if grid over growth, deal confidence and adjustment for each member's open quarters."""
+    """Each member's open quarters under a grid of growth, deal confidence and adjustment."""
     tables = Tables(spark, source_dir, settings)
     grid = outlook.scenario_sweep(tables.org_forecast, tables.quarters, settings.scenario)
     return present(grid)
@@ -212,7 +218,7 @@ def territory_forecast_rollup(
 def top_shortfall_accounts(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, limit: int = 10
 ) -> DataFrame:
-    """For each member, the accounts whose run rate falls furthest short of this quarter's target."""
+    """For each member, the accounts whose run rate falls furthest short of the current target."""
     tables = Tables(spark, source_dir, settings)
     accounts, lines = tables.account_forecast, tables.reporting_lines
     return present(outlook.top_shortfalls(accounts, lines, tables.quarters, limit))

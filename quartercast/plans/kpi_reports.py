@@ -116,11 +116,11 @@ def viewer_feature_adoption(
 ) -> DataFrame:
     """Weekly users and spend of one feature for each of the viewer's parent accounts, sorted."""
     tables = Tables(spark, source_dir, settings)
-    own = features.viewer_parents(
-        tables.sources["usage_daily"], settings.viewer.email, settings.viewer_scope, tables.calendar
-    )
+    usage, viewer, scope = tables.sources["usage_daily"], settings.viewer, settings.viewer_scope
     # The report needs these twice, and finding them takes a pass over the daily usage.
-    parents = materialize(tables.name_parents.join(own, "parent_account"))
+    parents = materialize(
+        features.viewer_parents(tables.name_parents, usage, viewer.email, scope, tables.calendar)
+    )
     daily = tables.sources["feature_daily"]
     return present(features.viewer_feature_adoption(daily, parents, tables.calendar, feature))
 

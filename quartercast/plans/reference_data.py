@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartercast.operators import attribution, organisation, periods, snapshots
+from quartercast.operators import attribution, periods, snapshots
 from quartercast.operators.deals import displayed
 from quartercast.operators.forecast_inputs import of_grain
 from quartercast.plans.tables import Tables, present
@@ -110,7 +110,7 @@ def deal_attribution(
 ) -> DataFrame:
     """Each open deal, credited to its owner and to every manager above them."""
     tables = Tables(spark, source_dir, settings)
-    credits = attribution.attribute_to_chain(tables.open_deals, tables.members)
+    credits = attribution.attribute_to_chain(tables.open_deals, tables.members, "deal_id")
     amount = displayed("monthly_amount")
     return present(credits.select("user_id", "deal_id", "email", "account_id", amount))
 

@@ -25,12 +25,23 @@ _FORECAST_SOURCES = (
 )
 
 _DIMENSIONS = ("quarter_status", "seller_roster", "account_territory", "architect_seller_map")
-_PICK_LISTS = ("business_units", "region_tree", "sales_directory", "field_directory", "quarter_list")
+_PICK_LISTS = (
+    "business_units",
+    "region_tree",
+    "sales_directory",
+    "field_directory",
+    "quarter_list",
+)
 _DEAL_SUMMARIES = ("blocker_summary", "deal_movement", "approval_summary")
 _RAMPS = ("incremental_ramp", "account_ramp", "seller_ramp")
 _FORECASTS = ("org_forecast", "account_forecast", "forecast_variance", "forecast_labels")
 _DEAL_KPIS = ("migration_deal_value", "evaluation_velocity", "go_live_velocity", "blocker_register")
-_USAGE_KPIS = ("product_adoption", "product_deal_outlook", "quarter_end_run_rate", "feature_adoption")
+_USAGE_KPIS = (
+    "product_adoption",
+    "product_deal_outlook",
+    "quarter_end_run_rate",
+    "feature_adoption",
+)
 
 # The column whose total shows at a glance whether a table of key figures is plausible.
 CONTROL_COLUMNS = {

@@ -5,7 +5,8 @@ WITH escaped AS (
            lambda text: replace(replace(replace(text, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
          ) AS part
   FROM approvals
-  WHERE business_unit = 'BU1' AND region_1 = 'WEST' AND deal_id IN (SELECT deal_id FROM open_deal_rows)
+  WHERE business_unit = 'BU1' AND region_1 = 'WEST'
+    AND deal_id IN (SELECT deal_id FROM open_deal_rows)
 ), entries AS (
   SELECT deal_id, '<a href="https://crm.example.com/requests/' || request_id || '">' || part[1]
            || '</a>: ' || part[2] || ' - ' || part[3] || ' (' || part[4] || ')' AS entry

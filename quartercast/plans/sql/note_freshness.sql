@@ -1,48 +1,57 @@
 -- uses: open_deal_rows
--- Each spelling: its precedence, its shape, and the order of the year, month and day in it.
-WITH spellings(precedence, shape, parts) AS (VALUES
-  (1, '\[[^\n]*?(\d\d?) ([A-Za-z]+) (\d{4})[^\n]*\]', 'dBY'),
-  (2, '\[[^\n]*?(\d\d?) ([A-Za-z]{3}) (\d{4})[^\n]*\]', 'dbY'),
-  (3, '\[[^\n]*?(\d\d?)-([A-Za-z]{3})-(\d{4})[^\n]*\]', 'dbY'),
-  (4, '^(\d{4})-(\d\d?)-(\d\d?)', 'Ymd'),
-  (5, '^(\d{4})/(\d\d)/(\d\d)', 'Ymd'),
-  (6, '^(\d{4})_(\d\d)_(\d\d)', 'Ymd'),
-  (7, '^(\d\d)/(\d\d)/(\d{4})', 'dmY'),
-  (8, '^(\d\d?)/(\d\d?)/(\d{4})', 'mdY'),
-  (9, '^(\d\d?)/(\d\d?)/(\d\d)(?:\D|$)', 'dmy'),
-  (10, '^(\d\d?)/(\d\d?)/(\d\d)(?:\D|$)', 'mdy'),
-  (11, '^(\d\d)-(\d\d)-(\d{4})', 'dmY'),
-  (12, '^(\d{4})(\d\d)(\d\d)(?:[^\pL\p{Nd}_]|$)', 'Ymd'),
-  (13, '^(\d\d)(\d\d)(\d\d)_', 'ymd'),
-  (14, '^(\d\d)\.(\d\d)\.(\d{4})', 'mdY'),
-  (15, '^(\d\d)\.(\d\d)\.(\d\d)(?:[^\pL\p{Nd}_]|$)', 'dmy'),
-  (16, '^(\d\d?) ([A-Za-z]+) (\d{4})', 'dBY'),
-  (17, '^(\d\d?) ([A-Za-z]{3}) (\d{4})', 'dbY'),
-  (18, '^([A-Za-z]{3}) *- *(\d\d?)()(?:[^\pL\p{Nd}_]|$)', 'bd'),
-  (19, '^(\d\d?)-([A-Za-z]{3})()(?:[^\pL\p{Nd}_]|$)', 'db'),
-  (20, '^(\d\d?)/(\d\d)()(?::|[[:space:]])', 'dm'),
-  (21, '^(\d\d?)/(\d\d)()(?::|[[:space:]])', 'md'),
-  (22, '^(\d\d?)-(\d\d?)-(\d\d)(?:\D|$)', 'dmy'),
-  (23, '^([A-Za-z]{3})[[:space:]]+(\d\d?)()(?:[^\pL\p{Nd}_]|$)', 'bd'),
-  (24, '^([A-Za-z]+)[[:space:]]+(\d\d?)()(?:[^\pL\p{Nd}_]|$)', 'Bd')
-), texts AS (
+WITH texts AS (
   SELECT deal_id, notes,
          regexp_replace(regexp_replace(notes, '^#[^\n]*\n', ''),
                         '(\d)(?:st|nd|rd|th)([^\pL\p{Nd}_]|$)', '\1\2', 'g') AS tidied
   FROM open_deal_rows
+), attempts AS (
+  -- The spellings by precedence: the order of the year, month and day in each, and its shape.
+  SELECT deal_id, [
+    ('dBY', regexp_extract(notes, '\[[^\n]*?(\d\d?) ([A-Za-z]+) (\d{4})[^\n]*\]', ['a', 'b', 'c'])),
+    ('dbY', regexp_extract(notes, '\[[^\n]*?(\d\d?) ([A-Za-z]{3}) (\d{4})[^\n]*\]',
+                          ['a', 'b', 'c'])),
+    ('dbY', regexp_extract(notes, '\[[^\n]*?(\d\d?)-([A-Za-z]{3})-(\d{4})[^\n]*\]',
+                          ['a', 'b', 'c'])),
+    ('Ymd', regexp_extract(tidied, '^(\d{4})-(\d\d?)-(\d\d?)', ['a', 'b', 'c'])),
+    ('Ymd', regexp_extract(tidied, '^(\d{4})/(\d\d)/(\d\d)', ['a', 'b', 'c'])),
+    ('Ymd', regexp_extract(tidied, '^(\d{4})_(\d\d)_(\d\d)', ['a', 'b', 'c'])),
+    ('dmY', regexp_extract(tidied, '^(\d\d)/(\d\d)/(\d{4})', ['a', 'b', 'c'])),
+    ('mdY', regexp_extract(tidied, '^(\d\d?)/(\d\d?)/(\d{4})', ['a', 'b', 'c'])),
+    ('dmy', regexp_extract(tidied, '^(\d\d?)/(\d\d?)/(\d\d)(\D|$)', ['a', 'b', 'c'])),
+    ('mdy', regexp_extract(tidied, '^(\d\d?)/(\d\d?)/(\d\d)(\D|$)', ['a', 'b', 'c'])),
+    ('dmY', regexp_extract(tidied, '^(\d\d)-(\d\d)-(\d{4})', ['a', 'b', 'c'])),
+    ('Ymd', regexp_extract(tidied, '^(\d{4})(\d\d)(\d\d)([^\pL\p{Nd}_]|$)', ['a', 'b', 'c'])),
+    ('ymd', regexp_extract(tidied, '^(\d\d)(\d\d)(\d\d)_', ['a', 'b', 'c'])),
+    ('mdY', regexp_extract(tidied, '^(\d\d)\.(\d\d)\.(\d{4})', ['a', 'b', 'c'])),
+    ('dmy', regexp_extract(tidied, '^(\d\d)\.(\d\d)\.(\d\d)([^\pL\p{Nd}_]|$)', ['a', 'b', 'c'])),
+    ('dBY', regexp_extract(tidied, '^(\d\d?) ([A-Za-z]+) (\d{4})', ['a', 'b', 'c'])),
+    ('dbY', regexp_extract(tidied, '^(\d\d?) ([A-Za-z]{3}) (\d{4})', ['a', 'b', 'c'])),
+    ('bd', regexp_extract(tidied, '^([A-Za-z]{3}) *- *(\d\d?)()([^\pL\p{Nd}_]|$)',
+                          ['a', 'b', 'c'])),
+    ('db', regexp_extract(tidied, '^(\d\d?)-([A-Za-z]{3})()([^\pL\p{Nd}_]|$)', ['a', 'b', 'c'])),
+    ('dm', regexp_extract(tidied, '^(\d\d?)/(\d\d)()(:|[[:space:]])', ['a', 'b', 'c'])),
+    ('md', regexp_extract(tidied, '^(\d\d?)/(\d\d)()(:|[[:space:]])', ['a', 'b', 'c'])),
+    ('dmy', regexp_extract(tidied, '^(\d\d?)-(\d\d?)-(\d\d)(\D|$)', ['a', 'b', 'c'])),
+    ('bd', regexp_extract(tidied, '^([A-Za-z]{3})[[:space:]]+(\d\d?)()([^\pL\p{Nd}_]|$)',
+                          ['a', 'b', 'c'])),
+    ('Bd', regexp_extract(tidied, '^([A-Za-z]+)[[:space:]]+(\d\d?)()([^\pL\p{Nd}_]|$)',
+                          ['a', 'b', 'c']))
+  ] AS tried
+  FROM texts
 ), matches AS (
-  SELECT deal_id, precedence, parts, if(precedence <= 3, notes, tidied) AS text,
-         [regexp_extract(text, shape, 1), regexp_extract(text, shape, 2),
-          regexp_extract(text, shape, 3)] AS found
-  FROM texts, spellings
+  SELECT deal_id, precedence, attempt[1] AS parts,
+         [attempt[2].a, attempt[2].b, attempt[2].c] AS found
+  FROM (SELECT deal_id, unnest(tried) AS attempt, generate_subscripts(tried, 1) AS precedence
+        FROM attempts)
 ), candidates AS (
   SELECT deal_id, precedence,
          coalesce(found[instr(parts, 'Y')], '20' || found[instr(parts, 'y')], '2026') AS y,
          coalesce(try_cast(found[instr(parts, 'm')] AS INT),
-                  (SELECT n FROM range(1, 13) AS months(n)
-                   WHERE lower(found[instr(parts, 'B')]) = lower(monthname(make_date(2000, n, 1)))
-                      OR lower(found[instr(parts, 'b')]) = lower(monthname(make_date(2000, n, 1)))[:3]
-                  )) AS m,
+                  (SELECT n
+                   FROM (SELECT n, lower(monthname(make_date(2000, n, 1))) AS name
+                         FROM range(1, 13) AS months(n))
+                   WHERE lower(found[instr(parts, 'B')]) = name
+                      OR lower(found[instr(parts, 'b')]) = name[:3])) AS m,
          found[instr(parts, 'd')] AS d
   FROM matches
 ), dates AS (

@@ -1,9 +1,11 @@
 -- uses: open_deal_rows
 SELECT deal_id,
   nullif(trim(regexp_extract(notes,
-    '(?s)\[Risk Mitigation\](.*?)(\r?\n[[:space:]]*\n|\r?\n\z|\z)', 1), ' '), '') AS mitigation_plan,
+    '(?s)\[Risk Mitigation\](.*?)(\r?\n[[:space:]]*\n|\r?\n\z|\z)', 1), ' '), '')
+    AS mitigation_plan,
   nullif(trim(regexp_extract(notes,
-    '(?s)\[Acceleration\](.*?)(\r?\n[[:space:]]*\n|\r?\n\z|\z)', 1), ' '), '') AS acceleration_plan,
+    '(?s)\[Acceleration\](.*?)(\r?\n[[:space:]]*\n|\r?\n\z|\z)', 1), ' '), '')
+    AS acceleration_plan,
   coalesce(mitigation_plan, acceleration_plan) AS manager_note,
   contains(notes, '#keytechwin') AS is_key_win,
   try_strptime(regexp_extract(notes,

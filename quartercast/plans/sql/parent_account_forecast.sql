@@ -28,7 +28,8 @@ WITH dated AS (
 )
 SELECT user_id, parent_account, fq, target, own_call, directs, weighted, model, actuals, t7d, t28d,
        ramp_green, ramp_yellow, ramp_red, ramp_unknown, previous,
-       CASE WHEN is_closed THEN 0 WHEN is_current THEN t7d * days_left ELSE previous END AS baseline,
+       CASE WHEN is_closed THEN 0 WHEN is_current THEN t7d * days_left
+            ELSE previous END AS baseline,
        if(is_closed, 0, actuals + t7d * days_left) AS flat_t7d,
        if(is_closed, 0, actuals + t28d * days_left) AS flat_t28d,
        actuals + 1.05 * baseline + 0.9 * ramp_green + 0.5 * ramp_yellow + 0.2 * ramp_red

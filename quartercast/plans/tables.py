@@ -27,7 +27,7 @@ from quartercast.operators import (
 )
 from quartercast.operators.snapshots import latest_date
 from quartercast.settings import Settings
-from quartercast.sources.reader import ParquetSources, Sources
+from quartercast.sources.reader import open_sources
 
 
 def present(rows: DataFrame) -> DataFrame:
@@ -47,9 +47,9 @@ class Tables:
     read the ones it has stored.
     """
 
-    def __init__(self, spark: SparkSession, source: str | Sources, settings: Settings) -> None:
+    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings) -> None:
         self.spark = spark
-        self.sources = source if isinstance(source, Sources) else ParquetSources(spark, source)
+        self.sources = open_sources(spark, source_dir)
         self.settings = settings
         self.scope = settings.scope
         self.calendar = settings.calendar

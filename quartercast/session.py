@@ -23,7 +23,9 @@ RECOMMENDED_CONFIG = {
 MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` to spark-submit on a cluster."""
     builder = SparkSession.builder.appName("quartercast")
     if master:

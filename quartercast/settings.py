@@ -13,7 +13,7 @@ from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
-from quartercast.calendar import FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 
 
 def _number(name: str, value: object) -> Decimal:
@@ -150,7 +150,9 @@ class Settings:
         if not isinstance(values.get("today"), date):
             raise ValueError("the settings need a date called 'today'")
         try:
-            built = {name: kind(**values[name]) for name, kind in sections.items() if name in values}
+            built = {
+                name: kind(**values[name]) for name, kind in sections.items() if name in values
+            }
             return cls(**{"calendar": FiscalCalendar.around(values["today"]), **values, **built})
         except TypeError as error:
             raise ValueError(f"unknown, missing or mistyped setting: {error}") from error

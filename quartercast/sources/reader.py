@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,25 +11,21 @@ from quartercast.session import run_side_by_side
 from quartercast.sources.paths import SharedPath
 from quartercast.sources.schemas import SCHEMAS, check_schema
 
+CATALOG_PREFIX = "catalog:"
 
-class Sources:
-    """The source tables by name, from wherever ``load`` finds them."""
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]) -> None:
+class Sources(ABC):
+    """The source tables by name."""
+
+    def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self._load = load
         self._checked: dict[str, DataFrame] = {}
 
-    @staticmethod
-    def in_catalog(spark: SparkSession, namespace: str) -> Sources:
-        """Sources that are tables or views called ``<namespace>.<table>``."""
-        return Sources(spark, lambda table: spark.table(f"{namespace}.{table}"))
-
     def __getitem__(self, table: str) -> DataFrame:
         """The declared columns of a table.
 
-        Spark fills a declared column that the files lack with nulls, which would turn into
-        zeros in a forecast. So the table's own schema is read and compared instead.
+        Given a schema, Spark fills a column that the files lack with nulls, which would turn into
+        zeros in a forecast. So the table's own schema is read and compared with the declared one.
         """
         if table not in self._checked:
             rows = self._load(table)
@@ -41,30 +38,66 @@ class Sources:
         """Check several tables now, so that a job fails before it has written anything."""
         run_side_by_side(self.spark, self.__getitem__, tables)
 
+    def stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
+        """The declared columns of a table, as a stream of the rows that are added to it."""
+        declared = self[table].columns
+        return self._load_stream(table, options).select(*declared)
+
+    @abstractmethod
     def stamp(self, table: str) -> object:
         """A value that differs once the table's files have changed."""
-        return sorted(self[table].inputFiles())
+
+    @abstractmethod
+    def _load(self, table: str) -> DataFrame: ...
+
+    @abstractmethod
+    def _load_stream(self, table: str, options: Mapping[str, str]) -> DataFrame: ...
 
 
 class ParquetSources(Sources):
     """Sources in one folder, each a Parquet file or folder called ``<table>.parquet``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str) -> None:
-        super().__init__(spark, lambda table: spark.read.parquet(self._path(table).uri))
-        self._folder = SharedPath(spark, source_dir)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark)
+        self._folder = SharedPath(spark, folder)
 
     def _path(self, table: str) -> SharedPath:
         return self._folder / f"{table}.parquet"
 
     def stamp(self, table: str) -> object:
-        """A value that differs once the table's files have changed."""
         return self._path(table).uri, self._path(table).stamp()
 
-    def stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
-        """The table as a stream of the files that land in its folder."""
-        self.check([table])
+    def _load(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(table).uri)
+
+    def _load_stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
         path = self._path(table)
         if not path.is_folder():
             # The file source takes a folder or a pattern, so a lone file is given as a pattern.
             path = self._folder / f"{{{table}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path.uri)
+
+
+class CatalogSources(Sources):
+    """Sources that are tables or views called ``<namespace>.<table>``, in any format."""
+
+    def __init__(self, spark: SparkSession, namespace: str) -> None:
+        super().__init__(spark)
+        self._namespace = namespace
+
+    def stamp(self, table: str) -> object:
+        return self._namespace, sorted(self[table].inputFiles())
+
+    def _load(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self._namespace}.{table}")
+
+    def _load_stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
+        return self.spark.readStream.options(**options).table(f"{self._namespace}.{table}")
+
+
+def open_sources(spark: SparkSession, source_dir: str) -> Sources:
+    """The sources in a folder, or in a catalog namespace that is given as ``catalog:<name>``."""
+    location = str(source_dir)
+    if location.startswith(CATALOG_PREFIX):
+        return CatalogSources(spark, location.removeprefix(CATALOG_PREFIX))
+    return ParquetSources(spark, location)

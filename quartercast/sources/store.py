@@ -118,6 +118,13 @@ class StoredTable:
             raise ValueError(f"rows belong to parts that were not to be replaced: {clashes}")
         self._publish(rows.schema, {**kept, **written}, None)
 
+    def register_view(self, view: str) -> None:
+        """Create or repoint a catalog view, so that SQL tools find the current rows by name."""
+        blanks = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.read().dtypes)
+        scans = [f"SELECT * FROM parquet.`{path.replace('`', '``')}`" for path in self.locations()]
+        query = " UNION ALL ".join(scans) or f"SELECT {blanks} WHERE false"
+        self._folder.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
     def unused_folders(self) -> list[str]:
         """The data folders that the current rows don't need: replaced or never finished."""
         names = [name for name in self._folder.names() if name.startswith("data-")]
@@ -159,6 +166,12 @@ class TableStore:
         """The tables that have a folder, published or not."""
         return [name for name in self.folder.names() if not name.startswith(("_", "."))]
 
+    def register_views(self, namespace: str) -> None:
+        """Give every published table a view ``<namespace>.<table>``. Repeat it after a refresh."""
+        for name in self.names():
+            if (table := self.table(name)).exists:
+                table.register_view(f"{namespace}.{name}")
+
     def unused_folders(self) -> list[str]:
         """The data folders that no table needs. They are safe to expire while no job writes."""
         return [folder for name in self.names() for folder in self.table(name).unused_folders()]

@@ -18,11 +18,9 @@ from quartercast.functions.filters import in_scope
 from quartercast.operators import daily_usage, movement, products
 from quartercast.plans.tables import Tables, present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
-from quartercast.sources.reader import ParquetSources
+from quartercast.sources.reader import Sources, open_sources
 from quartercast.sources.store import TableStore
-from quartercast.streaming.ledger import merge_load, month_of
-
-_DAY_KEY = ("account_id", "usage_date", "loaded_at")
+from quartercast.streaming.ledger import LOAD_KEY, merge_load, month_of
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,7 @@ class _StreamJob:
         self._checkpoint = store.folder / name / "_checkpoint"
         self._pace = pace
 
-    def read(self, sources: ParquetSources, source: str) -> DataFrame:
+    def read(self, sources: Sources, source: str) -> DataFrame:
         return sources.stream(source, {"maxFilesPerTrigger": str(self._pace.max_files)})
 
     def run(self, rows: DataFrame, mode: str, update: Callable[[DataFrame], object]) -> DataFrame:
@@ -77,8 +75,8 @@ def stream_seller_weekly_usage(
     take back. So the current row of every day is kept in a ledger, and a batch recomputes the weeks
     of the months that it touches. A table holds that history better than a state store would.
     """
-    sources, store = ParquetSources(spark, source_dir), TableStore(spark, output_dir)
-    members = Tables(spark, sources, settings).members
+    tables, store = Tables(spark, source_dir, settings), TableStore(spark, output_dir)
+    members = tables.members
     job, ledger = _StreamJob(store, "seller_weekly_usage", pace), store.table("weekly_usage_days")
     part = month_of("week_end")
 
@@ -87,8 +85,8 @@ def stream_seller_weekly_usage(
         weeks = daily_usage.member_weeks(ledger.read(months), members)
         job.table.replace_parts(weeks, part, months)
 
-    days = job.read(sources, "usage_daily").select(
-        *_DAY_KEY,
+    days = job.read(tables.sources, "usage_daily").select(
+        *LOAD_KEY,
         "amount",
         daily_usage.week_end("usage_date").alias("week_end"),
         # A row outside the scope still replaces older loads of its day, but credits nobody.
@@ -106,21 +104,21 @@ def stream_live_run_rate(
 ) -> DataFrame:
     """Keep a projection of where each account's current quarter will land, in any scope.
 
-    Each quarter has tables of its own, such as ``live_run_rate_FY27-Q2``, so the job starts afresh
+    Each quarter has tables of its own, such as ``live_run_rate_fy27_q2``, so the job starts afresh
     when ``today`` enters the next one.
     """
     quarter, store = settings.calendar.quarter_of(settings.today), TableStore(spark, output_dir)
-    job = _StreamJob(store, f"live_run_rate_{quarter.label}", pace)
-    ledger = store.table(f"live_run_rate_days_{quarter.label}")
+    job = _StreamJob(store, f"live_run_rate_{quarter.identifier}", pace)
+    ledger = store.table(f"live_run_rate_days_{quarter.identifier}")
 
     def update(batch: DataFrame) -> None:
         merge_load(ledger, batch, month_of("usage_date"))
         job.table.replace(daily_usage.quarter_projection(ledger.read(), quarter))
 
     days = (
-        job.read(ParquetSources(spark, source_dir), "usage_daily")
+        job.read(open_sources(spark, source_dir), "usage_daily")
         .where(F.col("usage_date").between(quarter.start, quarter.end))
-        .select(*_DAY_KEY, "amount", "t7d")
+        .select(*LOAD_KEY, "amount", "t7d")
     )
     return job.run(days, "append", update)
 
@@ -137,7 +135,7 @@ def stream_product_activation(
     A restatement doesn't withdraw an activation, so the state is three dates per result row.
     """
     job = _StreamJob(TableStore(spark, output_dir), "product_activation", pace)
-    usage = job.read(ParquetSources(spark, source_dir), "usage_daily")
+    usage = job.read(open_sources(spark, source_dir), "usage_daily")
     activations = products.product_activation(usage, settings.thresholds.activation_amount)
     return job.run(activations, "complete", job.table.replace)
 
@@ -153,7 +151,7 @@ def stream_deal_movement(
 
     The state remembers one change record per deal, so one that is delivered again counts once.
     """
-    sources = ParquetSources(spark, source_dir)
+    sources = open_sources(spark, source_dir)
     job = _StreamJob(TableStore(spark, output_dir), "district_movement", pace)
     moved = movement.deal_movement(
         job.read(sources, "deal_changes"),

@@ -7,13 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.operators.snapshots import latest_loads
+from quartercast.operators.snapshots import latest_date, latest_loads
 from quartercast.plans.tables import present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
-from quartercast.sources.reader import ParquetSources
+from quartercast.sources.reader import open_sources
 from quartercast.sources.store import StoredTable, TableStore
 
-# How many days back from today the loads are merged one by one, unless a job is told otherwise.
+LOAD_KEY = ("account_id", "usage_date", "loaded_at")
+
+# A new table takes everything older than this many days in one step.
 RECENT_LOAD_DAYS = 2
 
 
@@ -39,30 +41,38 @@ def merge_load(ledger: StoredTable, load: DataFrame, part: Column) -> list[str]:
     return touched
 
 
+def unmerged(usage: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows of ``usage`` that arrived with or after the newest merged row and are not merged."""
+    is_newest = F.col("loaded_at") >= latest_date(merged, "loaded_at")
+    return usage.where(is_newest).join(merged.where(is_newest), list(LOAD_KEY), "left_anti")
+
+
 def merge_usage_loads(
     spark: SparkSession,
     source_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
-    since: date | None = None,
 ) -> DataFrame:
     """Keep the table ``current_usage`` at one row per account and day, and return its key figures.
 
-    Each day's load from ``since`` on, with its late, restated and resent rows, is merged in turn.
-    If the table doesn't exist yet, it starts from everything that was loaded before then.
+    Each day's load, with its late, restated and resent rows, is merged in turn. The job goes on
+    from the newest row in the table, so it catches up after a stop or after days without a run.
     """
-    usage = ParquetSources(spark, source_dir)["usage_daily"]
+    usage = open_sources(spark, source_dir)["usage_daily"]
     ledger = TableStore(spark, output_dir).table("current_usage")
     part = month_of("usage_date")
 
-    def loaded_since(day: date) -> Column:
-        return F.col("loaded_at") >= F.lit(day).cast("timestamp_ntz")
+    def loaded_before(day: date) -> Column:
+        return F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
 
-    is_recent = loaded_since(since or settings.today - timedelta(RECENT_LOAD_DAYS))
-    if not ledger.exists:
-        merge_load(ledger, usage.where(~is_recent), part)
-    load_days = usage.where(is_recent).select(F.to_date("loaded_at")).distinct().collect()
-    for (day,) in sorted(load_days):
-        merge_load(ledger, usage.where(loaded_since(day) & ~loaded_since(day + timedelta(1))), part)
+    if ledger.parts:
+        pending = unmerged(usage, ledger.read())
+    else:
+        is_history = loaded_before(settings.today - timedelta(RECENT_LOAD_DAYS))
+        merge_load(ledger, usage.where(is_history), part)
+        pending = usage.where(~is_history)
+    for (day,) in sorted(pending.select(F.to_date("loaded_at")).distinct().collect()):
+        is_due = ~loaded_before(day) & loaded_before(day + timedelta(1))
+        merge_load(ledger, pending.where(is_due), part)
     columns = ("account_id", "usage_date", "parent_account", "chain", "amount", "t7d", "t28d")
     return present(ledger.read().select(*columns, "loaded_at"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quartercast.functions.money import decimal_ratio
+from quartercast.functions.text import fill
 
 # Number patterns, in the notation of java.text.DecimalFormat.
 _PERCENT = "0.#%"
@@ -23,21 +24,18 @@ def _formatted(value: Column, pattern: str) -> Column:
 
 def attainment_caption(forecast: Column, target: Column, previous: Column) -> Column:
     """Attainment, growth on the previous quarter and gap to target: ``95% | 18.8% | -$5,000``."""
-    bar = F.lit(" | ")
-    return F.concat(
-        _formatted(decimal_ratio(forecast, target), _PERCENT),
-        bar,
-        _formatted(decimal_ratio(forecast - previous, previous), _PERCENT),
-        bar,
-        _formatted(forecast - target, _DOLLARS),
+    return fill(
+        "{attainment} | {growth} | {gap}",
+        attainment=_formatted(decimal_ratio(forecast, target), _PERCENT),
+        growth=_formatted(decimal_ratio(forecast - previous, previous), _PERCENT),
+        gap=_formatted(forecast - target, _DOLLARS),
     )
 
 
 def growth_caption(forecast: Column, target: Column, previous: Column) -> Column:
     """Growth on the previous quarter and gap to target: ``QoQ: 18.75%, gap: -$5,000``."""
-    return F.concat(
-        F.lit("QoQ: "),
-        _formatted(decimal_ratio(forecast - previous, previous), _FINE_PERCENT),
-        F.lit(", gap: "),
-        _formatted(forecast - target, _DOLLARS),
+    return fill(
+        "QoQ: {growth}, gap: {gap}",
+        growth=_formatted(decimal_ratio(forecast - previous, previous), _FINE_PERCENT),
+        gap=_formatted(forecast - target, _DOLLARS),
     )

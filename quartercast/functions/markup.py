@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quartercast.functions.text import fill
+
+NEW_TAB_LINK = '<a href="{url}" target="_blank">{caption}</a>'
+PLAIN_LINK = '<a href="{url}">{caption}</a>'
+
 # The ampersand comes first, so that the other two are not escaped twice.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
@@ -17,14 +22,11 @@ def escaped(column: str) -> Column:
     return text
 
 
-def anchor(url: Column, caption: Column, new_tab: bool = True) -> Column:
-    """An ``<a>`` element; null when the address or the caption is."""
-    opening_end = '" target="_blank">' if new_tab else '">'
-    return F.concat(F.lit('<a href="'), url, F.lit(opening_end), caption, F.lit("</a>"))
-
+def record_link(address: str, id_column: str, caption: str, link: str = NEW_TAB_LINK) -> Column:
+    """A link to a record, whose id takes the place of ``{}`` in ``address``.
 
-def record_link(template: str, id_column: str, caption_column: str, new_tab: bool = True) -> Column:
-    """A link to a record, whose id takes the place of ``{}`` in the address ``template``."""
-    before, after = template.split("{}")
+    It is null when the id or the ``caption`` column is.
+    """
+    before, after = address.split("{}")
     url = F.concat(F.lit(before), escaped(id_column), F.lit(after))
-    return anchor(url, escaped(caption_column), new_tab)
+    return fill(link, url=url, caption=escaped(caption))

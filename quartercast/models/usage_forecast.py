@@ -1,7 +1,8 @@
 """Each account's next 28 days of usage, learned from how earlier 28 days followed their past.
 
-The flat run rate weighs the last four weeks equally. The model learns a weight for each of them,
-over all accounts at once.
+The flat run rate weighs the last four weeks equally, and takes a day without a reading for a day
+without usage. The model learns, over all accounts at once, a weight for each week and for the pace
+of the days that do have a reading. The pace matters most for accounts that have only just started.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.functions.money import or_zero
+from quartercast.functions.money import or_zero, ratio
 from quartercast.models.registry import publish_model
 from quartercast.operators.snapshots import latest_date
 from quartercast.sources.reader import open_sources
@@ -38,31 +39,36 @@ def horizons(usage_daily: DataFrame, origin: Column, lags: Sequence[int] = (0,))
 
     A lag is a number of horizons before ``origin``. ``week_1`` is the week that ends on the lagged
     origin, ``flat_forecast`` is the four weeks' total and ``actual`` the total of the 28 days
-    after. Only accounts with a row in those four weeks appear. A day's latest load counts.
+    after. ``pace`` is 28 times the average reading, or 0 if the last week has none. Only accounts
+    with a row in those four weeks appear, and of each day only the latest load counts.
     """
     earliest = F.date_sub(origin, HORIZON_DAYS * (max(lags) + 1) - 1)
     weeks = (
         usage_daily.where(F.col("usage_date").between(earliest, F.date_add(origin, HORIZON_DAYS)))
         .groupBy("account_id", "usage_date")
         .agg(F.max_by("amount", "loaded_at").alias("amount"))
+        # An account now has one row per day, so one shuffle can serve both sums below.
+        .repartition("account_id")
         .withColumn("weeks_back", F.floor(F.datediff(origin, "usage_date") / 7))
         .groupBy("account_id", "weeks_back")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("amount").alias("amount"), F.count("amount").alias("readings"))
     )
     week = F.col("weeks_back") - F.col("lag") * len(_WEEKS)
 
-    def usage(when: Column) -> Column:
-        return or_zero(F.sum(F.when(when, F.col("amount")))).cast("double")
+    def total(when: Column, measure: str = "amount") -> Column:
+        return or_zero(F.sum(F.when(when, F.col(measure)))).cast("double")
 
+    pace = HORIZON_DAYS * ratio(total(week >= 0), total(week >= 0, "readings"))
     return (
         weeks.withColumn("lag", F.explode(F.lit(list(lags))))
         .where(week.between(-len(_WEEKS), len(_WEEKS) - 1))
         .groupBy("account_id", "lag")
         .agg(
             F.bool_or(week >= 0).alias("has_history"),
-            *(usage(week == back).alias(name) for back, name in enumerate(_WEEKS)),
-            usage(week >= 0).alias("flat_forecast"),
-            usage(week < 0).alias("actual"),
+            *(total(week == back).alias(name) for back, name in enumerate(_WEEKS)),
+            F.when(total(week == 0, "readings") > 0, pace).otherwise(0).alias("pace"),
+            total(week >= 0).alias("flat_forecast"),
+            total(week < 0).alias("actual"),
         )
         .where("has_history")
         .withColumn("origin", F.date_sub(origin, F.col("lag") * HORIZON_DAYS))
@@ -71,7 +77,7 @@ def horizons(usage_daily: DataFrame, origin: Column, lags: Sequence[int] = (0,))
 
 
 def fit(examples: DataFrame) -> PipelineModel:
-    """Regress the flat forecast's miss on the four weeks, in a single pass.
+    """Regress the flat forecast's miss on the four weeks and the pace, in a single pass.
 
     Each example weighs the inverse of its miss. That is one step from the flat forecast towards the
     least absolute error, and it keeps a few large or erratic accounts from deciding the weights.
@@ -88,7 +94,7 @@ def fit(examples: DataFrame) -> PipelineModel:
         regParam=1e-6,
         solver="normal",
     )
-    stages = [VectorAssembler(inputCols=_WEEKS, outputCol="features"), regression]
+    stages = [VectorAssembler(inputCols=[*_WEEKS, "pace"], outputCol="features"), regression]
     return Pipeline(stages=stages).fit(rows.withColumns({"miss": miss, "weight": weight}))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.filters import in_scope
-from quartercast.functions.markup import escaped, record_link
+from quartercast.functions.markup import PLAIN_LINK, escaped, record_link
 from quartercast.functions.money import sums
+from quartercast.functions.text import fill
 from quartercast.operators.deals import ONBOARDING, VALIDATING
 from quartercast.settings import Links, Scope
 
@@ -105,15 +106,10 @@ def approval_summary(
     A request with a null part is left out. A repeated request repeats in the digest, but crosses
     the network once, with its count.
     """
-    entry = F.concat(
-        record_link(links.request, "request_id", "request_name", new_tab=False),
-        F.lit(": "),
-        escaped("request_type"),
-        F.lit(" - "),
-        escaped("owner_name"),
-        F.lit(" ("),
-        escaped("status"),
-        F.lit(")"),
+    entry = fill(
+        "{link}: {request_type} - {owner_name} ({status})",
+        link=record_link(links.request, "request_id", "request_name", PLAIN_LINK),
+        **{name: escaped(name) for name in ("request_type", "owner_name", "status")},
     )
     entries = (
         approvals.where(in_scope(scope))

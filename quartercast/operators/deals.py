@@ -15,7 +15,8 @@ from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions import notes
 from quartercast.functions.filters import in_scope
 from quartercast.functions.fiscal import quarter_label
-from quartercast.functions.markup import anchor, record_link
+from quartercast.functions.markup import NEW_TAB_LINK, record_link
+from quartercast.functions.text import fill
 from quartercast.settings import Links, Scope
 
 # The stages of a deal. Higher numbers than LIVE mean lost or disqualified.
@@ -157,4 +158,4 @@ def with_documents(deals: DataFrame, min_amount: int) -> DataFrame:
 
 def _first_document(kind: str) -> Column:
     index = (F.array_position("documents.type", kind) - 1).cast("int")
-    return anchor(F.get("documents.link", index), F.lit(kind))
+    return fill(NEW_TAB_LINK, url=F.get("documents.link", index), caption=F.lit(kind))

@@ -11,9 +11,20 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.filters import in_scope
 from quartercast.functions.money import or_zero
+from quartercast.functions.text import fill
 from quartercast.settings import Scope
 
-NEGATIVE_CHANGE = "Negative change"
+# How a move is worded: overall, and per aspect for a step forwards and a step back.
+POSITIVE_CHANGE, NEGATIVE_CHANGE = "Positive change", "Negative change"
+NEW_DEAL = "New in pipeline"
+SENTENCES = {
+    "stage": ("Advanced from stage {prior}", "Regressed from stage {prior}"),
+    "date": (
+        "Pulled forward by {days} days from {prior}",
+        "Pushed back by {days} days from {prior}",
+    ),
+    "amount": ("Increased by ${dollars} per quarter", "Decreased by ${dollars} per quarter"),
+}
 
 # Each movement column, with what it shows for a deal that didn't move.
 UNMOVED = {
@@ -47,7 +58,7 @@ def deal_movement(
     """Classify and describe the change records of one period, one row per deal.
 
     A record counts only while the deal still has the stage, amount and go-live quarter that the
-    record ends on. ``keep`` names deal columns to carry along. ``changes`` may be a stream.
+    record ends on. ``keep`` names deal columns to carry along.
     """
     state = deals.where(in_scope(scope)).select(
         "deal_id",
@@ -84,28 +95,29 @@ def _with_directions(changes: DataFrame) -> DataFrame:
 
 
 def _with_descriptions(changes: DataFrame) -> DataFrame:
-    def text(aspect: str, prior: str, up: str, down: str, *detail: Column) -> Column:
+    sizes = {"days": F.abs("day_delta"), "dollars": F.floor(F.abs("amount_delta"))}
+
+    def text(aspect: str, prior: Column) -> Column:
         direction = F.col(f"{aspect}_direction")
+        forwards, back = (fill(sentence, prior=prior, **sizes) for sentence in SENTENCES[aspect])
         return (
-            F.when(F.col(prior).isNull(), "New in pipeline")
-            .when(direction == 0, UNMOVED[f"{aspect}_text"])
-            .otherwise(F.concat(F.when(direction > 0, up).otherwise(down), *detail))
+            F.when(prior.isNull(), NEW_DEAL)
+            .when(direction > 0, forwards)
+            .when(direction < 0, back)
+            .otherwise(UNMOVED[f"{aspect}_text"])
         )
 
-    stage = (F.lit(" from stage "), F.col("stage_prior"))
-    days = (F.lit(" by "), F.abs("day_delta"), F.lit(" days from "), F.col("live_date_prior"))
-    dollars = (F.lit(" by $"), F.floor(F.abs("amount_delta")), F.lit(" per quarter"))
     directions = ("stage_direction", "date_direction", "amount_direction")
     label = (
         F.when(F.least(*directions) < 0, NEGATIVE_CHANGE)
-        .when(F.greatest(*directions) > 0, "Positive change")
+        .when(F.greatest(*directions) > 0, POSITIVE_CHANGE)
         .otherwise(UNMOVED["change_label"])
     )
     return changes.withColumns(
         {
-            "stage_text": text("stage", "stage_prior", "Advanced", "Regressed", *stage),
-            "date_text": text("date", "live_date_prior", "Pulled forward", "Pushed back", *days),
-            "amount_text": text("amount", "amount_prior", "Increased", "Decreased", *dollars),
+            "stage_text": text("stage", F.col("stage_prior")),
+            "date_text": text("date", F.col("live_date_prior")),
+            "amount_text": text("amount", F.col("amount_prior")),
             "change_label": label,
         }
     )

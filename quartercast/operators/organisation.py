@@ -95,6 +95,12 @@ def current_accounts(accounts: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_snapshot(accounts).select("account_id", *columns).distinct()
 
 
+def account_directory(accounts: DataFrame, scope: Scope) -> DataFrame:
+    """The current accounts of the scope that a dashboard lets one pick."""
+    details = ("account_name", "parent_account", "owner_id", "owner_name", "is_interim", "chain")
+    return current_accounts(accounts, *details, *TERRITORY).where(in_scope(scope))
+
+
 def account_territory(accounts: DataFrame, scope: Scope) -> DataFrame:
     """The current accounts whose original territory lies in the scope, with that territory."""
     levels = (F.col(f"territory.{level}") for level in TERRITORY)

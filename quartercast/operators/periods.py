@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quartercast.fiscal_calendar import MAX_YEARS, FiscalCalendar
 from quartercast.functions import fiscal
+from quartercast.functions.money import or_zero
 from quartercast.operators.relational import stack
 
 FISCAL_QUARTER = ("fiscal_year", "fiscal_quarter")
@@ -105,6 +106,24 @@ def quarter_status(usage_daily: DataFrame, quarters: Quarters) -> DataFrame:
     )
 
 
+def usage_calendar(months: DataFrame, usage_daily: DataFrame, quarters: Quarters) -> DataFrame:
+    """:func:`fiscal_months` with each month's days that have usage, and its quarter's standing.
+
+    ``closed_quarter`` is the quarter's number if it is closed, and ``current_quarter`` its number
+    if it is current or else 0. Their maxima tell a dashboard how far a fiscal year has come.
+    """
+    days = usage_daily.select("usage_date").distinct()
+    counts = days.groupBy(F.trunc("usage_date", "month").alias("month_start")).count()
+    number = F.col("fiscal_quarter")
+    return quarters.attach(months.join(counts, "month_start", "left"), "fq").select(
+        *months.columns,
+        F.when(F.col("is_closed"), number).alias("closed_quarter"),
+        F.when(F.col("is_current"), number).otherwise(0).alias("current_quarter"),
+        F.dayofmonth("month_end").alias("days_in_month"),
+        or_zero("count").alias("days_with_usage"),
+    )
+
+
 def fiscal_periods(
     rows: DataFrame, keys: Sequence[str], milestones: Sequence[str], calendar: FiscalCalendar
 ) -> DataFrame:

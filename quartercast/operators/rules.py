@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.functions.text import fill
 from quartercast.operators.deals import CONFIRMING, ONBOARDING
 
 SLIPPAGE_COLUMNS = (
@@ -53,6 +54,8 @@ ONBOARDING_YELLOW = Rule(
 )
 ONBOARDING_EARLY_STAGE = Rule("Onboarding < 30 / <=U3", f"{_ONBOARDING_SOON} AND stage <= 3")
 ONBOARDING_NEAR = Rule("Onboarding < 30 / U4", f"{_ONBOARDING_SOON} AND stage = 4")
+LIVE_SLIPPAGE = "Go live in {days} days from stage {stage_name}"
+ONBOARDING_SLIPPAGE = "Onboarding in {days} days from stage {stage_name}"
 
 LIVE_RISKS = (LIVE_EARLY_STAGE, LIVE_RED, LIVE_YELLOW)
 ONBOARDING_RISKS = (ONBOARDING_RED, ONBOARDING_YELLOW, ONBOARDING_EARLY_STAGE)
@@ -123,8 +126,8 @@ def with_slippage(deals: DataFrame) -> DataFrame:
     """
     return _with_risks(
         deals,
-        live=_paced_risk("Go live", "days_to_live", ONBOARDING),
-        onboarding=_paced_risk("Onboarding", "days_to_onboarding", CONFIRMING),
+        live=_paced_risk(LIVE_SLIPPAGE, "days_to_live", ONBOARDING),
+        onboarding=_paced_risk(ONBOARDING_SLIPPAGE, "days_to_onboarding", CONFIRMING),
     )
 
 
@@ -143,20 +146,15 @@ class _Risk(NamedTuple):
     message: Column
 
 
-def _paced_risk(milestone: str, days_column: str, last_stage: int) -> _Risk:
+def _paced_risk(sentence: str, days_column: str, last_stage: int) -> _Risk:
     days, stages_left = F.col(days_column), last_stage - F.col("stage")
     days_needed = (
         F.when(stages_left > 0, stages_left * DAYS_PER_STAGE)
         .when((stages_left == 0) & (F.col("health") != "Green"), DAYS_PER_STAGE)
         .otherwise(0)
     )
-    message = F.concat(
-        F.lit(f"{milestone} in "),
-        days.cast("string"),
-        F.lit(" days from stage "),
-        "stage_name",
-        F.when(stages_left == 0, F.concat(F.lit(" ("), "health", F.lit(")"))).otherwise(""),
-    )
+    with_health = fill(sentence + " ({health})", days=days)
+    message = F.when(stages_left == 0, with_health).otherwise(fill(sentence, days=days))
     return _Risk(F.coalesce((days >= 0) & (days < days_needed), F.lit(False)), message)
 
 

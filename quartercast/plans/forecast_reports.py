@@ -121,7 +121,7 @@ def forecast_summary(
 ) -> DataFrame:
     """The dashboard's one wide table: all figures and captions, with each seller's leads."""
     tables = Tables(spark, source_dir, settings)
-    views, roster, quarters = tables.forecast_views, tables.seller_roster, tables.quarters
+    views, roster, quarters = tables.scenario_views, tables.seller_roster, tables.quarters
     summary = variance.forecast_summary(views, roster, quarters, tables.cutoff, settings.scenario)
     return present(summary)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartercast.operators import attribution, periods, snapshots
+from quartercast.operators import attribution, organisation, periods, snapshots
 from quartercast.operators.deals import displayed
 from quartercast.operators.forecast_inputs import of_grain
 from quartercast.plans.tables import Tables, present
@@ -18,6 +18,15 @@ def quarter_status(
     return present(Tables(spark, source_dir, settings).quarter_status)
 
 
+def fiscal_calendar(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The calendar's months, with their fiscal periods and how many of their days have usage."""
+    tables = Tables(spark, source_dir, settings)
+    usage = tables.scoped("usage_daily")
+    return periods.usage_calendar(tables.fiscal_months, usage, tables.quarters)
+
+
 def fiscal_periods(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -70,6 +79,13 @@ def reporting_lines(
     return present(Tables(spark, source_dir, settings).reporting_lines)
 
 
+def business_units(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The business units that have sales staff in the scope."""
+    return present(Tables(spark, source_dir, settings).business_units)
+
+
 def region_tree(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -91,6 +107,14 @@ def field_directory(
     return present(Tables(spark, source_dir, settings).field_directory)
 
 
+def account_directory(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The scope's accounts as of the latest snapshot, for a dashboard's account filter."""
+    accounts = Tables(spark, source_dir, settings).sources["accounts"]
+    return present(organisation.account_directory(accounts, settings.scope))
+
+
 def account_territory(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -33,8 +33,8 @@ _PICK_LISTS = (
     "quarter_list",
 )
 _DEAL_SUMMARIES = ("blocker_summary", "deal_movement", "approval_summary")
-_RAMPS = ("incremental_ramp", "account_ramp", "seller_ramp")
-_FORECASTS = ("org_forecast", "account_forecast", "forecast_variance", "forecast_labels")
+_MEMBER_RAMPS = ("account_ramp", "seller_ramp")
+_RUN_RATES = ("account_run_rate", "seller_run_rate")
 _DEAL_KPIS = ("migration_deal_value", "evaluation_velocity", "go_live_velocity", "blocker_register")
 _USAGE_KPIS = (
     "product_adoption",
@@ -75,10 +75,12 @@ def refresh_all_reports(
 ) -> DataFrame:
     """Refresh every stored report, and return the number of rows that each then holds."""
     tables = Tables(spark, source_dir, settings)
+    tables.pin_cutoff()
     stages = (
-        ("scoped_usage", *_RAMPS, *_DEAL_SUMMARIES, *_DIMENSIONS),
-        ("enriched_deals", "account_run_rate", "seller_run_rate", *_USAGE_KPIS, "pick_lists"),
-        ("deal_board", *_FORECASTS, *_DEAL_KPIS),
+        ("scoped_usage", "incremental_ramp", *_DEAL_SUMMARIES, *_DIMENSIONS, "pick_lists"),
+        ("enriched_deals", *_RUN_RATES, *_MEMBER_RAMPS, *_USAGE_KPIS),
+        ("deal_board", "account_forecast", "org_forecast", *_DEAL_KPIS),
+        ("forecast_variance", "forecast_labels"),
     )
     store_tables(tables, output_dir, list(SCHEMAS), *stages)
     names = [name for stage in stages for name in stage]
@@ -111,13 +113,7 @@ def refresh_enriched_deals(
 ) -> DataFrame:
     """Refresh the open deals per responsible member, with everything found out about each."""
     tables = Tables(spark, source_dir, settings)
-    store_tables(
-        tables,
-        output_dir,
-        _DEAL_SOURCES,
-        _DEAL_SUMMARIES,
-        ["enriched_deals"],
-    )
+    store_tables(tables, output_dir, _DEAL_SOURCES, _DEAL_SUMMARIES, ["enriched_deals"])
     return present(tables.enriched_deals)
 
 
@@ -129,14 +125,8 @@ def refresh_deal_board(
 ) -> DataFrame:
     """Refresh the deal board: the enriched deals with their attributes, ramp and approvals."""
     tables = Tables(spark, source_dir, settings)
-    store_tables(
-        tables,
-        output_dir,
-        [*_DEAL_SOURCES, "usage_daily"],
-        _DEAL_SUMMARIES,
-        ["enriched_deals"],
-        ["deal_board"],
-    )
+    sources = [*_DEAL_SOURCES, "usage_daily"]
+    store_tables(tables, output_dir, sources, _DEAL_SUMMARIES, ["deal_board"])
     return present(tables.deal_board)
 
 
@@ -148,7 +138,9 @@ def refresh_ramp_projections(
 ) -> DataFrame:
     """Refresh the usage that open deals will add; return it per member, quarter and deal health."""
     tables = Tables(spark, source_dir, settings)
-    store_tables(tables, output_dir, ["sellers", "deals", "usage_daily"], _RAMPS)
+    tables.pin_cutoff()
+    sources = ["sellers", "deals", "usage_daily"]
+    store_tables(tables, output_dir, sources, ["incremental_ramp", *_MEMBER_RAMPS])
     return present(tables.seller_ramp)
 
 
@@ -160,6 +152,7 @@ def refresh_org_forecast(
 ) -> DataFrame:
     """Refresh where each seller's and manager's quarters will land, at best and at worst."""
     tables = Tables(spark, source_dir, settings)
+    tables.pin_cutoff()
     store_tables(tables, output_dir, _FORECAST_SOURCES, ["seller_run_rate"], ["org_forecast"])
     return present(tables.org_forecast)
 
@@ -172,6 +165,7 @@ def refresh_account_forecast(
 ) -> DataFrame:
     """Refresh where each account's quarters will land, under its direct owner."""
     tables = Tables(spark, source_dir, settings)
+    tables.pin_cutoff()
     sources = [*_FORECAST_SOURCES, "accounts"]
     store_tables(tables, output_dir, sources, ["account_run_rate"], ["account_forecast"])
     return present(tables.account_forecast)

@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 
 # The columns that dashboards filter each table by.
 CLUSTERED_BY = {
-    "deal_board": ("region_2",),
     "product_adoption": ("region_2", "fq"),
     "quarter_end_run_rate": ("region_2", "fq"),
     "product_deal_outlook": ("region_2",),
@@ -30,7 +29,10 @@ CLUSTERED_BY = {
 }
 
 # Tables too large to shuffle are clustered by giving each value a folder of its own.
-FOLDER_PER = {"scoped_usage": ("business_unit", "region_1", "region_2")}
+FOLDER_PER = {
+    "scoped_usage": ("business_unit", "region_1", "region_2"),
+    "deal_board": ("region_2",),
+}
 
 
 def store_tables(
@@ -53,11 +55,6 @@ def store_tables(
         runs.append({"run_id": uuid.uuid4().hex, "fingerprint": fingerprint, "finished": False})
     run_id = runs.current["run_id"]
 
-    if "usage_daily" in sources and sum(map(len, stages)) > 1:
-        # Read once, so that the largest table isn't searched again for every table that needs it.
-        cutoff = tables.spark.range(1, numPartitions=1).select(tables.cutoff).first()[0]
-        tables.cutoff = F.lit(cutoff).cast("date")
-
     def store_table(name: str) -> DataFrame:
         table = store.table(name)
         if table.run_id == run_id:
@@ -72,7 +69,7 @@ def store_tables(
 
     for stage in stages:
         for name, stored in zip(stage, run_side_by_side(tables.spark, store_table, stage)):
-            setattr(tables, name, stored)
+            tables.use_stored(name, stored)
     runs.append({**runs.current, "finished": True})
 
 

@@ -42,9 +42,8 @@ def present(rows: DataFrame) -> DataFrame:
 class Tables:
     """The tables that several reports share, for one set of sources and settings.
 
-    Each attribute is a lazy DataFrame, planned when it is first used. Assigning to one makes the
-    tables planned afterwards build on the assigned rows; that is how a refresh lets later tables
-    read the ones it has stored.
+    Each attribute is a DataFrame that is planned when it is first used. Assigning to one makes the
+    tables planned afterwards build on the assigned rows.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings) -> None:
@@ -54,6 +53,17 @@ class Tables:
         self.scope = settings.scope
         self.calendar = settings.calendar
         self.quarters = periods.Quarters(settings.calendar, settings.today)
+        self._stored: dict[str, DataFrame] = {}
+
+    def use_stored(self, name: str, rows: DataFrame) -> None:
+        """Let the tables planned from now on read a stored copy instead of computing it again."""
+        self._stored[name] = rows
+        setattr(self, name, rows)
+
+    def pin_cutoff(self) -> None:
+        """Look the cutoff up now, so that not every table that needs it searches daily usage."""
+        (cutoff,) = self.sources["usage_daily"].select(F.max("usage_date")).first()
+        self.cutoff = F.lit(cutoff).cast("date")
 
     def scoped(self, source: str) -> DataFrame:
         """The rows of a source table that lie in the scope."""
@@ -61,6 +71,8 @@ class Tables:
 
     def roster(self, *columns: str) -> DataFrame:
         """The members of the scope, with their ``user_id`` and the given roster columns."""
+        if "seller_roster" in self._stored:
+            return self.seller_roster.select("user_id", *columns)
         return organisation.seller_roster(self.sources["sellers"], self.scope, columns)
 
     # Calendar
@@ -253,7 +265,7 @@ class Tables:
 
     @cached_property
     def seller_scenarios(self) -> DataFrame:
-        return self._scenarios(self.seller_run_rate, forecast.SELLER_KEY)
+        return self._scenarios(self.seller_run_rate, "seller_ramp", forecast.SELLER_KEY)
 
     @cached_property
     def org_forecast(self) -> DataFrame:
@@ -290,25 +302,33 @@ class Tables:
 
     @cached_property
     def account_scenarios(self) -> DataFrame:
-        return self._scenarios(self.account_run_rate, forecast.ACCOUNT_KEY)
+        return self._scenarios(self.account_run_rate, "account_ramp", forecast.ACCOUNT_KEY)
 
     @cached_property
     def account_forecast(self) -> DataFrame:
         return self.account_scenarios.drop(*forecast.RATE_COLUMNS)
 
-    def _scenarios(self, run_rate: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        deal_ramp, scenario = self.upcoming_ramp(*key[1:]), self.settings.scenario
-        return forecast.with_scenarios(run_rate, deal_ramp, self.quarters, key, scenario)
+    def _scenarios(self, run_rate: DataFrame, ramp_table: str, key: tuple[str, ...]) -> DataFrame:
+        if ramp_table in self._stored:
+            added = self._stored[ramp_table].where(F.col("incremental") > 0)
+        else:
+            added = self.upcoming_ramp(*key[1:])
+        return forecast.with_scenarios(run_rate, added, self.quarters, key, self.settings.scenario)
 
     # Sellers and accounts together
 
     @cached_property
     def forecast_views(self) -> DataFrame:
+        return variance.stack_views(self.org_forecast, self.account_forecast)
+
+    @cached_property
+    def scenario_views(self) -> DataFrame:
+        """:attr:`forecast_views` with the daily rates behind the forecasts."""
         return variance.stack_views(self.seller_scenarios, self.account_scenarios)
 
     @cached_property
     def forecast_variance(self) -> DataFrame:
-        return variance.forecast_variance(self.forecast_views)
+        return variance.forecast_variance(self.scenario_views)
 
     @cached_property
     def forecast_labels(self) -> DataFrame:

@@ -149,15 +149,16 @@ def stream_deal_movement(
 ) -> DataFrame:
     """Keep counts per district of the deals that moved forwards and backwards.
 
-    The state remembers one change record per deal, so one that is delivered again counts once.
+    The state holds each deal's change record once, however often it is delivered. It is kept by an
+    aggregation and not by dropping duplicates, so that copies collapse before they are shuffled.
     """
     sources = open_sources(spark, source_dir)
     job = _StreamJob(TableStore(spark, output_dir), "district_movement", pace)
-    moved = movement.deal_movement(
-        job.read(sources, "deal_changes"),
-        sources["deals"],
-        settings.scope,
-        settings.period,
-        keep=("region_3",),
-    )
-    return job.run(movement.movement_counts(moved, "region_3"), "complete", job.table.replace)
+    deals, scope, period = sources["deals"], settings.scope, settings.period
+
+    def update(records: DataFrame) -> None:
+        moved = movement.deal_movement(records, deals, scope, period, keep=("region_3",))
+        job.table.replace(movement.movement_counts(moved, "region_3"))
+
+    changes = job.read(sources, "deal_changes").where(F.col("period") == period)
+    return job.run(changes.groupBy(*changes.columns).count().drop("count"), "complete", update)

@@ -27,6 +27,7 @@ from quartercast.settings import Settings
 from quartercast.sources.schemas import SchemaError
 from quartercast.sources.store import TableStore
 from quartercast.streaming import jobs, ledger
+from quartercast.streaming.runner import Pace
 
 _JOB_MODULES = (
     refresh,
@@ -75,7 +76,7 @@ def _run(options: argparse.Namespace) -> None:
         settings = load_settings(options.settings, options.today)
     except (OSError, ValueError) as error:
         raise SystemExit(f"{options.settings}: {error}") from error
-    given = {"settings": settings, "output_dir": options.output, "pace": jobs.Pace(options.every)}
+    given = {"settings": settings, "output_dir": options.output, "pace": Pace(options.every)}
     arguments = {name: value for name, value in given.items() if name in accepted}
     try:
         rows = job(build_session(options.master), options.source, **arguments)

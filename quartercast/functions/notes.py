@@ -9,6 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quartercast.functions.text import fill
+
+_MONTHS = (
+    "january february march april may june july august september october november december"
+).split()
+
 _FIELD_SHAPES = {
     "yyyy": r"\d{4}",
     "yy": r"\d\d",
@@ -28,20 +34,45 @@ _COLON_OR_SPACE = r"(?=[:\s])"
 class DateSpelling(NamedTuple):
     """One way to write a date.
 
-    ``pattern`` is a Spark datetime pattern. ``then`` is a look-ahead that the next character must
-    pass. ``separator`` is a regular expression accepted in place of the pattern's own separator.
+    In ``pattern``, d and M take one or two digits, MMM and MMMM are English month names in any
+    case, and yy lies in this century. ``then`` is a look-ahead that the next character must pass.
+    ``separator`` is a regular expression accepted in place of the pattern's own separator.
     """
 
     pattern: str
     then: str = ""
     separator: str | None = None
 
-    @property
-    def shape(self) -> str:
-        """A regular expression for text that looks like such a date, real or not."""
+    def read(self, text: Column, after: str = "", default_year: int | None = None) -> Column:
+        """The date in the leftmost text of this shape after the regular expression ``after``.
+
+        It is null if there is no such text or it isn't a real date. The date is put together from
+        its fields, because what Spark's own parser accepts depends on session settings.
+        """
         tokens = re.findall("y+|M+|d+|.", self.pattern)
-        shapes = (_FIELD_SHAPES.get(token) or self.separator or f"[{token}]" for token in tokens)
-        return "".join(shapes) + self.then
+        shape = after + "".join(map(self._shape_of, tokens)) + self.then
+        fields = [token for token in tokens if token in _FIELD_SHAPES]
+        numbers = {"y": F.lit(default_year)} | {
+            field[0]: _as_number(F.regexp_extract(text, shape, group), field)
+            for group, field in enumerate(fields, 1)
+        }
+        return F.when(text.rlike(shape), fill("{y}-{M}-{d}", **numbers).try_cast("date"))
+
+    def _shape_of(self, token: str) -> str:
+        if token in _FIELD_SHAPES:
+            return f"({_FIELD_SHAPES[token]})"
+        return self.separator or f"[{token}]"
+
+
+def _as_number(written: Column, field: str) -> Column:
+    if field == "yyyy":
+        return F.nullif(written, F.lit("0000"))
+    if field == "yy":
+        return F.concat(F.lit("20"), written)
+    if field.startswith("MMM"):
+        names = _MONTHS if field == "MMMM" else [name[:3] for name in _MONTHS]
+        return F.find_in_set(F.lower(written), F.lit(",".join(names)))
+    return written
 
 
 # The spellings that count inside square brackets, in order of precedence.
@@ -89,13 +120,14 @@ def section(notes: str, heading: str) -> Column:
 
 def tagged_date(notes: str, tag: str) -> Column:
     """The first date written like ``7-OCT-2026`` after ``tag``; null if it isn't a real date."""
-    written = F.regexp_extract_all(notes, F.lit(rf"\Q{tag}\E\s++(\d\d?-[A-Z]{{3}}-\d{{4}})"))
-    return F.try_to_date(F.get(written, 0), "d-MMM-yyyy")
+    written = F.regexp_extract(notes, rf"\Q{tag}\E\s++(\d\d?-[A-Z]{{3}}-\d{{4}})", 1)
+    return DateSpelling("d-MMM-yyyy").read(written)
 
 
 def _bracketed_text(notes: str) -> Column:
     """What lies between the first ``[`` and the last ``]`` of each line, one line each."""
-    spans = F.regexp_extract_all(notes, F.lit(r"(?md)^[^\[\n]*+\[(.*)\]"))
+    # A match takes the rest of its line, so a line of many brackets is still searched only once.
+    spans = F.regexp_extract_all(notes, F.lit(r"(?d)\[(?:(.*)\])?.*"))
     return F.array_join(spans, "\n")
 
 
@@ -120,21 +152,11 @@ def note_date(notes: str, default_year: int) -> Column:
 
 
 def _first_date(
-    text: Column, start: str, spellings: Sequence[DateSpelling], default_year: int
+    text: Column, after: str, spellings: Sequence[DateSpelling], default_year: int
 ) -> Column:
     def first_date(found: Column) -> Column:
-        written = (F.regexp_substr(found, F.lit(start + spelling.shape)) for spelling in spellings)
-        return F.coalesce(*(_parse(*pair, default_year) for pair in zip(written, spellings)))
+        return F.coalesce(*(spelling.read(found, after, default_year) for spelling in spellings))
 
     # Mapping over one element extracts the text once rather than once per spelling. It also keeps
     # the spellings out of the generated code, which would grow too long for the JVM to compile.
     return F.get(F.transform(F.array(text), first_date), 0)
-
-
-def _parse(written: Column, spelling: DateSpelling, default_year: int) -> Column:
-    pattern = spelling.pattern
-    if spelling.separator:
-        written = F.regexp_replace(written, spelling.separator, pattern.strip("Md"))
-    if "y" not in pattern:
-        written, pattern = F.concat(written, F.lit(f" {default_year}")), f"{pattern} yyyy"
-    return F.try_to_date(written, pattern)

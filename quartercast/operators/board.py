@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,22 +46,31 @@ def deal_findings(
     limits = settings.thresholds
     return (
         open_deals.transform(deals.with_note_markers)
-        .transform(deals.with_note_freshness, settings.today, limits.stale_after_days)
         .transform(deals.with_countdown, settings.today)
         .transform(deals.with_documents, limits.document_min_amount)
         .transform(rules.with_slippage)
         .transform(rules.with_hygiene, rules.hygiene_rules(limits.document_min_amount))
         .transform(deals.with_headline, settings.calendar, settings.links)
+        .transform(deals.with_note_freshness, settings.today, limits.stale_after_days)
         .transform(movement.with_movement, deal_movement)
         .join(blocker_summary, "deal_id", "left")
         .withColumns(zero_filled(["blocked_count", "friction_count"]))
     )
 
 
+def _per_member(rows: DataFrame, columns: Sequence[Column | str], members: DataFrame) -> DataFrame:
+    """The columns of each deal, once per member whom its chain names.
+
+    They cross the join as one struct, which is copied in one piece. Column by column, the join's
+    generated code would be too long for the JVM to compile.
+    """
+    packed = rows.select("deal_id", "chain", F.struct(*columns).alias("deal"))
+    return attribute_to_chain(packed, members, "deal_id").select("user_id", "email", "deal.*")
+
+
 def enriched_deals(findings: DataFrame, members: DataFrame) -> DataFrame:
     """:func:`deal_findings` once per member whom the deal's chain names."""
-    credited = attribute_to_chain(findings, members, "deal_id")
-    return credited.select("user_id", "email", *FINDING_COLUMNS)
+    return _per_member(findings, FINDING_COLUMNS, members)
 
 
 def deal_board(
@@ -82,10 +92,9 @@ def deal_board(
         .withColumn("migration_source", F.nullif(F.trim("migration_source"), F.lit("")))
         .fillna(_NOT_APPLICABLE, ["migration_source", "approval_digest"])
         .transform(ramp.with_levels, calendar, cutoff)
-        .select(*FINDING_COLUMNS, *attributes, *cells, "approval_digest")
     )
     lowest_ids = members.groupBy("email").agg(F.min("user_id").alias("user_id"))
-    return attribute_to_chain(rows, lowest_ids, "deal_id").select("user_id", "email", *rows.columns)
+    return _per_member(rows, [*FINDING_COLUMNS, *attributes, *cells, "approval_digest"], lowest_ids)
 
 
 def visible_deals(rows: DataFrame, viewer: str, scope: Scope) -> DataFrame:

@@ -90,12 +90,11 @@ def days_left(cutoff: Column) -> Column:
     return F.greatest(F.least(F.datediff("quarter_end", cutoff), _days_in_quarter()), F.lit(0))
 
 
-def quarter_status(usage_daily: DataFrame, quarters: Quarters) -> DataFrame:
-    """One row per quarter, with its state and the days of usage that are still to come."""
+def quarter_status(last_usage: DataFrame, quarters: Quarters) -> DataFrame:
+    """Each quarter's state and days of usage still to come, given one row with the ``cutoff``."""
     starts = F.explode(fiscal.calendar_quarters(quarters.calendar)["quarter_start"])
-    cutoff = usage_daily.select(F.max("usage_date").alias("cutoff"))
     current_year = quarters.calendar.year_of(quarters.today)
-    return quarters.attach(cutoff.withColumn("quarter_start", starts), "quarter_start").select(
+    return quarters.attach(last_usage.withColumn("quarter_start", starts), "quarter_start").select(
         *QUARTER_COLUMNS,
         _days_in_quarter().alias("days_in_quarter"),
         "is_closed",

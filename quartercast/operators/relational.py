@@ -15,6 +15,8 @@ from quartercast.sources.scratch import materialize
 # The number of tasks over which a salted join spreads each key, before Spark splits any further.
 SALTS = 8
 
+_BYTES_TO_OCCUPY_A_CORE = 8 * 2**20
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables, matched by column name. A column that one lacks is null."""
@@ -39,10 +41,25 @@ def sum_by(
     return rows.groupBy(*keys).agg(*map(total, measures), *others)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which comes from file sizes and takes no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    """Whether the rows' estimated size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _estimated_bytes(rows) <= threshold
+
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Share out rows that are about to multiply, if their scan is too small to use every core.
+
+    A large table has enough splits already and is left where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def skewed_join(

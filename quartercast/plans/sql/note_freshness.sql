@@ -55,7 +55,8 @@ WITH texts AS (
          found[instr(parts, 'd')] AS d
   FROM matches
 ), dates AS (
-  SELECT deal_id, precedence, try_cast(y || '-' || m || '-' || d AS DATE) AS day FROM candidates
+  SELECT deal_id, precedence, try_cast(nullif(y, '0000') || '-' || m || '-' || d AS DATE) AS day
+  FROM candidates
 )
 SELECT deal_id, first(day ORDER BY precedence) FILTER (day IS NOT NULL) AS last_update,
        coalesce(DATE '2026-06-24' - last_update > 30, true) AS is_stale

@@ -25,7 +25,7 @@ from quartercast.operators import (
     ramp,
     variance,
 )
-from quartercast.operators.snapshots import latest_date
+from quartercast.operators.relational import spread_if_small
 from quartercast.settings import Settings
 from quartercast.sources.reader import open_sources
 
@@ -62,8 +62,9 @@ class Tables:
 
     def pin_cutoff(self) -> None:
         """Look the cutoff up now, so that not every table that needs it searches daily usage."""
-        (cutoff,) = self.sources["usage_daily"].select(F.max("usage_date")).first()
-        self.cutoff = F.lit(cutoff).cast("date")
+        (day,) = self.last_usage.first()
+        self.cutoff = F.lit(day).cast("date")
+        self.last_usage = self.spark.range(1, numPartitions=1).select(self.cutoff.alias("cutoff"))
 
     def scoped(self, source: str) -> DataFrame:
         """The rows of a source table that lie in the scope."""
@@ -77,10 +78,14 @@ class Tables:
 
     # Calendar
 
+    @cached_property
+    def last_usage(self) -> DataFrame:
+        """One row with the ``cutoff``: the last day with usage in any scope."""
+        return self.sources["usage_daily"].select(F.max("usage_date").alias("cutoff"))
+
     @cached_property
     def cutoff(self) -> Column:
-        """The last day with usage in any scope."""
-        return latest_date(self.sources["usage_daily"], "usage_date")
+        return self.last_usage.scalar()
 
     @cached_property
     def fiscal_months(self) -> DataFrame:
@@ -88,7 +93,7 @@ class Tables:
 
     @cached_property
     def quarter_status(self) -> DataFrame:
-        return periods.quarter_status(self.sources["usage_daily"], self.quarters)
+        return periods.quarter_status(self.last_usage, self.quarters)
 
     # Organisation
 
@@ -179,9 +184,8 @@ class Tables:
 
     @cached_property
     def deal_findings(self) -> DataFrame:
-        return board.deal_findings(
-            self.open_deals, self.blocker_summary, self.deal_movement, self.settings
-        )
+        spread = spread_if_small(self.open_deals, "deal_id")
+        return board.deal_findings(spread, self.blocker_summary, self.deal_movement, self.settings)
 
     @cached_property
     def enriched_deals(self) -> DataFrame:
@@ -206,7 +210,9 @@ class Tables:
 
     @cached_property
     def seller_monthly_ramp(self) -> DataFrame:
-        return ramp.member_monthly_ramp(self.ramps, self.members, self.quarters)
+        spread = spread_if_small(self.open_deals, "deal_id")
+        ramps = ramp.with_levels(spread, self.calendar, self.cutoff)
+        return ramp.member_monthly_ramp(ramps, self.members, self.quarters)
 
     @cached_property
     def quarterly_increments(self) -> DataFrame:

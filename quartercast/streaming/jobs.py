@@ -8,9 +8,6 @@ micro-batch, and returns the table when it has caught up. Started again with the
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,48 +15,10 @@ from quartercast.functions.filters import in_scope
 from quartercast.operators import daily_usage, movement, products
 from quartercast.plans.tables import Tables, present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
-from quartercast.sources.reader import Sources, open_sources
+from quartercast.sources.reader import open_sources
 from quartercast.sources.store import TableStore
 from quartercast.streaming.ledger import LOAD_KEY, merge_load, month_of
-
-
-@dataclass(frozen=True)
-class Pace:
-    """How a stream is run.
-
-    ``interval``, such as ``"10 minutes"``, keeps the job running. ``max_files`` splits a backlog
-    into micro-batches of that many files, so that a restart repeats only a part of it.
-    """
-
-    interval: str | None = None
-    max_files: int = 10_000
-
-
-class _StreamJob:
-    """One stream and the table that it maintains, with the checkpoint stored beside the table."""
-
-    def __init__(self, store: TableStore, name: str, pace: Pace) -> None:
-        self.table = store.table(name)
-        self._checkpoint = store.folder / name / "_checkpoint"
-        self._pace = pace
-
-    def read(self, sources: Sources, source: str) -> DataFrame:
-        return sources.stream(source, {"maxFilesPerTrigger": str(self._pace.max_files)})
-
-    def run(self, rows: DataFrame, mode: str, update: Callable[[DataFrame], object]) -> DataFrame:
-        interval = self._pace.interval
-        query = (
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, _: update(batch))
-            .option("checkpointLocation", self._checkpoint.uri)
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        return present(self.table.read())
+from quartercast.streaming.runner import Pace, TableStream
 
 
 def stream_seller_weekly_usage(
@@ -74,11 +33,12 @@ def stream_seller_weekly_usage(
     A restatement can move a day to another chain or out of the scope, which a running sum can't
     take back. So the current row of every day is kept in a ledger, and a batch recomputes the weeks
     of the months that it touches. A table holds that history better than a state store would.
+    Weeks are credited to the members as they were when the job that computed them was started.
     """
     tables, store = Tables(spark, source_dir, settings), TableStore(spark, output_dir)
     members = tables.members
-    job, ledger = _StreamJob(store, "seller_weekly_usage", pace), store.table("weekly_usage_days")
-    part = month_of("week_end")
+    job = TableStream(store, "seller_weekly_usage", pace, settings.scope)
+    ledger, part = store.table("weekly_usage_days"), month_of("week_end")
 
     def update(batch: DataFrame) -> None:
         months = merge_load(ledger, batch, part)
@@ -92,7 +52,7 @@ def stream_seller_weekly_usage(
         # A row outside the scope still replaces older loads of its day, but credits nobody.
         F.when(in_scope(settings.scope), F.col("chain")).alias("chain"),
     )
-    return job.run(days, "append", update)
+    return present(job.run(days, "append", update))
 
 
 def stream_live_run_rate(
@@ -108,7 +68,7 @@ def stream_live_run_rate(
     when ``today`` enters the next one.
     """
     quarter, store = settings.calendar.quarter_of(settings.today), TableStore(spark, output_dir)
-    job = _StreamJob(store, f"live_run_rate_{quarter.identifier}", pace)
+    job = TableStream(store, f"live_run_rate_{quarter.identifier}", pace, quarter)
     ledger = store.table(f"live_run_rate_days_{quarter.identifier}")
 
     def update(batch: DataFrame) -> None:
@@ -120,7 +80,7 @@ def stream_live_run_rate(
         .where(F.col("usage_date").between(quarter.start, quarter.end))
         .select(*LOAD_KEY, "amount", "t7d")
     )
-    return job.run(days, "append", update)
+    return present(job.run(days, "append", update))
 
 
 def stream_product_activation(
@@ -134,10 +94,11 @@ def stream_product_activation(
 
     A restatement doesn't withdraw an activation, so the state is three dates per result row.
     """
-    job = _StreamJob(TableStore(spark, output_dir), "product_activation", pace)
+    threshold = settings.thresholds.activation_amount
+    job = TableStream(TableStore(spark, output_dir), "product_activation", pace, threshold)
     usage = job.read(open_sources(spark, source_dir), "usage_daily")
-    activations = products.product_activation(usage, settings.thresholds.activation_amount)
-    return job.run(activations, "complete", job.table.replace)
+    activations = products.product_activation(usage, threshold)
+    return present(job.run(activations, "complete", job.table.replace))
 
 
 def stream_deal_movement(
@@ -153,12 +114,13 @@ def stream_deal_movement(
     aggregation and not by dropping duplicates, so that copies collapse before they are shuffled.
     """
     sources = open_sources(spark, source_dir)
-    job = _StreamJob(TableStore(spark, output_dir), "district_movement", pace)
     deals, scope, period = sources["deals"], settings.scope, settings.period
+    job = TableStream(TableStore(spark, output_dir), "district_movement", pace, (scope, period))
 
     def update(records: DataFrame) -> None:
         moved = movement.deal_movement(records, deals, scope, period, keep=("region_3",))
         job.table.replace(movement.movement_counts(moved, "region_3"))
 
     changes = job.read(sources, "deal_changes").where(F.col("period") == period)
-    return job.run(changes.groupBy(*changes.columns).count().drop("count"), "complete", update)
+    distinct = changes.groupBy(*changes.columns).count().drop("count")
+    return present(job.run(distinct, "complete", update))

@@ -44,8 +44,20 @@ def sources(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def configure(spark):
+    """A function that changes a session setting until the end of the test."""
+    changed = []
+
+    def set_value(key, value):
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield set_value
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def no_broadcast(configure):
     """Makes Spark treat every table as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

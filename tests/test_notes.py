@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from datetime import date
 
+import pytest
+
 from quartercast.plans import deal_reports
 from tests.support import assert_matches_statement, column, numbered
 
@@ -41,6 +43,7 @@ DATES = {
     "15 Jun 2026 [3 teams 2026 come first, 5 June 2026]": JUNE_15,
     "5/6/99 is in this century": date(2099, 6, 5),
     "2026-02-30 is no date": None,
+    "0000-01-01 is none either": None,
     "[5 June 2026\n] spans lines": None,
     "#one\n#two\n2026-06-05": None,
     " 2026-06-05 is not at the start": None,
@@ -58,7 +61,9 @@ def read(spark, sources, report, notes, value):
     return {deal["notes"]: found[deal["deal_id"]] for deal in deals}
 
 
-def test_every_spelling_and_their_precedence(spark, sources):
+@pytest.mark.parametrize("parser_policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
+def test_every_spelling_and_their_precedence(spark, sources, configure, parser_policy):
+    configure("spark.sql.legacy.timeParserPolicy", parser_policy)
     assert read(spark, sources, deal_reports.note_freshness, DATES, "last_update") == DATES
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quartercast import DEFAULT_SETTINGS
 from quartercast.cli import all_jobs
 from quartercast.operators.attribution import attribute_to_chain
+from quartercast.operators.relational import spread_if_small
 from quartercast.operators.snapshots import latest_loads
 from quartercast.plans.tables import Tables
 
@@ -52,6 +53,15 @@ def test_the_forecast_reads_only_what_it_needs(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(region_1,WEST\).*In\(quarter_start", text)
 
 
+def test_older_snapshots_are_pruned_from_a_partitioned_source(spark, data_dir, tmp_path):
+    sample, roster = data_dir / "sf0.001", all_jobs()["seller_roster"]
+    sellers = spark.read.parquet(str(sample / "sellers.parquet"))
+    sellers.write.partitionBy("snapshot_date").parquet(str(tmp_path / "sellers.parquet"))
+    rows = roster(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: .*snapshot_date#\d+ = Subquery", plan_of(rows))
+    assert set(rows.collect()) == set(roster(spark, str(sample)).collect())
+
+
 def test_the_viewer_filter_reaches_the_scan(plan):
     assert f"StringContains(chain,{DEFAULT_SETTINGS.viewer.email})" in plan("viewer_blocker_list")
 
@@ -70,15 +80,16 @@ def test_resent_rows_are_dropped_before_the_shuffle(spark, data_dir):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_a_top_managers_rows_are_spread_over_tasks(spark):
+def test_a_top_managers_rows_are_spread_over_tasks(spark, configure):
     deals = spark.range(20_000).withColumn("chain", F.lit("0@example.com"))
     members = spark.range(10).selectExpr("id || '@example.com' AS email").distinct()
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        credited = attribute_to_chain(deals, members, "id")
-        shares = [
-            row["count"] for row in credited.groupBy(F.spark_partition_id()).count().collect()
-        ]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    configure("spark.sql.adaptive.enabled", "false")
+    per_task = attribute_to_chain(deals, members, "id").groupBy(F.spark_partition_id()).count()
+    shares = [row["count"] for row in per_task.collect()]
     assert sum(shares) == 20_000 and max(shares) < 10_000
+
+
+def test_only_small_tables_are_spread_out(spark):
+    small, large = spark.range(100, numPartitions=1), spark.range(10**12)
+    assert "Exchange" in plan_of(spread_if_small(small, "id"))
+    assert spread_if_small(large, "id") is large

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quartercast import DEFAULT_SETTINGS, Scope
 from quartercast.sources.reader import open_sources
 from quartercast.sources.store import StoredTable, TableStore
 from quartercast.streaming import jobs, ledger
+from quartercast.streaming.runner import Pace
 from tests.support import (
     ANN,
     BOB,
@@ -60,7 +65,7 @@ def test_a_stream_equals_the_batch_result_whatever_the_arrival_order(spark, sour
     assert_matches_statement(job(spark, source, output_dir=str(tmp_path)), job.__name__, source)
     for rows in later:
         add_rows(source, "usage_daily", rows)
-    resumed = job(spark, source, output_dir=str(tmp_path), pace=jobs.Pace(max_files=1))
+    resumed = job(spark, source, output_dir=str(tmp_path), pace=Pace(max_files=1))
     assert_matches_statement(resumed, job.__name__, source)
     assert_matches_statement(job(spark, source, output_dir=str(tmp_path)), job.__name__, source)
 
@@ -98,6 +103,35 @@ def test_a_restatement_takes_a_week_away_from_its_former_owner(spark, sources, t
     assert amounts() == {}
 
 
+def test_a_stream_refuses_to_go_on_with_another_scope(spark, sources, tmp_path):
+    source, east = sources(), replace(DEFAULT_SETTINGS, scope=Scope("BU1", "EAST"))
+    jobs.stream_seller_weekly_usage(spark, source, output_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="needs a new folder"):
+        jobs.stream_seller_weekly_usage(spark, source, east, str(tmp_path))
+
+
+def test_a_stream_with_an_interval_keeps_following_a_catalog_table(spark, sources):
+    def load(**row):
+        rows = open_sources(spark, sources(usage_daily=[row]))["usage_daily"]
+        rows.write.saveAsTable("metering.usage_daily", mode="append")
+
+    spark.sql("CREATE DATABASE metering")
+    load(amount=1)
+    pace = Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_live_run_rate, spark, "catalog:metering", pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                load(amount=2, usage_date=date(2026, 5, 1))
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert column(running.result(), "quarter_to_date", by="account_id") == {1: 3}
+
+
 def test_a_change_record_delivered_again_counts_once(spark, sources, tmp_path):
     change = {"stage_prior": 4, "stage_latest": 3, "amount_latest": 9, "live_quarter": "Q"}
     changes = numbered("deal_id", change, {**change, "amount_prior": 5})

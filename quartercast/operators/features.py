@@ -32,7 +32,7 @@ def name_parents(accounts: DataFrame) -> DataFrame:
 
 
 def _sum_by_parent(features: DataFrame, parents: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Sum per row of ``parents``, less its name, and day.
+    """Sum per day and parent. Any columns of ``parents`` besides the account name come along.
 
     Namesakes are added up first. A name that many accounts share also has many parents, and each
     of its rows would otherwise meet each of them.
@@ -119,7 +119,7 @@ def viewer_parents(
 
 
 def viewer_feature_adoption(
-    features: DataFrame, parents: DataFrame, calendar: FiscalCalendar, feature: str = FEATURES[0]
+    features: DataFrame, parents: DataFrame, calendar: FiscalCalendar, feature: str
 ) -> DataFrame:
     """Weekly users and spend of one feature per parent account, sorted by date and parent.
 
@@ -151,9 +151,11 @@ def viewer_feature_adoption(
             quarter_label("usage_date", calendar).alias("fq"),
             "is_latest",
             *_USER_COLUMNS,
-            *spend[:2],
+            "spend_t1d",
+            "spend_t7d",
             "spend_t7d_prev",
-            *spend[2:],
+            "spend_t28d",
+            "spend_t28d_lag28",
         )
         .orderBy("usage_date", "parent_account")
     )

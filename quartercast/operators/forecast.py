@@ -25,7 +25,8 @@ ACCOUNT_KEY = ("user_id", "account_id")
 
 SELLER_COLUMNS = ("user_id", "email", "fq")
 ACCOUNT_COLUMNS = (*ACCOUNT_KEY, "fq", "account_name", "region_2", "region_3")
-PLAN_COLUMNS = ("target", "own_call", "directs", "weighted", "model")
+CALL_COLUMNS = ("own_call", "directs", "weighted", "model")
+PLAN_COLUMNS = ("target", *CALL_COLUMNS)
 RATE_COLUMNS = ("outcome", *RATES, "rest_t7d", "rest_t28d", "required_rate")
 SCENARIO_COLUMNS = (
     *HEALTH_COLUMNS,
@@ -92,8 +93,8 @@ def _run_rate(
     key: Sequence[str],
 ) -> DataFrame:
     plans = [
-        quarters.attach(targets, *FISCAL_QUARTER).select(*key, "quarter_start", PLAN_COLUMNS[0]),
-        quarters.attach(calls, "quarter_end").select(*key, "quarter_start", *PLAN_COLUMNS[1:]),
+        quarters.attach(targets, *FISCAL_QUARTER).select(*key, "quarter_start", "target"),
+        quarters.attach(calls, "quarter_end").select(*key, "quarter_start", *CALL_COLUMNS),
     ]
     rows = quarters.attach(line_up(actuals, plans, key, "quarter_start"), "quarter_start")
     return with_run_rate(rows, key, cutoff, zero_is_missing=True).withColumns(

@@ -49,6 +49,8 @@ def seller_targets(
         latest_snapshot(of_grain(quotas, "seller"))
         .where(in_scope(scope) & (F.col("target_type") == target_type))
         .dropna(subset=key)
+        .groupBy("email", *key)
+        .agg(*maxima(["target"]))
         .join(members, "email", "left_semi")
         .groupBy(*key)
         .agg(*maxima(["target"]))
@@ -140,17 +142,18 @@ def parent_account_plans(
     Targets count only for accounts in the scope. ``directs`` is the bottom-up forecast: the
     organic baseline, what the model adds, the plan adjustment and the open deals in the plan.
     """
-    measures = ["target", "own_call", "weighted", "model", "directs"]
+    submitted = ["own_call", "weighted", "model", "directs"]
+    measures = ["target", *submitted]
     targets = quarters.attach(_account_quotas(quotas), *FISCAL_QUARTER)
     months = quarters.attach(latest_snapshot(of_grain(submissions, "account")), "quarter_end")
     bottom_up = add_up(_BOTTOM_UP_PARTS).cast(MONEY)
-    calls = sum_by(months.withColumn("directs", bottom_up), ["account_id", "fq"], measures[1:])
+    calls = sum_by(months.withColumn("directs", bottom_up), ["account_id", "fq"], submitted)
     is_in_scope = in_scope(scope).alias("in_scope")
     parents = current_accounts(accounts, "parent_account", "chain", is_in_scope)
     plans = (
-        stack([targets, calls])
+        stack([targets, calls.withColumn("is_call", F.lit(True))])
         .join(parents.where(F.col("parent_account").isNotNull()), "account_id")
-        .where(F.col("in_scope") | F.col("directs").isNotNull())
+        .where(F.col("is_call") | F.col("in_scope"))
     )
     totals = sum_by_member(plans, members, ["parent_account", "fq"], measures)
     return totals.select("user_id", "parent_account", "fq", *measures)

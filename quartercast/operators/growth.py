@@ -89,7 +89,7 @@ def owner_growth(
     totals = (
         per_account.join(current_accounts(accounts, "owner_name"), "account_id", "left")
         .groupBy(*keys)
-        .agg(*sums(per_account.columns[len(account_keys) :]))
+        .agg(*sums(per_account.drop(*account_keys).columns))
     )
     return _compared(totals).select(*keys, "measure", *_COMPARISON)
 

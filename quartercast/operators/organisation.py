@@ -21,7 +21,8 @@ from quartercast.settings import Scope
 # What the reports call each level of the sales hierarchy.
 SALES_LEVELS = {7: "AE", 6: "BU+3 Lead", 5: "BU+2 Lead", 4: "BU+1 Lead"}
 
-TERRITORY = ("business_unit", "region_1", "region_2", "region_3")
+UPPER_LEVELS, LOWER_LEVELS = ("business_unit", "region_1"), ("region_2", "region_3")
+TERRITORY = (*UPPER_LEVELS, *LOWER_LEVELS)
 LEADS = tuple(f"lead_{rank}_{field}" for field in ("name", "email") for rank in (1, 2, 3))
 ROSTER_COLUMNS = ("email", "name", "is_account_exec", "sales_level", *LEADS, "chain", *TERRITORY)
 
@@ -76,7 +77,7 @@ def region_tree(sellers: DataFrame, scope: Scope) -> DataFrame:
 def sales_directory(sellers: DataFrame, scope: Scope) -> DataFrame:
     """The valid sales users that a dashboard lets one pick."""
     valid = _staff(sellers, scope, "sales").where("is_valid_sales_user")
-    return valid.select("email", "name", "chain", *TERRITORY[:3]).distinct()
+    return valid.select("email", "name", "chain", *UPPER_LEVELS, "region_2").distinct()
 
 
 def field_directory(sellers: DataFrame, scope: Scope) -> DataFrame:

@@ -58,7 +58,7 @@ def territory_rollup(account_forecast: DataFrame) -> DataFrame:
     An account has one owner at a time, so unlike sums across managers these count nothing twice.
     """
     measures = ("actuals", "target", "own_call", "model", "best", "worst")
-    levels = [["fq", "region_2", "region_3"], ["fq", "region_2"], ["fq"]]
+    district = ["fq", "region_2", "region_3"]
     level_name = (
         F.when(F.grouping("region_2") == 1, "total")
         .when(F.grouping("region_3") == 1, "region_2")
@@ -66,9 +66,9 @@ def territory_rollup(account_forecast: DataFrame) -> DataFrame:
     )
     # An account lies in one territory, so distinct counts per district add up the tree.
     account_count = F.count_distinct("account_id").alias("account_count")
-    districts = sum_by(account_forecast, levels[0], measures, account_count)
+    districts = sum_by(account_forecast, district, measures, account_count)
     return (
-        districts.groupingSets(levels, *levels[0])
+        districts.groupingSets([district, ["fq", "region_2"], ["fq"]], *district)
         .agg(level_name.alias("rollup_level"), *sums(["account_count", *measures]))
         .select("rollup_level", "region_2", "region_3", "fq", "account_count", *measures)
         .withColumn("attainment", ratio("own_call", "target"))

@@ -62,6 +62,13 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if is_small else rows
 
 
+def _salted(rows: DataFrame, other: DataFrame, number: Column) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt``: ``other`` once per salt, and each row with its number's."""
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    own_salt = F.pmod(number, F.lit(SALTS)).cast("int")
+    return rows.withColumn("salt", own_salt), other.withColumn("salt", every_salt)
+
+
 def skewed_join(
     rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -74,8 +81,7 @@ def skewed_join(
     """
     if not spread_by or fits_broadcast(dimension):
         return rows.join(dimension, key)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted, copies = _salted(rows, dimension, F.xxhash64(*spread_by))
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
@@ -100,11 +106,14 @@ def line_up(
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in its columns, where null equals null.
+    """The scanned ``rows`` that equal a row of ``keys`` in its columns, where null equals null.
 
-    The keys are written down first. The planner then knows their size, and if they are few it
-    broadcasts them and leaves ``rows`` where they are. Otherwise it shuffles both.
+    The keys are written down first, which gives their true size. If they are few, Spark broadcasts
+    them and the rows stay where they are. Otherwise the join is salted by the scan's split, because
+    nothing else tells exact copies apart.
     """
     keys = materialize(keys)
+    if not fits_broadcast(keys):
+        rows, keys = _salted(rows, keys, F.spark_partition_id())
     same_key = reduce(operator.and_, (rows[name].eqNullSafe(keys[name]) for name in keys.columns))
-    return rows.join(keys, same_key, "left_semi")
+    return rows.join(keys, same_key, "left_semi").drop("salt")

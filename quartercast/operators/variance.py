@@ -11,14 +11,15 @@ from quartercast.functions.captions import attainment_caption
 from quartercast.functions.money import growth, or_zero, ratio
 from quartercast.operators import forecast
 from quartercast.operators.forecast_inputs import with_owner
-from quartercast.operators.organisation import LEADS, TERRITORY
+from quartercast.operators.organisation import LEADS, LOWER_LEVELS, UPPER_LEVELS
 from quartercast.operators.periods import Quarters, days_left
 from quartercast.operators.relational import stack
 from quartercast.settings import Scenario
 
 Caption = Callable[[Column, Column, Column], Column]
 
-FORECASTS = ("own_call", "best", "worst", "flat_t7d", "flat_t28d", "weighted", "model", "directs")
+OTHER_FORECASTS = ("best", "worst", "flat_t7d", "flat_t28d", "weighted", "model", "directs")
+FORECASTS = ("own_call", *OTHER_FORECASTS)
 LABELS = tuple(f"label_{name}" for name in FORECASTS)
 VIEW_KEY = ("view_name", "user_id", "account_id", "fq")
 
@@ -87,12 +88,12 @@ def forecast_summary(
     It also has the blocks that a waterfall chart stacks up to the best and the worst case. Seller
     rows carry the seller's regions, and account rows those of the account's territory.
     """
-    person = ("email", "name", "is_account_exec", "sales_level", *LEADS, *TERRITORY[:2])
-    sellers = roster.select("user_id", *person, F.struct(*TERRITORY[2:]).alias("own"))
+    person = ("email", "name", "is_account_exec", "sales_level", *LEADS, *UPPER_LEVELS)
+    sellers = roster.select("user_id", *person, F.struct(*LOWER_LEVELS).alias("own"))
     is_org = F.col("view_name") == ORG_VIEW
     regions = [
         F.when(is_org, F.col(f"own.{level}")).otherwise(F.col(level)).alias(level)
-        for level in TERRITORY[2:]
+        for level in LOWER_LEVELS
     ]
     derived = forecast.building_blocks(scenario) | _variances()
     rows = quarters.attach(with_owner(views.drop("email"), sellers), "fq")
@@ -120,7 +121,7 @@ def gaps_to(figures: Sequence[str]) -> list[Column]:
 
 def call_gaps(org: DataFrame) -> DataFrame:
     """How far each seller's own call lies from their target and from every other forecast."""
-    return org.select("user_id", "fq", "own_call", *gaps_to(["target", *FORECASTS[1:]]))
+    return org.select("user_id", "fq", "own_call", *gaps_to(["target", *OTHER_FORECASTS]))
 
 
 def viewer_forecast(org: DataFrame, line: DataFrame, viewer: str) -> DataFrame:
@@ -132,10 +133,10 @@ def viewer_forecast(org: DataFrame, line: DataFrame, viewer: str) -> DataFrame:
 
 def gap_waterfall(visible: DataFrame) -> DataFrame:
     """One chart row per :func:`viewer_forecast` row and bar whose gap is known."""
-    kept = ["user_id", "fq", "name", "sales_level", "own_call", "target"]
+    key, details = ["user_id", "fq"], ["name", "sales_level", "own_call", "target"]
     bars = [(F.col("own_call") - F.col(other)).alias(bar) for bar, other in WATERFALL_BARS.items()]
     return (
-        visible.unpivot(kept, bars, "gap_name", "gap")
+        visible.unpivot(key + details, bars, "gap_name", "gap")
         .where(F.col("gap").isNotNull())
-        .select(*kept[:2], "gap_name", *kept[2:], "gap")
+        .select(*key, "gap_name", *details, "gap")
     )

@@ -73,7 +73,11 @@ def refresh_all_reports(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh every stored report, and return the number of rows that each then holds."""
+    """Refresh every stored report, and return the number of rows that each then holds.
+
+    This is the job to schedule; the others refresh one subject each. A stage's tables are written
+    side by side and read the tables of the stages before.
+    """
     tables = Tables(spark, source_dir, settings)
     tables.pin_cutoff()
     stages = (
@@ -94,7 +98,11 @@ def refresh_reference_data(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the calendar, the roster and the filters' pick lists; return the lists stacked."""
+    """Refresh the calendar, the roster and the filters' pick lists; return the lists stacked.
+
+    It stores each pick list as a table of its own, beside the months, the quarters' status, the
+    roster, the accounts' territories and the map of architects to sellers.
+    """
     tables = Tables(spark, source_dir, settings)
     store_tables(
         tables,
@@ -111,7 +119,10 @@ def refresh_enriched_deals(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the open deals per responsible member, with everything found out about each."""
+    """Refresh the open deals per responsible member, with everything found out about each.
+
+    It stores the blocker, movement and approval summaries, and then ``enriched_deals``.
+    """
     tables = Tables(spark, source_dir, settings)
     store_tables(tables, output_dir, _DEAL_SOURCES, _DEAL_SUMMARIES, ["enriched_deals"])
     return present(tables.enriched_deals)
@@ -123,7 +134,10 @@ def refresh_deal_board(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the deal board: the enriched deals with their attributes, ramp and approvals."""
+    """Refresh the deal board: the enriched deals with their attributes, ramp and approvals.
+
+    It stores the blocker, movement and approval summaries, and then ``deal_board``.
+    """
     tables = Tables(spark, source_dir, settings)
     sources = [*_DEAL_SOURCES, "usage_daily"]
     store_tables(tables, output_dir, sources, _DEAL_SUMMARIES, ["deal_board"])
@@ -136,7 +150,11 @@ def refresh_ramp_projections(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the usage that open deals will add; return it per member, quarter and deal health."""
+    """Refresh the usage that open deals will add; return it per member, quarter and deal health.
+
+    It stores that usage per deal and month (``incremental_ramp``), per member, account and quarter
+    (``account_ramp``), and per member and quarter (``seller_ramp``).
+    """
     tables = Tables(spark, source_dir, settings)
     tables.pin_cutoff()
     sources = ["sellers", "deals", "usage_daily"]
@@ -150,7 +168,10 @@ def refresh_org_forecast(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh where each seller's and manager's quarters will land, at best and at worst."""
+    """Refresh where each seller's and manager's quarters will land, at best and at worst.
+
+    It stores ``seller_run_rate``, and then ``org_forecast``, which adds the open deals to it.
+    """
     tables = Tables(spark, source_dir, settings)
     tables.pin_cutoff()
     store_tables(tables, output_dir, _FORECAST_SOURCES, ["seller_run_rate"], ["org_forecast"])
@@ -163,7 +184,10 @@ def refresh_account_forecast(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh where each account's quarters will land, under its direct owner."""
+    """Refresh where each account's quarters will land, under its direct owner.
+
+    It stores ``account_run_rate``, and then ``account_forecast``, which adds the open deals to it.
+    """
     tables = Tables(spark, source_dir, settings)
     tables.pin_cutoff()
     sources = [*_FORECAST_SOURCES, "accounts"]
@@ -177,7 +201,10 @@ def refresh_kpi_reports(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the tables of key figures, and return each one's row count and control total."""
+    """Refresh the tables of key figures, and return each one's row count and control total.
+
+    It stores ``scoped_usage`` first, so that the four usage reports share one trimmed copy.
+    """
     tables = Tables(spark, source_dir, settings)
     store_tables(
         tables,

@@ -271,7 +271,7 @@ class Tables:
 
     @cached_property
     def seller_scenarios(self) -> DataFrame:
-        return self._scenarios(self.seller_run_rate, "seller_ramp", forecast.SELLER_KEY)
+        return self._scenarios(self.seller_run_rate, "seller_ramp")
 
     @cached_property
     def org_forecast(self) -> DataFrame:
@@ -308,18 +308,20 @@ class Tables:
 
     @cached_property
     def account_scenarios(self) -> DataFrame:
-        return self._scenarios(self.account_run_rate, "account_ramp", forecast.ACCOUNT_KEY)
+        return self._scenarios(self.account_run_rate, "account_ramp", "account_id")
 
     @cached_property
     def account_forecast(self) -> DataFrame:
         return self.account_scenarios.drop(*forecast.RATE_COLUMNS)
 
-    def _scenarios(self, run_rate: DataFrame, ramp_table: str, key: tuple[str, ...]) -> DataFrame:
+    def _scenarios(self, run_rate: DataFrame, ramp_table: str, *keys: str) -> DataFrame:
+        """Scenarios per member and ``keys``, from the stored ramp if this run has stored it."""
         if ramp_table in self._stored:
             added = self._stored[ramp_table].where(F.col("incremental") > 0)
         else:
-            added = self.upcoming_ramp(*key[1:])
-        return forecast.with_scenarios(run_rate, added, self.quarters, key, self.settings.scenario)
+            added = self.upcoming_ramp(*keys)
+        key, scenario = ("user_id", *keys), self.settings.scenario
+        return forecast.with_scenarios(run_rate, added, self.quarters, key, scenario)
 
     # Sellers and accounts together
 

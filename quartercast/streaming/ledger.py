@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.operators.snapshots import latest_date, latest_loads
+from quartercast.operators.snapshots import latest_loads
 from quartercast.plans.tables import present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
 from quartercast.sources.reader import open_sources
-from quartercast.sources.store import StoredTable, TableStore
+from quartercast.sources.store import Journal, StoredTable, TableStore
 
+TABLE = "current_usage"
 LOAD_KEY = ("account_id", "usage_date", "loaded_at")
 
-# A new table takes everything older than this many days in one step.
+# Loads from more than this many days before today are merged in one step.
 RECENT_LOAD_DAYS = 2
 
 
@@ -41,10 +43,16 @@ def merge_load(ledger: StoredTable, load: DataFrame, part: Column) -> list[str]:
     return touched
 
 
-def unmerged(usage: DataFrame, merged: DataFrame) -> DataFrame:
-    """The rows of ``usage`` that arrived with or after the newest merged row and are not merged."""
-    is_newest = F.col("loaded_at") >= latest_date(merged, "loaded_at")
-    return usage.where(is_newest).join(merged.where(is_newest), list(LOAD_KEY), "left_anti")
+def _loaded_on(days: Sequence[date]) -> Column:
+    if not days:
+        return F.lit(False)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    # The range is implied by the list, but it is the part that reaches the Parquet scan.
+    return F.expr(
+        f"loaded_at >= TIMESTAMP_NTZ '{min(days)}' "
+        f"AND loaded_at < TIMESTAMP_NTZ '{max(days) + timedelta(1)}' "
+        f"AND to_date(loaded_at) IN ({listed})"
+    )
 
 
 def merge_usage_loads(
@@ -55,24 +63,18 @@ def merge_usage_loads(
 ) -> DataFrame:
     """Keep the table ``current_usage`` at one row per account and day, and return its key figures.
 
-    Each day's load, with its late, restated and resent rows, is merged in turn. The job goes on
-    from the newest row in the table, so it catches up after a stop or after days without a run.
+    A load is the rows that arrived on one day, with its late, restated and resent ones. Recent
+    loads are merged one by one, and older ones together. The job notes each load's size once it is
+    merged, so the next run takes up exactly the loads that are new, unfinished or have grown.
     """
-    usage = open_sources(spark, source_dir)["usage_daily"]
-    ledger = TableStore(spark, output_dir).table("current_usage")
-    part = month_of("usage_date")
-
-    def loaded_before(day: date) -> Column:
-        return F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
-
-    if ledger.parts:
-        pending = unmerged(usage, ledger.read())
-    else:
-        is_history = loaded_before(settings.today - timedelta(RECENT_LOAD_DAYS))
-        merge_load(ledger, usage.where(is_history), part)
-        pending = usage.where(~is_history)
-    for (day,) in sorted(pending.select(F.to_date("loaded_at")).distinct().collect()):
-        is_due = ~loaded_before(day) & loaded_before(day + timedelta(1))
-        merge_load(ledger, pending.where(is_due), part)
+    usage, store = open_sources(spark, source_dir)["usage_daily"], TableStore(spark, output_dir)
+    ledger, merged = store.table(TABLE), Journal(store.folder / TABLE / "_loads")
+    sizes = dict(usage.groupBy(F.to_date("loaded_at")).count().collect())
+    due = sorted(day for day, size in sizes.items() if merged.current.get(str(day)) != size)
+    first_recent = settings.today - timedelta(RECENT_LOAD_DAYS)
+    older = [day for day in due if day < first_recent]
+    for days in [older, *([day] for day in due if day >= first_recent)]:
+        merge_load(ledger, usage.where(_loaded_on(days)), month_of("usage_date"))
+        merged.append(merged.current | {str(day): sizes[day] for day in days})
     columns = ("account_id", "usage_date", "parent_account", "chain", "amount", "t7d", "t28d")
     return present(ledger.read().select(*columns, "loaded_at"))

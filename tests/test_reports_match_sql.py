@@ -48,7 +48,9 @@ def test_report_matches_its_statement(spark, rough_dir, name, capsys):
         "deal_attribution_by_substring",
         "feature_adoption",
         "forecast_summary",
+        "quarter_end_run_rate",
         "reporting_lines",
+        "validate_inputs",
         "viewer_deal_board",
         "viewer_feature_adoption",
     ],

@@ -9,7 +9,6 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from quartercast import DEFAULT_SETTINGS, Scope
 from quartercast.sources.reader import open_sources
@@ -70,7 +69,7 @@ def test_a_stream_equals_the_batch_result_whatever_the_arrival_order(spark, sour
     assert_matches_statement(job(spark, source, output_dir=str(tmp_path)), job.__name__, source)
 
 
-@pytest.mark.parametrize("job", USAGE_STREAMS)
+@pytest.mark.parametrize("job", [*USAGE_STREAMS, ledger.merge_usage_loads])
 def test_a_batch_that_dies_after_its_first_write_is_repeated(spark, sources, tmp_path, job):
     first, second = shuffled_loads(seed=2, files=2)
     source = sources(sellers=TEAM, usage_daily=first)
@@ -82,7 +81,7 @@ def test_a_batch_that_dies_after_its_first_write_is_repeated(spark, sources, tmp
         publish(*arguments)
         raise RuntimeError("the job dies here")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="dies here"):
         patch.setattr(StoredTable, "_publish", publish_and_die)
         job(spark, source, output_dir=str(tmp_path))
     assert_matches_statement(job(spark, source, output_dir=str(tmp_path)), job.__name__, source)
@@ -164,3 +163,12 @@ def test_a_later_run_rewrites_only_the_months_that_its_load_touches(spark, sourc
     assert_matches_statement(rows, "merge_usage_loads", source)
     (rewritten,) = set(store.table("current_usage").locations()) - before
     assert rewritten.endswith("2026-04-01")
+
+
+def test_a_later_run_takes_up_backdated_and_grown_loads(spark, sources, tmp_path):
+    first, second = shuffled_loads(seed=5, files=2)
+    source = sources(usage_daily=first)
+    ledger.merge_usage_loads(spark, source, output_dir=str(tmp_path))
+    add_rows(source, "usage_daily", [*second, {"account_id": 9, "loaded_at": datetime(2025, 1, 1)}])
+    rows = ledger.merge_usage_loads(spark, source, output_dir=str(tmp_path))
+    assert_matches_statement(rows, "merge_usage_loads", source)

@@ -59,7 +59,9 @@ ONBOARDING_SLIPPAGE = "Onboarding in {days} days from stage {stage_name}"
 
 LIVE_RISKS = (LIVE_EARLY_STAGE, LIVE_RED, LIVE_YELLOW)
 ONBOARDING_RISKS = (ONBOARDING_RED, ONBOARDING_YELLOW, ONBOARDING_EARLY_STAGE)
-WARNINGS = (*LIVE_RISKS, LIVE_NEAR, *ONBOARDING_RISKS, ONBOARDING_NEAR)
+LIVE_WARNINGS = (*LIVE_RISKS, LIVE_NEAR)
+ONBOARDING_WARNINGS = (*ONBOARDING_RISKS, ONBOARDING_NEAR)
+WARNINGS = (*LIVE_WARNINGS, *ONBOARDING_WARNINGS)
 
 
 def hygiene_rules(document_min_amount: int) -> tuple[Rule, ...]:
@@ -76,11 +78,17 @@ def hygiene_rules(document_min_amount: int) -> tuple[Rule, ...]:
 
 
 def triage_rules(horizon_days: int) -> dict[str, Sequence[Rule]]:
-    """Rules by category, most pressing first. Chances to accelerate lie within the horizon."""
+    """Rules by category, most pressing first. Chances to accelerate lie within the horizon.
+
+    A go-live exactly 30 days ahead is not yet a warning here.
+    """
+    live_warnings = [
+        Rule(rule.message, f"{rule.condition} AND days_to_live < 30") for rule in LIVE_WARNINGS
+    ]
     onboarding_ahead = f"days_to_onboarding BETWEEN 0 AND {horizon_days}"
     return {
         "Hygiene": (LIVE_OVERDUE, NO_HEALTH, ONBOARDING_OVERDUE),
-        "Warning": WARNINGS,
+        "Warning": (*live_warnings, *ONBOARDING_WARNINGS),
         "Opportunity": (
             Rule(f"Go live < {horizon_days} / U5", f"days_to_live < {horizon_days} AND stage = 5"),
             Rule("Tech win to accelerate", f"{onboarding_ahead} AND stage IN (2, 3)"),

@@ -1,6 +1,8 @@
 -- uses: deal_warnings
 WITH findings AS (
-  SELECT deal_id, 10 + rule_number AS urgency, 'Warning' AS category, message FROM deal_warnings
+  SELECT deal_id, 10 + rule_number AS urgency, 'Warning' AS category, message
+  FROM deal_warnings JOIN open_deal_rows USING (deal_id)
+  WHERE rule_number > 4 OR days_to_live < 30
   UNION ALL
   SELECT deal_id, urgency, category, message
   FROM open_deal_rows, LATERAL (VALUES

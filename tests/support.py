@@ -95,10 +95,12 @@ def connect(source_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_statement(rows: DataFrame, name: str, source_dir: Path | str) -> None:
+def assert_matches_statement(
+    rows: DataFrame, name: str, source_dir: Path | str, today: date = TODAY
+) -> None:
     """Check that a result has the columns and, in any order, the rows of a SQL statement."""
     with connect(source_dir) as connection:
-        relation = connection.sql(statements.statement(name))
+        relation = connection.sql(statements.statement(name).replace(str(TODAY), str(today)))
         assert rows.columns == relation.columns
         expected = relation.fetchall()
     assert_same_rows(rows, expected)

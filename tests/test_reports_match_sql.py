@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
+from datetime import date
 
 import pytest
 
-from quartercast import statements
+from quartercast import DEFAULT_SETTINGS, statements
 from quartercast.cli import all_jobs
 from tests.rough_data import roughen
 from tests.support import assert_matches_statement
@@ -40,6 +42,24 @@ def test_report_matches_its_statement(spark, rough_dir, name, capsys):
     assert not re.search(UNWANTED_OPERATORS, capsys.readouterr().out)
 
 
+# On these days, month ends lie exactly 0 and 31, -1 and 30, and 29 and 60 days ahead.
+@pytest.mark.parametrize("today", [date(2026, 6, 30), date(2026, 7, 1), date(2026, 7, 2)], ids=str)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "deal_countdown",
+        "deal_triage",
+        "deal_warnings",
+        "hygiene_checks",
+        "slippage_risk",
+        "slippage_risk_fixed_window",
+    ],
+)
+def test_rules_at_their_limits(spark, rough_dir, name, today):
+    rows = JOBS[name](spark, rough_dir, replace(DEFAULT_SETTINGS, today=today))
+    assert_matches_statement(rows, name, rough_dir, today)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     "name",

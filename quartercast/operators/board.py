@@ -74,16 +74,12 @@ def enriched_deals(findings: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def deal_board(
-    findings: DataFrame,
-    approval_summary: DataFrame,
-    members: DataFrame,
-    calendar: FiscalCalendar,
-    cutoff: Column,
+    findings: DataFrame, approval_summary: DataFrame, members: DataFrame, calendar: FiscalCalendar
 ) -> DataFrame:
     """One wide row per deal and responsible address: findings, attributes, ramp and approvals.
 
-    Members who share an address share a row, under the lowest of their user ids. A deal's row is
-    complete before it fans out to them.
+    ``findings`` is :func:`deal_findings` after ``ramp.with_levels``. Members who share an address
+    share a row, under the lowest of their user ids. A deal's row is complete before it fans out.
     """
     attributes = [name for name in SCHEMAS["deals"].names if name not in FINDING_COLUMNS]
     cells = [*ramp.quarter_cells(calendar), *ramp.month_cells(calendar)]
@@ -91,7 +87,6 @@ def deal_board(
         findings.join(approval_summary, "deal_id", "left")
         .withColumn("migration_source", F.nullif(F.trim("migration_source"), F.lit("")))
         .fillna(_NOT_APPLICABLE, ["migration_source", "approval_digest"])
-        .transform(ramp.with_levels, calendar, cutoff)
     )
     lowest_ids = members.groupBy("email").agg(F.min("user_id").alias("user_id"))
     return _per_member(rows, [*FINDING_COLUMNS, *attributes, *cells, "approval_digest"], lowest_ids)

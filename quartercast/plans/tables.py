@@ -160,7 +160,8 @@ class Tables:
 
     @cached_property
     def open_deals(self) -> DataFrame:
-        return deals.open_deals(self.sources["deals"], self.scope)
+        positive_only = self.settings.positive_deals_only
+        return deals.open_deals(self.sources["deals"], self.scope, positive_only)
 
     @cached_property
     def blocker_summary(self) -> DataFrame:
@@ -193,15 +194,17 @@ class Tables:
 
     @cached_property
     def deal_board(self) -> DataFrame:
-        return board.deal_board(
-            self.deal_findings, self.approval_summary, self.members, self.calendar, self.cutoff
-        )
+        findings = self._with_levels(self.deal_findings)
+        return board.deal_board(findings, self.approval_summary, self.members, self.calendar)
 
     # Ramp
 
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        return ramp.with_levels(rows, self.calendar, self.cutoff, self.settings.cap_ramps)
+
     @cached_property
     def ramps(self) -> DataFrame:
-        return ramp.with_levels(self.open_deals, self.calendar, self.cutoff)
+        return self._with_levels(self.open_deals)
 
     @cached_property
     def incremental_ramp(self) -> DataFrame:
@@ -210,8 +213,7 @@ class Tables:
 
     @cached_property
     def seller_monthly_ramp(self) -> DataFrame:
-        spread = spread_if_small(self.open_deals, "deal_id")
-        ramps = ramp.with_levels(spread, self.calendar, self.cutoff)
+        ramps = self._with_levels(spread_if_small(self.open_deals, "deal_id"))
         return ramp.member_monthly_ramp(ramps, self.members, self.quarters)
 
     @cached_property

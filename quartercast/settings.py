@@ -115,13 +115,17 @@ class Links:
 class Settings:
     """Everything that a report depends on besides the source tables.
 
-    ``period`` picks the comparison period of the deal change records.
+    ``period`` picks the comparison period of the deal change records. ``positive_deals_only``
+    leaves out open deals without a positive amount, and ``cap_ramps`` keeps a short ramp from
+    overshooting its deal's full amount.
     """
 
     scope: Scope
     today: date
     calendar: FiscalCalendar
     period: str = "week"
+    positive_deals_only: bool = False
+    cap_ramps: bool = False
     viewer: Viewer = Viewer()
     scenario: Scenario = Scenario()
     thresholds: Thresholds = Thresholds()
@@ -132,6 +136,8 @@ class Settings:
             raise ValueError(f"today must be a date, not {self.today!r}")
         if not self.period:
             raise ValueError("the comparison period cannot be empty")
+        if not all(isinstance(flag, bool) for flag in (self.positive_deals_only, self.cap_ramps)):
+            raise ValueError("positive_deals_only and cap_ramps must be true or false")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:

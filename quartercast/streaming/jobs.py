@@ -64,6 +64,7 @@ def stream_live_run_rate(
 ) -> DataFrame:
     """Keep a projection of where each account's current quarter will land, in any scope.
 
+    A ledger keeps the quarter's current rows, and each batch adds them up again for all accounts.
     Each quarter has tables of its own, such as ``live_run_rate_fy27_q2``, so the job starts afresh
     when ``today`` enters the next one.
     """
@@ -93,6 +94,7 @@ def stream_product_activation(
     """Record when each account first and last had each product activated, in any scope.
 
     A restatement doesn't withdraw an activation, so the state is three dates per result row.
+    A day's load moves the last date of nearly every row, so the table is replaced and not patched.
     """
     threshold = settings.thresholds.activation_amount
     job = TableStream(TableStore(spark, output_dir), "product_activation", pace, threshold)

@@ -22,8 +22,8 @@ RECENT_LOAD_DAYS = 2
 
 
 def month_of(day: Column | str) -> Column:
-    """The month of a date as the name of a table's part, such as ``2026-06-01``."""
-    return F.trunc(day, "month").cast("string")
+    """The first of a date's month, which names its part of a table, as in ``2026-06-01``."""
+    return F.trunc(day, "month")
 
 
 def merge_load(ledger: StoredTable, load: DataFrame, part: Column) -> list[str]:
@@ -37,7 +37,7 @@ def merge_load(ledger: StoredTable, load: DataFrame, part: Column) -> list[str]:
     if not ledger.exists:
         ledger.replace(latest_loads(load), part=part)
         return ledger.parts
-    touched = [name for (name,) in load.select(part).distinct().collect()]
+    touched = [name for (name,) in load.select(part.cast("string")).distinct().collect()]
     if touched:
         ledger.replace_parts(latest_loads(ledger.read(touched).unionByName(load)), part, touched)
     return touched

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -123,3 +124,10 @@ def assert_same_rows(rows: DataFrame, expected: list[tuple]) -> None:
             are_numbers = double and None not in (one, other)
             agree = math.isclose(one, other, rel_tol=1e-12) if are_numbers else one == other
             assert agree, f"{name}: {one!r} is not {other!r} in row {got[:4]}"
+
+
+def assert_distributed(rows: DataFrame) -> None:
+    """Check that a plan pairs no rows blindly, has no global window and runs no Python."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert not re.search(r"Window \[.*?AS \w+#\d+L?\](, \[[^\]]*(ASC|DESC)[^\]]*\])?$", plan, re.M)

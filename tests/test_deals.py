@@ -25,10 +25,9 @@ def run(spark, sources, report, value, *rows, settings=DEFAULT_SETTINGS):
 def test_which_deals_are_open(spark, sources):
     rows = [{"stage": 0, "monthly_amount": -5}, {"stage": 5, "monthly_amount": 5}, {"stage": 6}]
     rows += [{"stage": None}, {"is_incremental": False}, {"region_1": "EAST"}]
-    every = open_sources(spark, sources(deals=numbered("deal_id", *rows)))["deals"]
-    scope = DEFAULT_SETTINGS.scope
-    assert column(deals.open_deals(every, scope), "stage", by="deal_id") == {1: 0, 2: 5}
-    assert column(deals.open_deals(every, scope, True), "stage", by="deal_id") == {2: 5}
+    report, positive = deal_reports.open_deals, replace(DEFAULT_SETTINGS, positive_deals_only=True)
+    assert run(spark, sources, report, "stage", *rows) == [0, 5]
+    assert run(spark, sources, report, "stage", *rows, settings=positive) == [5]
 
 
 def test_links_follow_the_template_and_escape_their_text(spark, sources):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from quartercast import DEFAULT_SETTINGS
 from quartercast.operators import ramp
 from quartercast.plans import ramp_reports
-from quartercast.plans.tables import Tables
 from tests.support import assert_matches_statement, column, numbered
 
 
@@ -68,10 +68,10 @@ def test_a_ramp_worked_by_hand(spark, sources):
     ids=["overshoot", "credit", "same day", "reversed", "no start", "no end", "exact half"],
 )
 def test_awkward_dates(spark, sources, amount, onboarding, live, levels, capped):
-    tables = Tables(spark, sources(deals=[deal(amount, onboarding, live)]), DEFAULT_SETTINGS)
+    source = sources(deals=[deal(amount, onboarding, live)])
     for cap, expected in ((False, levels), (True, capped)):
-        ramps = ramp.with_levels(tables.open_deals, tables.calendar, tables.cutoff, cap=cap)
-        schedule = ramp.ramp_schedule(ramps, tables.calendar)
+        settings = replace(DEFAULT_SETTINGS, cap_ramps=cap)
+        schedule = ramp_reports.ramp_schedule(spark, source, settings)
         assert months_of_2026(schedule, "ramp", (1, 2, 3)) == expected
 
 

@@ -108,6 +108,17 @@ def test_the_command_line_exports_a_report(spark, sources, tmp_path):
     assert min(row.email for row in exported.collect()) == ANN
 
 
+def test_the_command_line_looks_after_stored_tables(spark, sources, tmp_path, capsys):
+    source = sources(sellers=TEAM)
+    replaced = run(spark, source, tmp_path, EAST)
+    run(spark, source, tmp_path)
+    spark.sql("CREATE DATABASE dashboards")
+    cli.main(["views", "dashboards", "--output", str(tmp_path)])
+    assert spark.table("dashboards.seller_roster").count() == len(TEAM)
+    cli.main(["unused", "--output", str(tmp_path)])
+    assert [line for line in capsys.readouterr().out.split() if "seller_roster" in line] == replaced
+
+
 def test_the_command_line_wants_an_output_for_jobs_that_store():
     with pytest.raises(SystemExit, match="needs --output"):
         command("refresh_all_reports", "anywhere")

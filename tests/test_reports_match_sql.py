@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 
@@ -11,14 +11,11 @@ import pytest
 from quartercast import DEFAULT_SETTINGS, statements
 from quartercast.cli import all_jobs
 from tests.rough_data import roughen
-from tests.support import assert_matches_statement
+from tests.support import assert_distributed, assert_matches_statement
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in statements.names()]
 
-# Operators that compare all pairs of rows or that send rows through Python.
-UNWANTED_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
-
 
 @pytest.fixture(scope="module")
 def rough_dir(data_dir, tmp_path_factory):
@@ -34,12 +31,25 @@ def test_only_estimates_and_models_lack_a_statement():
     }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir):
+    """The selected comparisons, run side by side because each alone leaves most cores idle."""
+
+    def compare(name):
+        rows = JOBS[name](spark, rough_dir)
+        assert_matches_statement(rows, name, rough_dir)
+        assert_distributed(rows)
+
+    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [item.callspec.params["name"] for item in items]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_report_matches_its_statement(spark, rough_dir, name, capsys):
-    rows = JOBS[name](spark, rough_dir)
-    assert_matches_statement(rows, name, rough_dir)
-    rows.explain()
-    assert not re.search(UNWANTED_OPERATORS, capsys.readouterr().out)
+def test_report_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 # On these days, month ends lie exactly 0 and 31, -1 and 30, and 29 and 60 days ahead.

@@ -5,8 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from functools import cached_property
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast import DEFAULT_SETTINGS
@@ -15,6 +17,7 @@ from quartercast.operators.attribution import attribute_to_chain
 from quartercast.operators.relational import spread_if_small
 from quartercast.operators.snapshots import latest_loads
 from quartercast.plans.tables import Tables
+from tests.support import assert_distributed
 
 
 def plan_of(rows) -> str:
@@ -46,6 +49,19 @@ def test_reports_on_single_deals_neither_join_nor_shuffle_them(plan, name):
     assert not re.search("Join|Window|hashpartitioning", plan(name))
 
 
+def test_every_shared_and_stored_table_is_distributed(spark, data_dir):
+    tables = Tables(spark, str(data_dir / "sf0.001"), DEFAULT_SETTINGS)
+    for name, attribute in vars(Tables).items():
+        if isinstance(attribute, cached_property) and isinstance(getattr(tables, name), DataFrame):
+            assert_distributed(getattr(tables, name))
+
+
+@pytest.mark.parametrize("window", ["max(id) OVER ()", "lag(id) OVER (ORDER BY id)"])
+def test_the_plan_check_notices_a_global_window(spark, window):
+    with pytest.raises(AssertionError):
+        assert_distributed(spark.range(9).selectExpr(f"{window} AS value"))
+
+
 def test_the_forecast_reads_only_what_it_needs(plan):
     text = plan("call_gaps")
     assert "ReadSchema: struct<usage_date:date>" in text

@@ -62,6 +62,7 @@ def test_scenario_values_become_exact_decimals():
         lambda: FiscalCalendar(2026, years=0),
         lambda: replace(DEFAULT_SETTINGS, today=datetime(2026, 6, 24)),
         lambda: replace(DEFAULT_SETTINGS, period=""),
+        lambda: replace(DEFAULT_SETTINGS, cap_ramps="false"),
         lambda: Settings.from_mapping({"scope": SCOPE}),
         lambda: Settings.from_mapping({"today": date(2026, 6, 24)}),
         lambda: Settings.from_mapping({"today": date(2026, 6, 24), "scope": SCOPE, "typo": 1}),

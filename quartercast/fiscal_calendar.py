@@ -57,6 +57,8 @@ class FiscalCalendar:
     start_month: int = 2
 
     def __post_init__(self) -> None:
+        if not isinstance(self.first_year, int):
+            raise ValueError(f"first_year must be a whole number, not {self.first_year!r}")
         if not 1 <= self.start_month <= 12:
             raise ValueError(f"start_month must be from 1 to 12, not {self.start_month}")
         if not 1 <= self.years <= MAX_YEARS:

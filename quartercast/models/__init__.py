@@ -1,5 +1,5 @@
 """Models that learn from history what the forecast otherwise takes as given.
 
-Each job stores its fitted model in a new folder under ``<output_dir>/_models``, and publishes a
+A fitted model is stored in a new folder under ``<output_dir>/_models``, and published by a
 one-row evaluation table that names that folder and sets the model's error beside a baseline's.
 """

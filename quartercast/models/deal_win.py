@@ -10,9 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.functions.money import or_zero
-from quartercast.models.registry import publish_model
+from quartercast.models.registry import has_model, load_model, publish_model
+from quartercast.operators.attribution import sum_by_member
 from quartercast.operators.deals import LIVE
+from quartercast.operators.forecast import best_case_deals
+from quartercast.operators.ramp import HEALTH_COLUMNS, upcoming
+from quartercast.plans.tables import Tables, present
+from quartercast.settings import DEFAULT_SETTINGS, Settings
 from quartercast.sources.reader import open_sources
+from quartercast.sources.schemas import MONEY
 from quartercast.sources.store import TableStore
 
 MODEL_NAME = "deal_win"
@@ -87,13 +93,42 @@ def evaluate(scored: DataFrame) -> DataFrame:
     ).withColumn("constant_error", holdout_rate * (1 - rate) ** 2 + (1 - holdout_rate) * rate**2)
 
 
+def _fit_and_publish(deals: DataFrame, store: TableStore) -> PipelineModel:
+    model = fit(deals.where(F.col("split") == "train"))
+    closed = deals.where(F.col("split") != "open")
+    publish_model(store, MODEL_NAME, model, evaluate(score(model, closed)))
+    return model
+
+
 def deal_win_model(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and store the model, and return every deal's probability of going live."""
     deals = with_outcome(open_sources(spark, source_dir)["deals"])
-    model = fit(deals.where(F.col("split") == "train"))
-    scored = score(model, deals).select("deal_id", "split", "won", "win_probability")
-    closed = scored.where(F.col("split") != "open")
-    publish_model(TableStore(spark, output_dir), MODEL_NAME, model, evaluate(closed))
-    return scored
+    model = _fit_and_publish(deals, TableStore(spark, output_dir))
+    return score(model, deals).select("deal_id", "split", "won", "win_probability")
+
+
+def win_weighted_ramp(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """What open deals add to each member's open quarters, weighted by health and by the model.
+
+    The two side by side show where the hand-set confidences are hopeful or cautious. It uses the
+    model stored in ``output_dir``, and fits one first if there is none.
+    """
+    tables, store = Tables(spark, source_dir, settings), TableStore(spark, output_dir)
+    if has_model(store, MODEL_NAME):
+        model = load_model(store, MODEL_NAME)
+    else:
+        model = _fit_and_publish(with_outcome(tables.sources["deals"]), store)
+    tables.open_deals = score(model, tables.open_deals)
+    expected = (F.col("incremental") * F.col("win_probability")).cast(MONEY)
+    added = upcoming(tables.quarterly_increments, settings.today).withColumn("by_model", expected)
+    measures = ["incremental", "by_model", *HEALTH_COLUMNS]
+    by_health = best_case_deals(settings.scenario).alias("by_health")
+    totals = sum_by_member(added, tables.members, ["fq"], measures)
+    return present(totals.select("user_id", "fq", "incremental", by_health, "by_model"))

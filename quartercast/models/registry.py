@@ -25,6 +25,11 @@ def publish_model(
     log.info("Fitted %s: %s", name, stored.first().asDict())
 
 
+def has_model(store: TableStore, name: str) -> bool:
+    """Whether a model has been published under ``name``."""
+    return store.table(f"{name}_evaluation").exists
+
+
 def load_model(store: TableStore, name: str) -> PipelineModel:
     """The model that was last published under ``name``."""
     return PipelineModel.load(store.read(f"{name}_evaluation").first()["model_folder"])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.functions.money import or_zero, ratio
-from quartercast.models.registry import publish_model
+from quartercast.models.registry import has_model, load_model, publish_model
 from quartercast.operators.snapshots import latest_date
 from quartercast.sources.reader import open_sources
 from quartercast.sources.scratch import materialize
@@ -115,14 +115,33 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _back_test(usage_daily: DataFrame, store: TableStore) -> DataFrame:
+    """Fit and publish a model as of one horizon ago, and return its forecasts for that horizon."""
+    origin = F.date_sub(latest_date(usage_daily, "usage_date"), HORIZON_DAYS)
+    examples = materialize(horizons(usage_daily, origin, range(TRAINING_HORIZONS + 1)))
+    model = fit(examples.where(F.col("lag") > 0))
+    forecasts = predict(model, examples.where(F.col("lag") == 0))
+    publish_model(store, MODEL_NAME, model, evaluate(forecasts))
+    return forecasts
+
+
 def usage_forecast_model(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and store the model as of 28 days before the last usage, and back-test it on them."""
     usage = open_sources(spark, source_dir)["usage_daily"]
-    origin = F.date_sub(latest_date(usage, "usage_date"), HORIZON_DAYS)
-    examples = materialize(horizons(usage, origin, range(TRAINING_HORIZONS + 1)))
-    model = fit(examples.where(F.col("lag") > 0))
-    forecasts = predict(model, examples.where(F.col("lag") == 0))
-    publish_model(TableStore(spark, output_dir), MODEL_NAME, model, evaluate(forecasts))
+    forecasts = _back_test(usage, TableStore(spark, output_dir))
     return forecasts.select("account_id", "origin", "flat_forecast", "actual", "predicted")
+
+
+def usage_outlook(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each account's usage in the 28 days after the last usage, by the flat rate and by the model.
+
+    It uses the model stored in ``output_dir``, and fits one first if there is none.
+    """
+    usage, store = open_sources(spark, source_dir)["usage_daily"], TableStore(spark, output_dir)
+    if not has_model(store, MODEL_NAME):
+        _back_test(usage, store)
+    accounts = horizons(usage, latest_date(usage, "usage_date"))
+    forecasts = predict(load_model(store, MODEL_NAME), accounts)
+    return forecasts.select("account_id", "origin", "flat_forecast", "predicted")

@@ -1,7 +1,9 @@
 """Walks over the two graphs in the data: manager links, and parents tied by shared account names.
 
 Both take a number of passes that grows with the logarithm of the longest path. Each pass is
-written to the checkpoint folder, so the loss of an executor costs part of one pass.
+written to the checkpoint folder, so the loss of an executor costs part of one pass. The joins
+within a pass read such written tables, which is the form in which adaptive execution splits the
+rows of a hub, such as a top manager, over many tasks.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from quartercast.models import deal_win, usage_forecast
 from quartercast.models.registry import load_model
 from quartercast.sources.reader import open_sources
 from quartercast.sources.store import TableStore
-from tests.support import CUTOFF, column, numbered
+from tests.support import ANN, CUTOFF, LEAD, TEAM, column, numbered
+
+ORIGIN = CUTOFF - timedelta(28)
 
 
 def test_the_win_model_beats_the_constant_rate_and_can_score_again(spark, data_dir, tmp_path):
@@ -56,6 +58,28 @@ def test_a_history_of_only_wins_still_gives_probabilities(spark, sources):
     assert all(0.5 < row.win_probability < 1 for row in rows)
 
 
+def test_the_ramp_is_weighted_by_the_stored_model(spark, sources, tmp_path):
+    july = {"onboarding_date": date(2026, 7, 1), "live_date": date(2026, 7, 2)}
+    still_open = [
+        {**july, "health": "Green", "monthly_amount": 1_000, "chain": f"{ANN},{LEAD}"},
+        {**july, "health": "Red", "monthly_amount": 100, "chain": LEAD},
+        {"chain": ANN},
+    ]
+    closed = [{"stage": 6, "health": "Green"}, {"stage": 7, "health": "Red"}] * 20
+    source = sources(sellers=TEAM, deals=numbered("deal_id", *still_open, *closed))
+    odds = column(deal_win.deal_win_model(spark, source), "win_probability", by="deal_id")
+    assert odds[1] > 0.8 > 0.2 > odds[2]
+    expected = {
+        (1, "FY27-Q2"): (1_000, 900, pytest.approx(1_000 * odds[1], abs=0.01)),
+        (3, "FY27-Q2"): (1_100, 920, pytest.approx(1_000 * odds[1] + 100 * odds[2], abs=0.02)),
+    }
+    # The first run fits the model. The second has no closed deals, so it must have reused it.
+    for folder in (source, sources(sellers=TEAM, deals=numbered("deal_id", *still_open))):
+        rows = deal_win.win_weighted_ramp(spark, folder, output_dir=str(tmp_path))
+        measures = ("incremental", "by_health", "by_model")
+        assert column(rows, measures, by=("user_id", "fq")) == expected
+
+
 def growing_usage(factor_after_origin: int) -> list[dict]:
     """Accounts that each grow or shrink at a steady rate, with noise."""
     rng, rows = random.Random(19), []
@@ -82,11 +106,10 @@ def test_the_usage_model_learns_trends_without_seeing_the_future(spark, sources,
     other_future = usage_forecast.usage_forecast_model(spark, sources(usage_daily=growing_usage(9)))
     assert column(other_future, "predicted", by="account_id") == predicted
 
-    model = load_model(TableStore(spark, str(tmp_path)), usage_forecast.MODEL_NAME)
-    history = usage_forecast.horizons(
-        open_sources(spark, source)["usage_daily"], F.lit(rows[0].origin)
-    )
-    assert column(usage_forecast.predict(model, history), "predicted", by="account_id") == predicted
+    # Given only the usage up to the origin, the stored model forecasts the same again.
+    past = sources(usage_daily=[day for day in growing_usage(1) if day["usage_date"] <= ORIGIN])
+    outlook = usage_forecast.usage_outlook(spark, past, str(tmp_path))
+    assert column(outlook, "predicted", by="account_id") == predicted
 
 
 def test_the_usage_model_keeps_up_with_the_flat_rate_on_the_sample(spark, data_dir):
@@ -97,15 +120,14 @@ def test_the_usage_model_keeps_up_with_the_flat_rate_on_the_sample(spark, data_d
 
 
 def test_without_history_the_usage_model_is_the_flat_rate(spark, sources):
-    origin = CUTOFF - timedelta(28)
     usage = [
-        {"usage_date": origin, "amount": 100},
-        {"usage_date": origin, "amount": 7, "loaded_at": datetime(2026, 6, 24)},
-        {"usage_date": origin - timedelta(27), "amount": 1},
+        {"usage_date": ORIGIN, "amount": 100},
+        {"usage_date": ORIGIN, "amount": 7, "loaded_at": datetime(2026, 6, 24)},
+        {"usage_date": ORIGIN - timedelta(27), "amount": 1},
         {"usage_date": CUTOFF, "amount": 3},
-        {"account_id": 2, "usage_date": origin, "amount": -4},
-        {"account_id": 3, "usage_date": origin},
-        {"account_id": 4, "usage_date": origin + timedelta(1), "amount": 9},
+        {"account_id": 2, "usage_date": ORIGIN, "amount": -4},
+        {"account_id": 3, "usage_date": ORIGIN},
+        {"account_id": 4, "usage_date": ORIGIN + timedelta(1), "amount": 9},
     ]
     rows = usage_forecast.usage_forecast_model(spark, sources(usage_daily=usage))
     assert column(rows, ("flat_forecast", "actual", "predicted"), by="account_id") == {
@@ -114,3 +136,8 @@ def test_without_history_the_usage_model_is_the_flat_rate(spark, sources):
         3: (0, 0, 0),
     }
     assert usage_forecast.usage_forecast_model(spark, sources(usage_daily=[])).isEmpty()
+
+
+def test_the_outlook_fits_a_model_when_none_is_stored(spark, sources):
+    rows = usage_forecast.usage_outlook(spark, sources(usage_daily=[{"amount": 5}] * 2))
+    assert [tuple(row) for row in rows.collect()] == [(1, CUTOFF, 5, 5)]

@@ -28,6 +28,8 @@ def test_only_estimates_and_models_lack_a_statement():
         "approx_stage_durations",
         "deal_win_model",
         "usage_forecast_model",
+        "usage_outlook",
+        "win_weighted_ramp",
     }
 
 

@@ -60,6 +60,7 @@ def test_scenario_values_become_exact_decimals():
         lambda: Links(deal="https://crm.example.com/deals"),
         lambda: FiscalCalendar(2026, start_month=13),
         lambda: FiscalCalendar(2026, years=0),
+        lambda: FiscalCalendar("2026"),
         lambda: replace(DEFAULT_SETTINGS, today=datetime(2026, 6, 24)),
         lambda: replace(DEFAULT_SETTINGS, period=""),
         lambda: replace(DEFAULT_SETTINGS, cap_ramps="false"),

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 RECOMMENDED_CONFIG = {
     # Split a join's hot key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so the widest stages are better run step by step.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down building wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

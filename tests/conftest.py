@@ -46,15 +46,15 @@ def sources(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting until the end of the test."""
-    changed = []
+    originals = {}
 
     def set_value(key, value):
-        changed.append(key)
+        originals.setdefault(key, spark.conf.get(key))
         spark.conf.set(key, value)
 
     yield set_value
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in originals.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture

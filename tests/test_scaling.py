@@ -105,6 +105,18 @@ def test_a_top_managers_rows_are_spread_over_tasks(spark, configure):
     assert sum(shares) == 20_000 and max(shares) < 10_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_salted_key_that_is_still_too_large_is_split_further(spark, configure):
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    deals = spark.range(50_000, numPartitions=8).withColumn("chain", F.lit("0@example.com"))
+    members = spark.range(10).selectExpr("id || '@example.com' AS email").distinct()
+    credited = attribute_to_chain(deals, members, "id")
+    assert len(credited.collect()) == 50_000
+    assert "skew=true" in plan_of(credited)
+
+
 def test_only_small_tables_are_spread_out(spark):
     small, large = spark.range(100, numPartitions=1), spark.range(10**12)
     assert "Exchange" in plan_of(spread_if_small(small, "id"))

@@ -8,15 +8,13 @@ rows of a hub, such as a top manager, over many tasks.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.chains import chain_entries
 from quartercast.operators.relational import skewed_join
 from quartercast.operators.snapshots import latest_snapshot
-from quartercast.sources.scratch import materialize
+from quartercast.sources.scratch import Steps, materialize
 
 
 def management_lines(people: DataFrame) -> DataFrame:
@@ -24,23 +22,24 @@ def management_lines(people: DataFrame) -> DataFrame:
 
     ``people`` has one row per ``user_id``. The result gives the ``lead_id`` and ``lead_email`` of
     each person reached, and the fewest ``steps_up`` to them. Each pass appends to every unfinished
-    line the known line of its last person, which doubles its length. A line is finished once no one
-    is as far up as the pass could reach; that also ends loops.
+    line the known line of its last person, which doubles its length, and writes only the pairs that
+    are new. A line is finished once no one is as far up as the pass could reach; that also ends
+    loops.
     """
     leads = people.select(F.col("user_id").alias("lead_id"), F.col("email").alias("lead_email"))
     first_steps = F.posexplode(F.array("user_id", F.nullif(F.col("manager_id"), F.col("user_id"))))
     links = people.select("user_id", first_steps.alias("steps_up", "lead_id"))
-    lines, reach = materialize(links.join(leads, "lead_id")), 1
-    while not (ends := lines.where(F.col("steps_up") == reach)).isEmpty():
+    lines = newest = materialize(links.join(leads, "lead_id"))
+    reach = 1
+    while not (ends := newest.where(F.col("steps_up") == reach)).isEmpty():
         onward = lines.where(F.col("steps_up") > 0).withColumnRenamed("user_id", "via")
         further = ends.select("user_id", F.col("lead_id").alias("via")).join(onward, "via")
-        lines = materialize(
+        newest = materialize(
             further.drop("via")
             .withColumn("steps_up", F.col("steps_up") + reach)
-            .unionByName(lines)
-            .groupBy("user_id", "lead_id", "lead_email")
-            .agg(F.min("steps_up").alias("steps_up"))
+            .join(lines, ["user_id", "lead_id"], "left_anti")
         )
+        lines = lines.unionByName(newest)
         reach *= 2
     return lines
 
@@ -75,25 +74,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself, has the least hash. That is a plain aggregation, so a node may have any number of
     neighbours. The graph shrinks by a constant factor per pass, until no edge is left.
     """
-    merges = []
-    edges = materialize(_undirected(edges))
-    for seed in count():
-        if edges.isEmpty():
-            break
-        closed = edges.select("node", F.explode(F.array("node", "other")).alias("other"))
-        least = F.min(F.struct(F.xxhash64("other", F.lit(seed)), "other"))["other"]
-        merged = materialize(closed.groupBy("node").agg(least.alias("component")))
-        merges.append(merged)
-        ends = merged.toDF("other", "other_component")
-        one_way = edges.where(F.col("node") < F.col("other"))
-        joined = one_way.join(merged, "node").join(ends, "other")
-        edges = materialize(_undirected(joined.select("component", "other_component")))
-
-    labels = edges.toDF("node", "component")
-    for merged in reversed(merges):
-        followed = merged.join(labels.toDF("component", "final"), "component", "left")
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+    with Steps() as steps:
+        merges = []
+        edges = steps.write(_undirected(edges))
+        while not edges.isEmpty():
+            closed = edges.select("node", F.explode(F.array("node", "other")).alias("other"))
+            least = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
+            merged = steps.write(closed.groupBy("node").agg(least.alias("component")))
+            merges.append(merged)
+            ends = merged.toDF("other", "other_component")
+            one_way = edges.where(F.col("node") < F.col("other"))
+            joined = one_way.join(merged, "node").join(ends, "other")
+            contracted = steps.write(_undirected(joined.select("component", "other_component")))
+            steps.release(edges)
+            edges = contracted
+
+        labels = merges.pop() if merges else edges.toDF("node", "component")
+        for merged in reversed(merges):
+            followed = merged.join(labels.toDF("component", "final"), "component", "left")
+            labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+        return materialize(labels)
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import tempfile
+import threading
+import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -24,6 +30,9 @@ RECOMMENDED_CONFIG = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_shipped: WeakKeyDictionary[SparkContext, tempfile.TemporaryDirectory] = WeakKeyDictionary()
+_shipping = threading.Lock()
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -35,17 +44,39 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even if it isn't installed there.
+
+    Spark serves them an archive of the sources. A package that was itself loaded from an archive
+    came through ``--py-files``, and is there already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        if context in _shipped or not package.is_dir():
+            return
+        folder = tempfile.TemporaryDirectory(prefix=f"{package.name}-")
+        archive = Path(folder.name, f"{Path(folder.name).name}.zip")
+        with zipfile.ZipFile(archive, "w") as sources:
+            for module in package.rglob("*.py"):
+                sources.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        context.addPyFile(str(archive))
+        _shipped[context] = folder
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """Run ``job`` for every item at once, so that one job's last tasks don't idle the cluster.
 
-    The jobs inherit the caller's job group and tags. The first failure is raised once the jobs
-    that are already under way have ended.
+    The jobs inherit the caller's job group, tags and context variables. The first failure is raised
+    once the jobs that are already under way have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each job gets its own copy of the caller's properties, because Spark writes to them.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in futures]
         finally:

@@ -2,36 +2,103 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartercast.sources.paths import OwnFolders, SharedPath
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 
-def scratch_folder(spark: SparkSession, prefix: str) -> str:
-    """A new folder name under ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster must name one,
-    because no executor could see a folder on the submitting machine.
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """A folder that goes when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="quartercast-", ignore_cleanup_errors=True)
+
+
+def _root(spark: SparkSession) -> SharedPath:
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    A single-process session may leave it unset. A cluster must name one, because no executor could
+    see a folder on the submitting machine.
     """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="quartercast-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/quartercast-{prefix}-{uuid.uuid4().hex}"
+    if not root and not _SINGLE_PROCESS_MASTER.fullmatch(spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return SharedPath(spark, root or _process_folder().name)
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> str:
+    """A new folder name under ``spark.checkpoint.dir``."""
+    return (_root(spark) / f"quartercast-{prefix}-{uuid.uuid4().hex}").uri
+
+
+class Steps:
+    """Intermediate results in the checkpoint folder, which go when the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders = OwnFolders()
+        self._written: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for name in self._folders:
+            self._folders.remove(name)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` down and read them back.
+
+        This cuts the lineage, computes the rows once for several readers, and tells the planner
+        their true size, so that it broadcasts them exactly when they are small.
+        """
+        spark = rows.sparkSession
+        root = _root(spark)
+        name = self._folders.new(root, "quartercast-step")
+        rows.write.parquet((root / name).uri)
+        written = spark.read.schema(rows.schema).parquet((root / name).uri)
+        self._written[written] = name
+        return written
+
+    def release(self, written: DataFrame) -> None:
+        """Remove a result of :meth:`write` early, once nothing will read it again."""
+        self._folders.remove(self._written.pop(written))
+
+
+_job_steps: ContextVar[Steps | None] = ContextVar("job_steps", default=None)
+
+
+@contextmanager
+def removing_steps() -> Iterator[None]:
+    """Remove what :func:`materialize` writes in the block, for jobs that store their results."""
+    with Steps() as steps:
+        token = _job_steps.set(steps)
+        try:
+            yield
+        finally:
+            _job_steps.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the checkpoint folder and read them back.
+    """:meth:`Steps.write` for rows that a returned DataFrame still reads.
 
-    This cuts the lineage, computes the rows once for several readers, and tells the planner
-    their true size, so that it broadcasts them exactly when they are small.
+    They stay until the enclosing :func:`removing_steps` block ends, or for good without one.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (_job_steps.get() or Steps()).write(rows)
+
+
+def settled(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``build`` returns, and remove all that it materialized for them."""
+    lasting = _job_steps.get() or Steps()
+    with removing_steps():
+        return lasting.write(build())

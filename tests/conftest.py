@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from quartercast.session import build_session
+from quartercast.sources import scratch
+from quartercast.sources.paths import SharedPath
 from tests.support import write_sources
 
 
@@ -43,6 +45,14 @@ def sources(tmp_path_factory):
     return lambda **tables: write_sources(tmp_path_factory.mktemp("sources"), **tables)
 
 
+@pytest.fixture
+def checkpoint_folder(monkeypatch, tmp_path_factory):
+    """An empty folder that takes the checkpoint folder's place until the end of the test."""
+    folder = tmp_path_factory.mktemp("steps")
+    monkeypatch.setattr(scratch, "_root", lambda spark: SharedPath(spark, folder))
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting until the end of the test."""

@@ -6,10 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quartercast.session import run_side_by_side
+from quartercast.sources.footers import exact_path, one_file_per_layout
 from quartercast.sources.paths import SharedPath
-from quartercast.sources.schemas import SCHEMAS, check_schema
+from quartercast.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 CATALOG_PREFIX = "catalog:"
 
@@ -24,8 +26,8 @@ class Sources(ABC):
     def __getitem__(self, table: str) -> DataFrame:
         """The declared columns of a table.
 
-        Given a schema, Spark fills a column that the files lack with nulls, which would turn into
-        zeros in a forecast. So the table's own schema is read and compared with the declared one.
+        Given a schema, Spark fills a column that a file lacks with nulls, which would turn into
+        zeros in a forecast. So every file's own schema is compared with the declared one.
         """
         if table not in self._checked:
             rows = self._load(table)
@@ -43,6 +45,16 @@ class Sources(ABC):
         declared = self[table].columns
         return self._load_stream(table, options).select(*declared)
 
+    def check_new_files(self, table: str) -> None:
+        """Check the files that a table has gained since. A catalog sees to that itself."""
+
+    def unread(self, table: str, read: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of a table's files that aren't listed in ``read``, and the list for next time.
+
+        A catalog table gives all its rows, and no list.
+        """
+        return self[table], None
+
     @abstractmethod
     def stamp(self, table: str) -> object:
         """A value that differs once the table's files have changed."""
@@ -60,6 +72,7 @@ class ParquetSources(Sources):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self._folder = SharedPath(spark, folder)
+        self._sound_files: set[str] = set()
 
     def _path(self, table: str) -> SharedPath:
         return self._folder / f"{table}.parquet"
@@ -67,8 +80,40 @@ class ParquetSources(Sources):
     def stamp(self, table: str) -> object:
         return self._path(table).uri, self._path(table).stamp()
 
+    def check_new_files(self, table: str) -> None:
+        self._check_files(table, self._scan(table))
+
+    def unread(self, table: str, read: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        path, reader = self._path(table), self.spark.read.schema(SCHEMAS[table])
+        details = ("file_path", "file_size", "file_modification_time")
+        listed = self.spark.read.format("binaryFile").load(path.uri)
+        files = listed.select(*(f"_metadata.{name}" for name in details))
+        if read is None:
+            return self[table], files
+        paths = [exact_path(file.file_path) for file in files.subtract(read).collect()]
+        rows = (reader.option("basePath", path.uri) if path.is_folder() else reader).parquet(*paths)
+        self._check_files(table, rows)
+        return rows.select(*SCHEMAS[table].names), files
+
+    def _scan(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table).uri)
+
+    def _check_files(self, table: str, scan: DataFrame) -> None:
+        """Check every file of a scan. Executors sort them by layout, and one of each is opened."""
+        unchecked = sorted(set(scan.inputFiles()) - self._sound_files)
+        for uri in one_file_per_layout(self.spark, unchecked):
+            folders = uri.lower().partition(f"/{table}.parquet")[2]
+            in_path = [field for field in SCHEMAS[table] if f"/{field.name}=" in folders]
+            in_file = self.spark.read.parquet(exact_path(uri)).schema
+            check_schema(table, StructType([*in_file, *in_path]), uri)
+        self._sound_files.update(unchecked)
+
     def _load(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(table).uri)
+        scan = self._scan(table)
+        if not scan.inputFiles():
+            raise SchemaError(f"source table {table} has no files")
+        self._check_files(table, scan)
+        return scan
 
     def _load_stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
         path = self._path(table)

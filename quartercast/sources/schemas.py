@@ -17,6 +17,8 @@ from pyspark.sql.types import (
 )
 
 MONEY = DecimalType(18, 2)
+# Spark's own type for a sum of amounts.
+TOTAL = DecimalType(28, 2)
 TEXT, FLAG, DATE, INT, LONG = StringType(), BooleanType(), DateType(), IntegerType(), LongType()
 
 # Trailing daily averages over 7 and 28 days, and the same measures one window earlier.
@@ -251,7 +253,7 @@ SCHEMAS = {
 }
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, file: str | None = None) -> None:
     """Raise :class:`SchemaError` naming every declared column that is missing or mistyped.
 
     Extra columns, column order, nullability and the case of names don't matter.
@@ -265,4 +267,5 @@ def check_schema(table: str, found: StructType) -> None:
         elif found_types[field.name] != declared:
             problems.append(f"{field.name} is {found_types[field.name]}, not {declared}")
     if problems:
-        raise SchemaError(f"source table {table}: {'; '.join(problems)}")
+        where = f" in {file}" if file else ""
+        raise SchemaError(f"source table {table}: {'; '.join(problems)}{where}")

@@ -62,6 +62,12 @@ def add_rows(folder: Path | str, table: str, rows: list[dict]) -> None:
     pq.write_table(data, target / f"{uuid.uuid4().hex}.parquet")
 
 
+def without_column(folder: Path | str, table: str, name: str, file: str) -> None:
+    """Add a deliberately malformed file to a source table: one row that lacks a column."""
+    whole = pa.Table.from_pylist([DEFAULTS], to_arrow_schema(SCHEMAS[table]))
+    pq.write_table(whole.drop_columns(name), Path(folder, f"{table}.parquet", file))
+
+
 def write_sources(folder: Path, **tables: list[dict]) -> str:
     """Write all source tables. Unless it is given, daily usage has one row, on the cutoff."""
     tables.setdefault("usage_daily", [{}])

@@ -7,8 +7,6 @@ of the days that do have a reading. The pace matters most for accounts that have
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -17,42 +15,39 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.money import or_zero, ratio
 from quartercast.models.registry import has_model, load_model, publish_model
-from quartercast.operators.snapshots import latest_date
+from quartercast.operators.snapshots import latest_amounts, latest_date
 from quartercast.sources.reader import open_sources
-from quartercast.sources.scratch import materialize
+from quartercast.sources.scratch import materialize, removing_steps, settled
 from quartercast.sources.store import TableStore
 
 MODEL_NAME = "usage_forecast"
 HORIZON_DAYS = 28
 
-# The number of earlier horizons that the model learns from.
-TRAINING_HORIZONS = 3
-
 _WEEKS = [f"week_{number}" for number in range(1, HORIZON_DAYS // 7 + 1)]
 
 # Misses below this share of an account's usage, plus one unit, all weigh the same in the fit.
 _TOLERANCE = 0.05
 
 
-def horizons(usage_daily: DataFrame, origin: Column, lags: Sequence[int] = (0,)) -> DataFrame:
+def horizons(usage_daily: DataFrame, origin: Column) -> DataFrame:
     """Per account and ``lag``, its usage in the 28 days up to and after a day of origin.
 
-    A lag is a number of horizons before ``origin``. ``week_1`` is the week that ends on the lagged
-    origin, ``flat_forecast`` is the four weeks' total and ``actual`` the total of the 28 days
-    after. ``pace`` is 28 times the average reading, or 0 if the last week has none. Only accounts
-    with a row in those four weeks appear, and of each day only the latest load counts.
+    A lag is a number of horizons before ``origin``, and there are as many as the history holds.
+    ``week_1`` is the week that ends on the lagged origin, ``flat_forecast`` is the four weeks'
+    total and ``actual`` the total of the 28 days after. ``pace`` is 28 times the average reading,
+    or 0 if the last week has none. Only accounts with a row in those four weeks appear, and of each
+    day only the latest load counts.
     """
-    earliest = F.date_sub(origin, HORIZON_DAYS * (max(lags) + 1) - 1)
     weeks = (
-        usage_daily.where(F.col("usage_date").between(earliest, F.date_add(origin, HORIZON_DAYS)))
-        .groupBy("account_id", "usage_date")
-        .agg(F.max_by("amount", "loaded_at").alias("amount"))
+        latest_amounts(usage_daily.where(F.col("usage_date") <= F.date_add(origin, HORIZON_DAYS)))
         # An account now has one row per day, so one shuffle can serve both sums below.
         .repartition("account_id")
         .withColumn("weeks_back", F.floor(F.datediff(origin, "usage_date") / 7))
         .groupBy("account_id", "weeks_back")
         .agg(F.sum("amount").alias("amount"), F.count("amount").alias("readings"))
     )
+    # A week is in the past of one lag and in the future of the next.
+    own_lag = F.floor(F.col("weeks_back") / len(_WEEKS)).cast("int")
     week = F.col("weeks_back") - F.col("lag") * len(_WEEKS)
 
     def total(when: Column, measure: str = "amount") -> Column:
@@ -60,8 +55,8 @@ def horizons(usage_daily: DataFrame, origin: Column, lags: Sequence[int] = (0,))
 
     pace = HORIZON_DAYS * ratio(total(week >= 0), total(week >= 0, "readings"))
     return (
-        weeks.withColumn("lag", F.explode(F.lit(list(lags))))
-        .where(week.between(-len(_WEEKS), len(_WEEKS) - 1))
+        weeks.withColumn("lag", F.explode(F.array(own_lag, own_lag + 1)))
+        .where(F.col("lag") >= 0)
         .groupBy("account_id", "lag")
         .agg(
             F.bool_or(week >= 0).alias("has_history"),
@@ -118,7 +113,7 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
 def _back_test(usage_daily: DataFrame, store: TableStore) -> DataFrame:
     """Fit and publish a model as of one horizon ago, and return its forecasts for that horizon."""
     origin = F.date_sub(latest_date(usage_daily, "usage_date"), HORIZON_DAYS)
-    examples = materialize(horizons(usage_daily, origin, range(TRAINING_HORIZONS + 1)))
+    examples = materialize(horizons(usage_daily, origin))
     model = fit(examples.where(F.col("lag") > 0))
     forecasts = predict(model, examples.where(F.col("lag") == 0))
     publish_model(store, MODEL_NAME, model, evaluate(forecasts))
@@ -130,7 +125,7 @@ def usage_forecast_model(
 ) -> DataFrame:
     """Fit and store the model as of 28 days before the last usage, and back-test it on them."""
     usage = open_sources(spark, source_dir)["usage_daily"]
-    forecasts = _back_test(usage, TableStore(spark, output_dir))
+    forecasts = settled(lambda: _back_test(usage, TableStore(spark, output_dir)))
     return forecasts.select("account_id", "origin", "flat_forecast", "actual", "predicted")
 
 
@@ -141,7 +136,9 @@ def usage_outlook(spark: SparkSession, source_dir: str, output_dir: str | None =
     """
     usage, store = open_sources(spark, source_dir)["usage_daily"], TableStore(spark, output_dir)
     if not has_model(store, MODEL_NAME):
-        _back_test(usage, store)
-    accounts = horizons(usage, latest_date(usage, "usage_date"))
+        with removing_steps():
+            _back_test(usage, store)
+    origin = latest_date(usage, "usage_date")
+    accounts = horizons(usage.where(F.col("usage_date") > F.date_sub(origin, HORIZON_DAYS)), origin)
     forecasts = predict(load_model(store, MODEL_NAME), accounts)
     return forecasts.select("account_id", "origin", "flat_forecast", "predicted")

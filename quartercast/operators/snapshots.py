@@ -31,12 +31,18 @@ def data_cutoffs(dates: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return stack(columns).select(*(F.max(name).alias(name) for name in dates))
 
 
-def latest_loads(usage: DataFrame) -> DataFrame:
-    """One row per account and day: that of the latest load.
+def latest_loads(usage: DataFrame, *keys: str) -> DataFrame:
+    """One row per account, day and any further ``keys``: that of the latest load.
 
     Spark applies a top-1 window within each task before it shuffles, so a day that was resent any
     number of times leaves each task once.
     """
-    newest_first = Window.partitionBy("account_id", "usage_date").orderBy(F.desc("loaded_at"))
-    ranked = usage.withColumn("load_rank", F.row_number().over(newest_first))
+    newest = Window.partitionBy("account_id", "usage_date", *keys).orderBy(F.desc("loaded_at"))
+    ranked = usage.withColumn("load_rank", F.row_number().over(newest))
     return ranked.where(F.col("load_rank") == 1).drop("load_rank")
+
+
+def latest_amounts(usage: DataFrame) -> DataFrame:
+    """Just the ``amount`` of :func:`latest_loads`, which an aggregation finds without sorting."""
+    latest = F.max_by("amount", "loaded_at").alias("amount")
+    return usage.groupBy("account_id", "usage_date").agg(latest)

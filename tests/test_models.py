@@ -112,6 +112,17 @@ def test_the_usage_model_learns_trends_without_seeing_the_future(spark, sources,
     assert column(outlook, "predicted", by="account_id") == predicted
 
 
+def test_the_usage_model_learns_from_its_oldest_rows_too(spark, sources):
+    def predicted(years_ago_amount):
+        ages = {0: 1, 28: 100, 28 * 30: years_ago_amount, 28 * 31: 100}
+        usage = [{"usage_date": CUTOFF - timedelta(age), "amount": n} for age, n in ages.items()]
+        rows = usage_forecast.usage_forecast_model(spark, sources(usage_daily=usage))
+        return rows.first().predicted
+
+    # The larger amount ends in the steeper fall to no usage.
+    assert predicted(300) < predicted(150)
+
+
 def test_the_usage_model_keeps_up_with_the_flat_rate_on_the_sample(spark, data_dir):
     rows = usage_forecast.usage_forecast_model(spark, str(data_dir / "sf0.1")).collect()
     assert len(rows) >= 500

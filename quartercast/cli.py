@@ -17,6 +17,7 @@ from quartercast.plans import (
     audits,
     deal_reports,
     forecast_reports,
+    history_reports,
     kpi_reports,
     ramp_reports,
     reference_data,
@@ -35,6 +36,7 @@ _JOB_MODULES = (
     deal_reports,
     ramp_reports,
     forecast_reports,
+    history_reports,
     kpi_reports,
     audits,
     ledger,
@@ -43,6 +45,15 @@ _JOB_MODULES = (
     usage_forecast,
 )
 
+# The reports that store nothing, but read a refresh's stored tables if they are given its folder.
+_SERVED = (
+    deal_reports.viewer_deal_board,
+    forecast_reports.gap_waterfall,
+    forecast_reports.viewer_account_forecast,
+    forecast_reports.viewer_forecast,
+    forecast_reports.viewer_parent_forecast,
+)
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a session and a source folder, by name."""
@@ -62,6 +73,15 @@ def load_settings(path: Path, today: date | None = None) -> Settings:
     return Settings.from_mapping({**values, "today": today or values.get("today") or date.today()})
 
 
+def _choice(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is a TOML number, date or list, or else plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, tomllib.loads(f"value = {value}")["value"]
+    except tomllib.TOMLDecodeError:
+        return name, value
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
@@ -70,7 +90,7 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     accepted = inspect.signature(job).parameters
-    if "output_dir" in accepted and not options.output:
+    if "output_dir" in accepted and not options.output and job not in _SERVED:
         raise SystemExit(f"{options.job} stores tables, so it needs --output")
     try:
         settings = load_settings(options.settings, options.today)
@@ -78,9 +98,15 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.settings}: {error}") from error
     given = {"settings": settings, "output_dir": options.output, "pace": Pace(options.every)}
     arguments = {name: value for name, value in given.items() if name in accepted}
+    choices, chosen = accepted.keys() - {"spark", "source_dir", *given}, dict(options.set)
+    if not chosen.keys() <= choices:
+        raise SystemExit(f"{options.job} can be --set only with: {', '.join(sorted(choices))}")
+    spark = build_session(options.master)
+    if options.views and options.output:
+        TableStore(spark, options.output).register_views(options.views)
     try:
-        rows = job(build_session(options.master), options.source, **arguments)
-    except SchemaError as error:
+        rows = job(spark, options.source, **arguments, **chosen)
+    except (SchemaError, ValueError) as error:
         raise SystemExit(str(error)) from error
     if options.export:
         rows.write.format(options.format).option("header", True).save(options.export)
@@ -110,12 +136,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--settings", required=True, type=Path, help="a TOML file of settings")
     run.add_argument("--today", type=date.fromisoformat, help="run as of this date")
     run.add_argument("--output", help="the folder of the stored tables")
+    run.add_argument("--views", help="keep views of the stored tables in this namespace")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_choice,
+        metavar="NAME=VALUE",
+        help="one of the job's own parameters, as in fiscal_quarter=2",
+    )
     run.add_argument("--every", help="keep a stream running at this interval, as in '10 minutes'")
     run.add_argument("--show", type=int, default=20, help="the number of result rows to print")
     run.add_argument("--export", help="write the result to this new folder rather than print it")
     run.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
 
-    views = commands.add_parser("views", help="point catalog views at the stored tables")
+    views = commands.add_parser("views", help="keep catalog views of the stored tables")
     views.set_defaults(command=_views)
     views.add_argument("namespace", help="an existing namespace for the views")
     views.add_argument("--output", required=True, help="the folder of the stored tables")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -108,6 +109,12 @@ class FiscalCalendar:
         end = _first_of_month(fiscal_year, first_month + 3) - timedelta(1)
         return Quarter(start, end, fiscal_year, number)
 
+    def quarter_labelled(self, label: str) -> Quarter:
+        """The quarter that a label such as ``FY27-Q2`` names, in this century."""
+        if not (match := re.fullmatch(r"FY(\d\d)-Q(\d)", label)):
+            raise ValueError(f"a quarter is written like FY27-Q2, not {label!r}")
+        return self.quarter(2000 + int(match[1]), int(match[2]))
+
     def quarter_before(self, quarter: Quarter) -> Quarter:
         """The quarter that ends where ``quarter`` starts."""
         return self.quarter_of(quarter.start - timedelta(1))

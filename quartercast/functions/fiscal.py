@@ -36,6 +36,12 @@ def fiscal_year_start(day: Column | str, calendar: FiscalCalendar) -> Column:
     return F.add_months(F.trunc(shifted, "year"), -calendar.month_shift)
 
 
+def fiscal_quarter_start(day: Column | str, calendar: FiscalCalendar) -> Column:
+    """The first day of the fiscal quarter that holds a date."""
+    shifted = F.add_months(day, calendar.month_shift)
+    return F.add_months(F.trunc(shifted, "quarter"), -calendar.month_shift)
+
+
 def spell_quarter(year: Column, quarter: Column, spelling: str = "fq") -> Column:
     """A year and quarter in one of the :data:`SPELLINGS`; null if either is."""
     before, digits, after = SPELLINGS[spelling]

@@ -21,7 +21,8 @@ def publish_model(
     folder = (store.folder / "_models" / f"{name}-{uuid.uuid4().hex}").uri
     model.save(folder)
     record = evaluation.withColumn("model_folder", F.lit(folder))
-    stored = store.table(f"{name}_evaluation").replace(record)
+    store.table(f"{name}_evaluation").replace(record)
+    stored = store.read(f"{name}_evaluation")
     log.info("Fitted %s: %s", name, stored.first().asDict())
 
 

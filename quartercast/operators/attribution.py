@@ -48,7 +48,28 @@ def sum_by_member(
     return skewed_join(per_address, members, "email", keys)
 
 
-def attribute_by_substring(rows: DataFrame, members: DataFrame) -> DataFrame:
+def sum_for_pairs(
+    rows: DataFrame, pairs: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """:func:`sum_by_member` per account, for only some members of each: usually just its owner.
+
+    ``pairs`` has an ``account_id``, ``user_id`` and ``email``. Each account brings its wanted
+    members along as one array, so nothing fans out to the managers that nobody asked for.
+    """
+    members = F.collect_set(F.struct("user_id", "email")).alias("members")
+    named = F.filter("members", lambda member: F.array_contains("entries", member["email"]))
+    credited = (
+        sum_by(rows, ["account_id", "chain", *keys], measures)
+        .join(pairs.groupBy("account_id").agg(members), "account_id")
+        .withColumn("entries", chain_entries())
+        .withColumn("user_id", F.explode(named["user_id"]))
+    )
+    return sum_by(credited, ["user_id", "account_id", *keys], measures)
+
+
+def attribute_by_substring(
+    rows: DataFrame, members: DataFrame, row_id: str = "deal_id"
+) -> DataFrame:
     """Repeat each row for every member whose ``email`` occurs anywhere in its ``chain``.
 
     This looser rule also credits ``ann@example.com`` for ``joann@example.com``; ``is_exact`` is
@@ -67,7 +88,7 @@ def attribute_by_substring(rows: DataFrame, members: DataFrame) -> DataFrame:
     is_whole_chain = F.col("part").contains(SEPARATOR)
     widths = F.when(is_whole_chain, lengths(spans_entries)).otherwise(lengths(~spans_entries))
     last_start = F.length("part") - F.col("width") + 1
-    found = (
+    pieces = (
         chain_parts.select("part")
         .distinct()
         .withColumn("widths", widths)
@@ -75,8 +96,8 @@ def attribute_by_substring(rows: DataFrame, members: DataFrame) -> DataFrame:
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .select("part", F.substr("part", "start", "width").alias("email"))
-        .join(addresses, "email")
     )
+    found = skewed_join(pieces, addresses, "email", ["part"])
     credits = skewed_join(chain_parts, found, "part", ["chain"]).drop("part").distinct()
     is_exact = F.array_contains(chain_entries(), F.col("email"))
-    return rows.join(credits.withColumn("is_exact", is_exact), "chain")
+    return skewed_join(rows, credits.withColumn("is_exact", is_exact), "chain", [row_id])

@@ -13,6 +13,7 @@ from quartercast.functions.markup import PLAIN_LINK, escaped, record_link
 from quartercast.functions.money import sums
 from quartercast.functions.text import fill
 from quartercast.operators.deals import ONBOARDING, VALIDATING
+from quartercast.operators.relational import skewed_join
 from quartercast.settings import Links, Scope
 
 SUMMARY_COLUMNS = ("blocked_count", "friction_count", "blocker_digest")
@@ -64,6 +65,7 @@ def blocker_summary(blockers: DataFrame, scope: Scope, links: Links) -> DataFram
 def _with_impact(blockers: DataFrame, deals: DataFrame, links: Links) -> DataFrame:
     """One row per idea of each blocker on an unfinished deal, with the usage that it holds up."""
     unfinished = deals.where(F.col("stage").between(VALIDATING, ONBOARDING))
+    amounts = unfinished.select("deal_id", "monthly_amount")
     columns = {f"idea_{field}": F.col(f"idea.{field}") for field in _IDEA_FIELDS}
     columns["deal_link"] = record_link(links.deal, "deal_id", "deal_name")
     for kind in ("Blocked", "Friction"):
@@ -71,7 +73,7 @@ def _with_impact(blockers: DataFrame, deals: DataFrame, links: Links) -> DataFra
         columns[f"{kind.lower()}_amount"] = F.when(is_kind, F.col("monthly_amount")).otherwise(0)
         columns[f"{kind.lower()}_count"] = F.when(is_kind, 1).otherwise(0)
     return (
-        blockers.join(unfinished.select("deal_id", "monthly_amount"), "deal_id")
+        skewed_join(blockers, amounts, "deal_id", ["blocker_id"])
         .withColumn("idea", F.explode_outer("ideas"))
         .withColumns(columns)
     )
@@ -115,11 +117,11 @@ def approval_summary(
         approvals.where(in_scope(scope))
         .groupBy("deal_id", entry.alias("entry"))
         .agg(F.count("*").cast("int").alias("copies"))
+        .join(deals, "deal_id", "left_semi")
     )
     repeated = F.array_join(F.array_repeat("entry", F.col("copies")), _DIGEST_SEPARATOR)
     run = F.when(F.col("entry").isNotNull(), F.struct("entry", repeated.alias("text")))
     in_order = F.sort_array(F.collect_list(run))["text"]
-    digests = entries.groupBy("deal_id").agg(
+    return entries.groupBy("deal_id").agg(
         F.array_join(in_order, _DIGEST_SEPARATOR).alias("approval_digest")
     )
-    return digests.join(deals, "deal_id", "left_semi")

@@ -22,9 +22,18 @@ def member_weeks(days: DataFrame, members: DataFrame) -> DataFrame:
     return totals.select("user_id", "week_end", *measures)
 
 
-def quarter_projection(days: DataFrame, quarter: Period) -> DataFrame:
-    """Per account, the usage of ``days`` plus its latest 7-day rate up to the quarter's end."""
-    totals = days.groupBy("account_id").agg(
+def account_weeks(days: DataFrame) -> DataFrame:
+    """Per account and ``week_end``, the usage, the last ``usage_date`` and that day's rate."""
+    return days.groupBy("account_id", week_end("usage_date").alias("week_end")).agg(
+        F.sum("amount").alias("amount"),
+        F.max_by("t7d", "usage_date").alias("t7d"),
+        F.max("usage_date").alias("usage_date"),
+    )
+
+
+def quarter_projection(weeks: DataFrame, quarter: Period) -> DataFrame:
+    """The usage of :func:`account_weeks` plus the latest 7-day rate up to the quarter's end."""
+    totals = weeks.groupBy("account_id").agg(
         F.max("usage_date").alias("last_date"),
         or_zero(F.sum("amount")).alias("quarter_to_date"),
         or_zero(F.max_by("t7d", "usage_date")).alias("t7d"),

@@ -16,10 +16,10 @@ from quartercast.functions.chains import names_viewer
 from quartercast.functions.filters import in_scope, is_friday
 from quartercast.functions.fiscal import fiscal_year, quarter_label
 from quartercast.functions.money import add_up, decimal_ratio, maxima, or_zero
-from quartercast.operators.relational import skewed_join, sum_by
+from quartercast.operators.relational import having_keys, skewed_join, sum_by
 from quartercast.operators.snapshots import latest_date
 from quartercast.settings import Scope
-from quartercast.sources.schemas import FEATURE_SPEND, FEATURE_USERS, FEATURES, MONEY
+from quartercast.sources.schemas import FEATURE_SPEND, FEATURE_USERS, FEATURES
 
 # The days that each trailing spend sum covers.
 _WINDOW_DAYS = {"spend_t7d": 7, "spend_t7d_lag28": 7, "spend_t28d": 28, "spend_t28d_lag28": 28}
@@ -35,11 +35,11 @@ def _sum_by_parent(features: DataFrame, parents: DataFrame, measures: Sequence[s
     """Sum per day and parent. Any columns of ``parents`` besides the account name come along.
 
     Namesakes are added up first. A name that many accounts share also has many parents, and each
-    of its rows would otherwise meet each of them.
+    of its rows would otherwise meet each of them. Such a name's days are spread over several tasks.
     """
     names = sum_by(features, ["account_name", "usage_date"], measures)
     keys = [*parents.drop("account_name").columns, "usage_date"]
-    return sum_by(names.join(parents, "account_name"), keys, measures)
+    return sum_by(skewed_join(names, parents, "account_name", ["usage_date"]), keys, measures)
 
 
 def _landmarks(features: DataFrame, calendar: FiscalCalendar) -> dict[str, Column]:
@@ -77,7 +77,6 @@ def feature_adoption(
         is_friday("usage_date") | F.col("is_latest")
     )
     combined = {name: add_up(f"{feature}_{name}" for feature in FEATURES) for name in measures}
-    combined |= {name: combined[name].cast(MONEY) for name in FEATURE_SPEND}
     averages = {
         name: F.round(decimal_ratio(name, F.lit(days)), 2) for name, days in _WINDOW_DAYS.items()
     }
@@ -124,14 +123,16 @@ def viewer_feature_adoption(
     """Weekly users and spend of one feature per parent account, sorted by date and parent.
 
     ``parents`` comes from :func:`viewer_parents`, and spend is shown only for the regional ones.
-    ``spend_t7d_prev`` looks seven daily sums back, so a missing day shifts it.
+    ``spend_t7d_prev`` looks seven daily sums back, so a missing day shifts it. The viewer's names
+    filter the rows before anything is summed.
     """
     spend = ("spend_t1d", "spend_t7d", "spend_t28d", "spend_t28d_lag28")
     recent = features.where(F.col("usage_date") >= calendar.start)
     own_names = {f"{feature}_{name}": name for name in (*FEATURE_USERS, *spend)}
-    daily = _sum_by_parent(recent.withColumnsRenamed(own_names), parents, list(own_names.values()))
+    own = having_keys(recent, parents.select("account_name").distinct())
+    daily = _sum_by_parent(own.withColumnsRenamed(own_names), parents, list(own_names.values()))
     last_days = recent.groupBy("account_name").agg(*maxima(["usage_date"]))
-    own_latest = latest_date(parents.join(last_days, "account_name"), "usage_date")
+    own_latest = latest_date(last_days.join(parents, "account_name", "left_semi"), "usage_date")
     in_order = Window.partitionBy("parent_account").orderBy("usage_date")
     return (
         daily.withColumns(_landmarks(recent, calendar))

@@ -18,7 +18,7 @@ from quartercast.operators.periods import FISCAL_QUARTER, Quarters, days_left
 from quartercast.operators.ramp import HEALTH_COLUMNS
 from quartercast.operators.relational import line_up
 from quartercast.settings import Scenario
-from quartercast.sources.schemas import MONEY, RATES
+from quartercast.sources.schemas import RATES, TOTAL
 
 SELLER_KEY = ("user_id",)
 ACCOUNT_KEY = ("user_id", "account_id")
@@ -76,8 +76,8 @@ def with_run_rate(
     rates = {rate: filled(rate) for rate in RATES}
     return rows.withColumns({**rates, "days_left": days_left(cutoff)}).withColumns(
         {
-            "rest_t7d": _unless_closed(F.col("t7d") * days).cast(MONEY),
-            "rest_t28d": _unless_closed(F.col("t28d") * days).cast(MONEY),
+            "rest_t7d": _unless_closed(F.col("t7d") * days).cast(TOTAL),
+            "rest_t28d": _unless_closed(F.col("t28d") * days).cast(TOTAL),
             "required_rate": ratio(F.col("own_call") - or_zero("actuals"), days),
             "outcome": or_zero(_actuals_once_closed("own_call")),
         }

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.filters import in_scope
 from quartercast.functions.money import add_up, maxima, or_zero, zero_filled
-from quartercast.operators.attribution import sum_by_member
+from quartercast.operators.attribution import sum_by_member, sum_for_pairs
 from quartercast.operators.organisation import current_accounts
 from quartercast.operators.periods import FISCAL_QUARTER, Quarters
+from quartercast.operators.ramp import HEALTH_COLUMNS
 from quartercast.operators.relational import skewed_join, stack, sum_by
 from quartercast.operators.snapshots import latest_snapshot
 from quartercast.settings import Scope
-from quartercast.sources.schemas import MONEY, RATES
+from quartercast.sources.schemas import RATES
 
 USAGE_MEASURES = ("actuals", *RATES)
 CALLS = ("own_call", "call_with_actuals", "directs", "weighted")
@@ -110,9 +111,7 @@ def seller_calls(submitted: DataFrame, seller_model: DataFrame) -> DataFrame:
     return both.withColumns(zero_filled([*CALLS, "model"]))
 
 
-def account_calls(
-    submissions: DataFrame, members: DataFrame, account_model: DataFrame
-) -> DataFrame:
+def account_calls(submissions: DataFrame, members: DataFrame, model: DataFrame) -> DataFrame:
     """Members' latest monthly account calls added up to quarters, beside the model's figure.
 
     The model's figure is quarterly already, so it joins after the months are added. An account
@@ -120,6 +119,8 @@ def account_calls(
     """
     key = ["user_id", "account_id", "quarter_end"]
     latest = latest_snapshot(of_grain(submissions, "account"))
+    callers = with_owner(latest.select("user_id", "account_id").distinct(), members)
+    account_model = sum_for_pairs(model, callers, ["quarter_end", "month_end"], ["model"])
     return (
         sum_by(latest, key, ["own_call", "call_with_actuals", "weighted"])
         .join(account_model.groupBy(*key).agg(*maxima(["model"])), key, "left")
@@ -129,6 +130,12 @@ def account_calls(
     )
 
 
+def owner_ramp(increments: DataFrame, usage: DataFrame, members: DataFrame) -> DataFrame:
+    """What open deals add per account and quarter, for the members who own it in ``usage``."""
+    owners = usage.select(F.col("owner_id").alias("user_id"), "account_id").distinct()
+    return sum_for_pairs(increments, with_owner(owners, members), ["fq"], HEALTH_COLUMNS)
+
+
 def parent_account_plans(
     quotas: DataFrame,
     submissions: DataFrame,
@@ -146,7 +153,7 @@ def parent_account_plans(
     measures = ["target", *submitted]
     targets = quarters.attach(_account_quotas(quotas), *FISCAL_QUARTER)
     months = quarters.attach(latest_snapshot(of_grain(submissions, "account")), "quarter_end")
-    bottom_up = add_up(_BOTTOM_UP_PARTS).cast(MONEY)
+    bottom_up = add_up(_BOTTOM_UP_PARTS)
     calls = sum_by(months.withColumn("directs", bottom_up), ["account_id", "fq"], submitted)
     is_in_scope = in_scope(scope).alias("in_scope")
     parents = current_accounts(accounts, "parent_account", "chain", is_in_scope)

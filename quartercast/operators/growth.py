@@ -7,7 +7,7 @@ only then turns the measures into rows.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 from typing import NamedTuple
@@ -15,9 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.fiscal_calendar import FiscalCalendar, Period
+from quartercast.fiscal_calendar import FiscalCalendar, Period, Quarter
+from quartercast.functions.literals import constant_rows
 from quartercast.functions.money import growth, ratio, sums
 from quartercast.operators.organisation import current_accounts
+from quartercast.operators.relational import sum_by
 
 
 class Measure(NamedTuple):
@@ -30,32 +32,45 @@ class Measure(NamedTuple):
 TOTAL = "total"
 MEASURES = {
     TOTAL: Measure("actuals"),
+    "plan": Measure("planned_usage"),
     "catalog": Measure("catalog_amount", addressable=Decimal("0.8")),
     "database": Measure("database_amount"),
     "gateway": Measure("gateway_amount"),
     "warehouse": Measure("warehouse_amount"),
 }
 
-_COMPARISON = ("current_value", "prior_value", "increment", "growth", "share", "target")
+# The fixed reports show the plan as a target beside these.
+_ACTUAL = tuple(name for name in MEASURES if name != "plan")
+
+# A quarter against the one before, against the same one a year before, and its year so far against
+# the same part of the year before.
+COMPARISONS = ("quarter", "year", "year_to_date")
+
+_PERIOD_FIELDS = (
+    "fq string, comparison string, current_start date, current_end date, prior_start date,"
+    " prior_end date"
+)
+_CHANGE = ("current_value", "prior_value", "increment", "growth", "share")
 _ACCOUNT_DETAILS = ("account_name", "owner_name", "architect", "size_band", "annualized_usage")
 
 
 def period_sums(usage: DataFrame, keys: Sequence[str], periods: Mapping[str, Period]) -> DataFrame:
-    """One row per key, with ``<period>_<measure>`` and ``<period>_target`` for every period."""
+    """One row per key, with ``<period>_<measure>`` for every period."""
     within = {
         name: F.col("quarter_start").between(period.start, period.end)
         for name, period in periods.items()
     }
-    columns = {"target": "planned_usage"} | {name: spec.column for name, spec in MEASURES.items()}
     totals = [
-        F.sum(F.when(is_within, F.col(column))).alias(f"{period}_{name}")
+        F.sum(F.when(is_within, F.col(spec.column))).alias(f"{period}_{name}")
         for period, is_within in within.items()
-        for name, column in columns.items()
+        for name, spec in MEASURES.items()
     ]
     return usage.where(reduce(operator.or_, within.values())).groupBy(*keys).agg(*totals)
 
 
-def _per_measure(totals: DataFrame, periods: Sequence[str]) -> DataFrame:
+def _per_measure(
+    totals: DataFrame, periods: Sequence[str], measures: Collection[str] = _ACTUAL
+) -> DataFrame:
     """One row per measure, with ``<period>_value`` and its ``share`` in the last of the periods."""
     last = periods[-1]
     rows = [
@@ -65,20 +80,24 @@ def _per_measure(totals: DataFrame, periods: Sequence[str]) -> DataFrame:
             ratio(f"{last}_{name}", F.col(f"{last}_{TOTAL}") * spec.addressable).alias("share"),
         )
         for name, spec in MEASURES.items()
+        if name in measures
     ]
     return totals.select("*", F.inline(F.array(*rows)))
 
 
-def _compared(totals: DataFrame) -> DataFrame:
-    return _per_measure(totals, ["prior", "current"]).withColumns(
+def _compared(totals: DataFrame, measures: Collection[str] = _ACTUAL) -> DataFrame:
+    return _per_measure(totals, ["prior", "current"], measures).withColumns(
         {
             "increment": F.col("current_value") - F.col("prior_value"),
             "growth": growth("current_value", "prior_value"),
-            "target": F.col("current_target"),
         }
     )
 
 
+def _with_target(totals: DataFrame, *columns: str) -> DataFrame:
+    return _compared(totals).select(*columns, *_CHANGE, F.col("current_plan").alias("target"))
+
+
 def owner_growth(
     usage: DataFrame, accounts: DataFrame, current: Period, prior: Period
 ) -> DataFrame:
@@ -91,7 +110,7 @@ def owner_growth(
         .groupBy(*keys)
         .agg(*sums(per_account.drop(*account_keys).columns))
     )
-    return _compared(totals).select(*keys, "measure", *_COMPARISON)
+    return _with_target(totals, *keys, "measure")
 
 
 def account_growth(
@@ -100,7 +119,7 @@ def account_growth(
     """Growth and product mix per account, with the account's current details."""
     totals = period_sums(usage, ["account_id"], {"current": current, "prior": prior})
     detailed = totals.join(current_accounts(accounts, *_ACCOUNT_DETAILS), "account_id", "left")
-    return _compared(detailed).select("account_id", "measure", *_ACCOUNT_DETAILS, *_COMPARISON)
+    return _with_target(detailed, "account_id", "measure", *_ACCOUNT_DETAILS)
 
 
 def half_year_growth(usage: DataFrame, calendar: FiscalCalendar, fiscal_year: int) -> DataFrame:
@@ -122,3 +141,67 @@ def half_year_growth(usage: DataFrame, calendar: FiscalCalendar, fiscal_year: in
         growth(q2, q1).alias("q2_growth"),
         F.col("share").alias("q2_share"),
     )
+
+
+def _comparisons(quarter: Quarter, calendar: FiscalCalendar) -> dict[str, tuple[Period, Period]]:
+    """The current and the prior period of each of the :data:`COMPARISONS`."""
+    year_before = calendar.quarter(quarter.fiscal_year - 1, quarter.number)
+    to_date = (Period(calendar.year(q.fiscal_year).start, q.end) for q in (quarter, year_before))
+    pairs = (quarter, calendar.quarter_before(quarter)), (quarter, year_before), tuple(to_date)
+    return dict(zip(COMPARISONS, pairs))
+
+
+def _check_choice(what: str, chosen: Sequence[str], known: Collection[str]) -> None:
+    if not chosen or not set(chosen) <= set(known) or len(set(chosen)) < len(chosen):
+        raise ValueError(f"choose each of the {what} once, from {', '.join(known)}")
+
+
+def explore_growth(
+    usage: DataFrame,
+    accounts: DataFrame,
+    calendar: FiscalCalendar,
+    group_by: Sequence[str],
+    measures: Sequence[str],
+    quarters: Sequence[Quarter],
+    comparisons: Sequence[str],
+) -> DataFrame:
+    """Growth and product mix per group, with a row for every measure, quarter and comparison.
+
+    A grouping column is the usage row's own if it has one, and else the current account's. The rows
+    are summed per group and quarter first, so only those sums are repeated for each comparison.
+    """
+    _check_choice("groupings", group_by, dict.fromkeys([*usage.columns, *accounts.columns]))
+    _check_choice("measures", measures, MEASURES)
+    _check_choice("comparisons", comparisons, COMPARISONS)
+    periods = [
+        {"fq": quarter.label, "comparison": name}
+        | {"current_start": current.start, "current_end": current.end}
+        | {"prior_start": prior.start, "prior_end": prior.end}
+        for quarter in dict.fromkeys(quarters)
+        for name, (current, prior) in _comparisons(quarter, calendar).items()
+        if name in comparisons
+    ]
+    start = F.col("quarter_start")
+    first, last = min(row["prior_start"] for row in periods), max(q.end for q in quarters)
+    columns = [MEASURES[name].column for name in dict.fromkeys([TOTAL, *measures])]
+    rows = usage.where(start.between(first, last))
+    if looked_up := [name for name in group_by if name not in usage.columns]:
+        own = [name for name in group_by if name not in ("account_id", *looked_up)]
+        rows = sum_by(rows, ["account_id", *own, start], columns)
+        rows = rows.join(current_accounts(accounts, *looked_up), "account_id", "left")
+
+    totals = [
+        F.sum(
+            F.when(start.between(F.col(f"{side}_start"), F.col(f"{side}_end")), F.col(spec.column))
+        ).alias(f"{side}_{name}")
+        for side in ("current", "prior")
+        for name, spec in MEASURES.items()
+        if spec.column in columns
+    ]
+    compared = (
+        sum_by(rows, [*group_by, start], columns)
+        .select("*", F.inline(constant_rows(periods, _PERIOD_FIELDS)))
+        .groupBy(*group_by, "fq", "comparison")
+        .agg(*totals)
+    )
+    return _compared(compared, measures).select(*group_by, "measure", "fq", "comparison", *_CHANGE)

@@ -135,10 +135,10 @@ def with_movement(deals: DataFrame, movement: DataFrame) -> DataFrame:
     return attached.withColumns({name: _counter(name) for name in COUNTERS})
 
 
-def movement_counts(movement: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` and change label, how many deals moved, which way and by how much."""
+def movement_counts(movement: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and change label, how many deals moved, which way and by how much."""
     counted = ("stage_advanced", "stage_regressed", "date_pushed")
-    return movement.groupBy(key, "change_label").agg(
+    return movement.groupBy(*keys, "change_label").agg(
         F.count("*").alias("deal_count"),
         *(F.sum(_counter(name)).alias(name) for name in counted),
         F.sum(or_zero("amount_delta")).alias("amount_delta"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.chains import names_viewer
 from quartercast.functions.filters import in_scope
 from quartercast.operators.attribution import attribute_to_chain
-from quartercast.operators.relational import stack
+from quartercast.operators.relational import skewed_join, stack
 from quartercast.operators.snapshots import latest_snapshot
 from quartercast.settings import Scope
 
@@ -118,4 +118,5 @@ def architect_seller_map(accounts: DataFrame, quotas: DataFrame, scope: Scope) -
     carriers = quotas.where((F.col("grain") == "seller") & in_scope(scope)).select(
         "user_id", "email", "name", "region_2"
     )
-    return coverage.distinct().join(carriers.distinct(), "user_id").drop("user_id").distinct()
+    pairs = skewed_join(coverage.distinct(), carriers.distinct(), "user_id", ["architect_chain"])
+    return pairs.drop("user_id").distinct()

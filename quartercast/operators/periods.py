@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.fiscal_calendar import MAX_YEARS, FiscalCalendar
+from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions import fiscal
+from quartercast.functions.literals import constant_rows
 from quartercast.functions.money import or_zero
 from quartercast.operators.relational import stack
 
@@ -39,9 +40,10 @@ def fiscal_months(spark: SparkSession, calendar: FiscalCalendar) -> DataFrame:
 
 def quarter_list(spark: SparkSession, calendar: FiscalCalendar, years_ahead: int = 1) -> DataFrame:
     """The quarter labels that a filter offers. They run past the calendar, as go-live dates do."""
-    extended = replace(calendar, years=min(calendar.years + years_ahead, MAX_YEARS))
-    quarters = _constant_table(spark, fiscal.calendar_quarters(extended))
-    return quarters.select(F.col("fq").alias("name"))
+    years = range(calendar.first_year, calendar.first_year + calendar.years + years_ahead)
+    quarters = (calendar.quarter(year, number) for year in years for number in (1, 2, 3, 4))
+    labels = constant_rows(({"name": quarter.label} for quarter in quarters), "name string")
+    return _constant_table(spark, labels)
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,8 @@ from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions.chains import chain_entries
 from quartercast.functions.filters import in_scope, is_friday
 from quartercast.functions.fiscal import fiscal_year, quarter_label, relabel_quarter
-from quartercast.functions.money import decimal_ratio, maxima, or_zero
-from quartercast.operators.relational import having_keys, sum_by
+from quartercast.functions.money import decimal_ratio, or_zero
+from quartercast.operators.relational import sum_by
 from quartercast.settings import Scope
 from quartercast.sources.schemas import ACTIVATION_PRODUCTS, PRODUCT_MEASURES, PRODUCTS
 
@@ -23,6 +23,9 @@ SHARE_DECIMALS = {"database": 4, "gateway": 4, "warehouse": 2}
 # Distinct-count sketches have 2**14 registers: at most 16 kB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# The number of windows over which one parent's accounts are spread.
+_PARENT_SALTS = 1024
+
 _MEASURES = ("t7d", "t28d", *PRODUCT_MEASURES)
 
 
@@ -77,18 +80,24 @@ def product_adoption(
     return sum_by(sampled, keys, _MEASURES).withColumns(activations | shares)
 
 
-def product_activation(usage_daily: DataFrame, threshold: int) -> DataFrame:
-    """When each account first and last had each product activated. The input may be a stream."""
+def activated_days(usage_daily: DataFrame, threshold: int) -> DataFrame:
+    """Each row's activated products, as spans of one day. The input may be a stream."""
     products = (F.when(is_activated(name, threshold), name) for name in ACTIVATION_PRODUCTS)
-    return (
-        usage_daily.withColumn("product", F.explode(F.array(*products)))
-        .where(F.col("product").isNotNull())
-        .groupBy("account_id", "product")
-        .agg(
-            F.min("usage_date").alias("first_date"),
-            F.max("usage_date").alias("last_date"),
-            F.min("loaded_at").alias("first_seen_at"),
-        )
+    return usage_daily.select(
+        "account_id",
+        F.explode(F.array(*products)).alias("product"),
+        F.col("usage_date").alias("first_date"),
+        F.col("usage_date").alias("last_date"),
+        F.col("loaded_at").alias("first_seen_at"),
+    ).dropna(subset="product")
+
+
+def product_activation(spans: DataFrame) -> DataFrame:
+    """When each account first and last had each product activated, over any number of spans."""
+    return spans.groupBy("account_id", "product").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min("first_seen_at").alias("first_seen_at"),
     )
 
 
@@ -127,18 +136,21 @@ def product_deal_outlook(
 def quarter_end_run_rate(usage: DataFrame, first_year: int) -> DataFrame:
     """Each parent account's average 28-day rate on its last day with usage in every quarter.
 
-    Where several chains or regions share that day, the one that sorts first is shown. A first pass
-    over three columns finds the last days, so that only those are averaged and ranked.
+    Where several chains or regions share that day, the one that sorts first is shown. Each task
+    keeps only its own last day of a parent's quarter, so the other days are never shuffled. The
+    accounts of a large parent are spread over several such windows.
     """
     tie_breaks = ("chain", "region_2", "fiscal_year")
     last_first = Window.partitionBy("parent_account", "fq").orderBy(
         F.desc("usage_date"), *tie_breaks
     )
-    recent = usage.where(F.col("fiscal_year") >= first_year)
-    last_days = recent.groupBy("parent_account", "quarter_label").agg(*maxima(["usage_date"]))
+    salt = F.pmod(F.xxhash64("account_id"), F.lit(_PARENT_SALTS))
+    by_day = Window.partitionBy("parent_account", "fq", "salt").orderBy(F.desc("usage_date"))
     days = (
-        having_keys(recent, last_days)
-        .withColumn("fq", relabel_quarter("quarter_label"))
+        usage.where(F.col("fiscal_year") >= first_year)
+        .withColumns({"fq": relabel_quarter("quarter_label"), "salt": salt})
+        .withColumn("day_rank", F.rank().over(by_day))
+        .where(F.col("day_rank") == 1)
         .groupBy("parent_account", "fq", *tie_breaks, "usage_date")
         .agg(F.sum("t28d").alias("total"), F.count("t28d").alias("readings"))
     )

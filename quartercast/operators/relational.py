@@ -8,15 +8,14 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from quartercast.sources.schemas import MONEY
+from quartercast.sources.schemas import TOTAL
 from quartercast.sources.scratch import materialize
 
 # The number of tasks over which a salted join spreads each key, before Spark splits any further.
 SALTS = 8
 
-_BYTES_TO_OCCUPY_A_CORE = 8 * 2**20
-
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables, matched by column name. A column that one lacks is null."""
@@ -28,15 +27,16 @@ def sum_by(
 ) -> DataFrame:
     """Sum ``measures`` per ``keys``, beside any ``others`` aggregates. All nulls give null.
 
-    Amounts are added as whole cents. That is as exact as adding decimals, for which Spark needs
-    28 digits and so leaves machine integers, and it takes about half the time.
+    A sum of sums gets no more digits than :data:`TOTAL`. At Spark's limit of 38, it would round
+    away the decimals of any forecast that it shares an array or a column with.
     """
-    money, types = MONEY.simpleString(), dict(rows.dtypes)
+    schema = rows.schema
 
     def total(name: str) -> Column:
-        if types[name] != money:
+        if not isinstance(kind := schema[name].dataType, DecimalType):
             return F.sum(name).alias(name)
-        return F.expr(f"CAST(sum(CAST(`{name}` * 100 AS BIGINT)) * 0.01 AS {money}) AS `{name}`")
+        digits = min(TOTAL.precision - TOTAL.scale + kind.scale, 38)
+        return F.expr(f"CAST(sum(`{name}`) AS DECIMAL({digits}, {kind.scale})) AS `{name}`")
 
     return rows.groupBy(*keys).agg(*map(total, measures), *others)
 
@@ -52,16 +52,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= threshold
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Share out rows that are about to multiply, if their scan is too small to use every core.
-
-    A large table has enough splits already and is left where it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE
-    return rows.repartition(cores, key) if is_small else rows
-
-
 def _salted(rows: DataFrame, other: DataFrame, number: Column) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``salt``: ``other`` once per salt, and each row with its number's."""
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))

@@ -44,13 +44,18 @@ def stack_views(org: DataFrame, accounts: DataFrame) -> DataFrame:
     return stack([org_rows, accounts.withColumn("view_name", F.lit(ACCOUNT_VIEW))])
 
 
-def _variances() -> dict[str, Column]:
+def _forecast_variances() -> dict[str, Column]:
     columns = {f"gap_{name}": F.col(name) - F.col("target") for name in FORECASTS}
     columns |= {f"delta_{name}": F.col(name) - F.col("previous") for name in FORECASTS}
     columns["call_minus_directs"] = F.col("own_call") - F.col("directs")
     for call in ("own_call", "directs"):
         columns[f"{call}_attainment"] = or_zero(ratio(call, "target"))
         columns[f"{call}_growth"] = or_zero(growth(call, "previous"))
+    return columns
+
+
+def _variances() -> dict[str, Column]:
+    columns = _forecast_variances()
     rates = {rate: f"{rate}_prev" for rate in ("t7d", "t28d")}
     columns |= {f"{now}_change": or_zero(F.col(now) - F.col(then)) for now, then in rates.items()}
     columns |= {f"{now}_growth": or_zero(growth(now, then)) for now, then in rates.items()}
@@ -119,6 +124,21 @@ def gaps_to(figures: Sequence[str]) -> list[Column]:
     return [(F.col("own_call") - F.col(name)).alias(f"gap_to_{name}") for name in figures]
 
 
+def parent_summary(totals: DataFrame) -> DataFrame:
+    """Parent-account and total rows with every gap, variance and caption of the eight forecasts."""
+    figures = ("target", "actuals", "previous", "baseline", *FORECASTS, "target_growth")
+    return _with_labels(totals, attainment_caption).select(
+        "user_id",
+        "is_total",
+        "parent_account",
+        "fq",
+        *figures,
+        *gaps_to(["target", *OTHER_FORECASTS]),
+        *(column.alias(name) for name, column in _forecast_variances().items()),
+        *LABELS,
+    )
+
+
 def call_gaps(org: DataFrame) -> DataFrame:
     """How far each seller's own call lies from their target and from every other forecast."""
     return org.select("user_id", "fq", "own_call", *gaps_to(["target", *OTHER_FORECASTS]))

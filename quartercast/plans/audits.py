@@ -10,6 +10,7 @@ from quartercast.operators import graphs, quality
 from quartercast.plans.tables import Tables
 from quartercast.session import run_side_by_side
 from quartercast.settings import DEFAULT_SETTINGS, Settings
+from quartercast.sources.scratch import removing_steps, settled
 from quartercast.sources.store import TableStore
 
 
@@ -37,21 +38,25 @@ def validate_inputs(
     }
 
     def quarantine(source: str) -> DataFrame:
-        failing = store.table(f"quarantine_{source}").replace(checks[source](sources[source]))
-        return quality.rule_counts(source, sources[source], failing)
+        failing = store.table(f"quarantine_{source}")
+        failing.replace(checks[source](sources[source]))
+        return quality.rule_counts(source, sources[source], failing.read())
 
-    return reduce(DataFrame.union, run_side_by_side(spark, quarantine, list(checks)))
+    with removing_steps():
+        return reduce(DataFrame.union, run_side_by_side(spark, quarantine, list(checks)))
 
 
 def chain_audit(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Where a person's stored chain, which every roll-up relies on, belies their manager links."""
-    return graphs.chain_audit(Tables(spark, source_dir, settings).sources["sellers"])
+    sellers = Tables(spark, source_dir, settings).sources["sellers"]
+    return settled(lambda: graphs.chain_audit(sellers))
 
 
 def account_families(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The groups of parent accounts among which usage keyed by account name counts twice."""
-    return graphs.account_families(Tables(spark, source_dir, settings).name_parents)
+    name_parents = Tables(spark, source_dir, settings).name_parents
+    return settled(lambda: graphs.account_families(name_parents))

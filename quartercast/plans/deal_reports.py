@@ -148,10 +148,20 @@ def seller_risk_scorecard(
 
 
 def viewer_deal_board(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The deal board's row for each open deal that the viewer answers for in their own region."""
+    """The deal board's row for each open deal that the viewer answers for in their own region.
+
+    Given the ``output_dir`` of a refresh, it reads only that region's folder of the stored board.
+    """
     tables = Tables(spark, source_dir, settings)
-    viewer = settings.viewer.email
-    tables.open_deals = board.visible_deals(tables.open_deals, viewer, settings.viewer_scope)
-    return present(board.one_row_per_deal(tables.deal_board, viewer))
+    viewer, scope = settings.viewer.email, settings.viewer_scope
+    if output_dir:
+        tables.read_stored(output_dir, "deal_board")
+    else:
+        tables.open_deals = board.visible_deals(tables.open_deals, viewer, scope)
+    visible = board.visible_deals(tables.deal_board, viewer, scope)
+    return present(board.one_row_per_deal(visible, viewer))

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.functions.captions import growth_caption
-from quartercast.operators import (
-    call_history,
-    organisation,
-    outlook,
-    parent_forecast,
-    ramp,
-    variance,
-)
+from quartercast.operators import call_history, organisation, outlook, ramp, variance
+from quartercast.operators.relational import skewed_join
 from quartercast.plans.tables import Tables, present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
 
 
+def _pinned(spark: SparkSession, source_dir: str, settings: Settings) -> Tables:
+    """The tables for a report that needs the roster and the cutoff in many places."""
+    tables = Tables(spark, source_dir, settings)
+    tables.pin_roster()
+    tables.pin_cutoff()
+    return tables
+
+
 def seller_targets(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -98,21 +100,21 @@ def forecast_variance(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """For sellers and accounts, each forecast's gap to target and change on the quarter before."""
-    return present(Tables(spark, source_dir, settings).forecast_variance)
+    return present(_pinned(spark, source_dir, settings).forecast_variance)
 
 
 def forecast_labels(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """For sellers and accounts, captions with each forecast's attainment, growth and gap."""
-    return present(Tables(spark, source_dir, settings).forecast_labels)
+    return present(_pinned(spark, source_dir, settings).forecast_labels)
 
 
 def forecast_growth_labels(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The shorter captions, which leave out attainment and so also work with a target of 0."""
-    tables = Tables(spark, source_dir, settings)
+    tables = _pinned(spark, source_dir, settings)
     return variance.forecast_labels(tables.forecast_views, growth_caption)
 
 
@@ -120,30 +122,74 @@ def forecast_summary(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The dashboard's one wide table: all figures and captions, with each seller's leads."""
-    tables = Tables(spark, source_dir, settings)
-    views, roster, quarters = tables.scenario_views, tables.seller_roster, tables.quarters
-    summary = variance.forecast_summary(views, roster, quarters, tables.cutoff, settings.scenario)
-    return present(summary)
+    return present(_pinned(spark, source_dir, settings).forecast_summary)
+
+
+def _served(
+    spark: SparkSession, source_dir: str, settings: Settings, output_dir: str | None, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """A table and the viewer's reporting line: as a refresh stored them, or else computed now."""
+    if output_dir:
+        tables = Tables(spark, source_dir, settings)
+        tables.read_stored(output_dir, "seller_roster", name)
+    else:
+        tables = _pinned(spark, source_dir, settings)
+    roster = tables.roster("name", "sales_level", "chain")
+    line = organisation.reporting_line(roster, settings.viewer.email).drop("chain")
+    return getattr(tables, name), line
 
 
-def _visible_forecast(tables: Tables) -> DataFrame:
-    viewer = tables.settings.viewer.email
-    line = organisation.reporting_line(tables.roster("name", "sales_level", "chain"), viewer)
-    return variance.viewer_forecast(tables.org_forecast, line, viewer)
+def _visible_forecast(
+    spark: SparkSession, source_dir: str, settings: Settings, output_dir: str | None
+) -> DataFrame:
+    org, line = _served(spark, source_dir, settings, output_dir, "org_forecast")
+    return variance.viewer_forecast(org, line, settings.viewer.email)
 
 
 def viewer_forecast(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The quarterly forecast of the viewer and of everyone who reports to them."""
-    return present(_visible_forecast(Tables(spark, source_dir, settings)))
+    """The quarterly forecast of the viewer and of everyone who reports to them.
+
+    Given the ``output_dir`` of a refresh, this and the viewer's other forecasts read nothing else.
+    """
+    return present(_visible_forecast(spark, source_dir, settings, output_dir))
 
 
 def gap_waterfall(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Chart rows with the gaps from each call in the viewer's line to six other figures."""
-    return present(variance.gap_waterfall(_visible_forecast(Tables(spark, source_dir, settings))))
+    visible = _visible_forecast(spark, source_dir, settings, output_dir)
+    return present(variance.gap_waterfall(visible))
+
+
+def viewer_account_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The forecast of every account that the viewer, or someone who reports to them, owns."""
+    rows, line = _served(spark, source_dir, settings, output_dir, "account_forecast")
+    return present(skewed_join(rows, line, "user_id", ["account_id"]))
+
+
+def viewer_parent_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The parent-account and total rows of the viewer and of everyone who reports to them."""
+    rows, line = _served(spark, source_dir, settings, output_dir, "parent_forecast_summary")
+    return present(skewed_join(rows, line, "user_id", ["parent_account"]))
 
 
 def call_gaps(
@@ -189,14 +235,14 @@ def parent_forecast_totals(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The parent-account forecast with a total row that shows the seller's own target and calls."""
-    tables = Tables(spark, source_dir, settings)
-    rows = parent_forecast.with_totals(
-        tables.parent_account_forecast,
-        tables.seller_targets,
-        tables.submitted_calls,
-        tables.quarters,
-    )
-    return present(rows)
+    return present(_pinned(spark, source_dir, settings).parent_forecast_totals)
+
+
+def parent_forecast_summary(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The parent-account forecast and its totals, with all eight gaps, variances and captions."""
+    return present(_pinned(spark, source_dir, settings).parent_forecast_summary)
 
 
 def scenario_sweep(
@@ -212,14 +258,14 @@ def territory_forecast_rollup(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Account forecasts added up the territory tree, with subtotals."""
-    return present(outlook.territory_rollup(Tables(spark, source_dir, settings).account_forecast))
+    return present(outlook.territory_rollup(_pinned(spark, source_dir, settings).account_forecast))
 
 
 def top_shortfall_accounts(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, limit: int = 10
 ) -> DataFrame:
     """For each member, the accounts whose run rate falls furthest short of the current target."""
-    tables = Tables(spark, source_dir, settings)
+    tables = _pinned(spark, source_dir, settings)
     accounts, lines = tables.account_forecast, tables.reporting_lines
     return present(outlook.top_shortfalls(accounts, lines, tables.quarters, limit))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.operators import deal_kpis, features, growth, products
@@ -179,3 +181,26 @@ def growth_half_year(
     usage = Tables(spark, source_dir, settings).scoped("usage_quarterly")
     year = fiscal_year or settings.current_year - 1
     return present(growth.half_year_growth(usage, settings.calendar, year))
+
+
+def growth_explorer(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    group_by: Sequence[str] = ("region_3", "size_band"),
+    measures: Sequence[str] = tuple(growth.MEASURES),
+    quarters: Sequence[str] | None = None,
+    comparisons: Sequence[str] = growth.COMPARISONS,
+) -> DataFrame:
+    """Growth and product mix for any grouping, measures, quarters and comparisons, in one run.
+
+    ``quarters`` are labels such as ``FY27-Q1``; by default, the calendar's closed quarters.
+    """
+    tables, calendar = Tables(spark, source_dir, settings), settings.calendar
+    closed = [quarter for quarter in calendar.quarters if quarter.end < settings.today]
+    chosen = closed if quarters is None else list(map(calendar.quarter_labelled, quarters))
+    if not chosen:
+        raise ValueError("there is no quarter to compare")
+    usage, accounts = tables.scoped("usage_quarterly"), tables.sources["accounts"]
+    rows = growth.explore_growth(usage, accounts, calendar, group_by, measures, chosen, comparisons)
+    return present(rows)

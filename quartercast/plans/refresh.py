@@ -35,6 +35,8 @@ _PICK_LISTS = (
 _DEAL_SUMMARIES = ("blocker_summary", "deal_movement", "approval_summary")
 _MEMBER_RAMPS = ("account_ramp", "seller_ramp")
 _RUN_RATES = ("account_run_rate", "seller_run_rate")
+_SCENARIOS = ("account_scenarios", "seller_scenarios")
+_FORECASTS = ("account_forecast", "org_forecast")
 _DEAL_KPIS = ("migration_deal_value", "evaluation_velocity", "go_live_velocity", "blocker_register")
 _USAGE_KPIS = (
     "product_adoption",
@@ -82,12 +84,13 @@ def refresh_all_reports(
     tables.pin_cutoff()
     stages = (
         ("scoped_usage", "incremental_ramp", *_DEAL_SUMMARIES, *_DIMENSIONS, "pick_lists"),
-        ("enriched_deals", *_RUN_RATES, *_MEMBER_RAMPS, *_USAGE_KPIS),
-        ("deal_board", "account_forecast", "org_forecast", *_DEAL_KPIS),
-        ("forecast_variance", "forecast_labels"),
+        ("deal_findings", *_RUN_RATES, *_MEMBER_RAMPS, *_USAGE_KPIS),
+        ("deal_board", "enriched_deals", *_SCENARIOS, *_DEAL_KPIS),
+        ("forecast_variance", "forecast_labels", *_FORECASTS),
     )
-    store_tables(tables, output_dir, list(SCHEMAS), *stages)
-    names = [name for stage in stages for name in stage]
+    steps = ("deal_findings", *_SCENARIOS)
+    store_tables(tables, output_dir, list(SCHEMAS), *stages, steps=steps)
+    names = [name for stage in stages for name in stage if name not in steps]
     stored = {RETURNED_BY.get(name, name): (getattr(tables, name), None) for name in names}
     return control_totals(stored).drop("control_total")
 
@@ -195,6 +198,28 @@ def refresh_account_forecast(
     return present(tables.account_forecast)
 
 
+def refresh_forecast_summary(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the dashboard's wide forecast tables, from which the viewers' reports are served.
+
+    It stores the roster, ``org_forecast``, ``account_forecast``, ``parent_forecast_summary`` and
+    ``forecast_summary``, and returns the last.
+    """
+    tables = Tables(spark, source_dir, settings)
+    tables.pin_cutoff()
+    stages = (
+        ("seller_roster",),
+        ("parent_forecast_summary", *_SCENARIOS),
+        ("forecast_summary", *_FORECASTS),
+    )
+    store_tables(tables, output_dir, [*_FORECAST_SOURCES, "accounts"], *stages, steps=_SCENARIOS)
+    return present(tables.forecast_summary)
+
+
 def refresh_kpi_reports(
     spark: SparkSession,
     source_dir: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.money import or_zero
 from quartercast.plans.tables import Tables
 from quartercast.session import run_side_by_side
+from quartercast.sources.scratch import materialize, removing_steps
 from quartercast.sources.store import Journal, TableStore
 
 log = logging.getLogger(__name__)
@@ -26,22 +27,29 @@ CLUSTERED_BY = {
     "feature_adoption": ("region_2",),
     "migration_deal_value": ("region_2",),
     "blocker_register": ("region_3",),
+    "forecast_summary": ("view_name", "region_2"),
 }
 
 # Tables too large to shuffle are clustered by giving each value a folder of its own.
-FOLDER_PER = {
+PARTITIONED_BY = {
     "scoped_usage": ("business_unit", "region_1", "region_2"),
     "deal_board": ("region_2",),
 }
 
 
 def store_tables(
-    tables: Tables, output_dir: str | None, sources: Sequence[str], *stages: Sequence[str]
+    tables: Tables,
+    output_dir: str | None,
+    sources: Sequence[str],
+    *stages: Sequence[str],
+    steps: Collection[str] = (),
 ) -> None:
     """Store the named tables stage by stage, and point ``tables`` at the stored rows.
 
-    The tables of one stage are written side by side, and read what earlier stages have stored.
-    The schemas of ``sources`` are checked before anything is written.
+    The tables of one stage are written side by side, and read what earlier stages have stored. The
+    schemas of ``sources`` are checked before anything is written. The tables in ``steps`` only
+    spare later stages their work: they go to the checkpoint folder, and are removed when the run
+    ends.
 
     If the last run into ``output_dir`` stopped early, and had the same tables, settings and source
     files, this one resumes it and keeps the tables that it finished. Otherwise all are replaced.
@@ -56,20 +64,26 @@ def store_tables(
     run_id = runs.current["run_id"]
 
     def store_table(name: str) -> DataFrame:
+        if name in steps:
+            return materialize(getattr(tables, name))
         table = store.table(name)
         if table.run_id == run_id:
             log.info("Keeping %s, which this run stored before it stopped", name)
+            table.repoint_view()
             return table.read()
-        part = F.hex(F.xxhash64(*FOLDER_PER[name])) if name in FOLDER_PER else None
-        stored = table.replace(
-            getattr(tables, name), cluster_by=CLUSTERED_BY.get(name, ()), part=part, run_id=run_id
+        table.replace(
+            getattr(tables, name),
+            cluster_by=CLUSTERED_BY.get(name, ()),
+            partition_by=PARTITIONED_BY.get(name, ()),
+            run_id=run_id,
         )
         log.info("Stored %s in %s", name, store.folder.uri)
-        return stored
+        return table.read()
 
-    for stage in stages:
-        for name, stored in zip(stage, run_side_by_side(tables.spark, store_table, stage)):
-            tables.use_stored(name, stored)
+    with removing_steps():
+        for stage in stages:
+            for name, stored in zip(stage, run_side_by_side(tables.spark, store_table, stage)):
+                tables.use_stored(name, stored)
     runs.append({**runs.current, "finished": True})
 
 

@@ -5,10 +5,8 @@ WITH figures AS (
          target, previous
   FROM (SELECT COLUMNS(*)::DECIMAL(30, 4)
         FROM (SELECT own_call, best, worst, flat_t7d, flat_t28d, weighted, model, directs, target,
-                     previous FROM forecast_views))
-  UNION
-  SELECT own_call::DECIMAL(30, 4), target::DECIMAL(30, 4), previous::DECIMAL(30, 4)
-  FROM parent_forecast_rows
+                     previous
+              FROM (FROM forecast_views UNION ALL BY NAME FROM parent_forecast_rows)))
 ), fractions AS (
   SELECT forecast, target, previous, part, unit, sign(top) * sign(bottom) < 0 AS is_negative,
          abs(top * 10000)::HUGEINT * unit AS n, nullif(abs(bottom * 10000)::HUGEINT, 0) AS d
@@ -17,7 +15,7 @@ WITH figures AS (
                unnest([100 * forecast, 100 * (forecast - previous), 100 * (forecast - previous),
                        forecast - target]) AS top,
                unnest([target, previous, previous, 1]) AS bottom
-        FROM figures)
+        FROM (SELECT DISTINCT * FROM figures))
 ), texts AS (
   SELECT *, n // d + (2 * (n % d) > d OR 2 * (n % d) = d AND n // d % 2 = 1)::INT AS rounded,
          if(is_negative, '-', '')

@@ -25,9 +25,10 @@ from quartercast.operators import (
     ramp,
     variance,
 )
-from quartercast.operators.relational import spread_if_small
 from quartercast.settings import Settings
 from quartercast.sources.reader import open_sources
+from quartercast.sources.scratch import materialize
+from quartercast.sources.store import TableStore
 
 
 def present(rows: DataFrame) -> DataFrame:
@@ -60,6 +61,15 @@ class Tables:
         self._stored[name] = rows
         setattr(self, name, rows)
 
+    def read_stored(self, output_dir: str, *names: str) -> None:
+        """:meth:`use_stored` for tables that a refresh has stored in a folder."""
+        for name in names:
+            self.use_stored(name, TableStore(self.spark, output_dir).read(name))
+
+    def pin_roster(self) -> None:
+        """Write the roster down now, so that a plan that joins it often reads the sellers once."""
+        self.use_stored("seller_roster", materialize(self.seller_roster))
+
     def pin_cutoff(self) -> None:
         """Look the cutoff up now, so that not every table that needs it searches daily usage."""
         (day,) = self.last_usage.first()
@@ -185,8 +195,8 @@ class Tables:
 
     @cached_property
     def deal_findings(self) -> DataFrame:
-        spread = spread_if_small(self.open_deals, "deal_id")
-        return board.deal_findings(spread, self.blocker_summary, self.deal_movement, self.settings)
+        summaries = self.blocker_summary, self.deal_movement
+        return board.deal_findings(self.open_deals, *summaries, self.settings)
 
     @cached_property
     def enriched_deals(self) -> DataFrame:
@@ -213,8 +223,7 @@ class Tables:
 
     @cached_property
     def seller_monthly_ramp(self) -> DataFrame:
-        ramps = self._with_levels(spread_if_small(self.open_deals, "deal_id"))
-        return ramp.member_monthly_ramp(ramps, self.members, self.quarters)
+        return ramp.member_monthly_ramp(self.ramps, self.members, self.quarters)
 
     @cached_property
     def quarterly_increments(self) -> DataFrame:
@@ -293,9 +302,8 @@ class Tables:
 
     @cached_property
     def account_calls(self) -> DataFrame:
-        return forecast_inputs.account_calls(
-            self.sources["submissions"], self.members, self.account_model_forecast
-        )
+        submissions = self.sources["submissions"]
+        return forecast_inputs.account_calls(submissions, self.members, self.latest_model)
 
     @cached_property
     def account_actuals(self) -> DataFrame:
@@ -320,8 +328,12 @@ class Tables:
         """Scenarios per member and ``keys``, from the stored ramp if this run has stored it."""
         if ramp_table in self._stored:
             added = self._stored[ramp_table].where(F.col("incremental") > 0)
+        elif keys:
+            increments = ramp.upcoming(self.quarterly_increments, self.settings.today)
+            usage = self.scoped("usage_quarterly")
+            added = forecast_inputs.owner_ramp(increments, usage, self.members)
         else:
-            added = self.upcoming_ramp(*keys)
+            added = self.upcoming_ramp()
         key, scenario = ("user_id", *keys), self.settings.scenario
         return forecast.with_scenarios(run_rate, added, self.quarters, key, scenario)
 
@@ -344,6 +356,11 @@ class Tables:
     def forecast_labels(self) -> DataFrame:
         return variance.forecast_labels(self.forecast_views)
 
+    @cached_property
+    def forecast_summary(self) -> DataFrame:
+        views, roster, scenario = self.scenario_views, self.seller_roster, self.settings.scenario
+        return variance.forecast_summary(views, roster, self.quarters, self.cutoff, scenario)
+
     # Forecast per parent account
 
     @cached_property
@@ -369,6 +386,16 @@ class Tables:
             self.settings.scenario,
         )
 
+    @cached_property
+    def parent_forecast_totals(self) -> DataFrame:
+        return parent_forecast.with_totals(
+            self.parent_account_forecast, self.seller_targets, self.submitted_calls, self.quarters
+        )
+
+    @cached_property
+    def parent_forecast_summary(self) -> DataFrame:
+        return variance.parent_summary(self.parent_forecast_totals)
+
     # Key figures
 
     @cached_property

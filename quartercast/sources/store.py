@@ -13,18 +13,30 @@ A table has one writer at a time. Folders of earlier runs are never removed here
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+import logging
+import operator
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quartercast.sources.paths import OwnFolders, SharedPath
 from quartercast.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _PART = "part"
 _WHOLE = "all"
 
+# A folder name turns an empty text into null, and SQL tools take one like 01 for a number. Rows
+# with any other partition value than these are stored in a part of their own, with the values
+# inside.
+_PLAIN_VALUE = r"(?i)\A(?!(nan|inf|infinity) *\z)[a-z][\w -]{0,99}\z"
+_VERBATIM = "verbatim"
+
 
 class Journal:
     """Numbered JSON records in a folder. The one with the highest number is current."""
@@ -48,11 +60,13 @@ class Journal:
 class StoredTable:
     """One stored table, as it was published when this object was made or last written through.
 
-    A table may be split into named parts, such as months, that are replaced one by one.
+    A table may be split into named parts, such as days, that are replaced one by one. If ``view``
+    gives a name, that view is repointed at every publication.
     """
 
-    def __init__(self, folder: SharedPath) -> None:
+    def __init__(self, folder: SharedPath, view: Callable[[], str | None] = lambda: None) -> None:
         self._folder = folder
+        self._view = view
         self._journal = Journal(folder / "_published")
         self._own = OwnFolders()
 
@@ -75,6 +89,14 @@ class StoredTable:
     def _paths(self) -> dict[str, str]:
         return self._journal.current.get("parts", {})
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._journal.current["schema"])
+
+    @property
+    def _partition_by(self) -> list[str]:
+        return self._journal.current.get("partition_by", [])
+
     @property
     def _in_use(self) -> set[str]:
         return {path.split("/")[0] for path in self._paths.values()}
@@ -88,27 +110,39 @@ class StoredTable:
         """The current rows, of all parts or of some."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published in {self._folder.uri}")
-        schema = StructType.fromJson(self._journal.current["schema"])
-        return self._folder.spark.read.schema(schema).parquet(*self.locations(parts))
+        schema, spark = self._schema, self._folder.spark
+        if not self._partition_by:
+            return spark.read.schema(schema).parquet(*self.locations(parts))
+        rows = spark.read.schema(schema).parquet(*self.locations([_WHOLE]))
+        if _VERBATIM in self._paths:
+            others = spark.read.parquet(*self.locations([_VERBATIM])).drop(*self._partition_by)
+            rows = rows.unionByName(others.select("*", f"{_VERBATIM}.*").drop(_VERBATIM))
+        return rows.select(*schema.names)
 
     def replace(
         self,
         rows: DataFrame,
         *,
         cluster_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
         part: Column | None = None,
         run_id: str | None = None,
-    ) -> DataFrame:
-        """Replace the whole table and return the stored rows.
+    ) -> None:
+        """Replace the whole table.
 
         ``cluster_by`` gathers equal values in the same files, so that a filter on them skips the
-        rest; a value too large for one task is split over several. ``part`` gives each row the
-        name of its folder (letters, digits and hyphens), which takes no shuffle.
+        rest; a value too large for one task is split over several. ``partition_by`` gives the
+        values of some text columns their own folders, which takes no shuffle. Alternatively,
+        ``part`` gives each row the name of its part (letters, digits and hyphens).
         """
+        schema = rows.schema
         if cluster_by:
             rows = rows.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by)
-        self._publish(rows.schema, self._write(rows, part), run_id)
-        return self.read()
+        if partition_by:
+            rows = _with_verbatim_values(rows, partition_by)
+            part = F.when(F.col(_VERBATIM).isNull(), _WHOLE).otherwise(_VERBATIM)
+        written = self._write(rows, part, partition_by)
+        self._publish(schema, written, run_id=run_id, partition_by=list(partition_by))
 
     def replace_parts(self, rows: DataFrame, part: Column, parts: Collection[str]) -> None:
         """Replace ``parts`` by ``rows`` in one step, and leave the other parts' files alone."""
@@ -116,38 +150,64 @@ class StoredTable:
         written = self._write(rows, part)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows belong to parts that were not to be replaced: {clashes}")
-        self._publish(rows.schema, {**kept, **written}, None)
-
-    def register_view(self, view: str) -> None:
-        """Create or repoint a catalog view, so that SQL tools find the current rows by name."""
-        blanks = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.read().dtypes)
-        scans = [f"SELECT * FROM parquet.`{path.replace('`', '``')}`" for path in self.locations()]
-        query = " UNION ALL ".join(scans) or f"SELECT {blanks} WHERE false"
+        self._publish(rows.schema, {**kept, **written})
+
+    def repoint_view(self) -> None:
+        """Point the table's catalog view, if it has one, at the current rows."""
+        if not (view := self._view()):
+            return
+        columns = ", ".join(map(self._view_column, self._schema))
+        together = ",".join(path for part, path in self._paths.items() if part != _VERBATIM)
+        scans = [f"SELECT {columns} FROM {self._scan('{' + together + '}')}"] if together else []
+        if path := self._paths.get(_VERBATIM):
+            inside = dict.fromkeys(self._partition_by, f"{_VERBATIM}.")
+            names = ", ".join(f"{inside.get(name, '')}`{name}`" for name in self._schema.names)
+            scans.append(f"SELECT {names} FROM {self._scan(path)}")
+        blanks = ", ".join(f"NULL AS `{name}`" for name in self._schema.names)
+        query = " UNION ALL ".join(scans) or f"SELECT {columns} FROM (SELECT {blanks}) WHERE false"
         self._folder.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
+    @staticmethod
+    def _view_column(field: StructField) -> str:
+        return f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    def _scan(self, path: str) -> str:
+        return f"parquet.`{(self._folder / path).uri.replace('`', '``')}`"
+
     def unused_folders(self) -> list[str]:
         """The data folders that the current rows don't need: replaced or never finished."""
         names = [name for name in self._folder.names() if name.startswith("data-")]
         return [(self._folder / name).uri for name in names if name not in self._in_use]
 
-    def _write(self, rows: DataFrame, part: Column | None) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, part: Column | None, partition_by: Sequence[str] = ()
+    ) -> dict[str, str]:
         name = self._own.new(self._folder, "data")
         target = self._folder / name
         if part is None:
             rows.write.parquet(target.uri)
             return {_WHOLE: name}
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(target.uri)
+        rows.withColumn(_PART, part).write.partitionBy(_PART, *partition_by).parquet(target.uri)
         folders = [folder for folder in target.names() if folder.startswith(f"{_PART}=")]
         return {folder.removeprefix(f"{_PART}="): f"{name}/{folder}" for folder in folders}
 
-    def _publish(self, schema: StructType, parts: dict[str, str], run_id: str | None) -> None:
+    def _publish(self, schema: StructType, parts: dict[str, str], **details: Any) -> None:
         previous = self._in_use
-        self._journal.append({"schema": schema.jsonValue(), "parts": parts, "run_id": run_id})
+        self._journal.append({"schema": schema.jsonValue(), "parts": parts, **details})
+        self.repoint_view()
         # A stream publishes many times. It keeps the previous rows for readers still at work.
         for name in set(self._own) - self._in_use - previous:
             self._own.remove(name)
 
 
+def _with_verbatim_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows, with those partition values moved into a struct that no folder name can hold."""
+    tests = (F.col(name).isNull() | F.col(name).rlike(_PLAIN_VALUE) for name in names)
+    marked = rows.withColumn(_VERBATIM, F.when(~reduce(operator.and_, tests), F.struct(*names)))
+    is_plain = F.col(_VERBATIM).isNull()
+    return marked.withColumns({name: F.when(is_plain, F.col(name)) for name in names})
+
+
 class TableStore:
     """The stored tables under one output folder, or under a new folder in the checkpoint folder."""
 
@@ -156,7 +216,14 @@ class TableStore:
 
     def table(self, name: str) -> StoredTable:
         """The table of that name as it is published now. It need not exist yet."""
-        return StoredTable(self.folder / name)
+        return StoredTable(self.folder / name, lambda: self._view_of(name))
+
+    def _view_of(self, name: str) -> str | None:
+        namespace = Journal(self.folder / "_views").current.get("namespace")
+        if namespace and not self.folder.spark.catalog.databaseExists(namespace):
+            log.warning("This session has no namespace %s, so %s has no view", namespace, name)
+            return None
+        return namespace and f"{namespace}.{name}"
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -167,10 +234,13 @@ class TableStore:
         return [name for name in self.folder.names() if not name.startswith(("_", "."))]
 
     def register_views(self, namespace: str) -> None:
-        """Give every published table a view ``<namespace>.<table>``. Repeat it after a refresh."""
+        """Give every table a view ``<namespace>.<table>``, now and whenever a job publishes one."""
+        views = Journal(self.folder / "_views")
+        if views.current.get("namespace") != namespace:
+            views.append({"namespace": namespace})
         for name in self.names():
             if (table := self.table(name)).exists:
-                table.register_view(f"{namespace}.{name}")
+                table.repoint_view()
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table needs. They are safe to expire while no job writes."""

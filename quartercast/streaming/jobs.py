@@ -4,22 +4,42 @@ Each job reads the files of a source that it hasn't seen yet, updates its table
 micro-batch, and returns the table when it has caught up. Started again with the same
 ``output_dir``, it goes on from where it was, also after a crash. With an ``interval`` in its
 :class:`Pace` it doesn't stop, but keeps looking for new files.
+
+The streams keep no state in Spark and have no watermark, so a row counts however late it is. Each
+batch is merged into the parts of stored tables that it touches, in a way that is safe to repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from calendar import FRIDAY
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.functions.filters import in_scope
 from quartercast.operators import daily_usage, movement, products
+from quartercast.operators.relational import sum_by
 from quartercast.plans.tables import Tables, present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
 from quartercast.sources.reader import open_sources
 from quartercast.sources.store import TableStore
-from quartercast.streaming.ledger import LOAD_KEY, merge_load, month_of
+from quartercast.streaming.ledger import LOAD_KEY, merge_load, upsert
 from quartercast.streaming.runner import Pace, TableStream
 
+# The tables that have no date to split them by are stored in so many parts, by a hash of their key.
+_BUCKETS = 16
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("string")
+
+
+def _week_of(day: str) -> str:
+    """The name of the weekly part that a daily part belongs to."""
+    own = date.fromisoformat(day)
+    return str(own + timedelta((FRIDAY - own.weekday()) % 7))
+
 
 def stream_seller_weekly_usage(
     spark: SparkSession,
@@ -32,18 +52,18 @@ def stream_seller_weekly_usage(
 
     A restatement can move a day to another chain or out of the scope, which a running sum can't
     take back. So the current row of every day is kept in a ledger, and a batch recomputes the weeks
-    of the months that it touches. A table holds that history better than a state store would.
+    that it touches. A table holds that history better than a state store would.
     Weeks are credited to the members as they were when the job that computed them was started.
     """
     tables, store = Tables(spark, source_dir, settings), TableStore(spark, output_dir)
     members = tables.members
     job = TableStream(store, "seller_weekly_usage", pace, settings.scope)
-    ledger, part = store.table("weekly_usage_days"), month_of("week_end")
+    ledger = store.table("weekly_usage_days")
 
     def update(batch: DataFrame) -> None:
-        months = merge_load(ledger, batch, part)
-        weeks = daily_usage.member_weeks(ledger.read(months), members)
-        job.table.replace_parts(weeks, part, months)
+        weeks = merge_load(ledger, batch, "week_end")
+        totals = daily_usage.member_weeks(ledger.read(weeks), members)
+        job.table.replace_parts(totals.hint("rebalance", "week_end"), F.col("week_end"), weeks)
 
     days = job.read(tables.sources, "usage_daily").select(
         *LOAD_KEY,
@@ -52,7 +72,7 @@ def stream_seller_weekly_usage(
         # A row outside the scope still replaces older loads of its day, but credits nobody.
         F.when(in_scope(settings.scope), F.col("chain")).alias("chain"),
     )
-    return present(job.run(days, "append", update))
+    return present(job.run(days, update))
 
 
 def stream_live_run_rate(
@@ -64,24 +84,31 @@ def stream_live_run_rate(
 ) -> DataFrame:
     """Keep a projection of where each account's current quarter will land, in any scope.
 
-    A ledger keeps the quarter's current rows, and each batch adds them up again for all accounts.
-    Each quarter has tables of its own, such as ``live_run_rate_fy27_q2``, so the job starts afresh
-    when ``today`` enters the next one.
+    A ledger keeps the quarter's current rows by day. A batch sums again only the weeks that it
+    touches, and then projects the touched buckets of accounts from their weekly sums. Each quarter
+    has tables of its own, such as ``live_run_rate_fy27_q2``, so the job starts afresh when
+    ``today`` enters the next one.
     """
     quarter, store = settings.calendar.quarter_of(settings.today), TableStore(spark, output_dir)
     job = TableStream(store, f"live_run_rate_{quarter.identifier}", pace, quarter)
     ledger = store.table(f"live_run_rate_days_{quarter.identifier}")
+    weekly = store.table(f"live_run_rate_weeks_{quarter.identifier}")
+    bucket = _bucket("account_id")
 
     def update(batch: DataFrame) -> None:
-        merge_load(ledger, batch, month_of("usage_date"))
-        job.table.replace(daily_usage.quarter_projection(ledger.read(), quarter))
+        weeks = set(map(_week_of, merge_load(ledger, batch)))
+        whole_weeks = ledger.read([day for day in ledger.parts if _week_of(day) in weeks])
+        weekly.replace_parts(daily_usage.account_weeks(whole_weeks), F.col("week_end"), weeks)
+        buckets = [name for (name,) in batch.select(bucket).distinct().collect()]
+        accounts = weekly.read().where(bucket.isin(buckets))
+        job.table.replace_parts(daily_usage.quarter_projection(accounts, quarter), bucket, buckets)
 
     days = (
         job.read(open_sources(spark, source_dir), "usage_daily")
         .where(F.col("usage_date").between(quarter.start, quarter.end))
         .select(*LOAD_KEY, "amount", "t7d")
     )
-    return present(job.run(days, "append", update))
+    return present(job.run(days, update))
 
 
 def stream_product_activation(
@@ -93,14 +120,17 @@ def stream_product_activation(
 ) -> DataFrame:
     """Record when each account first and last had each product activated, in any scope.
 
-    A restatement doesn't withdraw an activation, so the state is three dates per result row.
-    A day's load moves the last date of nearly every row, so the table is replaced and not patched.
+    A restatement doesn't withdraw an activation, so the table itself is all the state. A batch
+    widens the dates of its own accounts, which changes nothing when it is repeated.
     """
     threshold = settings.thresholds.activation_amount
     job = TableStream(TableStore(spark, output_dir), "product_activation", pace, threshold)
     usage = job.read(open_sources(spark, source_dir), "usage_daily")
-    activations = products.product_activation(usage, threshold)
-    return present(job.run(activations, "complete", job.table.replace))
+
+    def update(batch: DataFrame) -> None:
+        upsert(job.table, batch, _bucket("account_id"), products.product_activation)
+
+    return present(job.run(products.activated_days(usage, threshold), update))
 
 
 def stream_deal_movement(
@@ -112,17 +142,23 @@ def stream_deal_movement(
 ) -> DataFrame:
     """Keep counts per district of the deals that moved forwards and backwards.
 
-    The state holds each deal's change record once, however often it is delivered. It is kept by an
-    aggregation and not by dropping duplicates, so that copies collapse before they are shuffled.
+    A batch's records are classified against the deals as they were when the job was started, and a
+    ledger holds each deal's outcome once, however often it is delivered. Only the ledger's touched
+    buckets are counted again.
     """
-    sources = open_sources(spark, source_dir)
+    sources, store = open_sources(spark, source_dir), TableStore(spark, output_dir)
     deals, scope, period = sources["deals"], settings.scope, settings.period
-    job = TableStream(TableStore(spark, output_dir), "district_movement", pace, (scope, period))
+    job = TableStream(store, "district_movement", pace, (scope, period))
+    ledger, subtotals = store.table("moved_deals"), store.table("district_movement_buckets")
+    key, bucket = ["region_3", "change_label"], _bucket("deal_id")
 
-    def update(records: DataFrame) -> None:
-        moved = movement.deal_movement(records, deals, scope, period, keep=("region_3",))
-        job.table.replace(movement.movement_counts(moved, "region_3"))
+    def update(batch: DataFrame) -> None:
+        moved = movement.deal_movement(batch, deals, scope, period, keep=("region_3",))
+        buckets = upsert(ledger, moved, bucket, lambda rows: rows.dropDuplicates(["deal_id"]))
+        touched = ledger.read(buckets).withColumn("bucket", bucket)
+        counts = movement.movement_counts(touched, "bucket", "region_3")
+        subtotals.replace_parts(counts, F.col("bucket"), buckets)
+        job.table.replace(sum_by(subtotals.read(), key, counts.drop("bucket", *key).columns))
 
     changes = job.read(sources, "deal_changes").where(F.col("period") == period)
-    distinct = changes.groupBy(*changes.columns).count().drop("count")
-    return present(job.run(distinct, "complete", update))
+    return present(job.run(changes, update))

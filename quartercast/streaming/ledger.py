@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,28 +21,33 @@ LOAD_KEY = ("account_id", "usage_date", "loaded_at")
 RECENT_LOAD_DAYS = 2
 
 
-def month_of(day: Column | str) -> Column:
-    """The first of a date's month, which names its part of a table, as in ``2026-06-01``."""
-    return F.trunc(day, "month")
+def upsert(
+    table: StoredTable, rows: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Merge ``rows`` into the parts of a table that they belong to, and return those parts.
 
+    Only they are read and rewritten, and they are published together or not at all. ``merge``
+    reduces the stored and the new rows to one per key. If it doesn't mind order or repeats, nor
+    does this. ``part`` must have a bounded number of values, such as days or hash buckets.
+    """
 
-def merge_load(ledger: StoredTable, load: DataFrame, part: Column) -> list[str]:
-    """Upsert ``load`` into the ledger, and return the parts that it has rows for.
+    def merged(both: DataFrame) -> DataFrame:
+        return merge(both).withColumn("folder", part).hint("rebalance", "folder").drop("folder")
 
-    A stored row gives way only to one with a later ``loaded_at``, so the order of loads doesn't
-    matter and merging one twice changes nothing. Only the parts that the load touches are read and
-    rewritten, and they are published together or not at all. ``part`` must follow from the usage
-    date, which bounds the number of parts by the calendar.
-    """
-    if not ledger.exists:
-        ledger.replace(latest_loads(load), part=part)
-        return ledger.parts
-    touched = [name for (name,) in load.select(part.cast("string")).distinct().collect()]
+    if not table.exists:
+        table.replace(merged(rows), part=part)
+        return table.parts
+    touched = [name for (name,) in rows.select(part.cast("string")).distinct().collect()]
     if touched:
-        ledger.replace_parts(latest_loads(ledger.read(touched).unionByName(load)), part, touched)
+        table.replace_parts(merged(table.read(touched).unionByName(rows)), part, touched)
     return touched
 
 
+def merge_load(ledger: StoredTable, load: DataFrame, part: str = "usage_date") -> list[str]:
+    """:func:`upsert` for daily usage: a stored row gives way only to one that was loaded later."""
+    return upsert(ledger, load, F.col(part), latest_loads)
+
+
 def _loaded_on(days: Sequence[date]) -> Column:
     if not days:
         return F.lit(False)
@@ -55,6 +60,12 @@ def _loaded_on(days: Sequence[date]) -> Column:
     )
 
 
+def _checksums(usage: DataFrame) -> dict[date, str]:
+    """A checksum of the keys and load times of each day's load."""
+    total = F.sum(F.xxhash64(*LOAD_KEY).cast("decimal(20,0)")).cast("string")
+    return dict(usage.groupBy(F.to_date("loaded_at")).agg(total).collect())
+
+
 def merge_usage_loads(
     spark: SparkSession,
     source_dir: str,
@@ -64,17 +75,22 @@ def merge_usage_loads(
     """Keep the table ``current_usage`` at one row per account and day, and return its key figures.
 
     A load is the rows that arrived on one day, with its late, restated and resent ones. Recent
-    loads are merged one by one, and older ones together. The job notes each load's size once it is
-    merged, so the next run takes up exactly the loads that are new, unfinished or have grown.
+    loads are merged one by one and older ones together, and a merge rewrites only the days that it
+    has rows for. A run reads only the files that are new or changed since the last finished one. It
+    skips a load only if exactly those keys and load times were merged before.
     """
-    usage, store = open_sources(spark, source_dir)["usage_daily"], TableStore(spark, output_dir)
+    sources, store = open_sources(spark, source_dir), TableStore(spark, output_dir)
     ledger, merged = store.table(TABLE), Journal(store.folder / TABLE / "_loads")
-    sizes = dict(usage.groupBy(F.to_date("loaded_at")).count().collect())
-    due = sorted(day for day, size in sizes.items() if merged.current.get(str(day)) != size)
+    read_before = StoredTable(store.folder / TABLE / "_files")
+    usage, files = sources.unread("usage_daily", read_before.read() if read_before.exists else None)
+    checksums = _checksums(usage)
+    due = sorted(day for day, value in checksums.items() if merged.current.get(str(day)) != value)
     first_recent = settings.today - timedelta(RECENT_LOAD_DAYS)
     older = [day for day in due if day < first_recent]
     for days in [older, *([day] for day in due if day >= first_recent)]:
-        merge_load(ledger, usage.where(_loaded_on(days)), month_of("usage_date"))
-        merged.append(merged.current | {str(day): sizes[day] for day in days})
+        merge_load(ledger, usage.where(_loaded_on(days)))
+        merged.append(merged.current | {str(day): checksums[day] for day in days})
+    if files is not None:
+        read_before.replace(files)
     columns = ("account_id", "usage_date", "parent_account", "chain", "amount", "t7d", "t28d")
     return present(ledger.read().select(*columns, "loaded_at"))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from quartercast.sources.reader import Sources
 from quartercast.sources.store import Journal, TableStore
 
+# Raised whenever the streams split their tables into other parts, which old folders can't take.
+_LAYOUT = 2
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,22 +37,30 @@ class TableStream:
         self.table = store.table(name)
         self._checkpoint = store.folder / name / "_checkpoint"
         self._pace = pace
-        started_with, settings = Journal(store.folder / name / "_settings"), repr(depends_on)
+        self._inputs: list[tuple[Sources, str]] = []
+        started_with = Journal(store.folder / name / "_settings")
+        settings = f"{depends_on!r} in layout {_LAYOUT}"
         if not started_with.current:
             started_with.append({"settings": settings})
         if (earlier := started_with.current["settings"]) != settings:
             raise ValueError(f"{name} was built for {earlier}; {settings} needs a new folder")
 
     def read(self, sources: Sources, source: str) -> DataFrame:
-        """A source table as a stream."""
+        """A source table as a stream. Its new files' schemas are checked before each batch."""
+        self._inputs.append((sources, source))
         return sources.stream(source, {"maxFilesPerTrigger": str(self._pace.max_files)})
 
-    def run(self, rows: DataFrame, mode: str, update: Callable[[DataFrame], object]) -> DataFrame:
+    def run(self, rows: DataFrame, update: Callable[[DataFrame], object]) -> DataFrame:
         """Pass each micro-batch of ``rows`` to ``update``, and return the table at the end."""
+
+        def process(batch: DataFrame, _: int) -> None:
+            for sources, source in self._inputs:
+                sources.check_new_files(source)
+            update(batch)
+
         interval = self._pace.interval
         query = (
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, _: update(batch))
+            rows.writeStream.foreachBatch(process)
             .option("checkpointLocation", self._checkpoint.uri)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()

@@ -40,6 +40,7 @@ DATES = {
     "Jun \t\n 5th, call": JUNE_5,
     "june 5": JUNE_5,
     "2026-06-20 brackets win [AB - 5 June 2026]": JUNE_5,
+    "2026-06-20 [AB] renewal due 5 January 2025 [CD]": date(2025, 1, 5),
     "15 Jun 2026 [3 teams 2026 come first, 5 June 2026]": JUNE_15,
     "5/6/99 is in this century": date(2099, 6, 5),
     "2026-02-30 is no date": None,

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quartercast import DEFAULT_SETTINGS, Scope, cli
 from quartercast.plans import refresh
@@ -80,6 +82,22 @@ def test_nothing_is_written_when_any_source_is_malformed(spark, sources, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+def test_a_refresh_reads_the_notes_once_and_leaves_no_steps_behind(
+    spark, sources, tmp_path, checkpoint_folder, monkeypatch
+):
+    readings, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        if "last_update" in writer._df.columns:
+            readings.append(any("deals.parquet" in file for file in writer._df.inputFiles()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    refresh.refresh_all_reports(spark, sources(sellers=TEAM), output_dir=str(tmp_path))
+    assert readings == [True, False, False]
+    assert not list(checkpoint_folder.iterdir())
+
+
 def command(job, source, *more):
     cli.main(["run", job, "--source", source, "--settings", EXAMPLE_SETTINGS, *map(str, more)])
 
@@ -119,6 +137,22 @@ def test_the_command_line_looks_after_stored_tables(spark, sources, tmp_path, ca
     assert [line for line in capsys.readouterr().out.split() if "seller_roster" in line] == replaced
 
 
+def test_a_view_shows_the_rows_of_the_latest_refresh(spark, sources, tmp_path):
+    spark.sql("CREATE DATABASE kept")
+    command("scoped_usage", sources(), "--output", tmp_path, "--views", "kept")
+    command("scoped_usage", sources(usage_daily=[{}] * 3), "--output", tmp_path)
+    assert len(spark.table("kept.scoped_usage").collect()) == 3
+
+
+def test_the_command_line_passes_a_jobs_own_parameters(spark, sources, capsys):
+    source = sources(usage_quarterly=[{"quarter_start": date(2026, 5, 1), "actuals": 4321}])
+    choices = "--set=fiscal_year=2027", "--set=fiscal_quarter=2"
+    command("growth_quarter_over_quarter", source, *choices)
+    assert "4321" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="only with: fiscal_quarter, fiscal_year"):
+        command("growth_quarter_over_quarter", source, "--set", "colour=red")
+
+
 def test_the_command_line_wants_an_output_for_jobs_that_store():
     with pytest.raises(SystemExit, match="needs --output"):
         command("refresh_all_reports", "anywhere")

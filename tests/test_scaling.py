@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from quartercast import DEFAULT_SETTINGS
 from quartercast.cli import all_jobs
+from quartercast.operators import features
 from quartercast.operators.attribution import attribute_to_chain
-from quartercast.operators.relational import spread_if_small
 from quartercast.operators.snapshots import latest_loads
 from quartercast.plans.tables import Tables
 from tests.support import assert_distributed
@@ -51,6 +51,8 @@ def test_reports_on_single_deals_neither_join_nor_shuffle_them(plan, name):
 
 def test_every_shared_and_stored_table_is_distributed(spark, data_dir):
     tables = Tables(spark, str(data_dir / "sf0.001"), DEFAULT_SETTINGS)
+    assert_distributed(tables.seller_roster)
+    tables.pin_roster()
     for name, attribute in vars(Tables).items():
         if isinstance(attribute, cached_property) and isinstance(getattr(tables, name), DataFrame):
             assert_distributed(getattr(tables, name))
@@ -117,7 +119,40 @@ def test_a_salted_key_that_is_still_too_large_is_split_further(spark, configure)
     assert "skew=true" in plan_of(credited)
 
 
-def test_only_small_tables_are_spread_out(spark):
-    small, large = spark.range(100, numPartitions=1), spark.range(10**12)
-    assert "Exchange" in plan_of(spread_if_small(small, "id"))
-    assert spread_if_small(large, "id") is large
+def steps_from_the_scan(rows) -> list[str]:
+    """The operators of the plan's first branch, in the order in which rows pass them."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_only_the_last_days_of_a_quarter_are_shuffled(spark, data_dir):
+    tables = Tables(spark, str(data_dir / "sf0.001"), DEFAULT_SETTINGS)
+    steps = steps_from_the_scan(tables.quarter_end_run_rate)
+    assert steps.count("Scan") == 1 and steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_the_viewers_names_filter_the_features_before_they_are_summed(spark, data_dir):
+    rows = all_jobs()["viewer_feature_adoption"](spark, str(data_dir / "sf0.001"))
+    steps = steps_from_the_scan(rows)
+    assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
+
+
+def test_approvals_are_cut_to_open_deals_before_they_are_gathered(plan):
+    text = plan("approval_summary")
+    assert text.index("LeftSemi") < text.index("collect_list")
+
+
+def test_the_stacked_forecast_does_not_read_the_sellers_again(plan):
+    assert "sellers.parquet" not in plan("forecast_labels")
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_name_with_many_parents_is_spread_over_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    days = spark.range(200).selectExpr("'Acme' AS account_name", "id AS usage_date")
+    parents = spark.range(100).selectExpr("if(id < 99, 'Acme', '') AS account_name", "id AS parent")
+    # Without the sums, the joined rows can be counted where they are made.
+    monkeypatch.setattr(features, "sum_by", lambda rows, *_: rows)
+    per_task = features._sum_by_parent(days, parents, []).groupBy(F.spark_partition_id()).count()
+    shares = [row["count"] for row in per_task.collect()]
+    assert sum(shares) == 200 * 99 and max(shares) < 100 * 99

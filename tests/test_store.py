@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quartercast.plans import reference_data
+from quartercast.plans import reference_data, refresh
+from quartercast.sources.footers import one_file_per_layout
 from quartercast.sources.reader import open_sources
 from quartercast.sources.schemas import SCHEMAS, SchemaError
 from quartercast.sources.scratch import scratch_folder
 from quartercast.sources.store import TableStore
-from tests.support import TEAM, column
+from tests.support import TEAM, add_rows, column, without_column
 
 
 @pytest.fixture
@@ -34,6 +35,27 @@ def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
         open_sources(spark, str(tmp_path))["approvals"]
 
 
+@pytest.mark.parametrize("file", ["! [first].parquet", "8.parquet", "z last.parquet"])
+def test_a_column_that_only_one_file_lacks_stops_a_refresh(spark, sources, tmp_path, file):
+    source = sources(sellers=TEAM)
+    for _ in range(20):
+        add_rows(source, "usage_quarterly", [{}])
+    without_column(source, "usage_quarterly", "actuals", file)
+    with pytest.raises(SchemaError, match="usage_quarterly: actuals is missing"):
+        refresh.refresh_org_forecast(spark, source, output_dir=str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_only_one_file_of_each_layout_is_left_to_open(spark, sources):
+    source = sources()
+    for _ in range(20):
+        add_rows(source, "approvals", [{}])
+    without_column(source, "approvals", "status", "odd one.parquet")
+    files = [path.as_uri() for path in Path(source, "approvals.parquet").iterdir()]
+    chosen = one_file_per_layout(spark, [*files, "unknown://store/a", "unknown://store/b"])
+    assert len(chosen) == 4 and sum("odd%20one" in uri for uri in chosen) == 1
+
+
 def test_sources_can_be_catalog_tables_with_extra_columns(spark, sources):
     sellers = open_sources(spark, sources(sellers=TEAM))["sellers"]
     spark.sql("CREATE DATABASE crm")
@@ -92,12 +114,25 @@ def test_clustering_gathers_equal_values(spark, store):
 
 def test_views_show_the_current_rows(spark, store):
     spark.sql("CREATE DATABASE reports")
+    store.register_views("reports")
     for size in (5, 0, 2):
-        store.table("t").replace(spark.range(size), part=F.col("id") % 2)
-        store.register_views("reports")
+        table = TableStore(spark, store.folder.uri).table("t")
+        table.replace(spark.range(size), part=F.col("id") % 2)
         assert column(spark.table("reports.t"), "id", by="id").keys() == set(range(size))
 
 
+def test_partition_values_come_back_exactly_and_prune_the_scan(spark, store):
+    regions = list(enumerate(["WEST-A", "West B", "", None, "01", "NaN", "a/b=ü", "x" * 300]))
+    spark.sql("CREATE DATABASE regions")
+    store.register_views("regions")
+    rows = spark.createDataFrame([(region, n) for n, region in regions], "region string, id long")
+    store.table("t").replace(rows, partition_by=["region"])
+    for stored in store.read("t"), spark.table("regions.t"):
+        assert stored.dtypes == rows.dtypes and column(stored, "region", by="id") == dict(regions)
+        plan = stored.where("region = 'WEST-A'")._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(region" in plan
+
+
 def session_with(master, settings):
     """A stand-in for a session that has only the given settings."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

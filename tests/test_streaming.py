@@ -14,7 +14,7 @@ from quartercast import DEFAULT_SETTINGS, Scope
 from quartercast.sources.reader import open_sources
 from quartercast.sources.store import StoredTable, TableStore
 from quartercast.streaming import jobs, ledger
-from quartercast.streaming.runner import Pace
+from quartercast.streaming.runner import Pace, TableStream
 from tests.support import (
     ANN,
     BOB,
@@ -24,6 +24,7 @@ from tests.support import (
     assert_matches_statement,
     column,
     numbered,
+    without_column,
 )
 
 USAGE_STREAMS = [
@@ -148,11 +149,11 @@ def test_loads_merge_in_any_order_and_any_number_of_times(spark, sources, tmp_pa
     table = TableStore(spark, str(tmp_path)).table("current_usage")
     for day in (23, 20, 24, 23, 22, 21):
         load = usage.where(f"day(loaded_at) = {day}")
-        ledger.merge_load(table, load, ledger.month_of("usage_date"))
+        ledger.merge_load(table, load)
     assert_matches_statement(table.read(), "current_usage", source)
 
 
-def test_a_later_run_rewrites_only_the_months_that_its_load_touches(spark, sources, tmp_path):
+def test_a_later_run_rewrites_only_the_days_that_its_load_touches(spark, sources, tmp_path):
     source = sources(usage_daily=shuffled_loads(seed=4, files=1)[0])
     store = TableStore(spark, str(tmp_path))
     ledger.merge_usage_loads(spark, source, output_dir=str(tmp_path))
@@ -162,7 +163,7 @@ def test_a_later_run_rewrites_only_the_months_that_its_load_touches(spark, sourc
     rows = ledger.merge_usage_loads(spark, source, output_dir=str(tmp_path))
     assert_matches_statement(rows, "merge_usage_loads", source)
     (rewritten,) = set(store.table("current_usage").locations()) - before
-    assert rewritten.endswith("2026-04-01")
+    assert rewritten.endswith("2026-04-24")
 
 
 def test_a_later_run_takes_up_backdated_and_grown_loads(spark, sources, tmp_path):
@@ -172,3 +173,60 @@ def test_a_later_run_takes_up_backdated_and_grown_loads(spark, sources, tmp_path
     add_rows(source, "usage_daily", [*second, {"account_id": 9, "loaded_at": datetime(2025, 1, 1)}])
     rows = ledger.merge_usage_loads(spark, source, output_dir=str(tmp_path))
     assert_matches_statement(rows, "merge_usage_loads", source)
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_corrected_load_of_the_same_size_is_merged(spark, sources, tmp_path, in_catalog):
+    spark.sql("CREATE DATABASE IF NOT EXISTS corrected")
+    for amount, hour in (5, 3), (9, 9):
+        source = sources(usage_daily=[{"amount": amount, "loaded_at": datetime(2026, 6, 23, hour)}])
+        if in_catalog:
+            usage, source = open_sources(spark, source)["usage_daily"], "catalog:corrected"
+            usage.write.saveAsTable("corrected.usage_daily", mode="overwrite")
+        rows = ledger.merge_usage_loads(spark, source, output_dir=str(tmp_path))
+        assert [row.amount for row in rows.collect()] == [amount]
+
+
+def test_only_new_files_are_read_again(spark, sources):
+    source = sources(usage_daily=[{"amount": 1}])
+    _, files = open_sources(spark, source).unread("usage_daily", None)
+    read = spark.createDataFrame(files.toArrow())
+    assert open_sources(spark, source).unread("usage_daily", read)[0].isEmpty()
+    add_rows(source, "usage_daily", [{"amount": 2}])
+    rows, _ = open_sources(spark, source).unread("usage_daily", read)
+    assert [row.amount for row in rows.collect()] == [2] and len(rows.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("job", USAGE_STREAMS)
+def test_one_late_row_rewrites_one_part_of_each_table(spark, sources, tmp_path, job):
+    source = sources(sellers=TEAM, usage_daily=shuffled_loads(seed=6, files=1)[0])
+    store = TableStore(spark, str(tmp_path))
+    job(spark, source, output_dir=str(tmp_path))
+    before = {name: set(store.table(name).locations()) for name in store.names()}
+    late = {"usage_date": date(2026, 5, 2), "loaded_at": datetime(2026, 9, 1), "chain": ANN}
+    late |= {"database_t28d_sum": 6000, "database_t28d_sum_prev": 6000}
+    add_rows(source, "usage_daily", [late])
+    job(spark, source, output_dir=str(tmp_path))
+    for name, earlier in before.items():
+        assert len(earlier) > 1 and len(set(store.table(name).locations()) - earlier) == 1
+
+
+def test_a_view_follows_a_stream_over_three_batches(spark, sources, tmp_path):
+    activated = {"database_t28d_sum": 6000, "database_t28d_sum_prev": 6000}
+    source = sources(usage_daily=[activated])
+    for account in 2, 3:
+        add_rows(source, "usage_daily", [activated, {"account_id": account, **activated}])
+    spark.sql("CREATE DATABASE live")
+    TableStore(spark, str(tmp_path)).register_views("live")
+    jobs.stream_product_activation(spark, source, output_dir=str(tmp_path), pace=Pace(max_files=1))
+    assert spark.table("live.product_activation").count() == 3
+
+
+def test_a_running_stream_stops_at_a_file_that_lacks_a_column(spark, sources, tmp_path):
+    source = sources()
+    job = TableStream(TableStore(spark, str(tmp_path)), "t", Pace(), None)
+    rows = job.read(open_sources(spark, source), "usage_daily")
+    without_column(source, "usage_daily", "amount", "late.parquet")
+    with pytest.raises(Exception, match="amount is missing"):
+        job.run(rows, job.table.replace)
+    assert not job.table.exists

@@ -31,6 +31,8 @@ _HISTOGRAM_BITS = 11
 _PROBE_COST = 20.0
 # Beyond this, buckets of a third of the bits are so full that two parts are cheaper than three.
 _MOST_FOR_THREE_PARTS = 2**29
+# Each fingerprint makes dozens of probes, so a task gets far fewer than a file split holds.
+_FINGERPRINTS_PER_TASK = 2**18
 _PAIRS_AT_ONCE = 2**20
 _PROBES_AT_ONCE = 2**20
 
@@ -189,7 +191,9 @@ def spanning_links(
         for rows, bounds in _whole_tiles(batches):
             yield _verified_forest(rows[2].astype(bool), rows[3], bounds, max_distance)
 
-    entries = map_batches(fingerprints, emit, "bucket long, is_probe boolean, fingerprint long")
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    spread = fingerprints.repartition(max(cores, plan.total // _FINGERPRINTS_PER_TASK))
+    entries = map_batches(spread, emit, "bucket long, is_probe boolean, fingerprint long")
     tiled = _tiled(entries, tile_rows).repartition("bucket", "tile")
     ordered = tiled.sortWithinPartitions("bucket", "tile", "is_probe")
     return map_batches(ordered, verify, "node long, other long")

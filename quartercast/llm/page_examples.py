@@ -196,6 +196,6 @@ def example_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
     return [(site.page(), "\n".join(site.lines)) for site in sites]
 
 
-def starter_table(spark: SparkSession, count: int = 800) -> DataFrame:
+def starter_table(spark: SparkSession, count: int = 1000) -> DataFrame:
     """:func:`example_pages` as a table of ``html`` and ``text``."""
     return small_table(spark, example_pages(count), "html string, text string")

@@ -260,7 +260,10 @@ class Forest:
         is_record = self._records() & ~has_headline
         records = np.minimum(np.bincount(parent[is_record], minlength=len(parent)), 2)
         holds_aside = self.subtree_sums(is_aside | (links == 4)) > 0
+        # Among paragraphs, any other element is more likely an insert than one more paragraph.
+        beside_paragraph = np.isin(parent, parent[role == _ROLES["p"]])
         templates = [
+            [(role, _N_ROLES), (beside_paragraph, 2), (lead, 7)],
             [(role, _N_ROLES), (is_record, 2), (records, 3)],
             [(holds_aside, 2), (is_aside, 2), (has_headline, 2)],
             [(role, _N_ROLES), (has_headline, 2)],

@@ -81,6 +81,8 @@ def merge_usage_loads(
     """
     sources, store = open_sources(spark, source_dir), TableStore(spark, output_dir)
     ledger, merged = store.table(TABLE), Journal(store.folder / TABLE / "_loads")
+    if not all(isinstance(checksum, str) for checksum in merged.current.values()):
+        raise ValueError(f"{TABLE} was stored by month and not by day; it needs a new folder")
     read_before = StoredTable(store.folder / TABLE / "_files")
     usage, files = sources.unread("usage_daily", read_before.read() if read_before.exists else None)
     checksums = _checksums(usage)

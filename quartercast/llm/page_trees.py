@@ -64,6 +64,8 @@ _BOILERPLATE_NAMES = re.compile(
     r"|recommend|related|repl(y|ies)|respon(d|ses?\b)|search|shar(e|ing)|sidebar|signup|social"
     r"|sponsor|subscri|teaser|toolbar|topbar|widget)"
 )
+# The rest of a name such as "has-sidebar" says what an element holds or lacks, not what it is.
+_MODIFIER = re.compile(r"\b(has|no|with|without) .*")
 # Wording that is typical of notices, adverts and comment threads.
 _BOILERPLATE_WORDING = re.compile(
     r"©|\b(rights reserved|cookies?|privacy|subscribe|newsletter|advertisement|sponsored|sign up"
@@ -76,7 +78,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 @lru_cache(4096)
 def _naming(names: str) -> int:
     """Bit 0 if an element's names suggest the article, and bit 1 if they suggest boilerplate."""
-    words = re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d_]+", " ", names).lower()
+    spaced = (re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d_]+", " ", name).lower() for name in names.split())
+    words = " ".join(_MODIFIER.sub("", name) for name in spaced)
     return bool(_CONTENT_NAMES.search(words)) + 2 * bool(_BOILERPLATE_NAMES.search(words))
 
 
@@ -225,6 +228,17 @@ class Forest:
         is_label &= self._depth[first] <= self._depth + 2
         return is_label & np.isin(self.subtree_sums(self.is_text), [2, 3, 4])
 
+    def _frames(self, size: np.ndarray) -> np.ndarray:
+        """Flags the elements that only frame a page, whatever they are called.
+
+        A frame holds all of the text, or most of it around a main element or a headed article.
+        """
+        whole = size[self.bounds[self.page]]
+        is_headed = self.subtree_sums(self._role == _ROLES["h1"]) > 0
+        is_main = (self._role == _ROLES["main"]) | ((self._role == _ROLES["article"]) & is_headed)
+        is_around_main = (self.subtree_sums(is_main) > is_main) & (2 * size > whole)
+        return ((size == whole) | is_around_main) & (self.subtree_sums(self.is_text) > 1)
+
     def features(self) -> tuple[np.ndarray, int]:
         """For each kind of feature the one that each node has, and how many features there are.
 
@@ -233,8 +247,7 @@ class Forest:
         parent, is_text, root = self.parent, self.is_text, self.bounds[self.page]
         size, linked, controls = map(self.subtree_sums, self._amounts)
         plain = size - linked
-        # An element around all of a page's text is only a frame, whatever it is called.
-        is_frame = (size == size[root]) & (self.subtree_sums(is_text) > 1)
+        is_frame = self._frames(size)
         naming = np.where(is_frame, 0, self._naming)
         role = np.where(is_frame & (self._role == _ROLES["form"]), _OTHER, self._role)
         is_heading = np.isin(role[parent], [_ROLES["h1"], _ROLES["h2"]])

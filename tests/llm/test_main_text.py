@@ -18,6 +18,7 @@ LINKS = '<a href="/">Home</a> <a href="/a">News</a> <a href="/b">About us</a>'
 LINES = ["A headline", prose(1), "Yes.", "Next steps", "First item", prose(2)]
 BODY = "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><ul><li>{}</ul><p>{}</p>".format(*LINES)
 COMMENT = f"<div><b>Kim</b><p>{prose(3, 50)}</p></div>"
+NOTICE = f'<div class="cookie-notice"><p>{prose(10, 20)}</p></div>'
 LAYOUTS = [
     f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}"
     f'<section id="comments">{COMMENT * 3}</section></article></main>'
@@ -29,6 +30,10 @@ LAYOUTS = [
     f'<div class="x4"><h3>Readers</h3>{COMMENT * 4}</div></div><div class="x5">© Site</div>',
     f"<table><tr><td>{LINKS}<td>{BODY}</table><form><p>{prose(9, 12)}<input></form>",
     BODY,
+    f'{NOTICE}<div class="layout with-sidebar"><div>{BODY}</div><aside>{prose(4)}</aside></div>',
+    f'{NOTICE}<div class="sidebar-right"><article>{BODY}</article><aside>{prose(4)}</aside></div>',
+    f'{NOTICE}<form id="page"><nav>{LINKS}</nav><main>{BODY}</main></form>',
+    f'<article>{BODY}</article><div class="related"><article><h1>More</h1><p>{prose(4, 12)}</div>',
 ]
 
 

@@ -161,7 +161,8 @@ def refresh_ramp_projections(
     tables = Tables(spark, source_dir, settings)
     tables.pin_cutoff()
     sources = ["sellers", "deals", "usage_daily"]
-    store_tables(tables, output_dir, sources, ["incremental_ramp", *_MEMBER_RAMPS])
+    stages = ("members",), ("incremental_ramp", *_MEMBER_RAMPS)
+    store_tables(tables, output_dir, sources, *stages, steps=["members"])
     return present(tables.seller_ramp)
 
 
@@ -177,7 +178,9 @@ def refresh_org_forecast(
     """
     tables = Tables(spark, source_dir, settings)
     tables.pin_cutoff()
-    store_tables(tables, output_dir, _FORECAST_SOURCES, ["seller_run_rate"], ["org_forecast"])
+    stages = ("members",), ("seller_run_rate", "upcoming_seller_ramp"), ("org_forecast",)
+    steps = "members", "upcoming_seller_ramp"
+    store_tables(tables, output_dir, _FORECAST_SOURCES, *stages, steps=steps)
     return present(tables.org_forecast)
 
 
@@ -193,8 +196,9 @@ def refresh_account_forecast(
     """
     tables = Tables(spark, source_dir, settings)
     tables.pin_cutoff()
-    sources = [*_FORECAST_SOURCES, "accounts"]
-    store_tables(tables, output_dir, sources, ["account_run_rate"], ["account_forecast"])
+    stages = ("seller_roster",), ("account_run_rate", "upcoming_owner_ramp"), ("account_forecast",)
+    steps = "seller_roster", "upcoming_owner_ramp"
+    store_tables(tables, output_dir, [*_FORECAST_SOURCES, "accounts"], *stages, steps=steps)
     return present(tables.account_forecast)
 
 

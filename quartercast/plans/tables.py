@@ -246,6 +246,20 @@ class Tables:
         increments = ramp.upcoming(self.quarterly_increments, self.settings.today)
         return ramp.member_ramp(increments, self.members, *keys)
 
+    @cached_property
+    def upcoming_seller_ramp(self) -> DataFrame:
+        if "seller_ramp" in self._stored:
+            return self.seller_ramp.where(F.col("incremental") > 0)
+        return self.upcoming_ramp()
+
+    @cached_property
+    def upcoming_owner_ramp(self) -> DataFrame:
+        """What open deals add to each account's open quarters, at least under its direct owner."""
+        if "account_ramp" in self._stored:
+            return self.account_ramp.where(F.col("incremental") > 0)
+        increments = ramp.upcoming(self.quarterly_increments, self.settings.today)
+        return forecast_inputs.owner_ramp(increments, self.scoped("usage_quarterly"), self.members)
+
     # Forecast per seller
 
     @cached_property
@@ -282,7 +296,7 @@ class Tables:
 
     @cached_property
     def seller_scenarios(self) -> DataFrame:
-        return self._scenarios(self.seller_run_rate, "seller_ramp")
+        return self._scenarios(self.seller_run_rate, self.upcoming_seller_ramp)
 
     @cached_property
     def org_forecast(self) -> DataFrame:
@@ -318,22 +332,14 @@ class Tables:
 
     @cached_property
     def account_scenarios(self) -> DataFrame:
-        return self._scenarios(self.account_run_rate, "account_ramp", "account_id")
+        return self._scenarios(self.account_run_rate, self.upcoming_owner_ramp, "account_id")
 
     @cached_property
     def account_forecast(self) -> DataFrame:
         return self.account_scenarios.drop(*forecast.RATE_COLUMNS)
 
-    def _scenarios(self, run_rate: DataFrame, ramp_table: str, *keys: str) -> DataFrame:
-        """Scenarios per member and ``keys``, from the stored ramp if this run has stored it."""
-        if ramp_table in self._stored:
-            added = self._stored[ramp_table].where(F.col("incremental") > 0)
-        elif keys:
-            increments = ramp.upcoming(self.quarterly_increments, self.settings.today)
-            usage = self.scoped("usage_quarterly")
-            added = forecast_inputs.owner_ramp(increments, usage, self.members)
-        else:
-            added = self.upcoming_ramp()
+    def _scenarios(self, run_rate: DataFrame, added: DataFrame, *keys: str) -> DataFrame:
+        """Scenarios per member and ``keys``, from the run rate and what open deals add to it."""
         key, scenario = ("user_id", *keys), self.settings.scenario
         return forecast.with_scenarios(run_rate, added, self.quarters, key, scenario)
 

@@ -98,6 +98,24 @@ def test_a_refresh_reads_the_notes_once_and_leaves_no_steps_behind(
     assert not list(checkpoint_folder.iterdir())
 
 
+@pytest.mark.parametrize(
+    "job", ["refresh_ramp_projections", "refresh_org_forecast", "refresh_account_forecast"]
+)
+def test_a_forecast_refresh_reads_the_sellers_only_for_its_roster(
+    spark, sources, tmp_path, checkpoint_folder, monkeypatch, job
+):
+    tables_read, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        tables_read.append({Path(file).parent.stem for file in writer._df.inputFiles()})
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = getattr(refresh, job)(spark, sources(sellers=TEAM), output_dir=str(tmp_path))
+    assert [names for names in tables_read if "sellers" in names] == [{"sellers"}]
+    assert not list(checkpoint_folder.iterdir()) and rows.collect() == []
+
+
 def command(job, source, *more):
     cli.main(["run", job, "--source", source, "--settings", EXAMPLE_SETTINGS, *map(str, more)])
 

@@ -18,6 +18,8 @@ from quartercast.llm.learning import prior_log_odds, sigmoid
 
 _POSITIONS_AT_ONCE = 2**13
 _ADAM_DECAYS = 0.9, 0.999
+# What a lane with a telling word adds to the log odds before training.
+_LANE_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,12 @@ class Network:
     def __init__(
         self, buckets: np.ndarray, evidence: np.ndarray, settings: NetworkSettings
     ) -> None:
-        """Start from random values, but for one dimension that holds each bucket's ``evidence``.
+        """Start from random values, but for two dimensions that hold each bucket's ``evidence``.
 
-        One filter of each width reads that dimension. Max pooling passes gradients to a few words
-        per text, so without this start it would memorise texts before it found the words that
-        matter.
+        One filter of each width reads the first. Max pooling passes gradients to a few words per
+        text, so without this start it would memorise texts before it found the words that matter.
+        The second is one of several lanes with a filter each. A single maximum can't tell one stray
+        word from many different ones, but the sum of the lanes' maxima can.
         """
         random, self._widths = np.random.default_rng(settings.seed), settings.widths
         size, count = settings.dimensions, settings.filters_per_width
@@ -63,7 +66,10 @@ class Network:
         self.filters[0, ::count, 0] = 1
         self.filter_biases = np.zeros(len(own_widths), np.float32)
         self.output = noise(0.1, len(own_widths))
-        self.output[::count] = 8 / len(self._widths)
+        lanes = np.arange(min(size, count))[1:] if min(size, count) > 1 else np.zeros(1, int)
+        self.embeddings[np.arange(len(buckets)), lanes[buckets % len(lanes)]] = evidence
+        self.filters[0, lanes, lanes] = 1
+        self.output[::count], self.output[lanes] = 0, _LANE_WEIGHT
         self.bias = np.zeros(1, np.float32)
 
     def encode(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -71,6 +71,25 @@ def test_wider_filters_learn_a_phrase_anywhere_in_a_long_text():
     assert (network.logits(encoded(held_out)) > 0).tolist() == [False, True, False, True]
 
 
+def test_one_stray_word_is_told_from_several_different_ones():
+    telling = [f"{letter}ork" for letter in "bdghjklmnqvz"]
+
+    def text(number, mentions):
+        random = Random(number)
+        words = random.choices(["a", "b", "c", "d"], k=30)
+        # The words take turns to stray, so that training sees each of them in a clean text.
+        stray = [telling[number // 8 % len(telling)]]
+        words[: 6 * mentions : 6] = stray if mentions == 1 else random.sample(telling, mentions)
+        return " ".join(words)
+
+    def encoded(counts, first):
+        return toxicity._word_buckets(texts_of(text(*case) for case in enumerate(counts, first)))
+
+    counts, settings = np.array([5, 0, 0, 0, 5, 0, 0, 1] * 50), convolution.NetworkSettings()
+    network = convolution.fit_network(encoded(counts, 0), counts // 5, np.ones(400), settings)
+    assert (network.logits(encoded([1, 5] * 20, 400)) > 0).tolist() == [False, True] * 20
+
+
 def test_gradients_match_finite_differences():
     texts = toxicity._word_buckets(texts_of(prose(number, 9) for number in range(4)))
     buckets, labels = np.unique(np.concatenate(texts)), np.array([0, 1, 1, 0])

@@ -3,19 +3,23 @@
 Documents and items are both read as templates, and their windows are joined by hash. Windows that
 line up form an alignment. It counts if its slots are consistent: what the item repeats, the
 document repeats, and different names stay different.
+
+Many documents may hold a passage or a template that many items have too. So what is aligned with
+the items is not each document but each distinct excerpt: a document's matching windows, wherever in
+it they stand and whichever values unknown to the benchmark fill their slots.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.llm.arrays import lists, structs
+from quartercast.llm.arrays import combine, lists, structs
 from quartercast.llm.frames import (
     Batches,
     Columns,
@@ -30,7 +34,7 @@ from quartercast.llm.templates import Slot, readings
 from quartercast.operators.relational import skewed_join
 from quartercast.sources.scratch import materialize, settled
 
-_FILTER_BITS_PER_WINDOW = 256
+_FILTER_BITS_PER_HASH = 256
 _MAX_FILTER_BYTES = 2**25
 
 
@@ -66,6 +70,7 @@ def _item_windows(items: DataFrame, settings: OverlapSettings) -> DataFrame:
                     yield (
                         *(key.take(owners) for key in keys),
                         reading.keys(width)[starts].view(np.int64),
+                        reading.wordings(starts, width).view(np.int64),
                         np.full(len(starts), reading.has_placeholders),
                         starts - reading.bounds[owners],
                         np.full(len(starts), width),
@@ -75,7 +80,7 @@ def _item_windows(items: DataFrame, settings: OverlapSettings) -> DataFrame:
 
     schema = (
         f"item_id {items.schema['doc_id'].dataType.simpleString()}, item_hash long, key long,"
-        " is_template boolean, item_start long, width long, length long,"
+        " item_wording long, is_template boolean, item_start long, width long, length long,"
         " slots array<struct<at: long, kind: byte, value: long>>"
     )
     distinct = items.distinct().select(utf8("text"), "doc_id", "text_hash")
@@ -89,9 +94,9 @@ def _filter_cells(keys: np.ndarray, size: int, probe: int) -> tuple[np.ndarray,
     return bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8)
 
 
-def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
-    """A filter of bounded size over the windows' keys. A fuller one only lets more rows through."""
-    wanted = max(1, count) * _FILTER_BITS_PER_WINDOW / 8
+def _bloom_filter(hashes: DataFrame, count: int) -> np.ndarray:
+    """A filter of bounded size over a column of hashes. A fuller one only lets more through."""
+    wanted = max(1, count) * _FILTER_BITS_PER_HASH / 8
     size = min(2 ** math.ceil(math.log2(wanted)), _MAX_FILTER_BYTES)
 
     def add_to(cells: np.ndarray, batches: Batches) -> None:
@@ -100,40 +105,71 @@ def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
                 keys = batch.column(0).to_numpy().view(np.uint64)
                 np.bitwise_or.at(cells, *_filter_cells(keys, size, probe))
 
-    return sum_arrays(windows.select("key"), add_to, (size,), np.uint8, np.bitwise_or)
+    return sum_arrays(hashes, add_to, (size,), np.uint8, np.bitwise_or)
 
 
 def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The documents' windows that may be an item's, with the ``fillers`` of their slots."""
+    """The documents' windows that may be an item's.
+
+    Their ``wording`` is 0 if no item has it. Each slot's entry in ``fillers`` is the position at
+    which its value first fills a slot of the document's windows.
+    """
     count, widths = item_windows.agg(F.count("*"), F.collect_set("width")).first()
-    shared = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, count))
+    hashes = item_windows.select(F.explode(F.array("key", "item_wording")))
+    shared = docs.sparkSession.sparkContext.broadcast(_bloom_filter(hashes, 2 * count))
 
     def passes(keys: np.ndarray, probe: int) -> np.ndarray:
         cells, bits = _filter_cells(keys, len(shared.value), probe)
-        return np.flatnonzero(shared.value[cells] & bits != 0)
+        return shared.value[cells] & bits != 0
 
     def work(batches: Batches) -> Iterator[Columns]:
         for texts, ids in text_slices(batches):
             for reading in readings(texts):
                 for width in widths:
                     keys = reading.keys(width)
-                    likely = passes(keys, 1)
+                    likely = np.flatnonzero(passes(keys, 1))
                     starts, owners = reading.whole(likely[passes(keys[likely], 0)], width)
+                    wordings = reading.wordings(starts, width)
                     at, bounds = reading.slots(starts, width)
+                    origins = np.repeat(reading.bounds[owners], np.diff(bounds))
+                    filled = combine(reading.values[at], origins)
+                    _, firsts, same = np.unique(filled, return_index=True, return_inverse=True)
                     yield (
                         *(values.take(owners) for values in ids),
                         keys[starts].view(np.int64),
+                        wordings.view(np.int64) * (passes(wordings, 0) & passes(wordings, 1)),
                         starts - reading.bounds[owners],
-                        lists(reading.values[at].view(np.int64), bounds),
+                        lists(at[firsts[same]] - origins, bounds),
                     )
 
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, key long,"
-        " start long, fillers array<long>"
+        " wording long, start long, fillers array<long>"
     )
     return map_batches(docs.select(utf8("text"), "doc_id", "text_hash"), work, schema)
 
 
+def _excerpts(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The windows that are an item's, placed from their document's first, and their ``excerpt``.
+
+    That is a hash of all of a document's windows, so it decides what the document leaks.
+    """
+    document = ["doc_id", "text_hash"]
+    keys = item_windows.select("key", "is_template").distinct()
+    origin = F.min("start").over(Window.partitionBy(*document, "is_template"))
+    content = F.xxhash64("key", "wording", "start", "fillers")
+    return (
+        skewed_join(windows, keys, "key", ["doc_id", "start"])
+        .distinct()
+        .repartition(*document)
+        .withColumn("origin", origin)
+        .withColumn("start", F.col("start") - F.col("origin"))
+        .withColumn("fillers", F.transform("fillers", lambda at: at - F.col("origin")))
+        .withColumn("excerpt", F.bit_xor(content).over(Window.partitionBy(*document)))
+        .drop("origin", "is_template")
+    )
+
+
 def _union(arrays: Column | str) -> Column:
     """The distinct elements of a group's arrays. Here they are bounded by one item's length."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
@@ -152,6 +188,62 @@ def _consistency(bindings: Column) -> Column:
     return 1 - (split + merged) / F.greatest(F.size(bindings), F.lit(1))
 
 
+def _leaks(excerpts: DataFrame, items: DataFrame, settings: OverlapSettings) -> DataFrame:
+    """The ``coverage`` of each item that an ``excerpt`` leaks, and if ``reparameterised``."""
+
+    def bind(slot: Column, filler: Column) -> Column:
+        return slot.withField("filler", filler)
+
+    pair = ["excerpt", "item_id", "item_hash", "is_template", "length"]
+    covered = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    alignments = (
+        skewed_join(excerpts, items, "key", ["excerpt", "start"])
+        .groupBy(*pair, F.col("start") - F.col("item_start"))
+        .agg(
+            _union(covered).alias("covered"),
+            _union(F.zip_with("slots", "fillers", bind)).alias("bindings"),
+            F.bool_or(F.col("wording") != F.col("item_wording")).alias("changed"),
+        )
+        .where(_consistency(F.col("bindings")) >= settings.min_consistency)
+    )
+    coverage = F.col("covered") / F.col("length")
+    return (
+        alignments.groupBy(*pair)
+        .agg(F.size(_union("covered")).alias("covered"), F.bool_or("changed").alias("changed"))
+        .where((F.col("covered") >= settings.min_covered) | (coverage >= settings.min_coverage))
+        .groupBy("excerpt", "item_id")
+        .agg(F.max(coverage).alias("coverage"), F.bool_or("changed").alias("reparameterised"))
+    )
+
+
+def _per_document(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: OverlapSettings,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """What ``summarise`` makes of each excerpt's :func:`_leaks`, for every document that has it."""
+
+    def build() -> DataFrame:
+        items = materialize(_item_windows(identified(benchmark, "item_id", "text"), settings))
+        windows = materialize(_excerpts(_document_windows(docs, items), items))
+        # The join multiplies these few rows, so they must not be merged into one task beforehand.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        excerpts = windows.drop("doc_id", "text_hash").distinct().repartition(tasks, "excerpt")
+        found = materialize(summarise(_leaks(excerpts, items, settings)))
+        holders = windows.select("doc_id", "text_hash", "excerpt").distinct()
+        return skewed_join(holders, found, "excerpt", ["doc_id", "text_hash"]).drop("excerpt")
+
+    return settled(build)
+
+
+def _verdicts(leaks: DataFrame) -> DataFrame:
+    """Per excerpt, ``n_items`` and the details of the ``best`` covered one."""
+    details = F.struct("item_id", "coverage", "reparameterised")
+    best = F.min_by(details, F.struct(-F.col("coverage"), "reparameterised", "item_id"))
+    return leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), best.alias("best"))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -167,35 +259,8 @@ def find_leaks(
     side count once, a null id is an id like any other, and an empty table on either side gives no
     rows.
     """
-
-    def bind(slot: Column, filler: Column) -> Column:
-        return slot.withField("filler", filler)
-
-    def build() -> DataFrame:
-        items = materialize(_item_windows(identified(benchmark, "item_id", "text"), settings))
-        windows = _document_windows(identified(docs, id_col, text_col), items)
-        pair = ["doc_id", "text_hash", "item_id", "item_hash"]
-        covered = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-        alignments = (
-            skewed_join(windows, items, "key", ["doc_id", "start"])
-            .groupBy(*pair, "is_template", "length", F.col("start") - F.col("item_start"))
-            .agg(
-                _union(covered).alias("covered"),
-                _union(F.zip_with("slots", "fillers", bind)).alias("bindings"),
-            )
-            .where(_consistency(F.col("bindings")) >= settings.min_consistency)
-        )
-        is_changed = F.exists("bindings", lambda slot: slot["value"] != slot["filler"])
-        coverage = F.col("covered") / F.col("length")
-        return (
-            alignments.groupBy(*pair, "is_template", "length")
-            .agg(F.size(_union("covered")).alias("covered"), F.bool_or(is_changed).alias("changed"))
-            .where((F.col("covered") >= settings.min_covered) | (coverage >= settings.min_coverage))
-            .groupBy("doc_id", "text_hash", "item_id")
-            .agg(F.max(coverage).alias("coverage"), F.bool_or("changed").alias("reparameterised"))
-        )
-
-    return settled(build)
+    keyed = identified(docs, id_col, text_col)
+    return _per_document(keyed, benchmark, settings, lambda leaks: leaks)
 
 
 def contamination(
@@ -207,22 +272,15 @@ def contamination(
 ) -> DataFrame:
     """:func:`find_leaks` per input row: whether it is ``contaminated``, and by ``n_items``.
 
-    ``item_id``, ``coverage`` and ``reparameterised`` describe the best-covered item, the least id
-    winning a tie. For a clean document they are null, 0 and false.
+    ``item_id``, ``coverage`` and ``reparameterised`` describe the best-covered item. A tie goes to
+    one with unchanged values, and then to the least id. For a clean document they are null, 0 and
+    false. Documents are never paired with items, however many of each share a template.
     """
     key = F.struct("doc_id", "text_hash").alias("key")
-    details = F.struct("item_id", "coverage", "reparameterised")
-    found = (
-        find_leaks(docs, benchmark, settings, id_col, text_col)
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("n_items"),
-            F.min_by(details, F.struct(-F.col("coverage"), "item_id")).alias("best"),
-        )
-    )
+    keyed = identified(docs, id_col, text_col)
+    found = _per_document(keyed, benchmark, settings, _verdicts).select(key, "n_items", "best")
     return (
-        identified(docs, id_col, text_col)
-        .select(key)
+        keyed.select(key)
         .join(found, "key", "left")
         .select(
             "key.doc_id",
@@ -243,4 +301,5 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, settings, id_col, text_col), id_col, text_col)
+    leaking = _per_document(identified(docs, id_col, text_col), benchmark, settings, _verdicts)
+    return without(docs, leaking, id_col, text_col)

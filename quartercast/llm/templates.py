@@ -69,6 +69,10 @@ class Reading:
         """The hash of the window from each symbol on, even one that runs into another text."""
         return window_hashes(self._symbols, width) + np.uint64(self.has_placeholders)
 
+    def wordings(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The hash of each window with its slots filled in."""
+        return combine(*(self.values[starts + offset] for offset in range(width)))
+
     def whole(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``starts`` whose window lies within one text, and those texts."""
         owners = np.searchsorted(self.bounds, starts, "right") - 1

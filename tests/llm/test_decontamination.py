@@ -57,6 +57,23 @@ def test_what_counts_as_a_leak(spark):
     assert sorted((row.doc_id, *row[2:]) for row in found) == expected
 
 
+def test_a_template_that_many_documents_and_items_share_is_aligned_once(spark, monkeypatch):
+    def question(number):
+        return QUESTION.format("Tom", number, *ORIGINAL[2:])
+
+    def counting(excerpts, *others, leaks=decontamination._leaks):
+        aligned.append(excerpts.select("excerpt").distinct().count())
+        return leaks(excerpts, *others)
+
+    aligned = []
+    monkeypatch.setattr(decontamination, "_leaks", counting)
+    items = benchmark(spark, [(number, question(number)) for number in range(100, 130)])
+    rows = [(n, f"Al Bo {prose(n, n % 9)} {question(n)}") for n in [120, *range(200, 400)]]
+    found = decontamination.contamination(documents(spark, rows), items).collect()
+    changed = [(number, True, 30, 100, 1.0, True) for number in range(200, 400)]
+    assert sorted(found) == [(120, True, 30, 120, 1.0, False), *changed] and aligned == [2]
+
+
 def test_odd_rows_keep_their_own_verdicts(spark):
     leaking = [(904, f"{ODD_ROWS[3][1]} {ITEMS[1][1]}"), (None, ITEMS[1][1]), (None, ITEMS[1][1])]
     docs = documents(spark, ODD_ROWS + leaking)

@@ -27,6 +27,8 @@ SLICE_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 _SUM_BLOCK_CELLS = 2**16
+# One reducer adds up the blocks of about so many tasks.
+_SUM_FAN_IN = 512
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -136,8 +138,8 @@ def sum_arrays(
 ) -> np.ndarray:
     """The sum of the arrays of one fixed ``shape`` into which each task adds up its rows.
 
-    Tasks send the blocks of their array that aren't all zero, and each block is summed by one
-    reducer as it streams in. So one array comes back, however many tasks there are.
+    Tasks send the blocks of their array that aren't all zero, and a tree of reducers sums them as
+    they stream in. So no reducer's work grows with the number of tasks, and one array comes back.
     """
     cells = math.prod(shape)
     starts = range(0, cells, _SUM_BLOCK_CELLS)
@@ -159,9 +161,14 @@ def sum_arrays(
 
     schema = "start long, content binary"
     reducers = max(1, min(len(starts), rows.sparkSession.sparkContext.defaultParallelism))
-    blocks = map_batches(rows, send, schema).repartition(reducers, "start")
+    blocks, senders = map_batches(rows, send, schema), rows.rdd.getNumPartitions()
+    while senders > _SUM_FAN_IN:
+        senders = math.ceil(senders / _SUM_FAN_IN)
+        dealt = blocks.withColumn("branch", F.spark_partition_id() % senders)
+        blocks = map_batches(dealt.repartitionById(senders, "branch"), merge, schema)
     total = np.zeros(cells, dtype)
-    for start, content in map_batches(blocks, merge, schema).collect():
+    summed = map_batches(blocks.repartition(reducers, "start"), merge, schema)
+    for start, content in summed.collect():
         total[start : start + _SUM_BLOCK_CELLS] = np.frombuffer(content, dtype)
     return total.reshape(shape)
 

@@ -47,6 +47,21 @@ def test_arrays_are_summed_over_tasks_and_blocks(spark):
     assert total[::70_000].tolist() == [34, 33, 33] and total.sum() == 100
 
 
+def test_many_tasks_are_summed_by_a_tree(spark, monkeypatch):
+    def add_to(total, batches):
+        total += sum(map(len, batches))
+
+    def counting(rows, *others, map_batches=frames.map_batches):
+        tasks.append(rows.rdd.getNumPartitions())
+        return map_batches(rows, *others)
+
+    tasks = []
+    monkeypatch.setattr(frames, "_SUM_FAN_IN", 3)
+    monkeypatch.setattr(frames, "map_batches", counting)
+    assert frames.sum_arrays(spark.range(100, numPartitions=12), add_to, (2,)).tolist() == [100] * 2
+    assert tasks == [12, 4, 2, 1]
+
+
 def test_broken_utf8_reaches_the_operators_mended(spark):
     # The first byte is deliberately not UTF-8.
     docs = spark.sql("SELECT CAST(X'FF61' AS STRING) AS text")

@@ -40,6 +40,8 @@ SMOOTHING = 0.1
 
 _TOKENS_COUNTED_AT_ONCE = 2**22
 _TOKENS_PER_BATCH = 2**12
+# Every task of an update sends a whole gradient, so tasks are large; a lost one costs minutes.
+_TOKENS_PER_TASK = 2**27
 
 # A step is this share of a Newton step, because the features of one history move together.
 _DAMPING = 0.5
@@ -304,11 +306,12 @@ def fit(
 
     curvature = np.zeros_like(predictor.weights)
     turn = F.pmod(F.xxhash64(column(id_col)), F.lit(settings.updates))
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    total, cores = int(count @ tokens), docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, total // (max(settings.updates, 1) * _TOKENS_PER_TASK))
     for update in range(settings.updates):
         texts = docs.where(turn == update).select(utf8(text_col)).coalesce(tasks)
         predictor.update(_summed_feature_counts(texts, predictor), curvature)
-    return LanguageModel(counts, int(count @ tokens), int(tokens.sum()), least_listed, predictor)
+    return LanguageModel(counts, total, int(tokens.sum()), least_listed, predictor)
 
 
 def _group_masses(counts: DataFrame, lexicon: Lexicon, groups: int) -> np.ndarray:

@@ -29,6 +29,8 @@ from quartercast.session import ship_package
 from quartercast.sources.scratch import materialize, settled
 
 _CELLS_AT_ONCE = 2**21
+# A stage with more tiles gives each task several, which it works through one at a time.
+_MOST_TASKS = 2**16
 _TILE = ["query_block", "block", "shard"]
 _ENTRY = pa.schema(dict.fromkeys(["query_id", "vec_id", "shard", "partial"], pa.int64()))
 
@@ -138,10 +140,10 @@ class _Shards:
                     found.append(pa.table([*ids, np.full(len(rows), shard), scores], _ENTRY))
             return pa.concat_tables(found)
 
-        tiles = self._query_blocks * self.blocks * self.count
+        tasks = min(self._query_blocks * self.blocks * self.count, _MOST_TASKS)
         requests = requests.withColumn("query_block", _dealt("query_id", self._query_blocks))
         candidates = self._candidates.withColumn("query_block", _each(self._query_blocks))
-        sides = [side.repartition(tiles, *_TILE).groupBy(*_TILE) for side in (requests, candidates)]
+        sides = [side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (requests, candidates)]
         schema = ", ".join(f"{name} long" for name in _ENTRY.names)
         entries = sides[0].cogroup(sides[1]).applyInArrow(work, schema)
         return entries.where(F.col("query_id") != F.col("vec_id"))

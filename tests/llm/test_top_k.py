@@ -35,7 +35,9 @@ def test_the_sample_matches_its_statement(spark, data_dir):
     assert sorted(queries.nearest_embeddings(spark, str(source)).collect()) == sorted(expected)
 
 
-def test_ties_copies_negative_scores_and_odd_rows_over_many_tiles(spark):
+@pytest.mark.parametrize("most_tasks", [top_k._MOST_TASKS, 5])
+def test_ties_copies_negative_scores_and_odd_rows_over_many_tiles(spark, monkeypatch, most_tasks):
+    monkeypatch.setattr(top_k, "_MOST_TASKS", most_tasks)
     random = Random(0)
     vectors = [[random.randint(1, 3) for _ in range(random.choice([5, 7]))] for _ in range(150)]
     candidates = list(enumerate(vectors + [[3] * 7] * 60))

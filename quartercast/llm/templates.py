@@ -21,6 +21,9 @@ NUMBER_WORDS = """
     hundred thousand million billion dozen
 """.split()
 
+# What turns digits into an ordinal.
+ORDINAL_ENDINGS = ["st", "nd", "rd", "th"]
+
 # Units of length, area, mass, volume, time, speed, money and others, in the singular.
 UNIT_WORDS = """
     mm cm km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inche
@@ -88,10 +91,13 @@ class Reading:
 
 
 def _words_and_numbers(texts: Texts) -> Tokens:
-    """Runs of letters, and runs of digits with any points and commas between them."""
-    digits = texts.among(string.digits)
-    numeric = digits | (texts.among(".,") & np.roll(digits, 1) & np.roll(digits, -1))
-    return texts.tokens(texts.letters() | numeric, numeric != np.roll(numeric, 1))
+    """Runs of letters, and numbers such as 7, 1,200.5, 3/4, 9:30 and 2nd."""
+    digits, letters = texts.among(string.digits), texts.letters()
+    numeric = digits | (texts.among(".,/:") & np.roll(digits, 1) & np.roll(digits, -1))
+    after = np.flatnonzero(digits[:-3] & letters[1:-2] & letters[2:-1] & ~letters[3:]) + 1
+    endings = after[_among(Spans(texts.raw.lower(), after, after + 2).values(), ORDINAL_ENDINGS)]
+    numeric[endings] = numeric[endings + 1] = True
+    return texts.tokens(letters | numeric, numeric != np.roll(numeric, 1))
 
 
 def _among(words: pa.Array, wanted: list[str]) -> np.ndarray:

@@ -57,6 +57,13 @@ def test_what_counts_as_a_leak(spark):
     assert sorted((row.doc_id, *row[2:]) for row in found) == expected
 
 
+def test_ordinals_fractions_and_times_are_numbers(spark):
+    race = "At {} the {} runner drinks {} cups and passes the {} runner. Who wins by {} then?"
+    items = benchmark(spark, [(1, race.format(9, "2nd", 3, "1st", 11))])
+    docs = documents(spark, [planted(1, race.format("8:45", "14th", "3/4", "3RD", "10:30"))])
+    assert decontamination.contamination(docs, items).collect() == [(1, True, 1, 1, 1.0, True)]
+
+
 def test_a_template_that_many_documents_and_items_share_is_aligned_once(spark, monkeypatch):
     def question(number):
         return QUESTION.format("Tom", number, *ORIGINAL[2:])

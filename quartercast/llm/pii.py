@@ -2,7 +2,7 @@
 
 The patterns find well-formed e-mail addresses, IP addresses, card numbers and international phone
 numbers. The tagger adds what takes context: numbers that run into each other or have no country
-code, spelled-out addresses, names, streets, account numbers and credentials.
+code, spelled-out addresses, names, streets, account numbers, credentials and dates of birth.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from quartercast.llm.pii_patterns import (
 from quartercast.llm.texts import Texts, Tokens
 from quartercast.llm.word_shapes import shape_features, shape_tokens
 
-KINDS = (*PATTERN_KINDS, "name", "address", "national_id", "account", "secret")
+KINDS = (*PATTERN_KINDS, "name", "address", "national_id", "account", "secret", "birth_date")
 
 # A shape can't tell the real thing from a look-alike, so these kinds must also pass a check.
 _CHECKS = {

@@ -47,27 +47,50 @@ _FORMATS = {
         "{phone}: «### ### ####»",
         "{phone} «#### #######»",
         "{phone}: «##########»",
+        "{phone} «###/#######»",
+        "{phone} «### #### ####»",
+        "{phone} {w} on «### #### ####»",
+        "{phone} {w} at «### ### ####»",
     ],
     "name": [
         "{title} «{W}»",
         "{title}. «{W}»",
         "{title} «{W} {W}»",
         "{title}. «{W} {W}»",
+        "name is «{W}»",
         "name is «{W} {W}»",
+        "{addressing} «{W} {W}»",
         "{naming}: «{W} {W}»",
         "{naming}, «{W} {W}»",
     ],
     "address": ["«{n} {W} {street}»", "«#### {W} {street}»", "«{n} {W} {W} {street}»"],
     "national_id": ["«###-##-####»", "{national}: «###-##-####»", "{national} «#########»"],
-    "account": ["«DE####################»", "«GB##BANK##############»"],
+    "account": [
+        "«DE####################»",
+        "«GB##BANK##############»",
+        "«DE## #### #### #### #### ##»",
+        "{account}: «GB## BANK #### #### #### ##»",
+        "{account} {w}: «##########»",
+    ],
     "secret": [
         "{secret}=«{h18}»",
         '{secret} = "«{h40}»"',
         "{secret}: «{a12}»",
         "{secret} is «{a12}»",
         "{secret} «{a32}»",
+        "{secret}=«{w}_{w}_{a24}»",
+        "{secret}: «{w}-{a32}»",
+        "{secret}: «{w}##»",
+        "{secret}=«{W}####»",
         "«KEY{u17}»",
     ],
+    "birth_date": [
+        "{birth}: «####-##-##»",
+        "{birth}: «##/##/####»",
+        "{birth} «##.##.####»",
+        "{birth} on «##/##/####»",
+        "{birth} on «## {W} ####»",
+    ],
 }
 
 # Formats of things that resemble personal data and aren't.
@@ -86,6 +109,9 @@ _LOOK_ALIKES = [
     "####-####",
     "####-##-##",
     "##/##/####",
+    "on ##/##/####",
+    "on ## {W} ####",
+    "{W}: ####-##-##",
     "##:##",
     "{n} {W} ####",
     "{n} {W} {W}",
@@ -164,7 +190,7 @@ def example_sentences(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]
     return sentences
 
 
-def starter_table(spark: SparkSession, count: int = 600) -> DataFrame:
+def starter_table(spark: SparkSession, count: int = 1200) -> DataFrame:
     """:func:`example_sentences` as a table of ``text`` and ``spans``."""
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     return small_table(spark, example_sentences(count), schema)

@@ -18,10 +18,14 @@ from quartercast.llm.texts import WHITE_SPACE, Spans, Texts, Tokens
 CUE_WORDS = {
     "title": "mr mrs ms miss dr prof herr frau mme monsieur madame señor señora",
     "naming": "name named signed sincerely regards",
+    "addressing": "dear contact attn",
+    "birth": "born dob birth birthday birthdate",
+    "account": "iban account acct",
+    "on": "on",
     "copula": "is was",
     "phone": "phone tel telephone mobile fax call",
     "secret": "password passwd pwd passphrase token secret apikey api_key access_key bearer",
-    "street": "street road avenue lane drive boulevard ave rd blvd",
+    "street": "street road avenue lane drive boulevard st ave rd blvd",
     "at": "at",
     "dot": "dot",
     "national": "ssn",
@@ -67,6 +71,8 @@ def _summaries(shape: str) -> tuple[str, str]:
     if "d" in shape:
         signs = re.sub("d+", "d", shape)
         return shape, f"d{min(len(shape), 13)}" if signs == "d" else signs[:7]
+    if re.fullmatch(r"Xx*['-]Xx+|Xxx?Xx+", shape):
+        return "Xx", "Xx"
     brief = re.sub(r"(X{2}|x)[Xx]*?(?=[^Xx]|$)", r"\1", shape)[:5]
     return brief, brief
 

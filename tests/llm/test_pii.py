@@ -88,9 +88,16 @@ def test_redaction_of_hand_written_sentences(spark, tagger):
         "use +1 (202) 555-0143 4111111111111111 now": "use [PHONE] [CARD] now",
         "write to jo [at] example [dot] org please": "write to [EMAIL] please",
         "set password=0a1b2c3d4e5f6a7b8c and go": "set password=[SECRET] and go",
+        "use api_key=my_test_Aa1Bb2Cc3Dd4Ee5Ff6Gg7Hh8 here": "use api_key=[SECRET] here",
+        "Call me on 020 7946 0958 tomorrow.": "Call me on [PHONE] tomorrow.",
+        "Dear Ada Quill, it left on 2021-03-04.": "Dear [NAME], it left on 2021-03-04.",
+        "Mrs. O'Quill and Prof. Jo-Ann McQuill met.": "Mrs. [NAME] and Prof. [NAME] met.",
+        "IBAN: DE00 1234 5678 1234 5678 90 is mine": "IBAN: [ACCOUNT] is mine",
+        "born on 12/03/1985, moved on 01/02/1990": "born on [BIRTH_DATE], moved on 01/02/1990",
     }
     clean = [
         "Licensed under the Example License, Version 2.0. Look at New York at 10:30 on 2024-05-06.",
+        "The secret is patience. In 1999 there were 1,234,567 of them, see section 3.2.1.",
         "neither 4111111111111112 nor 300.1.2.3 is real",
         "The The The The | at | at | STOP!! STOP!!",
     ]

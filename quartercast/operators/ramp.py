@@ -34,6 +34,9 @@ HEALTH_COLUMNS = {
 MONTH_MEASURES = ("ramp", "previous_peak", "quarter_baseline", "incremental", *HEALTH_COLUMNS)
 QUARTER_MEASURES = ("incremental", *HEALTH_COLUMNS, "previous_peak_3m")
 
+# All that the monthly and the members' quarterly increments read of a deal with levels.
+LEVEL_COLUMNS = ("deal_id", "account_id", "chain", "health", "levels", "baseline")
+
 
 def with_levels(
     deals: DataFrame, calendar: FiscalCalendar, cutoff: Column, cap: bool = False

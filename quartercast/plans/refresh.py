@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartercast.operators.ramp import LEVEL_COLUMNS
 from quartercast.plans.runs import control_totals, store_tables
 from quartercast.plans.tables import Tables, present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
@@ -161,8 +162,9 @@ def refresh_ramp_projections(
     tables = Tables(spark, source_dir, settings)
     tables.pin_cutoff()
     sources = ["sellers", "deals", "usage_daily"]
-    stages = ("members",), ("incremental_ramp", *_MEMBER_RAMPS)
-    store_tables(tables, output_dir, sources, *stages, steps=["members"])
+    tables.ramps = tables.ramps.select(*LEVEL_COLUMNS)
+    steps, stored = ("members", "ramps"), ("incremental_ramp", *_MEMBER_RAMPS)
+    store_tables(tables, output_dir, sources, steps, stored, steps=steps)
     return present(tables.seller_ramp)
 
 

@@ -17,6 +17,7 @@ from quartercast.operators import features
 from quartercast.operators.attribution import attribute_to_chain
 from quartercast.operators.snapshots import latest_loads
 from quartercast.plans.tables import Tables
+from quartercast.sources.store import StoredTable
 from tests.support import assert_distributed
 
 
@@ -142,6 +143,17 @@ def test_approvals_are_cut_to_open_deals_before_they_are_gathered(plan):
     assert text.index("LeftSemi") < text.index("collect_list")
 
 
+def test_the_ramp_refresh_reads_the_deals_once(spark, data_dir, monkeypatch):
+    def recording(table, rows, replace=StoredTable.replace, **options):
+        plans.append(plan_of(rows))
+        replace(table, rows, **options)
+
+    plans = []
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    all_jobs()["refresh_ramp_projections"](spark, str(data_dir / "sf0.001"))
+    assert len(plans) == 3 and "deals.parquet" not in "".join(plans)
+
+
 def test_the_stacked_forecast_does_not_read_the_sellers_again(plan):
     assert "sellers.parquet" not in plan("forecast_labels")
 

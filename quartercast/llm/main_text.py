@@ -24,7 +24,7 @@ from quartercast.llm.texts import Texts
 BOILERPLATE, CONTENT, MIXED = STATES = range(3)
 
 _ITERATIONS = 50
-_PENALTY = 0.3
+_PENALTY = 1.0
 
 
 def sum_product(
@@ -123,7 +123,7 @@ def _fit(markups: Sequence[str], articles: Sequence[str]) -> ContentModel:
 
 
 def fit_content_model(
-    labelled: DataFrame, max_pages: int = 1000, max_chars: int = 100_000
+    labelled: DataFrame, max_pages: int = 3000, max_chars: int = 100_000
 ) -> ContentModel:
     """Fit on a table of ``html`` and the ``text`` to extract from it; see ``page_examples``.
 

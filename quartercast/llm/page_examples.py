@@ -92,6 +92,8 @@ class _Site:
 
     def _advert(self) -> str:
         inner = self._link(12) if self._maybe(0.3) else self._text(2, 25, notice=0.3)
+        if self._maybe(self._named * 0.25):
+            return f'<p class="advert">{inner}</p>'
         return self._part("advert", self._loose(inner))
 
     def _form(self) -> str:
@@ -134,9 +136,11 @@ class _Site:
 
     def _body(self) -> str:
         tag = self._random.choices(["p", "div", "br"], [8, 1, 1])[0]
+        wrapper = "<div>{}</div>" if tag == "p" and self._maybe(0.15) else "{}"
 
         def paragraph() -> str:
-            return self._line(tag, self._text(1, self._random.choice([4, 30, 90, 90]), notice=0.05))
+            text = self._text(1, self._random.choice([4, 30, 90, 90]), notice=0.05)
+            return wrapper.format(self._line(tag, text))
 
         def row() -> str:
             return f"<tr>{self._some(2, 3, lambda: self._line('td', self._text(1, 6)))}</tr>"
@@ -153,20 +157,22 @@ class _Site:
         def passage() -> str:
             return paragraph() + self._some(0, most, *[paragraph] * 20, *extras)
 
-        most = self._random.choice([1, 4, 10])
+        most = self._random.choice([0, 1, 4, 10])
         if self._maybe(0.15):
             return self._some(2, 3, lambda: f"<section>{passage()}</section>")
         return passage()
 
     def _article(self) -> str:
         headline = ""
-        if self._maybe(0.85):
+        if self._maybe(0.7):
             headline = self._line("h1" if self._maybe(0.8) else "h2", self._headline)
             headline = f"<header>{headline}</header>" if self._maybe(0.15) else headline
         body = self._part("prose", self._body()) if self._maybe(0.35) else self._body()
         closing = self._some(1, 2, self._sharing, self._thread, self._footer) * self._maybe(0.25)
         if self._maybe(0.1):
             return headline + self._part("article", body + closing)
+        if self._maybe(0.12):
+            return self._random.choice(["{}", "<main>{}</main>"]).format(headline + body + closing)
         return self._part("article", headline + body + closing)
 
     def page(self) -> str:
@@ -183,6 +189,10 @@ class _Site:
         top += self._some(0, 2, self._menu, self._advert, self._notice)
         bottom = self._some(0, 1, self._form, self._advert, self._notice)
         bottom += self._footer() * self._maybe(0.8)
+        if is_table and self._maybe(0.5):
+            small_print = f"&copy; {self._text(3, 20)}" if self._maybe(0.5) else bottom
+            rows = columns[0].removeprefix("<table>").removesuffix("</table>")
+            top, columns, bottom = f"<table><tr><td>{top}", [rows], f"<tr><td>{small_print}</table>"
         body = "".join([top, *columns, bottom]) if self._maybe(0.95) else middle
         body = self._part("frame", body) if self._maybe(0.3) else body
         title = self._headline if self._maybe(0.7) else self._word()
@@ -196,6 +206,6 @@ def example_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
     return [(site.page(), "\n".join(site.lines)) for site in sites]
 
 
-def starter_table(spark: SparkSession, count: int = 1000) -> DataFrame:
+def starter_table(spark: SparkSession, count: int = 3000) -> DataFrame:
     """:func:`example_pages` as a table of ``html`` and ``text``."""
     return small_table(spark, example_pages(count), "html string, text string")

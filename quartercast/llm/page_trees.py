@@ -26,6 +26,17 @@ _CONTROLS = frozenset(["button", "input", "select", "textarea"])
 _SCAFFOLD = frozenset(["html", "head", "body"])
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
+# The attributes that say what an element is for, and the elements that ARIA roles stand in for.
+_NAMING_ATTRIBUTES = "class", "id", "role", "itemprop", "aria-label"
+_ARIA_TAGS = {
+    "article": "article",
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "main": "main",
+    "navigation": "nav",
+}
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -46,6 +57,7 @@ _ROLE_TAGS = [
     "table thead tbody tfoot tr",
     "td th caption",
     "figure figcaption",
+    "section",
     "article",
     "main",
     "header",
@@ -130,22 +142,30 @@ class Page(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         self.nodes[self._open[-1][1]][-1] += tag in _CONTROLS
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        naming = _naming(" ".join(values[name] for name in _NAMING_ATTRIBUTES if name in values))
         if tag in _SCAFFOLD:
             self._end_block()
         elif (tag in _UNSEEN or is_hidden) and tag not in _VOID:
             self._unseen = [tag]
         elif tag == "a" and "href" in values:
             self._link_depth = len(self._open)
-        elif tag not in _INLINE:
+        elif tag not in _INLINE or self._stands_apart(tag, naming):
             self._end_block()
             if tag not in _VOID:
-                self._open_block(tag, values)
+                role = _ROLES.get(_ARIA_TAGS.get(values.get("role"), tag), _OTHER)
+                self._open_block(tag, role, naming)
 
-    def _open_block(self, tag: str, values: dict[str, str]) -> None:
+    def _stands_apart(self, tag: str, naming: int) -> bool:
+        """Whether an inline element serves as a box, as for an advert outside any running text."""
+        if self._open_tags[tag]:
+            return True
+        is_box = naming == 2 and self._open[-1][0] not in ("p", "pre", "h1")
+        return is_box and not any(map(str.strip, self._pending))
+
+    def _open_block(self, tag: str, role: int, naming: int) -> None:
         while (innermost := self._open[-1][0]) == "p" or innermost in _ENDS.get(tag, ()):
             self._close_innermost()
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")) if values else ""
-        node = self._add(_ROLES.get(tag, _OTHER), _naming(names))
+        node = self._add(role, naming)
         self._open.append(("h1" if tag in _HEADINGS else tag, node))
         self._open_tags[self._open[-1][0]] += 1
 
@@ -220,10 +240,36 @@ class Forest:
         cases += [self.subtree_sums(landmark) > 0, np.arange(len(place)) < place]
         return np.select(cases, range(len(cases)), len(cases))
 
+    @cached_property
+    def _first_block(self) -> np.ndarray:
+        """The first text block from each node on."""
+        texts = np.append(np.flatnonzero(self.is_text), 0)
+        return texts[np.cumsum(self.is_text) - self.is_text]
+
+    def _follows(self, flags: np.ndarray) -> np.ndarray:
+        """Whether each node's first text block comes straight after a flagged one of its page."""
+        follows, first = np.zeros(len(flags), bool), self._first_block
+        follows[self.is_text] = np.roll(flags[self.is_text], 1)
+        return follows[first] & (first != first[self.bounds[self.page[first]]])
+
+    def _regions(
+        self, naming: np.ndarray, is_aside: np.ndarray, is_record: np.ndarray, prose: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How the page marks each node, and the plainest mark that it gives any of its prose.
+
+        The marks are: set aside (0), in an article element (1), in a main element (2), in one named
+        like content (3) and none (4). Article elements that look like comments don't count.
+        """
+        is_article, root = self._role == _ROLES["article"], self.bounds[self.page]
+        is_listed = np.bincount(self.parent, is_article, len(root))[self.parent] > 1
+        marked = is_article & ~is_listed & ~is_record, self._role == _ROLES["main"], naming == 1
+        region = np.select([is_aside, *map(self._within, marked)], range(4), 4)
+        has_prose = [self.subtree_sums(prose * (region == mark))[root] > 0 for mark in (1, 2, 3)]
+        return region, np.select(has_prose, [1, 2, 3], 4)
+
     def _records(self) -> np.ndarray:
         """Flags the elements that look like a comment: a short label, and a few blocks after it."""
-        texts = np.append(np.flatnonzero(self.is_text), 0)
-        first = texts[np.cumsum(self.is_text) - self.is_text]
+        first = self._first_block
         is_label = (self._amounts[0][first] < 30) & (self._role[self.parent[first]] != _ROLES["p"])
         is_label &= self._depth[first] <= self._depth + 2
         return is_label & np.isin(self.subtree_sums(self.is_text), [2, 3, 4])
@@ -253,6 +299,8 @@ class Forest:
         is_heading = np.isin(role[parent], [_ROLES["h1"], _ROLES["h2"]])
         is_aside = self._within(((naming == 2) & ~is_text) | (role == _ROLES["nav"]))
         prose = np.where(is_text & ~is_heading, plain, 0)
+        blocks = np.digitize(self.subtree_sums(is_text), [2, 3, 5])
+        is_wrapper = (role == _OTHER) & (naming == 0) & (blocks == 0)
 
         # Three landmarks: the headline, the least element around it that also holds prose, and the
         # element with the most prose in its own paragraphs.
@@ -260,29 +308,48 @@ class Forest:
         headline = self._best(rank * (is_text & is_heading))
         has_headline, held = self.subtree_sums(headline) > 0, self.subtree_sums(prose * ~is_aside)
         lead = self._relation(self._best((self._depth + 1) * (has_headline & (held > 0))))
+        is_record = self._records() & ~has_headline
+        region, plainest = self._regions(naming, is_aside, is_record, prose)
         is_alone = np.bincount(parent, minlength=len(parent))[parent] == 1
         holder = np.where(is_alone | (role[parent] == _ROLES["p"]), parent[parent], parent)
-        weights = prose * np.where(is_aside, 0.01, 1)
-        core = self._relation(self._best(np.bincount(holder, weights, len(parent))))
+        holder = np.where(is_wrapper[holder] & ~is_frame[parent[holder]], parent[holder], holder)
+        weights = prose * np.select([is_aside, region != plainest], [0.01, 0.1], 1)
+        is_core = self._best(np.bincount(holder, weights, len(parent)))
+        core, kin = self._relation(is_core), parent * _N_ROLES + role
+        is_twin = np.isin(kin, kin[is_core]) & ~is_core
 
         share = np.digitize(plain / np.maximum(plain[root], 1), [0.05, 0.2, 0.5, 0.8])
         links = np.digitize(linked / np.maximum(size, 1), [0.01, 0.3, 0.6, 0.9])
         length = np.digitize(size, [1, 20, 60, 200, 600])
-        blocks = np.digitize(self.subtree_sums(is_text), [2, 3, 5])
-        in_article = self._within(role == _ROLES["article"])
-        is_record = self._records() & ~has_headline
         records = np.minimum(np.bincount(parent[is_record], minlength=len(parent)), 2)
         holds_aside = self.subtree_sums(is_aside | (links == 4)) > 0
         # Among paragraphs, any other element is more likely an insert than one more paragraph.
         beside_paragraph = np.isin(parent, parent[role == _ROLES["p"]])
+        # Paragraphs come in runs of like siblings, whatever element they are made of.
+        nesting = np.clip(self._depth[self._first_block] - self._depth, 0, 2)
+        build = np.where(blocks == 0, nesting, 3)
+        _, kind, alike = np.unique(kin * 4 + build, return_inverse=True, return_counts=True)
+        run = np.minimum(alike[kind], 4) - 1
+        in_lead = np.isin(lead, [2, 3])
+        cues = np.minimum(self.subtree_sums(is_text & (naming > 0)), 2)
+        is_first = np.arange(len(parent)) == parent + 1
         templates = [
+            [(role, _N_ROLES), (build, 4), (run, 4), (in_lead, 2)],
+            [(build, 4), (is_first, 2), (core, 7)],
+            [(build, 4), (self._follows(headline), 2), (in_lead, 2)],
+            [(blocks, 4), (cues, 3), (has_headline, 2)],
             [(role, _N_ROLES), (beside_paragraph, 2), (lead, 7)],
             [(role, _N_ROLES), (is_record, 2), (records, 3)],
             [(holds_aside, 2), (is_aside, 2), (has_headline, 2)],
             [(role, _N_ROLES), (has_headline, 2)],
             [(role, _N_ROLES), (role[parent], _N_ROLES)],
             [(role, _N_ROLES), (core, 7)],
-            [(role, _N_ROLES), (in_article, 2)],
+            [(role, _N_ROLES), (region, 5)],
+            [(is_text, 2), (region, 5), (plainest, 5)],
+            [(role, _N_ROLES), (naming, 4)],
+            [(role, _N_ROLES), (is_twin, 2), (in_lead, 2)],
+            [(blocks, 4), (self._naming[self._first_block] > 0, 2), (has_headline, 2)],
+            [(is_wrapper, 2), (beside_paragraph, 2), (region, 5), (core, 7)],
             [(is_text, 2), (naming, 4), (has_headline, 2)],
             [(is_text, 2), (links, 5), (blocks, 4)],
             [(links, 5), (lead, 7)],

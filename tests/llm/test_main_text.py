@@ -19,6 +19,7 @@ LINES = ["A headline", prose(1), "Yes.", "Next steps", "First item", prose(2)]
 BODY = "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><ul><li>{}</ul><p>{}</p>".format(*LINES)
 COMMENT = f"<div><b>Kim</b><p>{prose(3, 50)}</p></div>"
 NOTICE = f'<div class="cookie-notice"><p>{prose(10, 20)}</p></div>'
+ADVERT = f'<div class="ad">{prose(7, 15)}</div>'
 LAYOUTS = [
     f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}"
     f'<section id="comments">{COMMENT * 3}</section></article></main>'
@@ -34,6 +35,15 @@ LAYOUTS = [
     f'{NOTICE}<div class="sidebar-right"><article>{BODY}</article><aside>{prose(4)}</aside></div>',
     f'{NOTICE}<form id="page"><nav>{LINKS}</nav><main>{BODY}</main></form>',
     f'<article>{BODY}</article><div class="related"><article><h1>More</h1><p>{prose(4, 12)}</div>',
+    f"<nav>{LINKS}</nav><main><h1>{LINES[0]}</h1>"
+    + ADVERT.join(f"<div><p>{line}</p></div>" for line in LINES[1:]),
+    f'<article>{BODY}<ins class="advert">{prose(7, 15)}</ins><p class="signup">{prose(9, 12)}</p>'
+    f'</article><span class="cookie-notice"><span>{prose(6, 25)}</span> {prose(10, 20)}</span>',
+    f'<article>{BODY}<div aria-label="Advertisement"><p>{prose(7, 15)}</p></div>'
+    f'<div itemprop="comment"><p>{prose(3)}</p></div></article>',
+    f'<div role="banner">{prose(5, 8)}</div><div role="main">{BODY}</div>',
+    f"<main><article>{BODY}</article><section>{f'<div><p>{prose(3)}</div>' * 2}</section></main>",
+    f"<table><tr><td>{LINKS}<tr><td>{LINKS}<td>{BODY}<tr><td>© {prose(5, 18)}</table>",
 ]
 
 
@@ -65,6 +75,7 @@ def test_sum_product_agrees_with_enumeration():
         ('<p>a<span hidden>x</span>b<div style="display: none"><div>y</div>z</div>', ["ab"]),
         ("<div><button>x</div>a<![what]><p hidden>x<p>b < c", ["a", "b < c"]),
         ("<h2>a</h3>b<svg><title>x</title><path/></svg><svg/>c", ["a", "bc"]),
+        ('<p><i class="note ad">a</i> b<div>c <span class="share">d</span> e', ["a b", "c d e"]),
     ],
 )
 def test_broken_markup_gives_the_blocks_that_a_reader_sees(markup, blocks):

@@ -94,13 +94,19 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def text_slices(batches: Batches) -> Iterator[tuple[Texts, list[pa.Array]]]:
-    """Slices of about :data:`SLICE_BYTES`: the first column as texts, and the other columns."""
+def slices(batches: Batches) -> Batches:
+    """The rows in slices that hold about :data:`SLICE_BYTES` of their first column."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
         for rows in pack(sizes + _ROW_OVERHEAD_BYTES, SLICE_BYTES):
-            texts, *others = batch[rows].columns
-            yield Texts(texts.to_pylist()), others
+            yield batch[rows]
+
+
+def text_slices(batches: Batches) -> Iterator[tuple[Texts, list[pa.Array]]]:
+    """:func:`slices` as the first column's texts, and the other columns."""
+    for batch in slices(batches):
+        texts, *others = batch.columns
+        yield Texts(texts.to_pylist()), others
 
 
 def map_texts(

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from quartercast.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
     language_model,
+    line_dedup,
     main_text,
+    manifest,
     page_examples,
     pieces,
     pii,
@@ -138,3 +141,20 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     model = quality.fit_quality(docs, _training_labels(spark, source_dir))
     return quality.score_quality(docs, model).select(*_verdicts(GOOD_FROM))
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many widely repeated lines every document loses, and the digest of what it keeps."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, source_dir, "documents"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def infilling_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is cut for infilling, and the digests of its output and restored text."""
+    return fill_in_middle.round_trip(read_table(spark, source_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's Merkle leaf, and the witness that leads from it to the data set's root."""
+    return manifest.build_manifest(read_table(spark, source_dir, "documents"))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
+import duckdb
+
+from quartercast import statements
 from quartercast.llm.frames import small_table
 from quartercast.llm.texts import Texts
 
@@ -55,3 +59,11 @@ def with_clashes(rows):
 def documents(spark, rows, more: str = ""):
     """A table of ``doc_id``, ``text`` and ``more``, with clashing extra columns."""
     return with_clashes(small_table(spark, rows, f"doc_id long, text string{more}"))
+
+
+def stated_rows(name: str, source: Path) -> list[tuple]:
+    """The sorted rows of a job's SQL statement over a folder of sample tables."""
+    with duckdb.connect() as connection:
+        for table in "documents", "embeddings":
+            connection.read_parquet(str(source / f"{table}.parquet")).to_view(table)
+        return sorted(connection.sql(statements.statement(name)).fetchall())

@@ -41,7 +41,7 @@ def sum_by(
     return rows.groupBy(*keys).agg(*map(total, measures), *others)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate, which comes from file sizes and takes no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -49,7 +49,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' estimated size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def _salted(rows: DataFrame, other: DataFrame, number: Column) -> tuple[DataFrame, DataFrame]:

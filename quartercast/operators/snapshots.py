@@ -42,7 +42,7 @@ def latest_loads(usage: DataFrame, *keys: str) -> DataFrame:
     return ranked.where(F.col("load_rank") == 1).drop("load_rank")
 
 
-def latest_amounts(usage: DataFrame) -> DataFrame:
-    """Just the ``amount`` of :func:`latest_loads`, which an aggregation finds without sorting."""
-    latest = F.max_by("amount", "loaded_at").alias("amount")
-    return usage.groupBy("account_id", "usage_date").agg(latest)
+def latest_amounts(usage: DataFrame, *others: str) -> DataFrame:
+    """Just the ``amount`` and any ``others`` of :func:`latest_loads`, found without sorting."""
+    latest = (F.max_by(name, "loaded_at").alias(name) for name in ("amount", *others))
+    return usage.groupBy("account_id", "usage_date").agg(*latest)

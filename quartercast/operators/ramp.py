@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from quartercast.fiscal_calendar import FiscalCalendar
 from quartercast.functions.fiscal import calendar_months, calendar_quarters
@@ -38,34 +39,36 @@ QUARTER_MEASURES = ("incremental", *HEALTH_COLUMNS, "previous_peak_3m")
 LEVEL_COLUMNS = ("deal_id", "account_id", "chain", "health", "levels", "baseline")
 
 
-def with_levels(
-    deals: DataFrame, calendar: FiscalCalendar, cutoff: Column, cap: bool = False
-) -> DataFrame:
-    """Add ``levels``, the deal's level at the end of each month, and ``baseline``, that at cutoff.
-
-    The baseline is the part of the deal that today's usage already contains.
+def level_on(day: Column, cap: bool = False, kind: DataType | str = MONEY) -> Column:
+    """The monthly usage that a deal with its schedule has reached on a day.
 
     The slope comes from the exact dates while the ends are mid-month, so a short ramp across a
     month's end overshoots the full amount. ``cap`` holds it between nothing and the full amount.
-    Levels that a missing date leaves undefined are null.
+    A level that a missing date leaves undefined is null.
     """
     amount = or_zero("monthly_amount")
+    climbed = amount * F.datediff(day, "onboarding_mid")
+    partial = F.round(F.try_divide(climbed, "ramp_days"))
+    if cap:
+        low, high = F.least(amount, F.lit(0)), F.greatest(amount, F.lit(0))
+        partial = F.when(partial < low, low).when(partial > high, high).otherwise(partial)
+    return (
+        F.when(day < F.col("onboarding_mid"), 0)
+        .when(day > F.col("live_mid"), amount)
+        .otherwise(partial.cast(kind))
+    )
+
 
-    def level(day: Column) -> Column:
-        climbed = amount * F.datediff(day, "onboarding_mid")
-        partial = F.round(F.try_divide(climbed, "ramp_days"))
-        if cap:
-            low, high = F.least(amount, F.lit(0)), F.greatest(amount, F.lit(0))
-            partial = F.when(partial < low, low).when(partial > high, high).otherwise(partial)
-        return (
-            F.when(day < F.col("onboarding_mid"), 0)
-            .when(day > F.col("live_mid"), amount)
-            .otherwise(partial.cast(MONEY))
-        )
-
-    levels = F.transform(calendar_months(calendar)["month_end"], level)
+def with_levels(
+    deals: DataFrame, calendar: FiscalCalendar, cutoff: Column, cap: bool = False
+) -> DataFrame:
+    """Add ``levels``, the :func:`level_on` each month's end, and ``baseline``, that on the cutoff.
+
+    The baseline is the part of the deal that today's usage already contains.
+    """
+    levels = F.transform(calendar_months(calendar)["month_end"], lambda day: level_on(day, cap))
     scheduled = with_schedule(deals).withColumn("cutoff", cutoff)
-    return scheduled.withColumns({"levels": levels, "baseline": level(F.col("cutoff"))})
+    return scheduled.withColumns({"levels": levels, "baseline": level_on(F.col("cutoff"), cap)})
 
 
 def _quarter_levels(first_month: Column | int) -> list[Column]:

@@ -23,6 +23,7 @@ from quartercast.operators import (
     periods,
     products,
     ramp,
+    snapshots,
     variance,
 )
 from quartercast.settings import Settings
@@ -105,6 +106,11 @@ class Tables:
     def quarter_status(self) -> DataFrame:
         return periods.quarter_status(self.last_usage, self.quarters)
 
+    @cached_property
+    def usage_days(self) -> DataFrame:
+        """The current ``amount`` of every account and day, in any scope."""
+        return snapshots.latest_amounts(self.sources["usage_daily"])
+
     # Organisation
 
     @cached_property

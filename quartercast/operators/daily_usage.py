@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.fiscal_calendar import Period
 from quartercast.functions.money import or_zero
 from quartercast.operators.attribution import sum_by_member
+from quartercast.operators.relational import stack
+from quartercast.sources.schemas import TOTAL
 
 
 def week_end(day: str) -> Column:
@@ -22,21 +26,28 @@ def member_weeks(days: DataFrame, members: DataFrame) -> DataFrame:
     return totals.select("user_id", "week_end", *measures)
 
 
-def account_weeks(days: DataFrame) -> DataFrame:
-    """Per account and ``week_end``, the usage, the last ``usage_date`` and that day's rate."""
-    return days.groupBy("account_id", week_end("usage_date").alias("week_end")).agg(
-        F.sum("amount").alias("amount"),
-        F.max_by("t7d", "usage_date").alias("t7d"),
-        F.max("usage_date").alias("usage_date"),
-    )
-
-
-def quarter_projection(weeks: DataFrame, quarter: Period) -> DataFrame:
-    """The usage of :func:`account_weeks` plus the latest 7-day rate up to the quarter's end."""
-    totals = weeks.groupBy("account_id").agg(
+def quarter_projection(
+    arrived: DataFrame,
+    replaced: Sequence[DataFrame],
+    projected: Sequence[DataFrame],
+    quarter: Period,
+) -> DataFrame:
+    """Accounts' usage in a quarter so far, plus their latest 7-day rate up to its end.
+
+    It goes on from what was ``projected`` for them before: the days that ``arrived`` are added and
+    those that they ``replaced`` are taken back, so the other days aren't read again.
+    """
+    as_day = {"last_date": "usage_date", "quarter_to_date": "amount"}
+    entries = [
+        arrived.withColumn("is_new", F.lit(True)),
+        *(rows.withColumnsRenamed(as_day).withColumn("is_new", F.lit(False)) for rows in projected),
+        *(rows.select("account_id", (-F.col("amount")).alias("amount")) for rows in replaced),
+    ]
+    accounts = stack(entries).groupBy("account_id")
+    totals = accounts.agg(
         F.max("usage_date").alias("last_date"),
-        or_zero(F.sum("amount")).alias("quarter_to_date"),
-        or_zero(F.max_by("t7d", "usage_date")).alias("t7d"),
+        or_zero(F.sum("amount")).cast(TOTAL).alias("quarter_to_date"),
+        or_zero(F.max_by("t7d", F.struct("usage_date", "is_new"))).alias("t7d"),
     )
     projection = F.col("quarter_to_date") + F.col("t7d") * F.col("days_left")
     dated = totals.withColumn("days_left", F.datediff(F.lit(quarter.end), "last_date"))

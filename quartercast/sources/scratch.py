@@ -56,8 +56,8 @@ class Steps:
         for name in self._folders:
             self._folders.remove(name)
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` down and read them back.
+    def write(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write ``rows`` down and read them back, with any ``partition_by`` columns last.
 
         This cuts the lineage, computes the rows once for several readers, and tells the planner
         their true size, so that it broadcasts them exactly when they are small.
@@ -65,7 +65,7 @@ class Steps:
         spark = rows.sparkSession
         root = _root(spark)
         name = self._folders.new(root, "quartercast-step")
-        rows.write.parquet((root / name).uri)
+        rows.write.parquet((root / name).uri, partitionBy=list(partition_by) or None)
         written = spark.read.schema(rows.schema).parquet((root / name).uri)
         self._written[written] = name
         return written

@@ -37,6 +37,21 @@ _WHOLE = "all"
 _PLAIN_VALUE = r"(?i)\A(?!(nan|inf|infinity) *\z)[a-z][\w -]{0,99}\z"
 _VERBATIM = "verbatim"
 
+# A table with a key is written as a log of changes, which have these two further columns.
+BATCH, IS_REMOVED = "batch", "is_removed"
+
+
+def _standing_query(changes: str, columns: Sequence[str], key: Sequence[str]) -> str:
+    own = ", ".join(f"`{name}`" for name in columns if name not in (BATCH, IS_REMOVED))
+    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {BATCH} DESC)"
+    aged = f"SELECT *, {age} AS age FROM {changes}"
+    return f"SELECT {own} FROM ({aged}) WHERE age = 1 AND NOT {IS_REMOVED}"
+
+
+def standing_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row of the latest batch that has one, unless that removed it."""
+    return changes.sparkSession.sql(_standing_query("{log}", changes.columns, key), log=changes)
+
 
 class Journal:
     """Numbered JSON records in a folder. The one with the highest number is current."""
@@ -85,6 +100,11 @@ class StoredTable:
         """The names of the current parts."""
         return sorted(self._paths)
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether the table exists, and isn't kept up part by part."""
+        return _WHOLE in self._paths
+
     @property
     def _paths(self) -> dict[str, str]:
         return self._journal.current.get("parts", {})
@@ -97,6 +117,10 @@ class StoredTable:
     def _partition_by(self) -> list[str]:
         return self._journal.current.get("partition_by", [])
 
+    @property
+    def _key(self) -> list[str]:
+        return self._journal.current.get("key", [])
+
     @property
     def _in_use(self) -> set[str]:
         return {path.split("/")[0] for path in self._paths.values()}
@@ -108,6 +132,11 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of some."""
+        rows = self.written(parts)
+        return standing_rows(rows, self._key) if self._key else rows
+
+    def written(self, parts: Collection[str] | None = None) -> DataFrame:
+        """:meth:`read`, except that a table with a key gives its changes."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published in {self._folder.uri}")
         schema, spark = self._schema, self._folder.spark
@@ -127,13 +156,15 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         part: Column | None = None,
         run_id: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace the whole table.
 
         ``cluster_by`` gathers equal values in the same files, so that a filter on them skips the
         rest; a value too large for one task is split over several. ``partition_by`` gives the
         values of some text columns their own folders, which takes no shuffle. Alternatively,
-        ``part`` gives each row the name of its part (letters, digits and hyphens).
+        ``part`` gives each row the name of its part (letters, digits and hyphens). ``check`` is
+        given the written files, and can keep them from being published by raising an error.
         """
         schema = rows.schema
         if cluster_by:
@@ -142,15 +173,20 @@ class StoredTable:
             rows = _with_verbatim_values(rows, partition_by)
             part = F.when(F.col(_VERBATIM).isNull(), _WHOLE).otherwise(_VERBATIM)
         written = self._write(rows, part, partition_by)
+        if check:
+            folders = ((self._folder / path).uri for path in written.values())
+            check(self._folder.spark.read.schema(schema).parquet(*folders))
         self._publish(schema, written, run_id=run_id, partition_by=list(partition_by))
 
-    def replace_parts(self, rows: DataFrame, part: Column, parts: Collection[str]) -> None:
+    def replace_parts(
+        self, rows: DataFrame, part: Column, parts: Collection[str], key: Sequence[str] = ()
+    ) -> None:
         """Replace ``parts`` by ``rows`` in one step, and leave the other parts' files alone."""
         kept = {name: path for name, path in self._paths.items() if name not in parts}
         written = self._write(rows, part)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows belong to parts that were not to be replaced: {clashes}")
-        self._publish(rows.schema, {**kept, **written})
+        self._publish(rows.schema, {**kept, **written}, key=list(key))
 
     def repoint_view(self) -> None:
         """Point the table's catalog view, if it has one, at the current rows."""
@@ -165,6 +201,8 @@ class StoredTable:
             scans.append(f"SELECT {names} FROM {self._scan(path)}")
         blanks = ", ".join(f"NULL AS `{name}`" for name in self._schema.names)
         query = " UNION ALL ".join(scans) or f"SELECT {columns} FROM (SELECT {blanks}) WHERE false"
+        if self._key:
+            query = _standing_query(f"({query})", self._schema.names, self._key)
         self._folder.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     @staticmethod

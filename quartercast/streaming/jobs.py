@@ -5,41 +5,29 @@ micro-batch, and returns the table when it has caught up. Started again with the
 ``output_dir``, it goes on from where it was, also after a crash. With an ``interval`` in its
 :class:`Pace` it doesn't stop, but keeps looking for new files.
 
-The streams keep no state in Spark and have no watermark, so a row counts however late it is. Each
-batch is merged into the parts of stored tables that it touches, in a way that is safe to repeat.
+The streams have no watermark, so a row counts however late it is. A batch writes only the rows or
+the weeks that it changes, in a way that is safe to repeat.
 """
 
 from __future__ import annotations
 
-from calendar import FRIDAY
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.functions.filters import in_scope
 from quartercast.operators import daily_usage, movement, products
-from quartercast.operators.relational import sum_by
+from quartercast.operators.relational import stack, sum_by
+from quartercast.operators.snapshots import latest_loads
 from quartercast.plans.tables import Tables, present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
 from quartercast.sources.reader import open_sources
+from quartercast.sources.scratch import materialize
 from quartercast.sources.store import TableStore
-from quartercast.streaming.ledger import LOAD_KEY, merge_load, upsert
+from quartercast.streaming import drops
+from quartercast.streaming.changes import ChangeLog
+from quartercast.streaming.ledger import LOAD_KEY, merge_load
 from quartercast.streaming.runner import Pace, TableStream
 
-# The tables that have no date to split them by are stored in so many parts, by a hash of their key.
-_BUCKETS = 16
-
-
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("string")
-
-
-def _week_of(day: str) -> str:
-    """The name of the weekly part that a daily part belongs to."""
-    own = date.fromisoformat(day)
-    return str(own + timedelta((FRIDAY - own.weekday()) % 7))
-
 
 def stream_seller_weekly_usage(
     spark: SparkSession,
@@ -60,7 +48,7 @@ def stream_seller_weekly_usage(
     job = TableStream(store, "seller_weekly_usage", pace, settings.scope)
     ledger = store.table("weekly_usage_days")
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         weeks = merge_load(ledger, batch, "week_end")
         totals = daily_usage.member_weeks(ledger.read(weeks), members)
         job.table.replace_parts(totals.hint("rebalance", "week_end"), F.col("week_end"), weeks)
@@ -84,24 +72,21 @@ def stream_live_run_rate(
 ) -> DataFrame:
     """Keep a projection of where each account's current quarter will land, in any scope.
 
-    A ledger keeps the quarter's current rows by day. A batch sums again only the weeks that it
-    touches, and then projects the touched buckets of accounts from their weekly sums. Each quarter
-    has tables of its own, such as ``live_run_rate_fy27_q2``, so the job starts afresh when
-    ``today`` enters the next one.
+    A ledger keeps the quarter's current row of every account and day. A batch adds the days that it
+    changes, and moves their accounts' projections by the difference. Each quarter has tables of its
+    own, such as ``live_run_rate_fy27_q2``, so the job starts afresh when ``today`` enters the next.
     """
     quarter, store = settings.calendar.quarter_of(settings.today), TableStore(spark, output_dir)
     job = TableStream(store, f"live_run_rate_{quarter.identifier}", pace, quarter)
-    ledger = store.table(f"live_run_rate_days_{quarter.identifier}")
-    weekly = store.table(f"live_run_rate_weeks_{quarter.identifier}")
-    bucket = _bucket("account_id")
-
-    def update(batch: DataFrame) -> None:
-        weeks = set(map(_week_of, merge_load(ledger, batch)))
-        whole_weeks = ledger.read([day for day in ledger.parts if _week_of(day) in weeks])
-        weekly.replace_parts(daily_usage.account_weeks(whole_weeks), F.col("week_end"), weeks)
-        buckets = [name for (name,) in batch.select(bucket).distinct().collect()]
-        accounts = weekly.read().where(bucket.isin(buckets))
-        job.table.replace_parts(daily_usage.quarter_projection(accounts, quarter), bucket, buckets)
+    ledger, key = store.table(f"live_run_rate_days_{quarter.identifier}"), LOAD_KEY[:2]
+
+    def update(batch: DataFrame, number: int) -> None:
+        current = ChangeLog(ledger, key, number)
+        arrived = current.merge(materialize(latest_loads(batch)), latest_loads)
+        accounts = ChangeLog(job.table, ["account_id"], number)
+        replaced = current.before(arrived.select(*key))
+        projected = accounts.before(arrived.select("account_id"))
+        accounts.append(daily_usage.quarter_projection(arrived, replaced, projected, quarter))
 
     days = (
         job.read(open_sources(spark, source_dir), "usage_daily")
@@ -121,14 +106,16 @@ def stream_product_activation(
     """Record when each account first and last had each product activated, in any scope.
 
     A restatement doesn't withdraw an activation, so the table itself is all the state. A batch
-    widens the dates of its own accounts, which changes nothing when it is repeated.
+    writes only the accounts and products whose dates it widens.
     """
     threshold = settings.thresholds.activation_amount
     job = TableStream(TableStore(spark, output_dir), "product_activation", pace, threshold)
     usage = job.read(open_sources(spark, source_dir), "usage_daily")
 
-    def update(batch: DataFrame) -> None:
-        upsert(job.table, batch, _bucket("account_id"), products.product_activation)
+    def update(batch: DataFrame, number: int) -> None:
+        activations = materialize(products.product_activation(batch))
+        standing = ChangeLog(job.table, ["account_id", "product"], number)
+        standing.merge(activations, products.product_activation)
 
     return present(job.run(products.activated_days(usage, threshold), update))
 
@@ -143,22 +130,55 @@ def stream_deal_movement(
     """Keep counts per district of the deals that moved forwards and backwards.
 
     A batch's records are classified against the deals as they were when the job was started, and a
-    ledger holds each deal's outcome once, however often it is delivered. Only the ledger's touched
-    buckets are counted again.
+    ledger holds each deal's outcome once, however often it is delivered. Only the deals that are
+    new to it are added to the counts.
     """
     sources, store = open_sources(spark, source_dir), TableStore(spark, output_dir)
     deals, scope, period = sources["deals"], settings.scope, settings.period
     job = TableStream(store, "district_movement", pace, (scope, period))
-    ledger, subtotals = store.table("moved_deals"), store.table("district_movement_buckets")
-    key, bucket = ["region_3", "change_label"], _bucket("deal_id")
+    ledger, key = store.table("moved_deals"), ["region_3", "change_label"]
 
-    def update(batch: DataFrame) -> None:
-        moved = movement.deal_movement(batch, deals, scope, period, keep=("region_3",))
-        buckets = upsert(ledger, moved, bucket, lambda rows: rows.dropDuplicates(["deal_id"]))
-        touched = ledger.read(buckets).withColumn("bucket", bucket)
-        counts = movement.movement_counts(touched, "bucket", "region_3")
-        subtotals.replace_parts(counts, F.col("bucket"), buckets)
-        job.table.replace(sum_by(subtotals.read(), key, counts.drop("bucket", *key).columns))
+    def update(batch: DataFrame, number: int) -> None:
+        moved = materialize(movement.deal_movement(batch, deals, scope, period, keep=("region_3",)))
+        outcomes = ChangeLog(ledger, ["deal_id"], number)
+        for known in outcomes.before(moved.select("deal_id")):
+            moved = moved.join(known, "deal_id", "left_anti")
+        counts = movement.movement_counts(outcomes.append(moved), "region_3")
+        measures = counts.drop(*key).columns
+        ChangeLog(job.table, key, number).merge(counts, lambda rows: sum_by(rows, key, measures))
 
     changes = job.read(sources, "deal_changes").where(F.col("period") == period)
     return present(job.run(changes, update))
+
+
+def stream_usage_drop_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    below_percent: int = 50,
+) -> DataFrame:
+    """Keep an alert for each week in which an account's usage fell below half its recent rate.
+
+    Weeks run from Saturday to Friday, in any scope, and are set against the four before. A week is
+    judged once its account has a row for its Friday or later. Late and restated rows raise, change
+    and withdraw alerts, and a batch writes just those. The days are kept in Spark's state store,
+    whose partitions are fixed at the first start by ``spark.sql.shuffle.partitions``.
+    """
+    if not 0 <= below_percent <= 100:
+        raise ValueError("below_percent must be from 0 to 100")
+    store = TableStore(spark, output_dir)
+    job = TableStream(store, "usage_drop_alerts", pace, below_percent)
+    ledger, key = store.table("usage_drop_periods"), ["account_id", "period"]
+
+    def update(batch: DataFrame, number: int) -> None:
+        periods = ChangeLog(ledger, key, number)
+        changed = periods.append(batch)
+        accounts = changed.select("account_id")
+        others = (rows.join(changed, key, "left_anti") for rows in periods.before(accounts))
+        alerts = drops.standing_alerts(stack([changed, *others]))
+        ChangeLog(job.table, ["account_id", "week_end"], number).restate(alerts, accounts)
+
+    usage = job.read(open_sources(spark, source_dir), "usage_daily")
+    return job.run(drops.changed_periods(usage, below_percent), update)

@@ -2,16 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.sources.reader import Sources
+from quartercast.sources.scratch import removing_steps
 from quartercast.sources.store import Journal, TableStore
 
 # Raised whenever the streams split their tables into other parts, which old folders can't take.
-_LAYOUT = 2
+_LAYOUT = 3
+
+# Keyed state lives on the executors' disks, not their heaps, and a batch uploads only its changes.
+STATE_STORE_CONFIG = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks, for as long as a stream takes to copy them."""
+    with _starting:
+        unset = [key for key in config if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, config[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -46,25 +73,30 @@ class TableStream:
             raise ValueError(f"{name} was built for {earlier}; {settings} needs a new folder")
 
     def read(self, sources: Sources, source: str) -> DataFrame:
-        """A source table as a stream. Its new files' schemas are checked before each batch."""
+        """A source table as a stream. No file is used before its schema has been checked."""
         self._inputs.append((sources, source))
         return sources.stream(source, {"maxFilesPerTrigger": str(self._pace.max_files)})
 
-    def run(self, rows: DataFrame, update: Callable[[DataFrame], object]) -> DataFrame:
-        """Pass each micro-batch of ``rows`` to ``update``, and return the table at the end."""
+    def run(self, rows: DataFrame, update: Callable[[DataFrame, int], object]) -> DataFrame:
+        """Pass each micro-batch and its number to ``update``, and return the table at the end."""
+        interval, unchecked = self._pace.interval, list(self._inputs)
 
-        def process(batch: DataFrame, _: int) -> None:
-            for sources, source in self._inputs:
+        def process(batch: DataFrame, number: int) -> None:
+            for sources, source in unchecked:
                 sources.check_new_files(source)
-            update(batch)
+            if not interval:
+                # A run that only catches up takes no file that came after its first batch.
+                unchecked.clear()
+            with removing_steps():
+                update(batch, number)
 
-        interval = self._pace.interval
-        query = (
+        writer = (
             rows.writeStream.foreachBatch(process)
             .option("checkpointLocation", self._checkpoint.uri)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        with _defaults(rows.sparkSession, STATE_STORE_CONFIG):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

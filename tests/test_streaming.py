@@ -13,8 +13,8 @@ import pytest
 from quartercast import DEFAULT_SETTINGS, Scope
 from quartercast.sources.reader import open_sources
 from quartercast.sources.store import StoredTable, TableStore
-from quartercast.streaming import jobs, ledger
-from quartercast.streaming.runner import Pace, TableStream
+from quartercast.streaming import changes, jobs, ledger
+from quartercast.streaming.runner import STATE_STORE_CONFIG, Pace, TableStream
 from tests.support import (
     ANN,
     BOB,
@@ -31,6 +31,7 @@ USAGE_STREAMS = [
     jobs.stream_seller_weekly_usage,
     jobs.stream_live_run_rate,
     jobs.stream_product_activation,
+    jobs.stream_usage_drop_alerts,
 ]
 
 
@@ -197,20 +198,84 @@ def test_only_new_files_are_read_again(spark, sources):
     assert [row.amount for row in rows.collect()] == [2] and len(rows.inputFiles()) == 1
 
 
-@pytest.mark.parametrize("job", USAGE_STREAMS)
-def test_one_late_row_rewrites_one_part_of_each_table(spark, sources, tmp_path, job):
+def test_one_late_row_rewrites_one_week_of_each_table(spark, sources, tmp_path):
+    job = jobs.stream_seller_weekly_usage
     source = sources(sellers=TEAM, usage_daily=shuffled_loads(seed=6, files=1)[0])
     store = TableStore(spark, str(tmp_path))
     job(spark, source, output_dir=str(tmp_path))
     before = {name: set(store.table(name).locations()) for name in store.names()}
     late = {"usage_date": date(2026, 5, 2), "loaded_at": datetime(2026, 9, 1), "chain": ANN}
-    late |= {"database_t28d_sum": 6000, "database_t28d_sum_prev": 6000}
     add_rows(source, "usage_daily", [late])
     job(spark, source, output_dir=str(tmp_path))
     for name, earlier in before.items():
         assert len(earlier) > 1 and len(set(store.table(name).locations()) - earlier) == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (jobs.stream_live_run_rate, [300, 300]),
+        (jobs.stream_product_activation, [300]),
+        (jobs.stream_deal_movement, [1, 300]),
+    ],
+)
+def test_a_batch_writes_only_the_keys_that_it_changes(spark, sources, tmp_path, job, expected):
+    day = {"amount": 1, "database_t28d_sum": 6000, "database_t28d_sum_prev": 6000}
+    usage = numbered("account_id", *[day] * 3000)
+    change = {"stage_latest": 3, "amount_latest": 9, "live_quarter": "Q"}
+    records = numbered("deal_id", *[change] * 3300)
+    deals = numbered("deal_id", *[{"quarterly_amount": 9, "live_quarter": "Q"}] * 3300)
+    source = sources(usage_daily=usage, deals=deals, deal_changes=records[:3000])
+    store = TableStore(spark, str(tmp_path))
+    job(spark, source, output_dir=str(tmp_path))
+    before = {name: set(store.table(name).locations()) for name in store.names()}
+    # Half of the batch is only sent again.
+    later = [row | {"usage_date": date(2026, 6, 23)} for row in usage[:300]]
+    add_rows(source, "usage_daily", later + usage[-300:])
+    add_rows(source, "deal_changes", records[2700:])
+    assert_matches_statement(job(spark, source, output_dir=str(tmp_path)), job.__name__, source)
+    written = [set(store.table(name).locations()) - earlier for name, earlier in before.items()]
+    assert [spark.read.parquet(*folders).count() for folders in written] == expected
+
+
+def test_late_rows_raise_change_and_withdraw_alerts(spark, sources, tmp_path):
+    friday, late = date(2026, 5, 1), {"loaded_at": datetime(2026, 12, 1)}
+
+    def day(account, offset, amount):
+        return {"account_id": account, "usage_date": friday + timedelta(offset), "amount": amount}
+
+    # Account 3 is at exactly half, and account 4 has not reached the Friday yet.
+    last_days = {1: (0, 7), 2: (0, 7), 3: (0, 35), 4: (-1, None), 5: (0, 14)}
+    rows = [row for n, last in last_days.items() for row in (day(n, -7, 280), day(n, *last))]
+    source = sources(usage_daily=rows)
+
+    def alerts():
+        found = jobs.stream_usage_drop_alerts(spark, source, output_dir=str(tmp_path))
+        return sorted((n, (end - friday).days, *rates) for n, end, *rates in found.collect())
+
+    assert alerts() == [(1, 0, 1, 10, 0.9), (2, 0, 1, 10, 0.9), (5, 0, 2, 10, 0.8)]
+    restated = [day(1, -3, 28) | late, day(2, 0, -7) | late, day(4, 400, 0), day(5, 1, 3)]
+    add_rows(source, "usage_daily", restated * 2000 + rows)
+    idle_weeks = [(4, days, 0, 10, 1) for days in (0, 7, 14, 21)]
+    assert alerts() == [(2, 0, -1, 10, 1.1), *idle_weeks, (5, 0, 2, 10, 0.8)]
+    written = TableStore(spark, str(tmp_path)).table("usage_drop_alerts").written(["1"])
+    changed = sorted(written.select("account_id", "is_removed").collect())
+    assert changed == [(1, True), (2, False), *[(4, False)] * 4]
+    assert list(tmp_path.glob("usage_drop_alerts/_checkpoint/state/**/*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in STATE_STORE_CONFIG)
+
+
+def test_folding_a_log_and_repeating_a_batch_change_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "FOLD_AFTER_BATCHES", 2)
+    table, scope = TableStore(spark, str(tmp_path)).table("t"), spark.range(9)
+    for batch, (first, stop) in (0, (0, 4)), (1, (1, 5)), (2, (2, 6)), (2, (2, 6)):
+        rows = spark.range(first, stop).selectExpr("id", f"if(id = 3, {batch}, 0) AS value")
+        changes.ChangeLog(table, ["id"], batch).restate(rows, scope)
+    assert table.parts == ["1", "2"]
+    assert column(table.read(), "value", by="id") == {2: 0, 3: 2, 4: 0, 5: 0}
+    assert table.written().count() == 4 + 3
+
+
 def test_a_view_follows_a_stream_over_three_batches(spark, sources, tmp_path):
     activated = {"database_t28d_sum": 6000, "database_t28d_sum_prev": 6000}
     source = sources(usage_daily=[activated])
@@ -228,5 +293,5 @@ def test_a_running_stream_stops_at_a_file_that_lacks_a_column(spark, sources, tm
     rows = job.read(open_sources(spark, source), "usage_daily")
     without_column(source, "usage_daily", "amount", "late.parquet")
     with pytest.raises(Exception, match="amount is missing"):
-        job.run(rows, job.table.replace)
+        job.run(rows, lambda batch, _: job.table.replace(batch))
     assert not job.table.exists

@@ -1,4 +1,4 @@
-"""Reports that rebuild figures from the daily loads."""
+"""Reports that rebuild the past from the daily loads and the dated snapshots."""
 
 from __future__ import annotations
 
@@ -8,11 +8,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.operators import load_history
+from quartercast.operators import load_history, versions
+from quartercast.operators.relational import stack
+from quartercast.operators.snapshots import latest_date, latest_snapshot
 from quartercast.plans.tables import Tables, present
+from quartercast.session import run_side_by_side
 from quartercast.settings import DEFAULT_SETTINGS, Settings
 from quartercast.sources.store import TableStore
 
+# The snapshot tables whose history is kept, and the column that tells their entities apart.
+ENTITY_KEYS = {"sellers": "user_id", "accounts": "account_id"}
+
 
 def backfill_run_rate_history(
     spark: SparkSession,
@@ -69,3 +75,57 @@ def fiscal_year_outlook(
         fiscal_year or settings.current_year,
     )
     return present(outlook)
+
+
+def refresh_snapshot_history(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the sellers and accounts as versions with validity intervals, in any scope.
+
+    ``sellers_history`` and ``accounts_history`` hold all of each version's columns. Each is
+    published only if replaying its written rows gives back every snapshot exactly. Returned is when
+    and why each version began and ended.
+    """
+    sources, store = Tables(spark, source_dir, settings).sources, TableStore(spark, output_dir)
+    sources.check(list(ENTITY_KEYS))
+
+    def refresh(source: str) -> DataFrame:
+        snapshots, key = sources[source], ENTITY_KEYS[source]
+
+        def check(written: DataFrame) -> None:
+            if fault := versions.replay_faults(written, snapshots, key).first():
+                where = f"{key} {fault[key]} on {fault.snapshot_date}"
+                raise ValueError(f"the history of {source} has a {fault.fault} row for {where}")
+
+        table = store.table(f"{source}_history")
+        table.replace(versions.versions(snapshots, key), check=check)
+        entity = F.lit(source).alias("source"), F.col(key).alias("entity_id")
+        return table.read().select(*entity, *versions.VERSION_COLUMNS, "chain")
+
+    return stack(run_side_by_side(spark, refresh, list(ENTITY_KEYS)))
+
+
+def snapshot_changes(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    since: date | None = None,
+) -> DataFrame:
+    """Which sellers and accounts joined, left or changed, with each column's old and new value.
+
+    Each source's latest snapshot is compared with the one in force on ``since``, or by default with
+    the one before it.
+    """
+    sources, day = Tables(spark, source_dir, settings).sources, F.col("snapshot_date")
+
+    def changes(source: str) -> DataFrame:
+        rows, key = sources[source], ENTITY_KEYS[source]
+        earlier = rows.where(day <= since if since else day < latest_date(rows, "snapshot_date"))
+        sides = (latest_snapshot(side).drop("snapshot_date") for side in (earlier, rows))
+        found = versions.differences(*sides, key)
+        return found.select(F.lit(source).alias("source"), "*").withColumnRenamed(key, "entity_id")
+
+    return stack(map(changes, ENTITY_KEYS))

@@ -4,17 +4,27 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JError
 from pyarrow.fs import FileSystem
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.session import ship_package
 
+# Arrow's names for the stores that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+# Reading so few footers directly is quicker than starting tasks for them.
+_FEW_FILES = 256
+_FOOTER_THREADS = 32
+
 
 def exact_path(uri: str) -> str:
     """A file's URI as a path that Spark's readers don't take for a pattern."""
@@ -29,20 +39,17 @@ def _store(root: str) -> tuple[FileSystem, str] | None:
         return None
 
 
-def _layout(uri: str) -> str:
-    """A text that is equal for files with equal schemas.
-
-    Arrow can't open every store that Spark can. A file that it can't read is a layout of its own,
-    so Spark will read that footer and report any damage.
-    """
+def _layout(uri: str) -> str | None:
+    """A text that is equal for files with equal schemas; none if Arrow can't read the file."""
     address = urlsplit(uri)
-    if not (store := _store(f"{address.scheme}://{address.netloc}/")):
-        return uri
+    scheme = _ARROW_SCHEMES.get(address.scheme, address.scheme)
+    if not (store := _store(f"{scheme}://{address.netloc}/")):
+        return None
     files, root = store
     try:
         schema = pq.read_metadata(root.rstrip("/") + unquote(address.path), filesystem=files).schema
     except (OSError, pa.ArrowException):
-        return uri
+        return None
     return repr([(leaf.path, leaf.physical_type, str(leaf.logical_type)) for leaf in schema])
 
 
@@ -52,11 +59,39 @@ def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("layout", layouts)
 
 
+def _layouts_by_hadoop(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """:func:`_layout` through the session's own file systems: side by side, and without any job.
+
+    A file that even they can't read is a layout of its own, so Spark will report its damage.
+    """
+    jvm, config = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")
+    read_footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    converter = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+    schema_only = converter.SKIP_ROW_GROUPS
+
+    def layout(uri: str) -> str:
+        try:
+            footer = read_footer(config, path(unquote(uri)), schema_only)
+        except (Py4JError, PySparkException):
+            return uri
+        return footer.getFileMetaData().getSchema().toString()
+
+    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+        return list(pool.map(layout, uris))
+
+
 def one_file_per_layout(spark: SparkSession, uris: Sequence[str]) -> list[str]:
     """Some of the files, among which every schema of them all occurs."""
     if len(uris) <= 1:
         return list(uris)
-    ship_package(spark)
-    files = spark.createDataFrame(pa.table({"uri": list(uris)}))
-    layouts = files.mapInArrow(_layouts, "uri string, layout string")
-    return [uri for (uri,) in layouts.groupBy("layout").agg(F.min("uri")).drop("layout").collect()]
+    chosen, unread = [], uris
+    if len(uris) > _FEW_FILES:
+        ship_package(spark)
+        files = spark.createDataFrame(pa.table({"uri": list(uris)}))
+        layouts = files.mapInArrow(_layouts, "uri string, layout string")
+        kinds = layouts.groupBy(F.isnull("layout"), F.coalesce("layout", "uri"))
+        found = kinds.agg(F.min("uri")).collect()
+        chosen = [uri for is_unread, _, uri in found if not is_unread]
+        unread = [uri for is_unread, _, uri in found if is_unread]
+    return chosen + list(dict(zip(_layouts_by_hadoop(spark, unread), unread)).values())

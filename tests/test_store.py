@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartercast.plans import reference_data, refresh
+from quartercast.sources import footers
 from quartercast.sources.footers import one_file_per_layout
 from quartercast.sources.reader import open_sources
 from quartercast.sources.schemas import SCHEMAS, SchemaError
@@ -46,7 +47,9 @@ def test_a_column_that_only_one_file_lacks_stops_a_refresh(spark, sources, tmp_p
     assert not list(tmp_path.iterdir())
 
 
-def test_only_one_file_of_each_layout_is_left_to_open(spark, sources):
+@pytest.mark.parametrize("few_files", [1, 100])
+def test_only_one_file_of_each_layout_is_left_to_open(spark, sources, monkeypatch, few_files):
+    monkeypatch.setattr(footers, "_FEW_FILES", few_files)
     source = sources()
     for _ in range(20):
         add_rows(source, "approvals", [{}])
@@ -56,6 +59,25 @@ def test_only_one_file_of_each_layout_is_left_to_open(spark, sources):
     assert len(chosen) == 4 and sum("odd%20one" in uri for uri in chosen) == 1
 
 
+def test_a_thousand_files_in_a_store_that_only_hadoop_knows_take_a_few_jobs(spark, sources):
+    source = sources()
+    (file,) = Path(source, "approvals.parquet").iterdir()
+    for number in range(1000):
+        file.with_name(f"{number}.parquet").hardlink_to(file)
+    context = spark.sparkContext
+    mount = "fs.viewfs.mounttable.extracts.link./sales"
+    context._jsc.hadoopConfiguration().set(mount, Path(source).as_uri())
+    context.setLocalProperty("spark.jobGroup.id", "footers")
+    try:
+        open_sources(spark, "viewfs://extracts/sales")["approvals"]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("footers")) <= 4
+    without_column(source, "approvals", "status", "500 b.parquet")
+    with pytest.raises(SchemaError, match="status is missing"):
+        open_sources(spark, "viewfs://extracts/sales")["approvals"]
+
+
 def test_sources_can_be_catalog_tables_with_extra_columns(spark, sources):
     sellers = open_sources(spark, sources(sellers=TEAM))["sellers"]
     spark.sql("CREATE DATABASE crm")

@@ -13,15 +13,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from quartercast.models import deal_win, usage_forecast
+from quartercast.operators.clustering import z_ordered
 from quartercast.plans import (
     audits,
     deal_reports,
     forecast_reports,
     history_reports,
+    ingestion,
     kpi_reports,
+    layouts,
     ramp_reports,
     reference_data,
     refresh,
+    usage_reports,
 )
 from quartercast.session import build_session
 from quartercast.settings import Settings
@@ -37,8 +41,10 @@ _JOB_MODULES = (
     ramp_reports,
     forecast_reports,
     history_reports,
+    usage_reports,
     kpi_reports,
     audits,
+    layouts,
     ledger,
     jobs,
     deal_win,
@@ -114,6 +120,25 @@ def _run(options: argparse.Namespace) -> None:
         rows.show(options.show, truncate=40)
 
 
+def _load(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    try:
+        totals = ingestion.load_extracts(spark, options.extracts, options.output)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    totals.groupBy("source", "status").sum("record_count").orderBy("source", "status").show(100)
+
+
+def _recluster(options: argparse.Namespace) -> None:
+    table = TableStore(build_session(options.master), options.output).table(options.table)
+    if not table.is_whole:
+        raise SystemExit(f"{options.table} is not a stored table that its job replaces whole")
+    try:
+        table.replace(z_ordered(table.read(), options.by, options.files), run_id=table.run_id)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+
+
 def _views(options: argparse.Namespace) -> None:
     TableStore(build_session(options.master), options.output).register_views(options.namespace)
 
@@ -132,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a report or job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that `list` shows")
-    run.add_argument("--source", required=True, help="the sources' folder, or catalog:<namespace>")
+    run.add_argument("--source", required=True, help="a folder, stored:<folder> or catalog:<name>")
     run.add_argument("--settings", required=True, type=Path, help="a TOML file of settings")
     run.add_argument("--today", type=date.fromisoformat, help="run as of this date")
     run.add_argument("--output", help="the folder of the stored tables")
@@ -150,6 +175,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--export", help="write the result to this new folder rather than print it")
     run.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
 
+    load = commands.add_parser("load", help="load JSON and CSV extracts of the source tables")
+    load.set_defaults(command=_load)
+    load.add_argument("extracts", help="the folder with each <table>.json or <table>.csv")
+    load.add_argument("--output", required=True, help="the folder of the stored tables")
+
+    recluster = commands.add_parser("recluster", help="lay a stored table out by several columns")
+    recluster.set_defaults(command=_recluster)
+    recluster.add_argument("table", help="the stored table")
+    recluster.add_argument("--by", required=True, nargs="+", help="the columns that filters use")
+    recluster.add_argument("--files", type=int, help="the number of files, if not by their size")
+    recluster.add_argument("--output", required=True, help="the folder of the stored tables")
+
     views = commands.add_parser("views", help="keep catalog views of the stored tables")
     views.set_defaults(command=_views)
     views.add_argument("namespace", help="an existing namespace for the views")

@@ -15,7 +15,7 @@ from quartercast.settings import DEFAULT_SETTINGS, Settings
 from quartercast.sources.schemas import SCHEMAS
 
 _DEAL_SOURCES = ("sellers", "deals", "deal_changes", "blockers", "approvals")
-_FORECAST_SOURCES = (
+FORECAST_SOURCES = (
     "sellers",
     "deals",
     "quotas",
@@ -182,7 +182,7 @@ def refresh_org_forecast(
     tables.pin_cutoff()
     stages = ("members",), ("seller_run_rate", "upcoming_seller_ramp"), ("org_forecast",)
     steps = "members", "upcoming_seller_ramp"
-    store_tables(tables, output_dir, _FORECAST_SOURCES, *stages, steps=steps)
+    store_tables(tables, output_dir, FORECAST_SOURCES, *stages, steps=steps)
     return present(tables.org_forecast)
 
 
@@ -200,7 +200,7 @@ def refresh_account_forecast(
     tables.pin_cutoff()
     stages = ("seller_roster",), ("account_run_rate", "upcoming_owner_ramp"), ("account_forecast",)
     steps = "seller_roster", "upcoming_owner_ramp"
-    store_tables(tables, output_dir, [*_FORECAST_SOURCES, "accounts"], *stages, steps=steps)
+    store_tables(tables, output_dir, [*FORECAST_SOURCES, "accounts"], *stages, steps=steps)
     return present(tables.account_forecast)
 
 
@@ -222,7 +222,7 @@ def refresh_forecast_summary(
         ("parent_forecast_summary", *_SCENARIOS),
         ("forecast_summary", *_FORECASTS),
     )
-    store_tables(tables, output_dir, [*_FORECAST_SOURCES, "accounts"], *stages, steps=_SCENARIOS)
+    store_tables(tables, output_dir, [*FORECAST_SOURCES, "accounts"], *stages, steps=_SCENARIOS)
     return present(tables.forecast_summary)
 
 

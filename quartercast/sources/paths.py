@@ -28,6 +28,10 @@ class SharedPath:
     def _file_system(self) -> Any:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute_uri(self) -> str:
+        """The path with its scheme, so that it means the same from any working folder."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         """Whether the path exists and is a folder."""
         return self._file_system.isDirectory(self._path)

@@ -12,8 +12,10 @@ from quartercast.session import run_side_by_side
 from quartercast.sources.footers import exact_path, one_file_per_layout
 from quartercast.sources.paths import SharedPath
 from quartercast.sources.schemas import SCHEMAS, SchemaError, check_schema
+from quartercast.sources.store import TableStore
 
 CATALOG_PREFIX = "catalog:"
+STORED_PREFIX = "stored:"
 
 
 class Sources(ABC):
@@ -140,9 +142,30 @@ class CatalogSources(Sources):
         return self.spark.readStream.options(**options).table(f"{self._namespace}.{table}")
 
 
+class StoredSources(Sources):
+    """Sources that were loaded from text extracts into an output folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark)
+        self._store = TableStore(spark, folder)
+
+    def stamp(self, table: str) -> object:
+        return self._store.table(table).locations()
+
+    def _load(self, table: str) -> DataFrame:
+        if not self._store.table(table).exists:
+            raise SchemaError(f"source table {table} was not loaded into {self._store.folder.uri}")
+        return self._store.read(table)
+
+    def _load_stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
+        raise ValueError(f"each load replaces {table} whole, so no stream can follow it")
+
+
 def open_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """The sources in a folder, or in a catalog namespace that is given as ``catalog:<name>``."""
+    """The sources in a folder, in ``catalog:<namespace>``, or loaded into ``stored:<folder>``."""
     location = str(source_dir)
+    if location.startswith(STORED_PREFIX):
+        return StoredSources(spark, location.removeprefix(STORED_PREFIX))
     if location.startswith(CATALOG_PREFIX):
         return CatalogSources(spark, location.removeprefix(CATALOG_PREFIX))
     return ParquetSources(spark, location)

@@ -252,6 +252,22 @@ SCHEMAS = {
     ),
 }
 
+# The columns without which a row of each table can't be placed.
+NEVER_NULL = {
+    "sellers": ("user_id", "snapshot_date", "staff_kind"),
+    "accounts": ("account_id", "snapshot_date"),
+    "deals": ("deal_id",),
+    "deal_changes": ("deal_id", "period"),
+    "blockers": ("blocker_id", "snapshot_date"),
+    "approvals": ("request_id",),
+    "quotas": ("grain",),
+    "submissions": ("grain", "snapshot_date"),
+    "model_forecasts": ("account_id", "snapshot_date"),
+    "usage_daily": ("account_id", "usage_date", "loaded_at"),
+    "usage_quarterly": ("account_id", "quarter_start"),
+    "feature_daily": ("usage_date",),
+}
+
 
 def check_schema(table: str, found: StructType, file: str | None = None) -> None:
     """Raise :class:`SchemaError` naming every declared column that is missing or mistyped.

@@ -22,11 +22,12 @@ def rough_dir(data_dir, tmp_path_factory):
     return roughen(data_dir / "sf0.01", tmp_path_factory.mktemp("rough"), seed=1)
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_only_estimates_models_and_file_figures_lack_a_statement():
     assert JOBS.keys() - set(STATED) == {
         "approx_consuming_accounts",
         "approx_stage_durations",
         "deal_win_model",
+        "recluster_usage",
         "usage_forecast_model",
         "usage_outlook",
         "win_weighted_ramp",
@@ -99,11 +100,15 @@ def test_salted_joins_give_the_same_rows(spark, data_dir, name):
         "chain_audit",
         "data_cutoffs",
         "merge_usage_loads",
+        "ramp_backtest",
         "refresh_all_reports",
+        "refresh_snapshot_history",
         "stream_deal_movement",
         "stream_live_run_rate",
         "stream_product_activation",
         "stream_seller_weekly_usage",
+        "stream_usage_drop_alerts",
+        "usage_retention_cohorts",
         "validate_inputs",
     ],
 )

@@ -121,6 +121,57 @@ def test_call_gaps(spark, team):
     assert set(rows[3, Q2]) == {None}
 
 
+def test_changes_on_the_previous_quarter_and_the_rates_trend(spark, sources):
+    # With 39 days left, the flat forecasts are 500 + 390 and 500 + 312.
+    owned = {"owner_id": 1, **ANNS}
+    rates = {"t7d": 10, "t7d_prev": 8, "t28d": 8, "t28d_prev": 10}
+    calls = {"own_call": 900, "directs": 880, "weighted": 850}
+    current = {"quarter_end": date(2026, 7, 31)}
+    source = sources(
+        sellers=TEAM,
+        submissions=[{"grain": "seller", "user_id": 1, "email": ANN, **calls, **current}],
+        model_forecasts=[{"forecast": 800, **current, **ANNS}],
+        usage_quarterly=[
+            {"quarter_start": date(2026, 2, 1), "actuals": 1000, **owned},
+            {"quarter_start": date(2026, 5, 1), "actuals": 500, **rates, **owned},
+        ],
+    )
+    rows = forecast_reports.forecast_variance(spark, source).collect()
+    found = {row.user_id: row for row in rows if row.fq == Q2 and row.account_id is None}
+    ann, lead = found[1], found[3]
+    assert {name[6:]: ann[name] for name in ann.asDict() if name.startswith("delta_")} == {
+        "own_call": -100,
+        "best": -90.5,
+        "worst": -129.5,
+        "flat_t7d": -110,
+        "flat_t28d": -188,
+        "weighted": -150,
+        "model": -200,
+        "directs": -120,
+    }
+    assert (ann.call_minus_directs, ann.own_call_growth, ann.directs_growth) == (20, -0.1, -0.12)
+    assert (ann.t7d_change, ann.t28d_change, ann.t7d_growth, ann.t28d_growth) == (2, -2, 0.25, -0.2)
+    assert (lead.delta_own_call, lead.call_minus_directs, lead.own_call_growth) == (None, None, 0)
+
+
+def test_a_parents_bottom_up_forecast_adds_its_four_parts(spark, sources):
+    parts = {"organic_baseline": 1000, "model_out_of_plan": 200, "plan_adjustment": -30}
+    call = {"grain": "account", "quarter_end": date(2026, 7, 31), "directs": 9999}
+    source = sources(
+        sellers=TEAM,
+        accounts=numbered("account_id", *({"parent_account": "P", **own} for own in (ANNS, BOBS))),
+        quotas=[{"grain": "account", "fiscal_year": 2027, "quarter_label": Q3, "target": 5}],
+        submissions=[
+            *[{"open_in_plan": 4, **parts, **call}] * 2,
+            {"account_id": 2, "open_in_plan": 50, **call},
+            {"snapshot_date": date(2026, 6, 1), **parts, **call},
+        ],
+    )
+    rows = forecast_reports.parent_account_plans(spark, source)
+    expected = {(1, Q2): 2348, (2, Q2): 50, (3, Q2): 2398, (1, Q3): None, (3, Q3): None}
+    assert column(rows, "directs", by=("user_id", "fq")) == expected
+
+
 def test_the_sweep_scales_the_baseline_and_the_deals(spark, team):
     key = "user_id", "fq", "growth_pct", "confidence_pct", "adjustment"
     rows = forecast_reports.scenario_sweep(spark, team)

@@ -25,6 +25,15 @@ def test_each_source_and_grain_has_its_own_cutoff(spark, sources):
     assert reference_data.data_cutoffs(spark, source).collect() == [expected]
 
 
+def test_the_calendar_counts_each_day_with_usage_once_in_any_scope(spark, sources):
+    days = [{}, {}, {"account_id": 2}, {"usage_date": date(2026, 6, 1), "region_1": "EAST"}]
+    days += [{"usage_date": date(2026, 2, 28)}, {"usage_date": date(2024, 6, 1)}]
+    rows = reference_data.fiscal_calendar(spark, sources(usage_daily=days))
+    months = column(rows, ("days_with_usage", "days_in_month"), by="month_start")
+    used = {month: counts for month, counts in months.items() if counts[0]}
+    assert len(months) == 24 and used == {date(2026, 6, 1): (2, 30), date(2026, 2, 1): (1, 28)}
+
+
 def test_a_viewer_sees_those_whose_chain_names_them_exactly(spark, sources):
     others = [{"user_id": 4, "chain": f"jo{ANN}, {BOB} ,{BOB}"}, {"user_id": 5, "email": BOB}]
     lines = reference_data.reporting_lines(spark, sources(sellers=TEAM + others)).collect()

@@ -37,17 +37,27 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the least id, once."""
+    """Keep one row of each group of near duplicates: that with the least id, once.
+
+    Long texts are fingerprinted whole. Null, empty and blank texts are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold an item of ``benchmark``, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows stay or go together. An item of a few short words
+    drops nothing, because it occurs by chance.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and count ``n_chars`` anew. A null text stays null."""
+    """Replace personal data by markers and count ``n_chars`` anew.
+
+    A null text stays null, a long one is searched whole, and repeated rows are repeated.
+    """
     tagger = pii.fit_tagger(pii_examples.starter_table(spark))
     redacted = pii.redact(docs, tagger, keep=docs.columns)
     counted = redacted.withColumn("n_chars", F.length("text").cast("long"))
@@ -55,7 +65,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``round_trips``. A null text has no ids."""
+    """Add ``token_ids``, ``n_tokens`` and ``round_trips``, in place of any columns so named.
+
+    A null or empty text has no ids, a long one is encoded whole, and repeated rows are repeated.
+    """
     return pieces.encode(docs, pieces.PieceModel.load(), keep=docs.columns)
 
 

@@ -42,14 +42,20 @@ _MAX_FILTER_BYTES = 2**25
 class OverlapSettings:
     """What counts as a leak. Lengths are in words and placeholders."""
 
+    # A shorter item is one window.
     window: int = 8
-    # A shorter item is one window. Below this it would match by chance, and is ignored.
-    shortest_item: int = 5
+    # An item of fewer words is only matched word for word. Unless it has so many letters and digits
+    # it may well occur by chance, so its matches are counted apart and are no leak.
+    short_item_words: int = 5
+    telling_characters: int = 24
     # A template window needs so many literal words, or any row of numbers would match it.
     min_literals: int = 3
     # A document leaks an item if it covers so much of it, or else this share of it.
     min_covered: int = 13
     min_coverage: float = 0.8
+    # For a template, the share is enough only with so many slots. A brief question with its one
+    # value changed is another question.
+    min_slots: int = 2
     # The share of an alignment's slots that must be consistent. Equal numbers may be chance.
     min_consistency: float = 0.75
 
@@ -59,14 +65,16 @@ def _item_windows(items: DataFrame, settings: OverlapSettings) -> DataFrame:
 
     def work(batches: Batches) -> Iterator[Columns]:
         for texts, keys in text_slices(batches):
+            characters = np.array([sum(map(str.isalnum, text)) for text in texts.strings()])
             for reading in readings(texts):
                 lengths = np.diff(reading.bounds)
                 widths = np.repeat(np.minimum(lengths, settings.window), lengths)
-                for width in np.unique(widths[widths >= settings.shortest_item]).tolist():
+                for width in np.unique(widths).tolist():
                     starts, owners = reading.whole(np.flatnonzero(widths == width), width)
                     at, bounds = reading.slots(starts, width)
                     first = np.repeat(reading.bounds[owners], np.diff(bounds))
                     values = reading.values[at].view(np.int64)
+                    first_word = reading.word_bounds[reading.bounds[owners]]
                     yield (
                         *(key.take(owners) for key in keys),
                         reading.keys(width)[starts].view(np.int64),
@@ -75,17 +83,25 @@ def _item_windows(items: DataFrame, settings: OverlapSettings) -> DataFrame:
                         starts - reading.bounds[owners],
                         np.full(len(starts), width),
                         lengths[owners],
+                        characters[owners],
+                        reading.word_bounds[starts] - first_word,
+                        reading.word_bounds[starts + width] - first_word - 1,
                         lists(structs(at=at - first, kind=reading.kinds[at], value=values), bounds),
                     )
 
     schema = (
         f"item_id {items.schema['doc_id'].dataType.simpleString()}, item_hash long, key long,"
         " item_wording long, is_template boolean, item_start long, width long, length long,"
+        " characters long, first_word long, last_word long,"
         " slots array<struct<at: long, kind: byte, value: long>>"
     )
     distinct = items.distinct().select(utf8("text"), "doc_id", "text_hash")
     windows = map_batches(distinct, work, schema)
-    return windows.where(F.col("width") - F.size("slots") >= settings.min_literals)
+    is_short = F.col("length") < settings.short_item_words
+    has_literals = F.col("width") - F.size("slots") >= settings.min_literals
+    is_chance = is_short & (F.col("characters") < settings.telling_characters)
+    usable = windows.where(~F.col("is_template") | (has_literals & ~is_short))
+    return usable.withColumn("is_chance", is_chance).drop("characters")
 
 
 def _filter_cells(keys: np.ndarray, size: int, probe: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +124,9 @@ def _bloom_filter(hashes: DataFrame, count: int) -> np.ndarray:
     return sum_arrays(hashes, add_to, (size,), np.uint8, np.bitwise_or)
 
 
-def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+def _document_windows(
+    docs: DataFrame, item_windows: DataFrame, settings: OverlapSettings
+) -> DataFrame:
     """The documents' windows that may be an item's.
 
     Their ``wording`` is 0 if no item has it. Each slot's entry in ``fillers`` is the position at
@@ -129,6 +147,10 @@ def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
                     keys = reading.keys(width)
                     likely = np.flatnonzero(passes(keys, 1))
                     starts, owners = reading.whole(likely[passes(keys[likely], 0)], width)
+                    if width < min(settings.short_item_words, settings.window):
+                        # Such a window is a whole item, so one sighting per document says it all.
+                        once = np.unique(combine(keys[starts], owners), return_index=True)[1]
+                        starts, owners = starts[once], owners[once]
                     wordings = reading.wordings(starts, width)
                     at, bounds = reading.slots(starts, width)
                     origins = np.repeat(reading.bounds[owners], np.diff(bounds))
@@ -189,30 +211,47 @@ def _consistency(bindings: Column) -> Column:
 
 
 def _leaks(excerpts: DataFrame, items: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """The ``coverage`` of each item that an ``excerpt`` leaks, and if ``reparameterised``."""
+    """Each item that an ``excerpt`` holds: its ``coverage``, ``reparameterised`` and ``is_chance``.
+
+    A name beside a copy can merge into its first or last slot, which then looks changed. So a
+    window is changed only if the literal reading doesn't find all its words.
+    """
 
     def bind(slot: Column, filler: Column) -> Column:
         return slot.withField("filler", filler)
 
-    pair = ["excerpt", "item_id", "item_hash", "is_template", "length"]
+    pair = ["excerpt", "item_id", "item_hash", "is_template", "length", "is_chance"]
     covered = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    is_changed = F.col("wording") != F.col("item_wording")
     alignments = (
         skewed_join(excerpts, items, "key", ["excerpt", "start"])
         .groupBy(*pair, F.col("start") - F.col("item_start"))
         .agg(
             _union(covered).alias("covered"),
             _union(F.zip_with("slots", "fillers", bind)).alias("bindings"),
-            F.bool_or(F.col("wording") != F.col("item_wording")).alias("changed"),
+            _union(F.when(is_changed, F.sequence("first_word", "last_word"))).alias("changed"),
         )
         .where(_consistency(F.col("bindings")) >= settings.min_consistency)
     )
-    coverage = F.col("covered") / F.col("length")
+    coverage, is_literal = F.size("covered") / F.col("length"), ~F.col("is_template")
+    is_found = (F.size("covered") >= settings.min_covered) | (
+        (coverage >= settings.min_coverage) & (is_literal | (F.size("slots") >= settings.min_slots))
+    )
+    unions = {"covered": "covered", "changed": "changed", "slots": "bindings.at"}
+    changed, copied = (
+        _union(F.when(chosen, F.col(words)))
+        for chosen, words in ((is_found, "changed"), (is_literal, "covered"))
+    )
     return (
         alignments.groupBy(*pair)
-        .agg(F.size(_union("covered")).alias("covered"), F.bool_or("changed").alias("changed"))
-        .where((F.col("covered") >= settings.min_covered) | (coverage >= settings.min_coverage))
+        .agg(*(_union(arrays).alias(name) for name, arrays in unions.items()))
         .groupBy("excerpt", "item_id")
-        .agg(F.max(coverage).alias("coverage"), F.bool_or("changed").alias("reparameterised"))
+        .agg(
+            F.max(F.when(is_found, coverage)).alias("coverage"),
+            (F.size(F.array_except(changed, copied)) > 0).alias("reparameterised"),
+            F.bool_and(F.when(is_found, F.col("is_chance"))).alias("is_chance"),
+        )
+        .where(F.col("coverage").isNotNull())
     )
 
 
@@ -226,7 +265,7 @@ def _per_document(
 
     def build() -> DataFrame:
         items = materialize(_item_windows(identified(benchmark, "item_id", "text"), settings))
-        windows = materialize(_excerpts(_document_windows(docs, items), items))
+        windows = materialize(_excerpts(_document_windows(docs, items, settings), items))
         # The join multiplies these few rows, so they must not be merged into one task beforehand.
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         excerpts = windows.drop("doc_id", "text_hash").distinct().repartition(tasks, "excerpt")
@@ -238,10 +277,18 @@ def _per_document(
 
 
 def _verdicts(leaks: DataFrame) -> DataFrame:
-    """Per excerpt, ``n_items`` and the details of the ``best`` covered one."""
-    details = F.struct("item_id", "coverage", "reparameterised")
-    best = F.min_by(details, F.struct(-F.col("coverage"), "reparameterised", "item_id"))
-    return leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), best.alias("best"))
+    """Per excerpt: ``n_items``, the details of the ``best`` covered one, and ``n_short_items``."""
+    details, is_leak = F.struct("item_id", "coverage", "reparameterised"), ~F.col("is_chance")
+    rank = F.when(is_leak, F.struct(-F.col("coverage"), "reparameterised", "item_id"))
+    return leaks.groupBy("excerpt").agg(
+        F.count_if(is_leak).alias("n_items"),
+        F.min_by(details, rank).alias("best"),
+        F.count_if("is_chance").alias("n_short_items"),
+    )
+
+
+def _certain(leaks: DataFrame) -> DataFrame:
+    return leaks.where(~F.col("is_chance")).drop("is_chance")
 
 
 def find_leaks(
@@ -260,7 +307,7 @@ def find_leaks(
     rows.
     """
     keyed = identified(docs, id_col, text_col)
-    return _per_document(keyed, benchmark, settings, lambda leaks: leaks)
+    return _per_document(keyed, benchmark, settings, _certain)
 
 
 def contamination(
@@ -274,21 +321,23 @@ def contamination(
 
     ``item_id``, ``coverage`` and ``reparameterised`` describe the best-covered item. A tie goes to
     one with unchanged values, and then to the least id. For a clean document they are null, 0 and
-    false. Documents are never paired with items, however many of each share a template.
+    false. ``n_short_items`` counts the items found that are too short to prove a leak. Documents
+    are never paired with items, however many of each share a template.
     """
     key = F.struct("doc_id", "text_hash").alias("key")
     keyed = identified(docs, id_col, text_col)
-    found = _per_document(keyed, benchmark, settings, _verdicts).select(key, "n_items", "best")
+    found = _per_document(keyed, benchmark, settings, _verdicts)
     return (
         keyed.select(key)
-        .join(found, "key", "left")
+        .join(found.select(key, "n_items", "best", "n_short_items"), "key", "left")
         .select(
             "key.doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
+            F.col("best").isNotNull().alias("contaminated"),
             F.coalesce("n_items", F.lit(0)).alias("n_items"),
             "best.item_id",
             F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
             F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
+            F.coalesce("n_short_items", F.lit(0)).alias("n_short_items"),
         )
     )
 
@@ -301,5 +350,9 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
-    leaking = _per_document(identified(docs, id_col, text_col), benchmark, settings, _verdicts)
-    return without(docs, leaking, id_col, text_col)
+
+    def leaking(leaks: DataFrame) -> DataFrame:
+        return _certain(leaks).select("excerpt").distinct()
+
+    found = _per_document(identified(docs, id_col, text_col), benchmark, settings, leaking)
+    return without(docs, found, id_col, text_col)

@@ -45,6 +45,18 @@ SENTENCE_OPENERS = """
     where which while who why with you
 """.split()
 
+# The code points of the scripts that put no spaces between words: Thai, Lao, Tibetan and Myanmar,
+# Khmer, kana and the Chinese characters. Then those of their full-width punctuation.
+UNSPACED_SCRIPTS = [
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+]
+WIDE_PUNCTUATION = [(0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF5B, 0xFF65)]
+
 
 class Slot(IntEnum):
     """What a placeholder stands for. A literal word has none."""
@@ -63,6 +75,8 @@ class Reading:
     values: np.ndarray
     bounds: np.ndarray
     has_placeholders: bool
+    # Where each symbol starts among the words, and where the last one ends.
+    word_bounds: np.ndarray
 
     @cached_property
     def _symbols(self) -> np.ndarray:
@@ -90,14 +104,33 @@ class Reading:
         return positions[ranges(firsts, counts)], bounds_of(counts)
 
 
+def _wide_characters(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and code point of each character of three or four bytes."""
+    starts = np.flatnonzero(texts.data >= 0xE0)
+    first, second, third, fourth = (texts.data[starts + n].astype(np.int32) for n in range(4))
+    codes, is_long = (first & 15) << 12 | (second & 63) << 6 | third & 63, first >= 0xF0
+    return starts, starts + 3 + is_long, np.where(is_long, codes << 6 | fourth & 63, codes)
+
+
+def _in_blocks(codes: np.ndarray, blocks: list[tuple[int, int]]) -> np.ndarray:
+    return np.searchsorted((np.array(blocks) + [0, 1]).ravel(), codes, "right") % 2 == 1
+
+
 def _words_and_numbers(texts: Texts) -> Tokens:
-    """Runs of letters, and numbers such as 7, 1,200.5, 3/4, 9:30 and 2nd."""
+    """Runs of letters, and numbers such as 7, 1,200.5, 3/4, 9:30 and 2nd.
+
+    In a script without spaces, each character counts as a word.
+    """
     digits, letters = texts.among(string.digits), texts.letters()
+    starts, ends, codes = _wide_characters(texts)
+    letters[starts[_in_blocks(codes, WIDE_PUNCTUATION), None] + np.arange(3)] = False
     numeric = digits | (texts.among(".,/:") & np.roll(digits, 1) & np.roll(digits, -1))
     after = np.flatnonzero(digits[:-3] & letters[1:-2] & letters[2:-1] & ~letters[3:]) + 1
     endings = after[_among(Spans(texts.raw.lower(), after, after + 2).values(), ORDINAL_ENDINGS)]
     numeric[endings] = numeric[endings + 1] = True
-    return texts.tokens(letters | numeric, numeric != np.roll(numeric, 1))
+    cuts, is_word = numeric != np.roll(numeric, 1), _in_blocks(codes, UNSPACED_SCRIPTS)
+    cuts[starts[is_word]] = cuts[ends[is_word]] = True
+    return texts.tokens(letters | numeric, cuts)
 
 
 def _among(words: pa.Array, wanted: list[str]) -> np.ndarray:
@@ -137,9 +170,10 @@ def readings(texts: Texts) -> tuple[Reading, Reading]:
     alike = np.flatnonzero(follows & (kinds != Slot.NONE) & (kinds == np.roll(kinds, 1)))
     gaps = tokens.ends[alike - 1]
     is_joined = (tokens.starts[alike] == gaps + 1) & np.isin(texts.data[gaps], list(b" -"))
-    heads = np.delete(np.arange(len(tokens) + 1), alike[is_joined])
+    words = np.arange(len(tokens) + 1)
+    heads = np.delete(words, alike[is_joined])
     merged = group_sums(combine(values), heads)
     return (
-        Reading(np.zeros_like(kinds), values, tokens.bounds, False),
-        Reading(kinds[heads[:-1]], merged, np.searchsorted(heads, tokens.bounds), True),
+        Reading(np.zeros_like(kinds), values, tokens.bounds, False, words),
+        Reading(kinds[heads[:-1]], merged, np.searchsorted(heads, tokens.bounds), True, heads),
     )

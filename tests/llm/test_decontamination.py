@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from random import Random
+
 import pytest
 
 from quartercast.llm import decontamination, queries
@@ -50,6 +53,7 @@ def test_what_counts_as_a_leak(spark):
         18: (ITEMS[4][1], (4, 1.0, False)),
         19: ("1, 2, 3, 4, 5, 6, 7, 8, 9, 10 the end", None),
         20: (prose(7, 20), (None, 1.0, False)),
+        21: (f"Question {ITEMS[0][1][:-1]} Answer", (1, 1.0, False)),
     }
     docs = documents(spark, [planted(doc_id, text) for doc_id, (text, _) in passages.items()])
     found = decontamination.find_leaks(docs, benchmark(spark)).collect()
@@ -57,11 +61,67 @@ def test_what_counts_as_a_leak(spark):
     assert sorted((row.doc_id, *row[2:]) for row in found) == expected
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    apples = "小明有{}个苹果，他又买了{}个，现在他一共有多少个𠮷苹果？"
+    texts = [apples.format(5, 3), "Define photosynthetic carbon fixation.", "Yes indeed"]
+    texts += ["ดาวอังคาร", "What is the capital of France?"]
+    items = benchmark(spark, list(enumerate(texts)))
+    cases = {
+        f"今天的题目是{texts[0]}请回答": (True, 0, False, 0),
+        apples.format(12, 40).replace("，", "、"): (True, 0, True, 0),
+        "define PHOTOSYNTHETIC carbon fixation": (True, 1, False, 0),
+        "yes, indeed! " * 500: (False, None, False, 1),
+        f"ใช่{texts[3]}ครับ yes indeed": (True, 3, False, 1),
+        "what is the capital of Deutsche Bank": (False, None, False, 0),
+        "what is the capital of france": (True, 4, False, 0),
+        "小明有很多苹果": (False, None, False, 0),
+    }
+    docs = documents(spark, [planted(*case) for case in enumerate(cases)])
+    found = sorted(decontamination.contamination(docs, items).collect())
+    assert [(row.contaminated, row.item_id, *row[-2:]) for row in found] == list(cases.values())
+    kept = decontamination.drop_contaminated(docs, items).collect()
+    assert sorted(row.doc_id for row in kept) == [3, 5, 7]
+
+
+def test_a_plain_template_matcher_agrees_on_random_values(spark):
+    random = Random(6)
+    pools = {"name": ["Ada", "Bo", "Cy", "Di", "Ed"], "number": ["7", "8.5", "1,200", "3/4"]}
+    pools["unit"] = ["kg", "miles", "hours", "cups"]
+    slots = [(kind, number) for kind in pools for number in (0, 1)] * 2
+
+    def filled(seed, is_consistent=True):
+        """A template's two uses of each value agree, or else all differ."""
+        values = {kind: random.sample(pool, 4) for kind, pool in pools.items()}
+        shifts = [0] * 6 + [0 if is_consistent else 2] * 6
+        chosen = (values[kind][number + shift] for (kind, number), shift in zip(slots, shifts))
+        return " ".join(f"x{prose(20 * seed + n, 1)} xx {value}" for n, value in enumerate(chosen))
+
+    def pattern(item):
+        """The item with consistent values of any kind, or thirteen of its own words in a row."""
+        words = item.split()
+        runs = [re.escape(" ".join(words[at : at + 13])) for at in range(len(words) - 12)]
+        words[2::3] = [r"(\S+)"] * 6 + [rf"\{group}" for group in range(1, 7)]
+        return "|".join([" ".join(words) + " ", *runs])
+
+    items = [(seed, filled(seed)) for seed in range(8)]
+    passages = [filled(n % 10, n % 3 > 0) for n in range(60)] + [text for _, text in items]
+    rows = [planted(*passage) for passage in enumerate(passages)]
+    expected = [
+        (doc_id, item_id, item not in text)
+        for doc_id, text in rows
+        for item_id, item in items
+        if re.search(pattern(item), text)
+    ]
+    found = decontamination.find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
+    assert sorted((row.doc_id, row.item_id, row.reparameterised) for row in found) == expected
+    assert 40 <= len(expected) < 45
+
+
 def test_ordinals_fractions_and_times_are_numbers(spark):
     race = "At {} the {} runner drinks {} cups and passes the {} runner. Who wins by {} then?"
     items = benchmark(spark, [(1, race.format(9, "2nd", 3, "1st", 11))])
     docs = documents(spark, [planted(1, race.format("8:45", "14th", "3/4", "3RD", "10:30"))])
-    assert decontamination.contamination(docs, items).collect() == [(1, True, 1, 1, 1.0, True)]
+    assert decontamination.contamination(docs, items).collect() == [(1, True, 1, 1, 1.0, True, 0)]
 
 
 def test_a_template_that_many_documents_and_items_share_is_aligned_once(spark, monkeypatch):
@@ -77,8 +137,8 @@ def test_a_template_that_many_documents_and_items_share_is_aligned_once(spark, m
     items = benchmark(spark, [(number, question(number)) for number in range(100, 130)])
     rows = [(n, f"Al Bo {prose(n, n % 9)} {question(n)}") for n in [120, *range(200, 400)]]
     found = decontamination.contamination(documents(spark, rows), items).collect()
-    changed = [(number, True, 30, 100, 1.0, True) for number in range(200, 400)]
-    assert sorted(found) == [(120, True, 30, 120, 1.0, False), *changed] and aligned == [2]
+    changed = [(number, True, 30, 100, 1.0, True, 0) for number in range(200, 400)]
+    assert sorted(found) == [(120, True, 30, 120, 1.0, False, 0), *changed] and aligned == [2]
 
 
 def test_odd_rows_keep_their_own_verdicts(spark):
@@ -93,7 +153,7 @@ def test_odd_rows_keep_their_own_verdicts(spark):
 def test_empty_tables(spark):
     assert decontamination.contamination(documents(spark, []), benchmark(spark)).collect() == []
     clean = decontamination.contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
-    assert clean.collect() == [(1, False, 0, None, 0.0, False)]
+    assert clean.collect() == [(1, False, 0, None, 0.0, False, 0)]
 
 
 def test_the_sample_agrees_with_a_plain_search(spark, data_dir):
@@ -103,3 +163,4 @@ def test_the_sample_agrees_with_a_plain_search(spark, data_dir):
     copied = {doc.doc_id for doc in docs if any(item in doc.text for item in items)}
     found = queries.benchmark_contamination(spark, source).where("contaminated").collect()
     assert copied and {row.doc_id for row in found} == copied
+    assert not any(row.reparameterised for row in found)

@@ -146,6 +146,7 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and the blocks
     are joined by line feeds in page order. A line break ends a block, and a block at exactly even
     odds is dropped. A null or empty page gives an empty text, and repeated rows are repeated.
+    An empty table gives no rows, and a kept column that is named like a result is replaced.
     """
 
     def work(markups: Texts) -> Columns:

@@ -12,15 +12,17 @@ import numpy as np
 
 from quartercast.llm.arrays import bounds_of
 
-# Elements that run within a block, that have no end tag, and whose content no reader sees as text.
-_INLINE = frozenset(
-    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q
-    rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+# Elements that end a block of text, that have no end tag, and whose content no reader sees as text.
+# Any other element runs within its block, as it does in a browser.
+_BLOCKS = frozenset(
+    """address article aside blockquote br caption center dd details dialog dir div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
+    pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    """annotation annotation-xml audio button canvas datalist iframe noscript object script select
+    style svg template textarea title video""".split()
 )
 _CONTROLS = frozenset(["button", "input", "select", "textarea"])
 _SCAFFOLD = frozenset(["html", "head", "body"])
@@ -76,25 +78,63 @@ _BOILERPLATE_NAMES = re.compile(
     r"|recommend|related|repl(y|ies)|respon(d|ses?\b)|search|shar(e|ing)|sidebar|signup|social"
     r"|sponsor|subscri|teaser|toolbar|topbar|widget)"
 )
-# The rest of a name such as "has-sidebar" says what an element holds or lacks, not what it is.
-_MODIFIER = re.compile(r"\b(has|no|with|without) .*")
+# The rest of a name such as "has-sidebar" or "category-legal" says what an element holds, lacks or
+# is about, and not what it is.
+_MODIFIER = re.compile(r"\b(has|no|with|without) .*|^(category|tag|topic) .*")
+# Words that go with those above in the names of a site's parts. Beside any other word, as in
+# "social-impact", they more likely name a subject. So do the usual titles of a paper's sections.
+_PART_WORDS = frozenset(
+    """area articles bar block body bottom box buttons card container content form global inner item
+    items left links list main media page panel posts primary reader right secondary section site
+    slot stories thread title unit user wrap wrapper""".split()
+)
+_SECTION_TITLES = frozenset("consent discussion legal recommendations search".split())
 # Wording that is typical of notices, adverts and comment threads.
 _BOILERPLATE_WORDING = re.compile(
     r"©|\b(rights reserved|cookies?|privacy|subscribe|newsletter|advertisement|sponsored|sign up"
     r"|log in|reply|comments?|says:|wrote:|share this|read more)"
 )
-_LONGEST_NOTICE = 300
+# Such wording is a cue of one kind in a block of up to so many characters, and of another beyond.
+_NOTICE_LENGTH = 300
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The standard parser raises on a number of thousands of digits. No character has more than seven.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+
+
+def _spaced(name: str) -> str:
+    return re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d_]+", " ", name).lower()
 
 
 @lru_cache(4096)
 def _naming(names: str) -> int:
     """Bit 0 if an element's names suggest the article, and bit 1 if they suggest boilerplate."""
-    spaced = (re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d_]+", " ", name).lower() for name in names.split())
-    words = " ".join(_MODIFIER.sub("", name) for name in spaced)
+    words = " ".join(_MODIFIER.sub("", _spaced(name)) for name in names.split())
     return bool(_CONTENT_NAMES.search(words)) + 2 * bool(_BOILERPLATE_NAMES.search(words))
 
 
+@lru_cache(4096)
+def _is_subject(name: str) -> bool:
+    """Whether a name has a word for boilerplate only as part of a phrase about something else."""
+    cues = [bool(_BOILERPLATE_NAMES.search(w)) for w in set(_spaced(name).split()) - _PART_WORDS]
+    return any(cues) and not all(cues)
+
+
+def _names(tag: str, values: dict[str, str]) -> str:
+    """The names that say what an element is for, without those that say what it is about.
+
+    Headings and sections get their ids from their titles, and articles their classes from topics.
+    """
+    names = {name: values[name] for name in _NAMING_ATTRIBUTES if name in values}
+    if anchor := names.get("id"):
+        is_titled = tag == "section" and (anchor.lower() in _SECTION_TITLES or _is_subject(anchor))
+        if tag in _HEADINGS or is_titled:
+            del names["id"]
+    listed = " ".join([*names.values(), tag] if "-" in tag else names.values())
+    if tag in ("article", "main"):
+        return " ".join(name for name in listed.split() if not _is_subject(name))
+    return listed
+
+
 class Page(HTMLParser):
     """One page's nodes in document order. End tags may be missing or stray, as in a browser."""
 
@@ -110,7 +150,7 @@ class Page(HTMLParser):
         self._linked = self._link_depth = 0
         self._unseen: list[str] = []
         # The standard parser raises on marked sections that it doesn't know; browsers skip them.
-        self.feed(markup.replace("<![", "<!-["))
+        self.feed(_OVERLONG_REFERENCE.sub("\ufffd", markup.replace("<![", "<!-[")))
         self.close()
         self._end_block()
 
@@ -120,8 +160,9 @@ class Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
-            wording = len(text) <= _LONGEST_NOTICE and _BOILERPLATE_WORDING.search(text.lower())
-            node = self._add(_TEXT, 2 * bool(wording), len(text), min(self._linked, len(text)))
+            has_wording = _BOILERPLATE_WORDING.search(text.lower())
+            cue = 2 + (len(text) > _NOTICE_LENGTH) if has_wording else 0
+            node = self._add(_TEXT, cue, len(text), min(self._linked, len(text)))
             self.blocks[node] = text
         self._pending, self._linked = [], 0
 
@@ -142,14 +183,14 @@ class Page(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         self.nodes[self._open[-1][1]][-1] += tag in _CONTROLS
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        naming = _naming(" ".join(values[name] for name in _NAMING_ATTRIBUTES if name in values))
+        naming = _naming(_names(tag, values))
         if tag in _SCAFFOLD:
             self._end_block()
         elif (tag in _UNSEEN or is_hidden) and tag not in _VOID:
             self._unseen = [tag]
         elif tag == "a" and "href" in values:
             self._link_depth = len(self._open)
-        elif tag not in _INLINE or self._stands_apart(tag, naming):
+        elif tag in _BLOCKS or self._stands_apart(tag, naming):
             self._end_block()
             if tag not in _VOID:
                 role = _ROLES.get(_ARIA_TAGS.get(values.get("role"), tag), _OTHER)
@@ -159,7 +200,8 @@ class Page(HTMLParser):
         """Whether an inline element serves as a box, as for an advert outside any running text."""
         if self._open_tags[tag]:
             return True
-        is_box = naming == 2 and self._open[-1][0] not in ("p", "pre", "h1")
+        is_named = naming == 2 or (naming > 0 and "-" in tag)
+        is_box = is_named and self._open[-1][0] not in ("p", "pre", "h1")
         return is_box and not any(map(str.strip, self._pending))
 
     def _open_block(self, tag: str, role: int, naming: int) -> None:
@@ -285,6 +327,29 @@ class Forest:
         is_around_main = (self.subtree_sums(is_main) > is_main) & (2 * size > whole)
         return ((size == whole) | is_around_main) & (self.subtree_sums(self.is_text) > 1)
 
+    def _misnamed(self) -> np.ndarray:
+        """Flags the elements whose names alone would set aside the headline and most of the text.
+
+        Each block counts for the nearest element above it that is named like boilerplate, or else
+        for its page. Such an element is cleared, with all around it, if it has more text than the
+        page has left and as good a headline.
+        """
+        role, nodes, root = self._role, np.arange(len(self.parent)), self.bounds[self.page]
+        is_apart = (role == _ROLES["nav"]) | ((role == _ROLES["header"]) & (self._naming == 2))
+        is_named = (self._naming == 2) & ~self.is_text
+        owner = np.where(is_named | is_apart, nodes, root)
+        for level in self.levels:
+            owner[level] = np.maximum(owner[level], owner[self.parent[level]])
+        size, linked, _ = self._amounts
+        held = np.bincount(owner, size - linked, len(nodes))
+        holder = np.where(self.is_text, role[self.parent], _OTHER)
+        is_first, is_lesser = holder == _ROLES["h1"], holder == _ROLES["h2"]
+        headline = np.zeros(len(nodes))
+        np.maximum.at(headline, owner, is_first + 1.5 * ((is_first | is_lesser) & self._in_title))
+        has_headline = (headline > 0) & (headline >= headline[root])
+        is_article = is_named & has_headline & (held > held[root]) & ~self._within(is_apart)
+        return (self.subtree_sums(self._best(held * is_article)) > 0) & is_named
+
     def features(self) -> tuple[np.ndarray, int]:
         """For each kind of feature the one that each node has, and how many features there are.
 
@@ -294,7 +359,7 @@ class Forest:
         size, linked, controls = map(self.subtree_sums, self._amounts)
         plain = size - linked
         is_frame = self._frames(size)
-        naming = np.where(is_frame, 0, self._naming)
+        naming = np.where(is_frame | self._misnamed(), 0, self._naming)
         role = np.where(is_frame & (self._role == _ROLES["form"]), _OTHER, self._role)
         is_heading = np.isin(role[parent], [_ROLES["h1"], _ROLES["h2"]])
         is_aside = self._within(((naming == 2) & ~is_text) | (role == _ROLES["nav"]))
@@ -331,7 +396,7 @@ class Forest:
         _, kind, alike = np.unique(kin * 4 + build, return_inverse=True, return_counts=True)
         run = np.minimum(alike[kind], 4) - 1
         in_lead = np.isin(lead, [2, 3])
-        cues = np.minimum(self.subtree_sums(is_text & (naming > 0)), 2)
+        cues = np.minimum(self.subtree_sums(is_text & (naming == 2)), 2)
         is_first = np.arange(len(parent)) == parent + 1
         templates = [
             [(role, _N_ROLES), (build, 4), (run, 4), (in_lead, 2)],
@@ -348,7 +413,7 @@ class Forest:
             [(is_text, 2), (region, 5), (plainest, 5)],
             [(role, _N_ROLES), (naming, 4)],
             [(role, _N_ROLES), (is_twin, 2), (in_lead, 2)],
-            [(blocks, 4), (self._naming[self._first_block] > 0, 2), (has_headline, 2)],
+            [(blocks, 4), (self._naming[self._first_block] == 2, 2), (has_headline, 2)],
             [(is_wrapper, 2), (beside_paragraph, 2), (region, 5), (core, 7)],
             [(is_text, 2), (naming, 4), (has_headline, 2)],
             [(is_text, 2), (links, 5), (blocks, 4)],

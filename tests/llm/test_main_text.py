@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from quartercast.llm import main_text, page_examples
+from quartercast.llm import main_text, page_examples, queries
 from quartercast.llm.frames import read_table, small_table
 from quartercast.llm.page_trees import Page
 from tests.llm.support import prose, with_clashes
@@ -44,6 +44,10 @@ LAYOUTS = [
     f'<div role="banner">{prose(5, 8)}</div><div role="main">{BODY}</div>',
     f"<main><article>{BODY}</article><section>{f'<div><p>{prose(3)}</div>' * 2}</section></main>",
     f"<table><tr><td>{LINKS}<tr><td>{LINKS}<td>{BODY}<tr><td>© {prose(5, 18)}</table>",
+    f"<nav>{LINKS}</nav><article>"
+    + BODY.replace("<h2>", '<section id="social-impact"><h2 id="related-work">')
+    + f'</section><section id="related-posts"><h2>More</h2><p>{prose(4, 20)}</p></section>',
+    f'{NOTICE}<div class="masthead"><h1>Site</h1></div><div class="top-news">{BODY}{ADVERT}</div>',
 ]
 
 
@@ -76,6 +80,9 @@ def test_sum_product_agrees_with_enumeration():
         ("<div><button>x</div>a<![what]><p hidden>x<p>b < c", ["a", "b < c"]),
         ("<h2>a</h3>b<svg><title>x</title><path/></svg><svg/>c", ["a", "bc"]),
         ('<p><i class="note ad">a</i> b<div>c <span class="share">d</span> e', ["a b", "c d e"]),
+        ("<p>a <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>y</math> b", ["a x=2 b"]),
+        ("<div><my-term>a</my-term> b <odd>c</odd><meta> d</div>", ["a b c d"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
     ],
 )
 def test_broken_markup_gives_the_blocks_that_a_reader_sees(markup, blocks):
@@ -94,9 +101,17 @@ def test_held_out_generated_pages(model):
     assert sum(len(a & b) for a, b in pairs) > 0.92 * sum(len(a | b) for a, b in pairs)
 
 
-def test_the_sample_pages_give_exactly_their_articles(spark, model, data_dir):
-    pages = read_table(spark, data_dir / "sf0.01", "pages")
-    for row in main_text.extract_main_text(pages, model, keep=["html"]).collect():
+def test_the_sample_pages_give_exactly_their_articles_whatever_these_are_called(
+    spark, model, data_dir
+):
+    source = str(data_dir / "sf0.01")
+    pages = read_table(spark, source, "pages")
+    rows = queries.page_texts(spark, source).join(pages, ["page_id", "url"]).collect()
+    assert len(rows) == pages.count()
+    for name in "top-news", "category-legal", "promo":
+        renamed = [row.html.replace("<article>", f'<article class="{name}">') for row in rows]
+        assert model.extract(renamed) == [row.text for row in rows]
+    for row in rows:
         article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<.*?>", article))
         assert row.text == "\n".join(filter(None, blocks)) and row.n_chars == len(row.text)

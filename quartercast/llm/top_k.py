@@ -9,6 +9,9 @@ PODC 2004).
    all shards, which report every entry that reaches it.
 3. Entries whose upper bound misses the floor go, and the others' missing parts are looked up.
 
+The phases score the candidates less their mean. That moves all of a query's scores by the same
+amount, and keeps a direction that all vectors share from lifting a whole shard above the cutoff.
+
 Queries and candidates meet in tiles of one block of each, so neither side has to fit anywhere.
 """
 
@@ -23,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartercast.functions.money import or_zero
 from quartercast.llm.arrays import pack
 from quartercast.llm.frames import column
 from quartercast.session import ship_package
@@ -59,14 +63,15 @@ def quantized(vector: Column, scale: int) -> Column:
 class _Tile:
     """One shard of a block of queries and of a block of candidates, the latter in order of id."""
 
-    def __init__(self, queries: pa.Table, candidates: pa.Table) -> None:
+    def __init__(self, queries: pa.Table, candidates: pa.Table, centre: np.ndarray) -> None:
         candidates = candidates.sort_by("vec_id")
         self.queries = queries
         self.query_ids, self.ids = queries["query_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        self._left, self._right = (
+        self._left, parts = (
             side["part"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
             for side in (queries, candidates)
         )
+        self._right = parts - centre
 
     def _score_lists(self) -> Iterator[tuple[slice, np.ndarray]]:
         """All partial scores, a few queries at a time. Doubles serve only where exact."""
@@ -113,7 +118,7 @@ class _Shards:
         (n_queries, *query_sizes), (n_candidates, *sizes) = _measure(queries), _measure(candidates)
         self.count = settings.shards
         width = max(1, math.ceil(max(query_sizes[0], sizes[0]) / self.count))
-        if width * self.count * query_sizes[1] * sizes[1] >= 2**62:
+        if width * self.count * query_sizes[1] * sizes[1] >= 2**61:
             raise ValueError("the components are so large that a score may not fit in 64 bits")
         self.blocks = max(1, math.ceil(n_candidates / settings.candidates_per_block))
         self._query_blocks = max(1, math.ceil(n_queries / settings.queries_per_block))
@@ -122,6 +127,12 @@ class _Shards:
         parts = F.posexplode(F.array(*slices)).alias("shard", "part")
         self.queries = queries.select(F.col("vec_id").alias("query_id"), parts)
         self._candidates = candidates.select("vec_id", parts, self._block().alias("block"))
+        means = candidates.select(F.posexplode(padded)).groupBy("pos").agg(F.avg("col")).collect()
+        centre = [round(mean) for _, mean in sorted(means)] + [0] * width * self.count
+        self._centre = np.array(centre[: width * self.count], np.int64).reshape(self.count, width)
+        products = F.zip_with("vector", F.lit(self._centre.ravel()), lambda x, y: or_zero(x * y))
+        shift = F.aggregate(products, F.lit(0).cast("long"), lambda total, more: total + more)
+        self.shifts = queries.select(F.col("vec_id").alias("query_id"), shift.alias("shift"))
 
     def _block(self) -> Column:
         return _dealt("vec_id", self.blocks)
@@ -131,21 +142,24 @@ class _Shards:
         return self._ask(queries.withColumn("block", _each(self.blocks)), answer)
 
     def _ask(self, requests: DataFrame, answer: Callable[[_Tile], Entries]) -> DataFrame:
-        def work(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            found = [_ENTRY.empty_table()]
+        centre = self._centre
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(list(batches))
+            queries, candidates = (rows.filter(rows[id_].is_valid()) for id_ in _ENTRY.names[:2])
             if len(queries) and len(candidates):
-                tile, shard = _Tile(queries, candidates), queries["shard"][0].as_py()
-                for rows, columns, scores in answer(tile):
-                    ids = tile.query_ids[rows], tile.ids[columns]
-                    found.append(pa.table([*ids, np.full(len(rows), shard), scores], _ENTRY))
-            return pa.concat_tables(found)
+                shard = queries["shard"][0].as_py()
+                tile = _Tile(queries, candidates, centre[shard])
+                for asking, found, scores in answer(tile):
+                    ids = tile.query_ids[asking], tile.ids[found]
+                    yield pa.record_batch([*ids, np.full(len(scores), shard), scores], _ENTRY)
 
         tasks = min(self._query_blocks * self.blocks * self.count, _MOST_TASKS)
         requests = requests.withColumn("query_block", _dealt("query_id", self._query_blocks))
         candidates = self._candidates.withColumn("query_block", _each(self._query_blocks))
-        sides = [side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (requests, candidates)]
+        both = requests.unionByName(candidates, allowMissingColumns=True)
         schema = ", ".join(f"{name} long" for name in _ENTRY.names)
-        entries = sides[0].cogroup(sides[1]).applyInArrow(work, schema)
+        entries = both.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(work, schema)
         return entries.where(F.col("query_id") != F.col("vec_id"))
 
     def resolve(self, pairs: DataFrame) -> DataFrame:
@@ -241,6 +255,8 @@ def search(
         upper_bound = F.col("partial") + (shards.count - F.size("seen")) * most
         hopeful = _summed(sufficient).join(floors, "query_id").where(upper_bound >= F.col("floor"))
         scores = shards.resolve(hopeful.drop("floor", "floor_id"))
-        return best(scores).select("query_id", "rank", "vec_id", "score")
+        score = (F.col("score") + F.col("shift")).alias("score")
+        shifted = best(scores).join(shards.shifts, "query_id")
+        return shifted.select("query_id", "rank", "vec_id", score)
 
     return settled(build)

@@ -6,14 +6,12 @@ import math
 from operator import mul
 from random import Random
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from quartercast import statements
 from quartercast.llm import queries, top_k
 from quartercast.llm.frames import small_table
-from tests.llm.support import with_clashes
+from tests.llm.support import stated_rows, with_clashes
 
 
 def table(spark, rows):
@@ -29,10 +27,21 @@ def brute_force(asking, candidates, k):
 
 def test_the_sample_matches_its_statement(spark, data_dir):
     source = data_dir / "sf0.01"
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(source / "embeddings.parquet")).to_view("embeddings")
-        expected = connection.sql(statements.statement("nearest_embeddings")).fetchall()
-    assert sorted(queries.nearest_embeddings(spark, str(source)).collect()) == sorted(expected)
+    found = queries.nearest_embeddings(spark, str(source)).collect()
+    assert sorted(found) == stated_rows("nearest_embeddings", source)
+
+
+def test_a_direction_that_all_vectors_share_does_not_defeat_the_cutoff(spark, monkeypatch):
+    def counting(entries, summed=top_k._summed):
+        reported.append(entries.count())
+        return summed(entries)
+
+    random, reported = Random(1), []
+    monkeypatch.setattr(top_k, "_summed", counting)
+    rows = [(n, [180, *(round(random.gauss(0, 20)) for _ in range(31))]) for n in range(3000)]
+    found = top_k.search(table(spark, rows[:20]), table(spark, rows), 5)
+    assert sorted(found.collect()) == sorted(brute_force(rows[:20], rows, 5))
+    assert reported[1] < 20 * 3000 / 10
 
 
 @pytest.mark.parametrize("most_tasks", [top_k._MOST_TASKS, 5])

@@ -13,6 +13,8 @@ A long text settles the matter alone. The other evidence decides the short ones.
 
 from __future__ import annotations
 
+import html
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -59,15 +61,18 @@ SUFFIX_LANGUAGES = {
     "uk": "en",
 }
 
+# The labels under which countries register sites, as in example.co.uk and example.com.br.
+REGISTRY_LABELS = "ac co com edu go gob gouv gov ltd me mil ne net nom or org plc sch".split()
+
 _BUCKET_BITS = 16
-_MAX_LANGUAGES = 256
 # Each language gives this share of its mass to all trigrams alike, which bounds what a loan costs.
 _NOISE = 0.1
 # A byte is in three trigrams, so their likelihoods count a third each.
 _OVERLAP = 3
 
 _DECLARATION = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]{2,3})\b"""
-_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+_REFERENCE = re.compile(rb"&#?\w{1,32};")
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -91,13 +96,32 @@ def declared_language(markup: Column) -> Column:
 
 
 def visible_text(markup: Column) -> Column:
-    """A page without its tags, scripts, styles, comments and character references."""
+    """A page without its tags, scripts, styles and comments. The model decodes its references."""
     return F.regexp_replace(markup, _MARKUP, " ")
 
 
+def site_domain(host: Column) -> Column:
+    """The name that a host's owner registered: its last two labels, or three under a registry's."""
+    is_nested = host.rlike(rf"\.({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}\z")
+    return F.when(is_nested, F.substring_index(host, ".", -3)).otherwise(
+        F.substring_index(host, ".", -2)
+    )
+
+
+def _decoded(texts: Texts) -> Texts:
+    """The texts with their character references spelled out."""
+
+    def spelled(reference: re.Match[bytes]) -> bytes:
+        return html.unescape(reference[0].decode()).encode()
+
+    if b"&" not in texts.raw:
+        return texts
+    return Texts(text and _REFERENCE.sub(spelled, text) for text in texts.values)
+
+
 def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the trigram around each letter byte, and each text's bounds among them."""
-    texts = texts.lower()
+    texts = _decoded(texts).lower()
     is_letter = texts.letters()
     folded = (texts.data * is_letter).astype(np.uint32)
     packed = (np.roll(folded, 1) << 16 | folded << 8 | np.roll(folded, -1))[is_letter]
@@ -121,15 +145,21 @@ class TextModel:
 
 
 def fit_text_model(
-    labelled: DataFrame, language_col: str = "lang", text_col: str = "text"
+    labelled: DataFrame,
+    language_col: str = "lang",
+    text_col: str = "text",
+    max_languages: int = 256,
 ) -> TextModel:
-    """Count the trigrams of every row that names a language. Without any, no language is known."""
+    """Count the trigrams of every row that names a language. Without any, no language is known.
+
+    The model is broadcast at 256 KB per language, so more than ``max_languages`` is an error.
+    """
     language = F.lower(F.trim(column(language_col).cast("string"))).alias("language")
     rows = labelled.select(utf8(text_col).alias("text"), language)
     rows = rows.where(~F.col("language").isin("", UNDETERMINED))
-    found = rows.select("language").distinct().limit(_MAX_LANGUAGES + 1).collect()
-    if len(found) > _MAX_LANGUAGES:
-        raise ValueError(f"{language_col} holds more than {_MAX_LANGUAGES} languages")
+    found = rows.select("language").distinct().limit(max_languages + 1).collect()
+    if len(found) > max_languages:
+        raise ValueError(f"{language_col} holds more than {max_languages} languages")
     languages = tuple(sorted(row.language for row in found))
 
     def add_to(counts: np.ndarray, batches: Batches) -> None:
@@ -206,7 +236,7 @@ def _host_counts(evidence: DataFrame, fusion: _Fusion) -> DataFrame:
     """Per host, its ``suffix`` and the soft counts of itself, its domain and its suffix."""
     hosts = evidence.groupBy("host").agg(fusion.summed("own").alias("by_host"))
     levels = {
-        "domain": F.substring_index("host", ".", -2),
+        "domain": site_domain(F.col("host")),
         "suffix": F.regexp_extract("host", r"\.([a-z][a-z0-9-]*)$", 1),
     }
     hosts = joined = materialize(hosts.withColumns(levels))
@@ -232,6 +262,7 @@ def identify(
     nor is a null or empty one or one without letters, whose probability is 0. A null or empty
     declaration is no evidence, and rows without an address count as one host. Ties go to the first
     language in alphabetical order. Repeated rows are repeated, and no row is evidence for itself.
+    An empty table gives no rows. No other column of ``rows`` is read, whatever its name.
     """
     fusion = _Fusion(model, settings)
 

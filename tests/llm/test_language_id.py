@@ -68,7 +68,48 @@ def test_markup_gives_its_declaration_and_visible_text(spark):
     page = '<HTML class=a LANG="pt-BR"><script>x="<p>"</script><!-- y --><p>olá&nbsp;</p><style>z'
     columns = language_id.declared_language(F.col("html")), language_id.visible_text(F.col("html"))
     declared, text = small_table(spark, [(page,)], "html string").select(*columns).first()
-    assert (declared, text.split()) == ("pt", ["olá"])
+    assert (declared, text.split()) == ("pt", ["olá&nbsp;"])
+
+
+def test_character_references_are_read_as_their_letters():
+    written = ["d&eacute;j&agrave;&nbsp;&Eacute;t&#xE9;", "".join(f"&#{ord(c)};" for c in "язык")]
+    found, wanted = (language_id._trigrams(texts_of(t)) for t in (written, ["déjà été", "язык"]))
+    np.testing.assert_equal(found, wanted)
+
+
+def test_sites_under_a_registry_have_domains_of_their_own(spark):
+    domains = {"www.a.co.uk": "a.co.uk", "b.com.br": "b.com.br", "x.co.com": "co.com", "": ""}
+    hosts = small_table(spark, [(host,) for host in domains], "host string")
+    found = hosts.select("host", language_id.site_domain(F.col("host")))
+    assert dict(found.collect()) == domains
+
+
+def test_the_posterior_equals_bayes_rule_worked_row_by_row(spark):
+    random = np.random.default_rng(0)
+    model = language_id.TextModel(("de", "en"), random.normal(0.3, 1, (2, 2**16)))
+    hosts = random.choice(["a.x.de", "b.x.de", "a.y.de", "a.x.org"], 30).tolist()
+    declared = random.choice(["", "de", "en"], 30).tolist()
+    texts = [prose(number, 2) for number in range(30)]
+    own, _ = model.likelihoods(texts_of(texts))
+
+    def smoothed(row, keys, prior):
+        others = [at for at, key in enumerate(keys) if key == keys[row] and at != row]
+        return (own[others].sum(axis=0) + 5 * prior) / (len(others) + 5)
+
+    def hinted(prior, language):
+        return 0.2 * prior + 0.8 * np.eye(3)[model.languages.index(language)]
+
+    for found in identified(spark, list(zip(range(30), texts, declared, hosts)), model):
+        row = found.key
+        corpus = smoothed(row, [0] * 30, np.full(3, 1 / 3))
+        prior = hinted(corpus, "de") if hosts[row].endswith("de") else corpus
+        for start in 4, 2, 0:
+            prior = smoothed(row, [host[start:] for host in hosts], prior)
+        weights = own[row] * prior
+        if declared[row]:
+            weights *= smoothed(row, declared, hinted(corpus, declared[row])) / corpus
+        assert found.language == ("de", "en", "und")[weights.argmax()]
+        assert found.probability == pytest.approx(weights.max() / weights.sum())
 
 
 def test_empty_tables(spark):

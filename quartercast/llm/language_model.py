@@ -2,8 +2,9 @@
 
 A token's probability is P(class | history) x P(group | class, history) x P(token | group). The most
 frequent tokens are groups of their own and the others are grouped by how they end. The first two
-factors are softmaxes over hashed n-gram and skip features. The third is the token's share of its
-group in the exact counts of the whole corpus, which stay in a table.
+factors are softmaxes over n-gram and skip features: of the hashed tokens before, and of their
+groups, which carry over to tokens never seen. The third is the token's share of its group in the
+exact counts of the whole corpus, which stay in a table.
 
 Texts are lower-cased from A to Z and split at ASCII white space, and each gets one end token.
 """
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.llm.arrays import combine, factorize, group_sums, lists, structs
+from quartercast.llm.arrays import bounds_of, combine, factorize, group_sums, lists, structs
 from quartercast.llm.frames import (
     Batches,
     Columns,
@@ -33,7 +34,7 @@ from quartercast.llm.frames import (
 )
 from quartercast.llm.learning import normalized
 from quartercast.llm.texts import WHITE_SPACE, Spans, Texts, Tokens
-from quartercast.sources.scratch import materialize
+from quartercast.sources.scratch import Steps, materialize
 
 # Added to every count, that of an unseen token included.
 SMOOTHING = 0.1
@@ -43,8 +44,8 @@ _TOKENS_PER_BATCH = 2**12
 # Every task of an update sends a whole gradient, so tasks are large; a lost one costs minutes.
 _TOKENS_PER_TASK = 2**27
 
-# A step is this share of a Newton step, because the features of one history move together.
-_DAMPING = 0.5
+# The features of one history move together, so they share this many Newton steps between them.
+_STEPS_PER_HISTORY = 2.0
 _PRIOR_CURVATURE = 1.0
 _CURVATURE_MEMORY = 0.5
 _MAX_WEIGHT = 8.0
@@ -52,17 +53,18 @@ _MAX_WEIGHT = 8.0
 
 @dataclass(frozen=True)
 class MaxentSettings:
-    """The model's shape. Every token is counted and trained on, whatever the values."""
+    """The model's shape, the same for any corpus. Every token is counted and trained on."""
 
-    # Each feature reads the tokens so many places back: a bigram, a trigram and two skip bigrams.
-    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    # Each feature reads the tokens so many places back: a bigram, a trigram and a skip bigram.
+    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
+    # The group of the token so many places back is a feature too.
+    group_features: tuple[int, ...] = (1, 2, 3)
     # The number of classes, and of groups in a class. It must be even.
     width: int = 16
     # Gradient updates. Each document takes part in exactly one.
     updates: int = 6
-    # A feature's hash table gets a row for so many training tokens, up to the bound.
-    tokens_per_row: int = 8000
-    max_rows: int = 2**17
+    # The rows of each feature's hash table. More collide less, but every task sends them all.
+    rows: int = 2**14
     # The counts of at most so many tokens are broadcast. The others' are joined.
     listed_tokens: int = 2**19
 
@@ -132,57 +134,56 @@ class GroupPredictor:
 
     def __init__(self, lexicon: Lexicon, masses: np.ndarray, settings: MaxentSettings) -> None:
         self.lexicon, self.masses = lexicon, masses
-        self._features, self._width = settings.features, settings.width
-        wanted = min(masses.sum() / settings.tokens_per_row, settings.max_rows)
-        least = (masses.size + 1) * (self._width + 1)
-        self._rows = 2 ** math.ceil(math.log2(max(wanted, least)))
-        self.weights = np.zeros((len(self._features) * self._rows, self._width), np.float32)
+        self._settings, self._width = settings, settings.width
+        # A history has a row for the class softmax, and then one for each class's own.
+        sizes = [settings.rows + self._width] * len(settings.features)
+        sizes += [(masses.size + 1) * (self._width + 1)] * len(settings.group_features)
+        self._tables = bounds_of(sizes)[:-1, None]
+        self.weights = np.zeros((sum(sizes), self._width), np.float32)
         by_class = masses.reshape(self._width, self._width)
         shares = normalized(np.vstack([by_class.sum(axis=1), by_class]))
         self._biases = np.log(shares).astype(np.float32)
 
     def _decisions(
-        self, tokens: Tokens, ranks: np.ndarray, groups: np.ndarray
+        self, tokens: Tokens, groups: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """For each batch of tokens and softmax: its weight rows, probabilities and outcomes."""
-        # A history tells apart as many tokens as a bigram table has room for, and then groups.
-        start_symbol, stride = self.masses.size, self._width + 1
-        own_symbols = start_symbol + 1 + ranks
-        symbols = np.where((ranks >= 0) & (own_symbols < self._rows // stride), own_symbols, groups)
-        history, places = tokens.spaced(symbols, max(map(max, self._features)), start_symbol)
-        scatter = combine(np.arange(1, max(map(len, self._features)))) >> np.uint64(40)
-        multipliers = [stride, *(scatter.astype(np.int64) | 1)]
-        tables = np.arange(len(self._features))[:, None] * self._rows
+        features, group_features = self._settings.features, self._settings.group_features
+        reach = max([*map(max, features), *group_features])
+        words, places = tokens.spaced(tokens.hashes(), reach)
+        kinds, _ = tokens.spaced(groups, reach, self.masses.size)
         classes, members = np.divmod(groups, self._width)
 
         def hashed(feature: tuple[int, ...], at: np.ndarray) -> np.ndarray:
-            return sum(history[at - back] * by for back, by in zip(feature, multipliers))
+            key = combine(*(words[at - back] for back in feature))
+            return (key >> np.uint64(32)).view(np.int64) * self._settings.rows >> 32
 
         for first in range(0, len(tokens), _TOKENS_PER_BATCH):
             batch = slice(first, first + _TOKENS_PER_BATCH)
-            keys = np.stack([hashed(feature, places[batch]) for feature in self._features])
+            keys = [hashed(feature, places[batch]) for feature in features]
+            keys += [kinds[places[batch] - back] * (self._width + 1) for back in group_features]
+            histories = self._tables + np.stack(keys)
             for factor, outcomes in (0, classes[batch]), (1 + classes[batch], members[batch]):
-                rows = tables + ((keys + factor) & (self._rows - 1))
+                rows = histories + factor
                 logits = self.weights.take(rows, axis=0).sum(axis=0)
                 logits += self._biases.take(factor, axis=0)
                 yield batch, rows, normalized(np.exp(logits, out=logits)), outcomes
 
-    def log10_probabilities(
-        self, tokens: Tokens, ranks: np.ndarray, groups: np.ndarray
-    ) -> np.ndarray:
+    def log10_probabilities(self, tokens: Tokens, groups: np.ndarray) -> np.ndarray:
         """Each token's log10 probability, less the log10 of its smoothed count."""
         probabilities = 1 / self.masses[groups]
-        for batch, _, predicted, outcomes in self._decisions(tokens, ranks, groups):
+        for batch, _, predicted, outcomes in self._decisions(tokens, groups):
             probabilities[batch] *= predicted[np.arange(len(outcomes)), outcomes]
         return np.log10(probabilities)
 
     def feature_counts(self, texts: Texts) -> np.ndarray:
         """Every weight's observed and expected count, whose difference is the gradient."""
         tokens = _tokens(texts)
+        _, groups = self.lexicon.look_up(tokens)
         counts = np.zeros((2, self.weights.size), np.float32)
         # Two floats are added as one complex number, which halves the scattered writes.
         observed, expected, pairs = counts[0], counts[1].view(np.complex64), self._width // 2
-        for _, rows, predicted, outcomes in self._decisions(tokens, *self.lexicon.look_up(tokens)):
+        for _, rows, predicted, outcomes in self._decisions(tokens, groups):
             np.add.at(observed, (rows * self._width + outcomes).ravel(), np.float32(1))
             lanes = np.tile(np.arange(pairs), len(outcomes))
             for feature_rows in rows:
@@ -195,7 +196,8 @@ class GroupPredictor:
         observed, expected = counts
         curvature *= _CURVATURE_MEMORY
         curvature += (observed + expected) / 2
-        self.weights += _DAMPING * (observed - expected) / (curvature + _PRIOR_CURVATURE)
+        damping = min(1.0, _STEPS_PER_HISTORY / len(self._tables))
+        self.weights += damping * (observed - expected) / (curvature + _PRIOR_CURVATURE)
         np.clip(self.weights, -_MAX_WEIGHT, _MAX_WEIGHT, out=self.weights)
 
 
@@ -216,7 +218,8 @@ class LanguageModel:
 
         ``score`` is the model's log10 probability of the whole text, at any length. ``base_score``
         is that under the smoothed counts alone. A null or empty text is just its end token, and
-        repeated rows are scored each on its own.
+        repeated rows are scored each on its own. An empty table gives no rows, and a kept column
+        that is named like a result is replaced.
         """
         results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         kept = [name for name in keep if name.lower() not in results]
@@ -250,7 +253,7 @@ class LanguageModel:
                 tokens.counts,
                 group_sums(is_listed, tokens.bounds),
                 group_sums(np.log10(counts + SMOOTHING), tokens.bounds),
-                group_sums(predictor.log10_probabilities(tokens, ranks, groups), tokens.bounds),
+                group_sums(predictor.log10_probabilities(tokens, groups), tokens.bounds),
                 _tallies(tokens[~is_listed]),
             )
 
@@ -308,9 +311,12 @@ def fit(
     turn = F.pmod(F.xxhash64(column(id_col)), F.lit(settings.updates))
     total, cores = int(count @ tokens), docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, total // (max(settings.updates, 1) * _TOKENS_PER_TASK))
-    for update in range(settings.updates):
-        texts = docs.where(turn == update).select(utf8(text_col)).coalesce(tasks)
-        predictor.update(_summed_feature_counts(texts, predictor), curvature)
+    with Steps() as steps:
+        # Each update has a folder of its own, so together they read the texts once.
+        dealt = steps.write(docs.select(utf8(text_col).alias("text"), turn.alias("turn")), "turn")
+        for update in range(settings.updates):
+            texts = dealt.where(F.col("turn") == update).select("text").coalesce(tasks)
+            predictor.update(_summed_feature_counts(texts, predictor), curvature)
     return LanguageModel(counts, total, int(tokens.sum()), least_listed, predictor)
 
 

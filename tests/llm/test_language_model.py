@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 
-from quartercast.llm import language_model
+from quartercast.llm import language_model, queries
+from quartercast.llm.arrays import combine
 from quartercast.llm.language_model import MaxentSettings
 from tests.llm.support import ODD_ROWS, documents, prose, texts_of
 
@@ -54,20 +56,49 @@ def test_context_helps_on_held_out_text_and_hurts_where_languages_alternate(spar
 def test_the_probabilities_after_a_history_add_up_to_one(model):
     counts = {bytes(token).decode(): count for token, count in model.counts.collect()}
     found = language_model._tokens(texts_of(f"th er {token}" for token in counts))
-    log10 = model.predictor.log10_probabilities(found, *model.predictor.lexicon.look_up(found))
+    log10 = model.predictor.log10_probabilities(found, model.predictor.lexicon.look_up(found)[1])
     total = 10 ** log10[found.bounds[:-1] + 2] @ (np.array(list(counts.values())) + 0.1)
     # The rest is what the groups keep for unseen tokens.
     assert 0.998 < total < 1
 
 
+def test_the_score_is_the_product_of_the_three_factors_token_by_token(spark, model):
+    text, predictor, width = f"{prose(7, 30)} unheard-of", model.predictor, SETTINGS.width
+    counts = Counter(token for _, known in TRAINING for token in tokens(known))
+    found = language_model._tokens(texts_of([text]))
+    hashes = [np.zeros(1, np.uint64)] * 3 + list(found.hashes()[:, None])
+    groups = [width**2] * 3 + predictor.lexicon.look_up(found)[1].tolist()
+    masses, expected = predictor.masses.reshape(width, width), 0.0
+    for at, token in enumerate(tokens(text), 3):
+        keys = [int(combine(*(hashes[at - back] for back in f))[0]) for f in SETTINGS.features]
+        rows = [key * SETTINGS.rows >> 64 for key in keys]
+        rows += [groups[at - back] * (width + 1) for back in SETTINGS.group_features]
+        kind, member = divmod(groups[at], width)
+        for row, shares, own in (0, masses.sum(axis=1), kind), (1 + kind, masses[kind], member):
+            odds = shares * np.exp(sum(predictor.weights[predictor._tables.ravel() + rows + row]))
+            expected += math.log10(odds[own] / odds.sum())
+        expected += math.log10((counts[token] + 0.1) / masses[kind, member])
+    assert model.score(documents(spark, [(1, text)])).first().score == pytest.approx(expected)
+
+
+def test_the_query_learns_only_from_the_rows_that_are_not_held_out(spark, tmp_path):
+    rows = [(number, f"common own{number}") for number in range(40)]
+    documents(spark, rows).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = [crc32(str(number).encode()) % 10 == 0 for number in range(40)]
+    found = sorted(queries.language_model_scores(spark, str(tmp_path)).collect())
+    trained = 3 * held_out.count(False)
+    assert [row[1:5] for row in found] == [(out, 3, 3 - out, trained) for out in held_out]
+
+
 def test_the_weights_do_not_depend_on_partitioning(spark, model):
     again = language_model.fit(documents(spark, TRAINING[::-1]).coalesce(1), SETTINGS)
     np.testing.assert_allclose(again.predictor.weights, model.predictor.weights, atol=1e-4)
 
 
-def test_empty_tables(spark):
+def test_empty_tables_give_a_model_of_the_same_shape(spark):
     empty = documents(spark, [])
     model = language_model.fit(empty, MaxentSettings(updates=1))
+    assert len(model.predictor.weights) == 3 * (2**14 + 16) + 3 * 257 * 17
     assert model.score(empty).collect() == []
     (row,) = model.score(documents(spark, [(1, "a b")])).collect()
     assert row[:5] == (1, 3, 0, 0, pytest.approx(0)) and row.score < 0

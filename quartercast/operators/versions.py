@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from quartercast.operators.relational import stack
+
 SNAPSHOT = "snapshot_date"
 VERSION_COLUMNS = ("valid_from", "valid_to", "opened_by", "closed_by", "changed_columns")
 
@@ -77,17 +79,22 @@ def is_valid_on(day: Column) -> Column:
 
 
 def replay_faults(history: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:
-    """The rows that replaying a history has too many or too few of, with that as their ``fault``.
+    """Each ``key`` and snapshot date at which replaying a history goes wrong, and the ``fault``.
 
     There are none exactly if the versions in force on each snapshot's date are its distinct rows,
     and no entity has two at once.
     """
     dated = history.withColumn("dates", _dates(snapshots).scalar())
     replayed = dated.withColumn(SNAPSHOT, F.explode(F.filter("dates", is_valid_on)))
-    replayed = replayed.select(*snapshots.columns)
-    wanted = snapshots.dropDuplicates([key, SNAPSHOT])
-    surplus = replayed.exceptAll(wanted).withColumn("fault", F.lit("surplus"))
-    return surplus.union(wanted.exceptAll(replayed).withColumn("fault", F.lit("missing")))
+    replayed, wanted = replayed.select(*snapshots.columns), snapshots.distinct()
+    faults = {
+        "surplus": replayed.exceptAll(wanted),
+        "missing": wanted.exceptAll(replayed),
+        "second": replayed.groupBy(key, SNAPSHOT).count().where(F.col("count") > 1),
+    }
+    return stack(
+        rows.select(key, SNAPSHOT, F.lit(fault).alias("fault")) for fault, rows in faults.items()
+    )
 
 
 def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

@@ -25,9 +25,9 @@ def test_each_source_and_grain_has_its_own_cutoff(spark, sources):
     assert reference_data.data_cutoffs(spark, source).collect() == [expected]
 
 
-def test_the_calendar_counts_each_day_with_usage_once_in_any_scope(spark, sources):
+def test_the_calendar_counts_each_day_with_usage_in_the_scope_once(spark, sources):
     days = [{}, {}, {"account_id": 2}, {"usage_date": date(2026, 6, 1), "region_1": "EAST"}]
-    days += [{"usage_date": date(2026, 2, 28)}, {"usage_date": date(2024, 6, 1)}]
+    days += [{"usage_date": day} for day in (date(2026, 6, 2), date(2026, 2, 28), date(2024, 6, 1))]
     rows = reference_data.fiscal_calendar(spark, sources(usage_daily=days))
     months = column(rows, ("days_with_usage", "days_in_month"), by="month_start")
     used = {month: counts for month, counts in months.items() if counts[0]}

@@ -40,6 +40,9 @@ _CHECKS = {
     "phone": partial(is_phone, fewest_digits=7),
 }
 
+# A secret may hold any sign, so it runs on to the next space or quote, less closing punctuation.
+_REST_OF_SECRET = re.compile(r"""(?:[^\s"'`<>]*[^\s"'`<>.,;:)\]}])?""")
+
 
 def _code_points(texts: Texts, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Where the tokens start and end within their own texts, in code points."""
@@ -83,7 +86,12 @@ class Tagger:
             covered = bytearray(len(text))
             for _, start, end in spans:
                 covered[start:end] = b"\1" * (end - start)
+            secret_end = 0
             for kind, start, end in tagged:
+                if end <= secret_end:
+                    continue
+                if kind == "secret":
+                    end = secret_end = _REST_OF_SECRET.match(text, end).end()
                 if not all(covered[start:end]) and _CHECKS.get(kind, bool)(text[start:end]):
                     spans[Span(kind, start, end)] = False
             order = sorted(spans, key=lambda span: (KINDS.index(span.kind), span))
@@ -125,7 +133,7 @@ def find_personal_data(
     Positions are code points and the end is exclusive. Spans are ordered by :data:`KINDS` and then
     by start. All the patterns' spans stay, and the tagger's are added unless those cover them.
     Whole texts are searched, without a shuffle. A null or empty text has no spans, and repeated
-    rows are repeated.
+    rows are repeated. An empty table gives no rows, and a kept column ``spans`` is replaced.
     """
 
     def work(texts: Texts) -> Columns:

@@ -88,6 +88,7 @@ def test_redaction_of_hand_written_sentences(spark, tagger):
         "use +1 (202) 555-0143 4111111111111111 now": "use [PHONE] [CARD] now",
         "write to jo [at] example [dot] org please": "write to [EMAIL] please",
         "set password=0a1b2c3d4e5f6a7b8c and go": "set password=[SECRET] and go",
+        "set password=Tr0ub4dor!3xyz, and go": "set password=[SECRET], and go",
         "use api_key=my_test_Aa1Bb2Cc3Dd4Ee5Ff6Gg7Hh8 here": "use api_key=[SECRET] here",
         "Call me on 020 7946 0958 tomorrow.": "Call me on [PHONE] tomorrow.",
         "Dear Ada Quill, it left on 2021-03-04.": "Dear [NAME], it left on 2021-03-04.",

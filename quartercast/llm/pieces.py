@@ -36,7 +36,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+# Only stretches of about a word recur. Remembering no longer ones bounds the cache's bytes too.
 _CACHED_STRETCHES = 2**18
+_LONGEST_CACHED = 32
 _CACHED_PAIRS = 2**17
 
 _Piece = ModelProto.SentencePiece
@@ -136,10 +138,11 @@ class PieceModel:
     """A unigram or BPE SentencePiece model, which is read from a file and never trained here.
 
     Its size is that of its vocabulary, so it is broadcast. Models with user-defined or unused
-    pieces are refused, because those follow rules of their own.
+    pieces are refused, because those follow rules of their own. ``by_scores`` lets the scores alone
+    choose a BPE model's path too. That still decodes exactly, but isn't the model's own ids.
     """
 
-    def __init__(self, content: bytes) -> None:
+    def __init__(self, content: bytes, by_scores: bool = False) -> None:
         model = ModelProto.FromString(content)
         trainer, normalizer = model.trainer_spec, model.normalizer_spec
         kinds = {piece.type for piece in model.pieces}
@@ -150,7 +153,7 @@ class PieceModel:
         ):
             raise ValueError("only plain unigram and BPE models with leading spaces are supported")
         self._content = content
-        self._by_merging = trainer.model_type == TrainerSpec.BPE
+        self._by_merging = trainer.model_type == TrainerSpec.BPE and not by_scores
         self._prefix = b" " if normalizer.add_dummy_prefix else b""
         self._rewrites = normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces
         self._scores: dict[str, float] = {}
@@ -169,14 +172,15 @@ class PieceModel:
                 self._byte_ids[value], spellings[number] = number, bytes([value])
         self._spellings = pa.array(spellings, pa.large_binary())
 
-    def __reduce__(self) -> tuple[type[PieceModel], tuple[bytes]]:
+    def __reduce__(self) -> tuple[type[PieceModel], tuple[bytes, bool]]:
         """Only the file's content travels. Each worker builds its own automaton and caches."""
-        return PieceModel, (self._content,)
+        return PieceModel, (self._content, not self._by_merging)
 
     @classmethod
-    def load(cls, path: str | os.PathLike | None = None) -> PieceModel:
+    def load(cls, path: str | os.PathLike | None = None, by_scores: bool = False) -> PieceModel:
         """Read a model file; by default :data:`DEFAULT_MODEL` in the folder ``$TOKENIZER_DIR``."""
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+        return cls(file.read_bytes(), by_scores)
 
     @cached_property
     def _never_adjacent(self) -> np.ndarray:
@@ -199,7 +203,6 @@ class PieceModel:
         best_path = Segmenter(self._scores, self._by_merging).best_path
         ids, byte_ids, unknown_id = self._ids, self._byte_ids, self._unknown_id
 
-        @lru_cache(_CACHED_STRETCHES)
         def encode_stretch(stretch: str) -> bytes:
             found = array("i")
             for piece in best_path(stretch):
@@ -209,7 +212,8 @@ class PieceModel:
                     found.extend(byte_ids[value] for value in piece.encode())
             return found.tobytes()
 
-        return encode_stretch
+        cached = lru_cache(_CACHED_STRETCHES)(encode_stretch)
+        return lambda text: cached(text) if len(text) <= _LONGEST_CACHED else encode_stretch(text)
 
     def encode(self, texts: Texts) -> pa.ListArray:
         """The ids of each text.
@@ -252,6 +256,7 @@ def encode(
     Texts are encoded whole at any length, without a shuffle, and repeated rows are repeated. A null
     or empty text has no tokens. A literal U+2581 is spelled in bytes rather than read as a space,
     so a model with byte fallback and no normalisation gives every text back exactly.
+    An empty table gives no rows, and a kept column that is named like a result is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -71,6 +71,28 @@ def test_a_unigram_model_gets_the_librarys_best_path(seed):
     assert pieces.PieceModel(content).encode(texts_of(texts)).to_pylist() == expected
 
 
+def test_the_scores_choose_the_best_of_all_segmentations():
+    random = Random(2)
+    vocabulary = {"".join(random.choices("ab", k=random.randint(1, 4))) for _ in range(40)}
+    scores = {piece: -random.random() for piece in sorted(vocabulary)}
+
+    def segmentations(text):
+        firsts = [piece for piece in scores if text.startswith(piece)]
+        return [[p, *rest] for p in firsts for rest in segmentations(text[len(p) :])] or [[]]
+
+    segmenter = pieces.Segmenter(scores, by_merging=False)
+    for _ in range(50):
+        text = "".join(random.choices("ab", k=10))
+        best = max(sum(map(scores.get, path)) for path in segmentations(text))
+        assert sum(map(scores.get, segmenter.best_path(text))) == pytest.approx(best)
+
+
+def test_a_merging_model_can_be_segmented_by_its_scores_alone(model, library):
+    texts, scored = texts_of(["unbelievable tokenisers"]), pieces.PieceModel.load(by_scores=True)
+    own, best = (sum(map(library.get_score, m.encode(texts)[0].as_py())) for m in (model, scored))
+    assert best > own and scored.decode(scored.encode(texts)) == texts.values
+
+
 def test_a_model_with_rules_of_its_own_is_refused():
     model = unigram_model(0, False)
     model.pieces.add(piece="<mask>", type=ModelProto.SentencePiece.USER_DEFINED)

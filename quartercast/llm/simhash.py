@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quartercast.llm.arrays import ranges
-from quartercast.llm.frames import column, identified, map_texts, text_hash
+from quartercast.llm.frames import column, identified, map_texts, text_hash, without
 from quartercast.llm.pigeonhole import spanning_links
 from quartercast.llm.texts import Texts
 from quartercast.operators.graphs import connected_components
@@ -116,18 +116,28 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns: the one with the least id.
 
     A row without an id stays only if no row of its group has one. Among rows with the same id, a
-    hash of their content decides, so every run keeps the same one.
+    hash of their content decides, so every run keeps the same one. Null and blank texts are one
+    group, and an empty table gives no rows.
+
+    The rows that go are left out by their keys, so no text is shuffled while those are few. Only
+    the rows that stay but share their id and text with another are sorted.
     """
     groups = near_duplicate_groups(docs, settings, id_col, text_col)
     key = F.struct("doc_id", "text_hash")
     first = F.min_by(key, F.struct(F.col("doc_id").isNull(), key)).alias("key")
-    keepers = groups.groupBy("group").agg(first).select("key")
+    keepers = groups.groupBy("group").agg(first)
+    keys = groups.groupBy(key.alias("key")).count().join(keepers, "key", "left")
+    contested = materialize(keys.where(F.col("group").isNull() | (F.col("count") > 1)))
+    single = without(docs, contested.select("key.*"), id_col, text_col)
+    repeated = contested.where(F.col("group").isNotNull()).select("key")
+    if repeated.isEmpty():
+        return single
     own_key = F.struct(column(id_col).alias("doc_id"), text_hash(text_col)).alias("key")
     copies = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return (
+    return single.union(
         docs.select(own_key, F.struct("*").alias("row"))
+        .join(materialize(repeated), "key", "left_semi")
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") == 1)
-        .join(keepers, "key", "left_semi")
         .select("row.*")
     )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quartercast.llm import pigeonhole, simhash
+from quartercast.llm import pigeonhole, queries, simhash
 from quartercast.llm.frames import small_table
 from tests.llm.support import ODD_ROWS, documents, prose
 
@@ -99,5 +99,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == expected
 
 
+def test_the_query_writes_sixteen_unsigned_hex_digits(spark, tmp_path):
+    rows = [(0, None), *((number, prose(number)) for number in range(1, 20)), (20, prose(1))]
+    documents(spark, rows).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, f"{plain_fingerprint(text):016x}", n if n < 20 else 1) for n, text in rows]
+    assert sorted(queries.near_duplicates(spark, str(tmp_path)).collect()) == expected
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []

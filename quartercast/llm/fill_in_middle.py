@@ -240,7 +240,7 @@ def rearrange(
 ) -> DataFrame:
     """Per input row, its ``keep`` columns, how it was cut, its ``output`` and ``output_sha256``.
 
-    ``n`` counts the text's code points. ``form`` is ``psm`` or ``spm`` by the order of the sections,
+    ``n`` counts the text's code points. ``form`` is ``psm`` or ``spm`` by the sections' order,
     and ``prefix_chars`` and ``middle_chars`` are their lengths, which may be 0. The form is
     ``plain``, with null lengths, for a text that isn't chosen, is null or empty, or holds a
     sentinel. A long text is only more pieces. A null id draws like an empty one, repeated rows give

@@ -107,7 +107,8 @@ def score_quality(
 ) -> DataFrame:
     """Each row's ``score`` from 0 to 1, from its whole text and without a shuffle.
 
-    A null text scores like an empty one, and repeated rows are repeated.
+    A null text scores like an empty one, a value on a bin's edge goes to the lower bin, and
+    repeated rows are repeated. An empty table gives no rows, and a kept ``score`` is replaced.
     """
 
     def work(texts: Texts) -> Columns:

@@ -137,3 +137,37 @@ def test_statistics_worked_by_hand():
     expected |= {"stutters": 0.4, "repeated_words": 0.7, "commonest_word": 0.5}
     expected |= {"repeated_lines": 0.5, "finished_lines": 1}
     assert {name: found[name][1] for name in expected} == pytest.approx(expected)
+
+
+def test_the_network_equals_a_plain_convolution_and_pooling(monkeypatch):
+    monkeypatch.setattr(convolution, "_POSITIONS_AT_ONCE", 7)
+    random, settings = np.random.default_rng(1), convolution.NetworkSettings()
+    network = convolution.Network(np.arange(20, dtype=np.uint32), random.random(20), settings)
+    network.filter_biases += random.normal(0, 0.1, len(network.output)).astype(np.float32)
+    texts = [random.integers(25, size=(words, 2)).astype(np.uint32) for words in (0, 1, 2, 30)]
+    for text, logit in zip(texts, network.logits(texts)):
+        blanks = [np.zeros(settings.dimensions)] * 3
+        words = [sum(network.embeddings[min(bucket, 20)] for bucket in word) for word in text]
+        vectors = np.array([*blanks, *words, *blanks])
+        windows = (vectors[at : at + 3] for at in range(len(vectors) - 2))
+        responses = [np.einsum("ofd,od->f", network.filters, window) for window in windows]
+        pooled = np.maximum(np.max(responses, axis=0) + network.filter_biases, 0)
+        assert logit == pytest.approx(pooled @ network.output + network.bias[0], abs=1e-4)
+
+
+def test_a_stump_and_the_table_sums_equal_plain_loops():
+    random = np.random.default_rng(3)
+    histogram = np.array([random.normal(size=9), random.random(9)])
+    stumps = []
+    for cut in range(1, 10):
+        sums = [side.sum(axis=1) for side in (histogram[:, :cut], histogram[:, cut:])]
+        values = np.repeat([slope / (curve + 1) for slope, curve in sums], [cut, 9 - cut])
+        stumps.append((values @ histogram[0], values.tolist()))
+    np.testing.assert_allclose(additive._stump(histogram), max(stumps)[1])
+
+    edges, line, plane = np.array([1.0, 2.0]), random.normal(size=3), random.normal(size=(3, 3))
+    terms = [additive.Term((1,), (edges,), line), additive.Term((0, 1), (edges, edges), plane)]
+    rows = random.integers(4, size=(30, 2)).astype(float)
+    bins = [[sum(value > edges) for value in row] for row in rows]
+    expected = [0.5 + line[second] + plane[first, second] for first, second in bins]
+    np.testing.assert_allclose(additive.AdditiveModel(0.5, terms).logits(rows), expected)

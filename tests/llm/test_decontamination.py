@@ -96,25 +96,28 @@ def test_a_plain_template_matcher_agrees_on_random_values(spark):
         chosen = (values[kind][number + shift] for (kind, number), shift in zip(slots, shifts))
         return " ".join(f"x{prose(20 * seed + n, 1)} xx {value}" for n, value in enumerate(chosen))
 
-    def pattern(item):
-        """The item with consistent values of any kind, or thirteen of its own words in a row."""
+    def fills_in(text, item):
         words = item.split()
-        runs = [re.escape(" ".join(words[at : at + 13])) for at in range(len(words) - 12)]
         words[2::3] = [r"(\S+)"] * 6 + [rf"\{group}" for group in range(1, 7)]
-        return "|".join([" ".join(words) + " ", *runs])
+        return bool(re.search(" ".join(words) + " ", text))
+
+    def copied_words(text, item):
+        words = item.split()
+        runs = [at for at in range(len(words) - 7) if " ".join(words[at : at + 8]) + " " in text]
+        return len({at + offset for at in runs for offset in range(8)})
 
     items = [(seed, filled(seed)) for seed in range(8)]
     passages = [filled(n % 10, n % 3 > 0) for n in range(60)] + [text for _, text in items]
     rows = [planted(*passage) for passage in enumerate(passages)]
     expected = [
-        (doc_id, item_id, item not in text)
+        (doc_id, item_id, fills_in(text, item) and item not in text)
         for doc_id, text in rows
         for item_id, item in items
-        if re.search(pattern(item), text)
+        if fills_in(text, item) or copied_words(text, item) >= 13
     ]
     found = decontamination.find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
     assert sorted((row.doc_id, row.item_id, row.reparameterised) for row in found) == expected
-    assert 40 <= len(expected) < 45
+    assert 40 <= len(expected) < 48
 
 
 def test_ordinals_fractions_and_times_are_numbers(spark):

@@ -58,10 +58,10 @@ def test_common_lines_limits_and_odd_rows(spark, configure, monkeypatch, setting
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     monkeypatch.setattr(line_dedup, "_PROBED_SHARE", 1.0)
     random = Random(3)
-    shared = [BANNER, f" \t{BANNER.upper()}\r", f" {BANNER}", "É" * 40, "é" * 40, "𝄞" * 39, ""]
+    shared = [BANNER, f" \t{BANNER.upper()}\r", f"\xa0{BANNER}", "É" * 40, "é" * 40, "𝄞" * 39, ""]
     shared += [prose(seed, 12) for seed in range(120)]
     weights = [40] * 7 + [1] * 120
-    rows = [(n, "\n".join(random.choices(shared, weights, k=random.randint(1, 12)))) for n in range(300)]
+    rows = [(n, "\n".join(random.choices(shared, weights, k=1 + n % 12))) for n in range(300)]
     rows += [(400, "\n".join(prose(n, 12) for n in range(100, 400)) + f"\n{BANNER}\n")]
     # One row that repeats very often, and one document that repeats a line, make no line shared.
     rows += [(401, prose(401))] * 50 + [(402, "\n".join([prose(402)] * 70)), (None, BANNER)]

@@ -18,7 +18,8 @@ SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
 def table(spark, rows):
     names = "tree", "index", "size", "digest", "order", "leaf", "claim"
-    return with_clashes(small_table(spark, rows, SCHEMA)).withColumns(dict.fromkeys(names, F.lit(0)))
+    clashes = dict.fromkeys(names, F.lit(0))
+    return with_clashes(small_table(spark, rows, SCHEMA)).withColumns(clashes)
 
 
 def assert_is_manifest(found, rows, arity=3):

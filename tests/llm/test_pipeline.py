@@ -48,6 +48,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, corpus, checkp
     assert decoded.first().text == f"{prose(7)} [EMAIL]"
 
 
+def test_without_any_language_label_every_document_stays(spark):
+    docs = documents(spark, [(1, "???", None, "a", 3), (2, None, "", None, None)], COLUMNS)
+    assert corpus_pipeline.keep_identified_languages(spark, docs, "unused").count() == 2
+
+
 def test_an_empty_corpus(spark, corpus):
     result = corpus_pipeline.run(spark, corpus([]))
     assert "token_ids" in result.columns and result.collect() == []

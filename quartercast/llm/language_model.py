@@ -43,6 +43,8 @@ _TOKENS_COUNTED_AT_ONCE = 2**22
 _TOKENS_PER_BATCH = 2**12
 # Every task of an update sends a whole gradient, so tasks are large; a lost one costs minutes.
 _TOKENS_PER_TASK = 2**27
+# An idle core is worth a task only if its text outweighs the gradient that it would send.
+_LEAST_TOKENS_PER_TASK = 2**20
 
 # The features of one history move together, so they share this many Newton steps between them.
 _STEPS_PER_HISTORY = 2.0
@@ -310,7 +312,8 @@ def fit(
     curvature = np.zeros_like(predictor.weights)
     turn = F.pmod(F.xxhash64(column(id_col)), F.lit(settings.updates))
     total, cores = int(count @ tokens), docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, total // (max(settings.updates, 1) * _TOKENS_PER_TASK))
+    share = total // max(settings.updates, 1)
+    tasks = max(min(cores, 1 + share // _LEAST_TOKENS_PER_TASK), share // _TOKENS_PER_TASK)
     with Steps() as steps:
         # Each update has a folder of its own, so together they read the texts once.
         dealt = steps.write(docs.select(utf8(text_col).alias("text"), turn.alias("turn")), "turn")

@@ -167,8 +167,9 @@ class GroupPredictor:
             histories = self._tables + np.stack(keys)
             for factor, outcomes in (0, classes[batch]), (1 + classes[batch], members[batch]):
                 rows = histories + factor
-                logits = self.weights.take(rows, axis=0).sum(axis=0)
-                logits += self._biases.take(factor, axis=0)
+                logits = self._biases.take(np.broadcast_to(factor, len(outcomes)), axis=0)
+                for feature_rows in rows:
+                    logits += self.weights.take(feature_rows, axis=0)
                 yield batch, rows, normalized(np.exp(logits, out=logits)), outcomes
 
     def log10_probabilities(self, tokens: Tokens, groups: np.ndarray) -> np.ndarray:
@@ -178,20 +179,21 @@ class GroupPredictor:
             probabilities[batch] *= predicted[np.arange(len(outcomes)), outcomes]
         return np.log10(probabilities)
 
-    def feature_counts(self, texts: Texts) -> np.ndarray:
-        """Every weight's observed and expected count, whose difference is the gradient."""
+    def add_feature_counts(self, counts: np.ndarray, texts: Texts) -> None:
+        """Add to every weight's observed and expected count, whose difference is the gradient."""
         tokens = _tokens(texts)
         _, groups = self.lexicon.look_up(tokens)
-        counts = np.zeros((2, self.weights.size), np.float32)
-        # Two floats are added as one complex number, which halves the scattered writes.
-        observed, expected, pairs = counts[0], counts[1].view(np.complex64), self._width // 2
+        # Two floats are added as one complex number, which halves the scattered writes. Going pair
+        # by pair keeps them within the processor's cache.
+        observed = np.zeros(self.weights.size, np.float32)
+        expected = np.zeros((self._width // 2, len(self.weights)), np.complex64)
         for _, rows, predicted, outcomes in self._decisions(tokens, groups):
             np.add.at(observed, (rows * self._width + outcomes).ravel(), np.float32(1))
-            lanes = np.tile(np.arange(pairs), len(outcomes))
-            for feature_rows in rows:
-                cells = np.repeat(feature_rows * pairs, pairs) + lanes
-                np.add.at(expected, cells, predicted.view(np.complex64).ravel())
-        return counts.reshape(2, *self.weights.shape)
+            for sums, pair in zip(expected, predicted.view(np.complex64).T.copy()):
+                for feature_rows in rows:
+                    np.add.at(sums, feature_rows, pair)
+        counts[0] += observed.reshape(self.weights.shape)
+        counts.view(np.complex64)[1] += expected.T
 
     def update(self, counts: np.ndarray, curvature: np.ndarray) -> None:
         """Take a gradient step, scaled per weight by a running estimate of its ``curvature``."""
@@ -342,7 +344,7 @@ def _summed_feature_counts(texts: DataFrame, predictor: GroupPredictor) -> np.nd
 
     def add_to(counts: np.ndarray, batches: Batches) -> None:
         for batch, _ in text_slices(batches):
-            counts += shared.value.feature_counts(batch)
+            shared.value.add_feature_counts(counts, batch)
 
     counts = sum_arrays(texts, add_to, (2, *predictor.weights.shape), np.float32)
     shared.destroy()

@@ -315,7 +315,7 @@ def fit(
     turn = F.pmod(F.xxhash64(column(id_col)), F.lit(settings.updates))
     total, cores = int(count @ tokens), docs.sparkSession.sparkContext.defaultParallelism
     share = total // max(settings.updates, 1)
-    tasks = max(min(cores, 1 + share // _LEAST_TOKENS_PER_TASK), share // _TOKENS_PER_TASK)
+    tasks = max(1, min(cores, share // _LEAST_TOKENS_PER_TASK), share // _TOKENS_PER_TASK)
     with Steps() as steps:
         # Each update has a folder of its own, so together they read the texts once.
         dealt = steps.write(docs.select(utf8(text_col).alias("text"), turn.alias("turn")), "turn")

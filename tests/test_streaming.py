@@ -79,8 +79,8 @@ def test_a_batch_that_dies_after_its_first_write_is_repeated(spark, sources, tmp
     add_rows(source, "usage_daily", second)
     publish = StoredTable._publish
 
-    def publish_and_die(*arguments):
-        publish(*arguments)
+    def publish_and_die(*arguments, **details):
+        publish(*arguments, **details)
         raise RuntimeError("the job dies here")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="dies here"):

@@ -1,4 +1,4 @@
-"""A Merkle manifest of a data set: one root for it all, and for each row the proof that it is in it.
+"""A Merkle manifest: one root for a whole data set, and for each row the proof that it is in it.
 
 Rows are the leaves of one tree per source, and the sources' subroots are the leaves of a last tree.
 Nodes are appended in order to open subtrees, which carry the partial witnesses of their leaves. A

@@ -80,7 +80,7 @@ def test_sum_product_agrees_with_enumeration():
         ("<div><button>x</div>a<![what]><p hidden>x<p>b < c", ["a", "b < c"]),
         ("<h2>a</h3>b<svg><title>x</title><path/></svg><svg/>c", ["a", "bc"]),
         ('<p><i class="note ad">a</i> b<div>c <span class="share">d</span> e', ["a b", "c d e"]),
-        ("<p>a <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>y</annotation></math> b", ["a x=2 b"]),
+        ("<p>a <math><mi>x</mi><mo>!</mo><annotation>y</annotation></math> b", ["a x! b"]),
         ("<div><my-term>a</my-term> b <odd>c</odd><meta> d</div>", ["a b c d"]),
         pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
     ],

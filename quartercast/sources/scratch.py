@@ -65,7 +65,8 @@ class Steps:
         spark = rows.sparkSession
         root = _root(spark)
         name = self._folders.new(root, "quartercast-step")
-        rows.write.parquet((root / name).uri, partitionBy=list(partition_by) or None)
+        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+        writer.parquet((root / name).uri)
         written = spark.read.schema(rows.schema).parquet((root / name).uri)
         self._written[written] = name
         return written

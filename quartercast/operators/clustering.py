@@ -88,6 +88,19 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
     return spread.sortWithinPartitions(*order).drop(*curve)
 
 
+def clustered(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A file scan's rows :func:`z_ordered` into partitions of the size that one task reads.
+
+    That size is ``spark.sql.files.maxPartitionBytes``. Rows that fit in one such file leave no file
+    to skip, so they are only sorted.
+    """
+    file_bytes = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = min(math.ceil(estimated_bytes(scan) / file_bytes), _MOST_FILES)
+    if files <= 1:
+        return scan.coalesce(1).sortWithinPartitions(*columns)
+    return z_ordered(scan, columns, files)
+
+
 def skipping_report(scan: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per column and value of a file scan, its rows and what a filter on the value has to read.
 

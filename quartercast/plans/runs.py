@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.money import or_zero
+from quartercast.operators.clustering import clustered
 from quartercast.plans.tables import Tables
 from quartercast.session import run_side_by_side
-from quartercast.sources.scratch import materialize, removing_steps
+from quartercast.sources.scratch import Steps, materialize, removing_steps
 from quartercast.sources.store import Journal, TableStore
 
 log = logging.getLogger(__name__)
 
-# The columns that dashboards filter each table by.
+# The columns that dashboards filter each table by. A filter on any one of them skips files.
 CLUSTERED_BY = {
     "product_adoption": ("region_2", "fq"),
     "quarter_end_run_rate": ("region_2", "fq"),
@@ -71,12 +72,11 @@ def store_tables(
             log.info("Keeping %s, which this run stored before it stopped", name)
             table.repoint_view()
             return table.read()
-        table.replace(
-            getattr(tables, name),
-            cluster_by=CLUSTERED_BY.get(name, ()),
-            partition_by=PARTITIONED_BY.get(name, ()),
-            run_id=run_id,
-        )
+        rows = getattr(tables, name)
+        with Steps() as drafts:
+            if name in CLUSTERED_BY:
+                rows = clustered(drafts.write(rows), CLUSTERED_BY[name])
+            table.replace(rows, partition_by=PARTITIONED_BY.get(name, ()), run_id=run_id)
         log.info("Stored %s in %s", name, store.folder.uri)
         return table.read()
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from quartercast import cli
 from quartercast.operators.clustering import z_ordered
 from quartercast.plans.layouts import publish_catalog_tables, recluster_usage
+from quartercast.plans.runs import CLUSTERED_BY, store_tables
+from quartercast.plans.tables import Tables
+from quartercast.settings import DEFAULT_SETTINGS
 from quartercast.sources import catalog
 from quartercast.sources.paths import SharedPath
 from quartercast.sources.schemas import SCHEMAS
@@ -76,6 +79,29 @@ def test_a_stored_table_with_texts_nulls_and_a_crowd_of_copies_is_reclustered(sp
         z_ordered(rows, ["region", "colour"])
 
 
+def test_a_refresh_clusters_a_table_of_many_files_by_each_filter_column(
+    spark, sources, configure, checkpoint_folder, tmp_path
+):
+    def stored_folder():
+        tables = Tables(spark, sources(), DEFAULT_SETTINGS)
+        tables.product_adoption = spark.range(0, 60_000, 1, 4).selectExpr(
+            "'r' || id % 41 AS region_2", "'q' || id % 37 AS fq", "xxhash64(id) AS t28d"
+        )
+        store_tables(tables, str(tmp_path), [], ["product_adoption"])
+        (folder,) = TableStore(spark, str(tmp_path)).table("product_adoption").locations()
+        return folder
+
+    assert footers(stored_folder(), "fq") == [(60_000, "q0", "q9")]
+    configure("spark.sql.files.maxPartitionBytes", "8192")
+    folder = stored_folder()
+    stored = pq.read_table(folder)
+    assert len(stored) == len(stored["t28d"].unique()) == 60_000
+    for name in CLUSTERED_BY["product_adoption"]:
+        files, values = footers(folder, name), stored[name].unique().to_pylist()
+        assert mean(sum(files_with(files, value)) for value in values) < len(stored) / 3
+    assert not list(checkpoint_folder.iterdir())
+
+
 def test_an_empty_table_is_reclustered(spark, sources):
     assert not recluster_usage(spark, sources(usage_daily=[])).collect()
 

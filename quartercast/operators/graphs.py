@@ -2,8 +2,7 @@
 
 Both take a number of passes that grows with the logarithm of the longest path. Each pass is
 written to the checkpoint folder, so the loss of an executor costs part of one pass. The joins
-within a pass read such written tables, which is the form in which adaptive execution splits the
-rows of a hub, such as a top manager, over many tasks.
+within a pass slice the rows of a hub, such as a top manager, over many tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.chains import chain_entries
-from quartercast.operators.relational import skewed_join
+from quartercast.operators.relational import skewed_join, sliced_join
 from quartercast.operators.snapshots import latest_snapshot
 from quartercast.sources.scratch import Steps, materialize
 
@@ -29,11 +28,12 @@ def management_lines(people: DataFrame) -> DataFrame:
     leads = people.select(F.col("user_id").alias("lead_id"), F.col("email").alias("lead_email"))
     first_steps = F.posexplode(F.array("user_id", F.nullif(F.col("manager_id"), F.col("user_id"))))
     links = people.select("user_id", first_steps.alias("steps_up", "lead_id"))
-    lines = newest = materialize(links.join(leads, "lead_id"))
+    lines = newest = materialize(sliced_join(links, leads, "lead_id", ["user_id"]))
     reach = 1
     while not (ends := newest.where(F.col("steps_up") == reach)).isEmpty():
         onward = lines.where(F.col("steps_up") > 0).withColumnRenamed("user_id", "via")
-        further = ends.select("user_id", F.col("lead_id").alias("via")).join(onward, "via")
+        unfinished = ends.select("user_id", F.col("lead_id").alias("via"))
+        further = sliced_join(unfinished, onward, "via", ["user_id"])
         newest = materialize(
             further.drop("via")
             .withColumn("steps_up", F.col("steps_up") + reach)
@@ -84,14 +84,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merges.append(merged)
             ends = merged.toDF("other", "other_component")
             one_way = edges.where(F.col("node") < F.col("other"))
-            joined = one_way.join(merged, "node").join(ends, "other")
+            joined = sliced_join(one_way, merged, "node", ["other"])
+            joined = sliced_join(joined, ends, "other", ["node"], counted=one_way)
             contracted = steps.write(_undirected(joined.select("component", "other_component")))
             steps.release(edges)
             edges = contracted
 
         labels = merges.pop() if merges else edges.toDF("node", "component")
         for merged in reversed(merges):
-            followed = merged.join(labels.toDF("component", "final"), "component", "left")
+            later = labels.toDF("component", "final")
+            followed = sliced_join(merged, later, "component", ["node"], "left")
             labels = followed.select("node", F.coalesce("final", "component").alias("component"))
         return materialize(labels)
 

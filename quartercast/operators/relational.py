@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from quartercast.sources.scratch import materialize
 # The number of tasks over which a salted join spreads each key, before Spark splits any further.
 SALTS = 8
 
+# A sliced join gives a task about so many rows of one key, and broadcasts at most so many keys.
+SLICE_ROWS = 2**18
+_MOST_SLICED_KEYS = 2**16
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables, matched by column name. A column that one lacks is null."""
@@ -75,6 +80,40 @@ def skewed_join(
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
+def sliced_join(
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`skewed_join` for an ``other`` side that is too large to repeat whole.
+
+    The keys are counted first, in ``rows`` or in a cheaper table ``counted`` with the same keys. A
+    crowded key is cut into slices of :data:`SLICE_ROWS`, and only its rows of ``other`` are
+    repeated, once per slice.
+    """
+    if fits_broadcast(other):
+        return rows.join(other, key, how)
+    crowded = F.broadcast(
+        (rows if counted is None else counted)
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
+        .where(F.col("slices") > 1)
+        .orderBy(F.desc("slices"), key)
+        .limit(_MOST_SLICED_KEYS)
+    )
+    slices = F.coalesce("slices", F.lit(1))
+
+    def with_slice(side: DataFrame, number: Column) -> DataFrame:
+        return side.join(crowded, key, "left").withColumn("slice", number).drop("slices")
+
+    sliced = with_slice(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    copies = with_slice(other, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.join(copies, [key, "slice"], how).drop("slice")
+
+
 def line_up(
     rows: DataFrame, others: Sequence[DataFrame], key: Sequence[str], period: str
 ) -> DataFrame:

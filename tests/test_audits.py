@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from quartercast.operators import graphs
+from quartercast.operators import graphs, relational
 from quartercast.plans import audits
 from quartercast.sources.store import TableStore
 from tests.support import ANN, BOB, LEAD, TEAM, assert_matches_statement, column, numbered
@@ -86,3 +88,27 @@ def test_families_equal_the_transitive_closure(spark, sources, shape):
     ]
     source = sources(accounts=numbered("account_id", *accounts, *odd))
     assert_matches_statement(audits.account_families(spark, source), "account_families", source)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_sliced_join_equals_a_plain_one_and_spreads_a_hub(spark, configure, monkeypatch, how):
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(relational, "SLICE_ROWS", 20)
+    rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 500, 7)) AS key")
+    other = spark.range(450).selectExpr("id % 400 AS key", "id AS value")
+    joined = relational.sliced_join(rows, other, "key", ["id"], how)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(rows.join(other, "key", how).collect())
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_components_stay_whole_when_their_hubs_are_sliced(spark, monkeypatch):
+    monkeypatch.setattr(relational, "SLICE_ROWS", 20)
+    stars = spark.range(1, 401).selectExpr("id AS node", "if(id % 2 = 0, 0L, 999L) AS other")
+    members = {}
+    for node, component in graphs.connected_components(stars).collect():
+        members.setdefault(component, []).append(node)
+    expected = [list(range(0, 401, 2)), [*range(1, 401, 2), 999]]
+    assert sorted(map(sorted, members.values())) == expected

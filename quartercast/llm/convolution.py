@@ -7,6 +7,7 @@ zero, so the hash space can be wide enough for a harmless word never to pass for
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ class NetworkSettings:
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    # Training takes whole passes over the texts, until it has made at least so many steps.
     steps: int = 200
     batch_size: int = 32
     learning_rate: float = 0.01
@@ -171,6 +173,14 @@ def _bucket_evidence(
     return buckets, purity**4 * sigmoid(surprise - np.log(1 + len(buckets) / 10))
 
 
+def _batches(count: int, settings: NetworkSettings) -> list[np.ndarray]:
+    """The texts of each step. A pass takes every text once, in a new order and in even batches."""
+    random, batches = np.random.default_rng(settings.seed), []
+    while count and len(batches) < settings.steps:
+        batches += np.array_split(random.permutation(count), math.ceil(count / settings.batch_size))
+    return batches
+
+
 def fit_network(
     texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray, settings: NetworkSettings
 ) -> Network:
@@ -182,12 +192,11 @@ def fit_network(
     network = Network(*_bucket_evidence(texts, labels, settings.min_texts), settings)
     sampled_odds = prior_log_odds(labels, np.ones(len(labels)))
     network.bias += sampled_odds - 3
-    random = np.random.default_rng(settings.seed)
+    batches = _batches(len(texts), settings)
     moments = [np.zeros((2, *values.shape), np.float32) for values in network.dense]
-    for step in range(1, settings.steps + 1 if len(texts) else 0):
-        batch = random.integers(len(texts), size=settings.batch_size)
+    for step, batch in enumerate(batches, 1):
         dense, used, by_row = network.gradients([texts[at] for at in batch], labels[batch])
-        rate = settings.learning_rate * min(1, 2 * (1 - step / (settings.steps + 1)))
+        rate = settings.learning_rate * min(1, 2 * (1 - step / (len(batches) + 1)))
         network.embeddings[used] -= 10 * rate * by_row
         for values, gradient, running in zip(network.dense, dense, moments):
             for moment, decay, power in zip(running, _ADAM_DECAYS, (1, 2)):

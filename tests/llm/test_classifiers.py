@@ -5,6 +5,7 @@ The "toxic" words in the hand-built texts are made up.
 
 from __future__ import annotations
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -171,3 +172,26 @@ def test_a_stump_and_the_table_sums_equal_plain_loops():
     bins = [[sum(value > edges) for value in row] for row in rows]
     expected = [0.5 + line[second] + plane[first, second] for first, second in bins]
     np.testing.assert_allclose(additive.AdditiveModel(0.5, terms).logits(rows), expected)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_pair_tree_is_the_best_of_all_trees_with_three_cuts(seed):
+    random = np.random.default_rng(seed)
+    slopes, curves = random.normal(size=(5, 4)), random.random((5, 4))
+    bins, trees = np.indices(slopes.shape), []
+    for first, second in bins, bins[::-1]:
+        for cut, low, high in product(range(5), repeat=3):
+            leaves = np.where(first <= cut, second > low, 2 + (second > high))
+            values = np.zeros(slopes.shape)
+            for leaf in (leaves == number for number in range(4)):
+                values[leaf] = slopes[leaf].sum() / (curves[leaf].sum() + 1)
+            trees.append(((values * slopes).sum(), values.tolist()))
+    np.testing.assert_allclose(additive._plane_tree(np.array([slopes, curves])), max(trees)[1])
+
+
+@pytest.mark.parametrize(("count", "passes"), [(1, 200), (100, 50), (10_000, 1)])
+def test_training_takes_every_text_equally_often(count, passes):
+    settings = convolution.NetworkSettings()
+    batches = convolution._batches(count, settings)
+    assert np.bincount(np.concatenate(batches)).tolist() == [passes] * count
+    assert len(batches) >= settings.steps and max(map(len, batches)) <= settings.batch_size

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from quartercast.llm.arrays import pack
 from quartercast.llm.texts import Texts
+from quartercast.operators.relational import fits_broadcast
 from quartercast.session import ship_package
 from quartercast.sources.scratch import Steps, materialize
 
@@ -30,6 +32,11 @@ _SUM_BLOCK_CELLS = 2**16
 # One reducer adds up the blocks of about so many tasks.
 _SUM_FAN_IN = 512
 
+# A Bloom filter of 64-bit words. The bound on their number keeps its broadcast rows within 16 MB.
+_FILTER_KEYS_PER_WORD = 4
+_FILTER_BITS_PER_KEY = 4
+_MAX_FILTER_WORDS = 2**20
+
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The Parquet file or folder ``<table>.parquet`` of a folder."""
@@ -65,16 +72,36 @@ def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(doc_id, text_hash(text_col), text)
 
 
+def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with ``is_suspect``: true for all with the text of one of ``keys``, and few more."""
+    words = min(keys.count() // _FILTER_KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    hashed, one = F.col("key.text_hash"), F.lit(1).cast("long")
+    word = F.pmod(hashed, F.lit(words)).alias("word")
+    places = (F.pmod(F.hash(hashed, F.lit(n)), F.lit(64)) for n in range(_FILTER_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    bloom = materialize(keys.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    tested = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
+    return tested.withColumn("is_suspect", F.col("bits").bitwiseAND(mask).eqNullSafe(mask))
+
+
 def without(docs: DataFrame, unwanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The ``docs`` whose id and text aren't a ``doc_id`` and ``text_hash`` of ``unwanted``.
 
     The keys are written down first, so Spark knows their size. While they are few, it broadcasts
-    them and no text is shuffled.
+    them and no text is shuffled. Beyond that a Bloom filter lets most rows stay where they are, and
+    only the others move to the exact join. Tens of millions of keys fill the filter; then every row
+    moves, with the same result.
     """
-    keys = materialize(unwanted.select("doc_id", "text_hash").distinct())
+    written = materialize(unwanted.select("doc_id", "text_hash").distinct())
+    keys = written.select(F.struct("*").alias("key"))
     key = F.struct(column(id_col).alias("doc_id"), text_hash(text_col)).alias("key")
     rows = docs.select(key, F.struct("*").alias("row"))
-    return rows.join(keys.select(F.struct("*").alias("key")), "key", "left_anti").select("row.*")
+    if fits_broadcast(keys):
+        return rows.join(keys, "key", "left_anti").select("row.*")
+    screened = _screened(rows, keys)
+    cleared = screened.where("is_suspect").join(keys, "key", "left_anti")
+    return screened.where(~F.col("is_suspect")).select("row.*").union(cleared.select("row.*"))
 
 
 def map_batches(

@@ -119,8 +119,8 @@ def drop_near_duplicates(
     hash of their content decides, so every run keeps the same one. Null and blank texts are one
     group, and an empty table gives no rows.
 
-    The rows that go are left out by their keys, so no text is shuffled while those are few. Only
-    the rows that stay but share their id and text with another are sorted.
+    The rows that go are left out by their keys, which spares most texts a shuffle. Rows that
+    stay but share their id and text with another are sorted.
     """
     groups = near_duplicate_groups(docs, settings, id_col, text_col)
     key = F.struct("doc_id", "text_hash")

@@ -35,6 +35,8 @@ _MOST_FOR_THREE_PARTS = 2**29
 _FINGERPRINTS_PER_TASK = 2**18
 _PAIRS_AT_ONCE = 2**20
 _PROBES_AT_ONCE = 2**20
+# Crowded buckets are spotted among a share of the fingerprints: about so many of a full tile's.
+_SPOTTED_PER_TILE = 32
 
 
 def _values(batch_column: pa.Array) -> np.ndarray:
@@ -176,37 +178,57 @@ def spanning_links(
 ) -> DataFrame:
     """Links (``node``, ``other``) that connect exactly what all pairs within the distance connect.
 
-    ``fingerprints`` is one column of distinct longs. A bucket with more than ``tile_rows`` members
-    or probes is cut into a grid of tiles for different tasks. A task reduces the pairs that it
-    finds to a forest, so it never emits more links than it read rows.
+    ``fingerprints`` is one column of distinct longs. A crowded bucket is cut into a grid of tiles
+    for different tasks, each with about ``tile_rows`` members and probes. A task reduces the pairs
+    that it finds to a forest, so it never emits more links than it read rows.
     """
     plan = plan_probes(fingerprints, max_distance, parts)
 
-    def emit(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            for buckets, values, is_probe in plan.entries(_values(batch.column(0))):
-                yield buckets, np.full(len(values), is_probe), values.view(np.int64)
-
     def verify(batches: Batches) -> Iterator[Columns]:
         for rows, bounds in _whole_tiles(batches):
             yield _verified_forest(rows[2].astype(bool), rows[3], bounds, max_distance)
 
-    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
-    spread = fingerprints.repartition(max(cores, plan.total // _FINGERPRINTS_PER_TASK))
-    entries = map_batches(spread, emit, "bucket long, is_probe boolean, fingerprint long")
-    tiled = _tiled(entries, tile_rows).repartition("bucket", "tile")
+    tiled = _tiled_entries(fingerprints, plan, tile_rows).repartition("bucket", "tile")
     ordered = tiled.sortWithinPartitions("bucket", "tile", "is_probe")
     return map_batches(ordered, verify, "node long, other long")
 
 
-def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """The entries with a ``tile``, such that each probe meets each member of its bucket in one."""
-    is_probe = F.col("is_probe")
-    sizes = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(is_probe) / tile_rows).alias("high"),
-        F.ceil(F.count_if(~is_probe) / tile_rows).alias("wide"),
+def _entries(fingerprints: DataFrame, count: int, plan: ProbePlan) -> DataFrame:
+    """The buckets that each of about ``count`` fingerprints is a member of, or probes."""
+
+    def emit(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for buckets, values, is_probe in plan.entries(_values(batch.column(0))):
+                yield buckets, np.full(len(values), is_probe), values.view(np.int64)
+
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    spread = fingerprints.repartition(max(cores, count // _FINGERPRINTS_PER_TASK))
+    return map_batches(spread, emit, "bucket long, is_probe boolean, fingerprint long")
+
+
+def _grids(fingerprints: DataFrame, plan: ProbePlan, tile_rows: int) -> DataFrame:
+    """How many tiles ``high`` (probes) and ``wide`` (members) each crowded bucket is cut.
+
+    The sizes are estimates, which spares making and shuffling all entries a second time. They only
+    decide which task checks a pair, and never whether it is checked.
+    """
+    stride = max(1, tile_rows // _SPOTTED_PER_TILE)
+    spotted = fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(stride)) == 0)
+
+    def tiles(is_counted: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(is_counted) * stride / tile_rows), F.lit(1))
+
+    return materialize(
+        _entries(spotted, plan.total // stride, plan)
+        .groupBy("bucket")
+        .agg(tiles(F.col("is_probe")).alias("high"), tiles(~F.col("is_probe")).alias("wide"))
+        .where(F.col("high") * F.col("wide") > 1)
     )
-    crowded = materialize(sizes.where((F.col("high") > 1) | (F.col("wide") > 1)))
+
+
+def _tiled_entries(fingerprints: DataFrame, plan: ProbePlan, tile_rows: int) -> DataFrame:
+    """All entries with a ``tile``, such that each probe meets each member of its bucket in one."""
+    is_probe = F.col("is_probe")
     high, wide = F.coalesce("high", F.lit(1)), F.coalesce("wide", F.lit(1))
 
     def place(count: Column) -> Column:
@@ -214,9 +236,11 @@ def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
 
     whole_row = F.sequence(place(high) * wide, place(high) * wide + wide - 1)
     whole_column = F.sequence(place(wide), high * wide - 1, wide)
-    tile = F.explode(F.when(high * wide > 0, F.when(is_probe, whole_row).otherwise(whole_column)))
-    return entries.join(crowded, "bucket", "left").select(
-        "bucket", tile.alias("tile"), is_probe.cast("long"), "fingerprint"
+    tile = F.explode(F.when(is_probe, whole_row).otherwise(whole_column))
+    return (
+        _entries(fingerprints, plan.total, plan)
+        .join(_grids(fingerprints, plan, tile_rows), "bucket", "left")
+        .select("bucket", tile.alias("tile"), is_probe.cast("long"), "fingerprint")
     )
 
 

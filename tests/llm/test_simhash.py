@@ -8,7 +8,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quartercast.llm import pigeonhole, queries, simhash
@@ -52,7 +51,9 @@ def test_correlated_bits_share_a_part():
     assert any({3, 17, 40, 63} <= set(part) for part in parts)
 
 
-@pytest.mark.parametrize("distance, parts, tile_rows", [(4, None, 8), (4, 2, 1024), (6, 5, 16)])
+@pytest.mark.parametrize(
+    "distance, parts, tile_rows", [(4, None, 8), (4, None, 64), (4, 2, 1024), (6, 5, 16)]
+)
 def test_links_connect_what_all_close_pairs_connect(spark, distance, parts, tile_rows):
     random = Random(distance)
     values = [random.getrandbits(64) for _ in range(10)]
@@ -66,11 +67,19 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, parts, tile
 
 
 def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
-    columns = "0L AS bucket", "id % 2 = 0 AS is_probe", "id AS fingerprint"
-    entries = spark.range(2000).selectExpr(*columns)
-    sizes = pigeonhole._tiled(entries, 100).groupBy("tile").count()
-    tiles, largest = sizes.agg(F.count("*"), F.max("count")).first()
-    assert tiles == 100 and largest < 300
+    # Fingerprints that differ only in ten correlated bits all share the other parts' buckets.
+    values = spark.range(1000).toDF("fingerprint")
+    plan = pigeonhole.plan_probes(values, 4)
+    entries = pigeonhole._tiled_entries(values, plan, 100).toPandas()
+    members, probes = entries[entries.is_probe == 0], entries[entries.is_probe == 1]
+    assert members.groupby("bucket").fingerprint.nunique().max() == 1000
+    assert entries.groupby(["bucket", "tile"]).size().max() < 300
+
+    # Every probe meets every member of its bucket exactly once.
+    sides = members, probes
+    counted = [side.groupby(["bucket", "tile"]).size() for side in sides]
+    distinct = [side.groupby("bucket").fingerprint.nunique() for side in sides]
+    assert (counted[0] * counted[1]).sum() == (distinct[0] * distinct[1]).sum() > 0
 
 
 def test_groups_match_brute_force_on_odd_rows(spark):

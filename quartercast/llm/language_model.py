@@ -34,6 +34,7 @@ from quartercast.llm.frames import (
 )
 from quartercast.llm.learning import normalized
 from quartercast.llm.texts import WHITE_SPACE, Spans, Texts, Tokens
+from quartercast.operators.relational import sliced_join
 from quartercast.sources.scratch import Steps, materialize
 
 # Added to every count, that of an unseen token included.
@@ -270,13 +271,13 @@ class LanguageModel:
     def _score_unlisted(self, parts: DataFrame) -> DataFrame:
         """What the true counts of its unlisted tokens add to each row.
 
-        A token comes once per row, and every token that is frequent in training is listed.
+        A token comes once per row, and every token that is frequent in training is listed. One that
+        is frequent only in the scored rows is cut into slices.
         """
         rare = self.counts.where(F.col("count") < self.least_listed_count)
         gain = F.col("times") * F.log10(1 + F.col("count") / SMOOTHING)
         return (
-            parts.select("row", F.inline("unlisted"))
-            .join(rare, "token")
+            sliced_join(parts.select("row", F.inline("unlisted")), rare, "token", ["row"])
             .groupBy("row")
             .agg(F.sum("times").alias("more_known"), F.sum(gain).alias("more_log_counts"))
         )

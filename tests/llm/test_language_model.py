@@ -12,6 +12,7 @@ import pytest
 from quartercast.llm import language_model, queries
 from quartercast.llm.arrays import combine
 from quartercast.llm.language_model import MaxentSettings
+from quartercast.operators import relational
 from tests.llm.support import ODD_ROWS, documents, prose, texts_of
 
 # So few tokens are listed that most counts come through the join.
@@ -44,6 +45,17 @@ def test_counts_and_base_scores_are_exact_on_odd_rows(spark, model):
         assert -math.inf < row.score < 0
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_token_that_is_rare_only_in_training_is_joined_in_slices(spark, model, monkeypatch):
+    monkeypatch.setattr(relational, "SLICE_ROWS", 10)
+    scored = model.score(documents(spark, [(n, f"mixed MIXED unseen{n}") for n in range(100)]))
+    mass = model.total + 0.1 * (model.distinct + 1)
+    base_score = math.log10(1.1 * 1.1 * 0.1 * (len(TRAINING) + 0.1) / mass**4)
+    assert "slice" in scored._jdf.queryExecution().optimizedPlan().toString()
+    found = [(row.n_known, row.base_score) for row in scored.collect()]
+    assert found == [(3, pytest.approx(base_score))] * 100
+
+
 def test_context_helps_on_held_out_text_and_hurts_where_languages_alternate(spark, model):
     english, german = prose(1000, 200), prose(1001, 200, "de")
     alternating = " ".join(map(" ".join, zip(english.split(), german.split())))

@@ -63,7 +63,11 @@ def blocker_summary(blockers: DataFrame, scope: Scope, links: Links) -> DataFram
 
 
 def _with_impact(blockers: DataFrame, deals: DataFrame, links: Links) -> DataFrame:
-    """One row per idea of each blocker on an unfinished deal, with the usage that it holds up."""
+    """One row per idea of each blocker on an unfinished deal, with the usage that it holds up.
+
+    Each also has the ``split`` that it was read from, which spreads a blocker's exact copies.
+    """
+    blockers = blockers.withColumn("split", F.spark_partition_id())
     unfinished = deals.where(F.col("stage").between(VALIDATING, ONBOARDING))
     amounts = unfinished.select("deal_id", "monthly_amount")
     columns = {f"idea_{field}": F.col(f"idea.{field}") for field in _IDEA_FIELDS}
@@ -73,7 +77,7 @@ def _with_impact(blockers: DataFrame, deals: DataFrame, links: Links) -> DataFra
         columns[f"{kind.lower()}_amount"] = F.when(is_kind, F.col("monthly_amount")).otherwise(0)
         columns[f"{kind.lower()}_count"] = F.when(is_kind, 1).otherwise(0)
     return (
-        skewed_join(blockers, amounts, "deal_id", ["blocker_id"])
+        skewed_join(blockers, amounts, "deal_id", ["blocker_id", "split"])
         .withColumn("idea", F.explode_outer("ideas"))
         .withColumns(columns)
     )
@@ -96,8 +100,8 @@ def blocker_register(blockers: DataFrame, deals: DataFrame, links: Links) -> Dat
 def blocker_list(blockers: DataFrame, deals: DataFrame, links: Links) -> DataFrame:
     """The rows of :func:`blocker_register` for reading: sorted by account, deal and blocker."""
     order = ("account_name", "deal_name", "blocker_name", "snapshot_date", "blocker_id")
-    rows = _with_impact(blockers, deals, links)
-    return rows.select(*order, "deal_id", *_DETAILS, *_IMPACT_COLUMNS).orderBy(*order)
+    rows = _with_impact(blockers, deals, links).orderBy(*order, "split")
+    return rows.select(*order, "deal_id", *_DETAILS, *_IMPACT_COLUMNS)
 
 
 def approval_summary(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from quartercast import DEFAULT_SETTINGS, Links, Thresholds, Viewer
 from quartercast.operators import deals, rules
 from quartercast.plans import deal_reports, kpi_reports, refresh
 from quartercast.sources.reader import open_sources
-from tests.support import ANN, LEAD, TEAM, TODAY, column, numbered
+from tests.support import ANN, LEAD, TEAM, TODAY, add_rows, column, numbered
 
 # From today, the ends of these months lie 24 days back, and 6, 37 and 68 days ahead.
 MAY, JUNE, JULY, AUGUST = (date(2026, month, 10) for month in (5, 6, 7, 8))
@@ -138,6 +141,17 @@ def test_a_blocker_counts_once_per_idea(spark, sources):
     assert amounts == [(0, 0)] * 4 + [(0, 7)]
 
 
+def test_the_copies_of_one_blocker_are_sorted_by_several_tasks(spark, sources, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = [{"blocker_id": 1, "deal_id": 1, "chain": DEFAULT_SETTINGS.viewer.email}] * 50
+    source = sources(blockers=copies, deals=[{"deal_id": 1}])
+    for _ in range(3):
+        add_rows(source, "blockers", copies)
+    listed = deal_reports.viewer_blocker_list(spark, source)
+    tasks = Counter(listed.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 200 and max(tasks.values()) <= 100
+
+
 def test_the_blocker_list_is_sorted_and_an_empty_viewer_sees_all(spark, sources):
     rows = [("b", ANN), (None, ANN), ("B", f" {ANN} ,"), ("a", f"jo{ANN}"), ("c", None)]
     blockers = [{"deal_id": 1, "account_name": name, "chain": chain} for name, chain in rows]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
@@ -9,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType
 
 from quartercast.sources.schemas import TOTAL
 from quartercast.sources.scratch import materialize
@@ -51,6 +52,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def unpacked_bytes(rows: DataFrame) -> int:
+    """About how much memory a sort of the rows takes. This reads their texts, in one job.
+
+    File sizes say little about that: Parquet may pack repeated texts and nulls to a thirtieth.
+    """
+    fixed, lengths = 8, []
+    for field in rows.schema:
+        kind = field.dataType
+        fixed += 24 if isinstance(kind, DecimalType) and kind.precision > 18 else 8
+        if isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType):
+            lengths.append(F.sum(F.octet_length(F.col(f"`{field.name}`").cast("string"))))
+    return sum(filter(None, rows.agg(F.count("*") * fixed, *lengths).first()))
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that gives each ``spark.sql.files.maxPartitionBytes`` unpacked."""
+    task_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(1, math.ceil(unpacked_bytes(rows) / task_bytes))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' estimated size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.operators.relational import stack
+from quartercast.operators.relational import SLICE_ROWS, stack
+
+_MOST_FLOODED_ACCOUNTS = 2**12
 
 
 def latest_date(rows: DataFrame, column: str) -> Column:
@@ -42,6 +44,20 @@ def latest_loads(usage: DataFrame, *keys: str) -> DataFrame:
     return ranked.where(F.col("load_rank") == 1).drop("load_rank")
 
 
+def without_floods(usage: DataFrame) -> DataFrame:
+    """The rows, with accounts that have too many for one task cut to their :func:`latest_loads`.
+
+    Only days that were resent over and over make an account so large. The result can be shuffled by
+    account as it is, without every task first sorting or hashing all that it has read.
+    """
+    crowded = usage.groupBy("account_id").count().where(F.col("count") > SLICE_ROWS)
+    largest = crowded.orderBy(F.desc("count")).take(_MOST_FLOODED_ACCOUNTS)
+    if not (flooded := [row.account_id for row in largest]):
+        return usage
+    is_flooded = F.coalesce(F.col("account_id").isin(flooded), F.lit(None in flooded))
+    return usage.where(~is_flooded).unionByName(latest_loads(usage.where(is_flooded)))
+
+
 def latest_amounts(usage: DataFrame, *others: str) -> DataFrame:
     """Just the ``amount`` and any ``others`` of :func:`latest_loads`, found without sorting."""
     latest = (F.max_by(name, "loaded_at").alias(name) for name in ("amount", *others))

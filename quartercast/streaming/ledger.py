@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.operators.snapshots import latest_loads
+from quartercast.operators.daily_usage import week_end
+from quartercast.operators.relational import task_count
+from quartercast.operators.snapshots import latest_loads, without_floods
 from quartercast.plans.tables import present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
 from quartercast.sources.reader import open_sources
@@ -20,32 +23,58 @@ LOAD_KEY = ("account_id", "usage_date", "loaded_at")
 # Loads from more than this many days before today are merged in one step.
 RECENT_LOAD_DAYS = 2
 
+_MOST_BROADCAST_KEYS = 2**18
+
 
 def upsert(
-    table: StoredTable, rows: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame]
+    table: StoredTable,
+    rows: DataFrame,
+    part: Column,
+    merge: Callable[[DataFrame], DataFrame],
+    key: Sequence[str] = (),
 ) -> list[str]:
     """Merge ``rows`` into the parts of a table that they belong to, and return those parts.
 
     Only they are read and rewritten, and they are published together or not at all. ``merge``
-    reduces the stored and the new rows to one per key. If it doesn't mind order or repeats, nor
-    does this. ``part`` must have a bounded number of values, such as days or hash buckets.
-    """
-
-    def merged(both: DataFrame) -> DataFrame:
-        return merge(both).withColumn("folder", part).hint("rebalance", "folder").drop("folder")
+    reduces the stored and the new rows to one per key, with few parts in each partition. If it
+    doesn't mind order or repeats, nor does this. ``part`` must have a bounded number of values,
+    such as days or hash buckets.
 
+    A few late rows can touch many parts. Given the ``key``, the parts with the fewest new rows send
+    only the stored rows that those may replace to ``merge``, and copy the rest without a shuffle.
+    """
     if not table.exists:
-        table.replace(merged(rows), part=part)
+        table.replace(merge(rows), part=part)
         return table.parts
-    touched = [name for (name,) in rows.select(part.cast("string")).distinct().collect()]
-    if touched:
-        table.replace_parts(merged(table.read(touched).unionByName(rows)), part, touched)
+    counts = dict(rows.groupBy(part.cast("string")).count().collect())
+    if not (touched := sorted(counts, key=counts.get)):
+        return touched
+    totals = zip(touched, accumulate(map(counts.get, touched)))
+    grazed = [name for name, total in totals if key and total <= _MOST_BROADCAST_KEYS]
+    # Keys with equal hashes only send a few more rows to the merge, and nulls match each other.
+    hashed = F.xxhash64(part, *key)
+    arriving = rows.where(part.cast("string").isin(grazed)).select(hashed.alias("arriving_key"))
+    stored, is_met = table.read(grazed), hashed == F.col("arriving_key")
+    met, spared = (stored.join(F.broadcast(arriving), is_met, how) for how in ("semi", "anti"))
+    contested = table.read(set(touched) - set(grazed)).unionByName(met).unionByName(rows)
+    table.replace_parts(merge(contested).unionByName(spared), part, touched)
     return touched
 
 
+def _current_by_week(loads: DataFrame) -> DataFrame:
+    """:func:`latest_loads` in even partitions, each with a range of one or a few weeks' accounts.
+
+    So one shuffle serves both to find the latest loads and to write few files per day.
+    """
+    weeks = loads.withColumn("usage_week", week_end("usage_date"))
+    spread = weeks.repartitionByRange(task_count(loads), "usage_week", "account_id")
+    return latest_loads(spread, "usage_week").drop("usage_week")
+
+
 def merge_load(ledger: StoredTable, load: DataFrame, part: str = "usage_date") -> list[str]:
     """:func:`upsert` for daily usage: a stored row gives way only to one that was loaded later."""
-    return upsert(ledger, load, F.col(part), latest_loads)
+    key = ("account_id", "usage_date")
+    return upsert(ledger, without_floods(load), F.col(part), _current_by_week, key)
 
 
 def _loaded_on(days: Sequence[date]) -> Column:

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quartercast.session import build_session
 from quartercast.sources import scratch
@@ -71,3 +72,16 @@ def configure(spark):
 def no_broadcast(configure):
     """Makes Spark treat every table as too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def parquet_writes(monkeypatch):
+    """A list that gains every DataFrame that is written as Parquet until the end of the test."""
+
+    def recording(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return written

@@ -9,8 +9,10 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quartercast import DEFAULT_SETTINGS, Scope
+from quartercast.operators import snapshots
 from quartercast.sources.reader import open_sources
 from quartercast.sources.store import StoredTable, TableStore
 from quartercast.streaming import changes, jobs, ledger
@@ -295,3 +297,42 @@ def test_a_running_stream_stops_at_a_file_that_lacks_a_column(spark, sources, tm
     with pytest.raises(Exception, match="amount is missing"):
         job.run(rows, lambda batch, _: job.table.replace(batch))
     assert not job.table.exists
+
+
+def daily_loads(spark, accounts, loaded_at):
+    """Three days of each account, whose amount tells the load."""
+    return spark.range(3 * accounts).select(
+        F.expr("nullif(id div 3, 0)").alias("account_id"),
+        F.date_add(F.lit(date(2026, 6, 1)), (F.col("id") % 3).cast("int")).alias("usage_date"),
+        F.lit(loaded_at).alias("loaded_at"),
+        F.lit(loaded_at).alias("amount"),
+    )
+
+
+def test_a_first_load_is_shuffled_once(spark, parquet_writes, tmp_path):
+    ledger.merge_load(TableStore(spark, str(tmp_path)).table("days"), daily_loads(spark, 50, 1))
+    (written,) = parquet_writes
+    assert written._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("most_keys", "merged_rows"), [(6, 12), (2, 4 + 2 * 52)])
+def test_late_rows_meet_only_the_stored_rows_that_they_may_replace(
+    spark, tmp_path, monkeypatch, most_keys, merged_rows
+):
+    def merge(rows):
+        sizes.append(rows.count())
+        return snapshots.latest_loads(rows)
+
+    monkeypatch.setattr(ledger, "_MOST_BROADCAST_KEYS", most_keys)
+    sizes, table = [], TableStore(spark, str(tmp_path)).table("days")
+    ledger.merge_load(table, daily_loads(spark, 50, 1))
+    ledger.upsert(table, daily_loads(spark, 2, 2), F.col("usage_date"), merge, ["account_id"])
+    assert sizes == [merged_rows]
+    assert dict(table.read().groupBy("amount").count().collect()) == {1: 144, 2: 6}
+
+
+def test_an_account_that_was_resent_over_and_over_is_thinned_before_it_moves(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "SLICE_ROWS", 20)
+    resent = daily_loads(spark, 2, 2).crossJoin(spark.range(30)).drop("id")
+    thinned = snapshots.without_floods(daily_loads(spark, 5, 1).union(resent))
+    assert dict(thinned.groupBy("amount").count().collect()) == {1: 9, 2: 6}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType
 
-from quartercast.operators.relational import estimated_bytes, stack
+from quartercast.operators.relational import stack, task_count, unpacked_bytes
 from quartercast.operators.windows import running_totals
 from quartercast.sources.scratch import materialize
 
@@ -56,14 +56,14 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
     """The same rows in ``files`` even partitions along the Z-order curve of some columns.
 
     The columns may be of any plain type, and nulls rank lowest. By default a file gets about
-    :data:`FILE_BYTES`. The rows are shuffled once but also counted and sampled, so pass a scan.
-    Rows that are equal in every column are still split over several files when they are many.
+    :data:`FILE_BYTES` of unpacked rows. They are shuffled once but also measured and sampled, so
+    pass a scan. Rows that are equal in every column are split over as many files as they fill.
     """
     plain = {field.name for field in rows.schema if isinstance(field.dataType, AtomicType)}
     if not 0 < len(columns) == len(plain.intersection(columns)) <= 8:
         raise ValueError(f"cluster by one to eight of the table's plain columns, not by {columns}")
     if files is None:
-        files = min(max(_LEAST_FILES, math.ceil(estimated_bytes(rows) / FILE_BYTES)), _MOST_FILES)
+        files = min(max(_LEAST_FILES, math.ceil(unpacked_bytes(rows) / FILE_BYTES)), _MOST_FILES)
     width = len(columns)
     bits = min(math.ceil(math.log2(files) / width) + 3, _MOST_RANK_BITS, 62 // width)
     ranks = [f"z_rank_{number}" for number in range(width)]
@@ -89,13 +89,12 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
 
 
 def clustered(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A file scan's rows :func:`z_ordered` into partitions of the size that one task reads.
+    """A file scan's rows :func:`z_ordered` into partitions that one task can sort in memory.
 
-    That size is ``spark.sql.files.maxPartitionBytes``. Rows that fit in one such file leave no file
-    to skip, so they are only sorted.
+    Each holds about ``spark.sql.files.maxPartitionBytes`` of unpacked rows, however well they
+    compress. Rows that fit in one such partition leave no file to skip, so they are only sorted.
     """
-    file_bytes = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    files = min(math.ceil(estimated_bytes(scan) / file_bytes), _MOST_FILES)
+    files = min(task_count(scan), _MOST_FILES)
     if files <= 1:
         return scan.coalesce(1).sortWithinPartitions(*columns)
     return z_ordered(scan, columns, files)

@@ -150,3 +150,23 @@ def test_a_publication_replaces_all_tables_or_none(spark, tmp_path):
 
 def test_the_buckets_follow_the_size():
     assert [catalog.bucket_count(size) for size in (0, 2**40, 2**63)] == [8, 4096, 65536]
+
+
+def stored_file_rows(spark, source, output, name, rows):
+    """The number of rows in each file, when a refresh stores ``rows`` as the named table."""
+    tables = Tables(spark, source, DEFAULT_SETTINGS)
+    setattr(tables, name, rows)
+    store_tables(tables, str(output), [], [name])
+    (folder,) = TableStore(spark, str(output)).table(name).locations()
+    return [size for size, _, _ in footers(folder, CLUSTERED_BY[name][0])]
+
+
+def test_rows_that_compress_well_are_still_sorted_by_many_tasks(
+    spark, sources, configure, tmp_path
+):
+    configure("spark.sql.files.maxPartitionBytes", "256k")
+    rows = spark.range(4000).selectExpr(
+        "'r' || id % 41 AS region_2", "'q' || id % 7 AS fq", "repeat('x', 500) AS chain"
+    )
+    sizes = stored_file_rows(spark, sources(), tmp_path, "product_adoption", rows)
+    assert sum(sizes) == 4000 and max(sizes) < 1000

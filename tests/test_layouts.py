@@ -170,3 +170,18 @@ def test_rows_that_compress_well_are_still_sorted_by_many_tasks(
     )
     sizes = stored_file_rows(spark, sources(), tmp_path, "product_adoption", rows)
     assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
+def refreshed_adoption_file_rows(spark, sources, output, job):
+    """The number of rows in each file of product adoption, for 400 parents with a long chain."""
+    usage = {"t7d": 1, "fiscal_year": 2027, "quarter_label": "FY'27 Q2", "chain": "x" * 2000}
+    days = [{**usage, "parent_account": f"p{n}", "region_2": f"r{n % 20}"} for n in range(400)]
+    cli.all_jobs()[job](spark, sources(sellers=TEAM, usage_daily=days), output_dir=str(output))
+    (folder,) = TableStore(spark, str(output)).table("product_adoption").locations()
+    return [size for size, _, _ in footers(folder, "region_2")]
+
+
+def test_the_key_figure_refresh_spreads_its_widest_report(spark, sources, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "256k")
+    sizes = refreshed_adoption_file_rows(spark, sources, tmp_path, "refresh_kpi_reports")
+    assert sum(sizes) == 400 and max(sizes) < 200

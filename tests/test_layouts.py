@@ -185,3 +185,9 @@ def test_the_key_figure_refresh_spreads_its_widest_report(spark, sources, config
     configure("spark.sql.files.maxPartitionBytes", "256k")
     sizes = refreshed_adoption_file_rows(spark, sources, tmp_path, "refresh_kpi_reports")
     assert sum(sizes) == 400 and max(sizes) < 200
+
+
+def test_the_whole_refresh_spreads_its_widest_report(spark, sources, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "256k")
+    sizes = refreshed_adoption_file_rows(spark, sources, tmp_path, "refresh_all_reports")
+    assert sum(sizes) == 400 and max(sizes) < 200

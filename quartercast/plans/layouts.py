@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.money import or_zero, zero_filled
 from quartercast.operators import clustering
-from quartercast.operators.relational import estimated_bytes
-from quartercast.operators.snapshots import latest_loads, latest_snapshot
+from quartercast.operators.relational import unpacked_bytes
+from quartercast.operators.snapshots import latest_loads, latest_snapshot, without_floods
 from quartercast.plans.refresh import FORECAST_SOURCES
 from quartercast.plans.tables import Tables, present
 from quartercast.settings import DEFAULT_SETTINGS, Settings
@@ -52,17 +52,19 @@ def publish_catalog_tables(
 
     ``current_usage``, ``current_accounts`` and ``account_forecast`` are replaced in ``namespace``,
     with their files under ``output_dir``. All are bucketed alike by account; by default the number
-    of buckets follows the size of daily usage. Returned is each current account's usage and this
-    quarter's best and worst case, as a SQL user would join them.
+    of buckets follows the unpacked size of daily usage, since one task sorts each. Returned is each
+    current account's usage and this quarter's best and worst case, as a SQL user would join them.
     """
     tables = Tables(spark, source_dir, settings)
     tables.sources.check([*FORECAST_SOURCES, "accounts"])
-    usage = tables.sources["usage_daily"]
+    usage = without_floods(tables.sources["usage_daily"])
+    buckets = buckets or catalog.bucket_count(unpacked_bytes(usage))
     with removing_steps():
         tables.pin_cutoff()
         tables.pin_roster()
         published = {
-            "current_usage": latest_loads(usage),
+            # Dealt into their buckets first, the daily rows are shuffled only once.
+            "current_usage": latest_loads(usage.repartition(buckets, "account_id")),
             "current_accounts": latest_snapshot(tables.sources["accounts"]).distinct(),
             "account_forecast": tables.account_forecast,
         }
@@ -71,7 +73,7 @@ def publish_catalog_tables(
             namespace,
             TableStore(spark, output_dir).folder / "_catalog",
             "account_id",
-            buckets or catalog.bucket_count(estimated_bytes(usage)),
+            buckets,
             then_by={"current_usage": ["usage_date"], "account_forecast": ["fq"]},
         )
 

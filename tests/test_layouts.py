@@ -191,3 +191,11 @@ def test_the_whole_refresh_spreads_its_widest_report(spark, sources, configure,
     configure("spark.sql.files.maxPartitionBytes", "256k")
     sizes = refreshed_adoption_file_rows(spark, sources, tmp_path, "refresh_all_reports")
     assert sum(sizes) == 400 and max(sizes) < 200
+
+
+def test_the_buckets_follow_the_unpacked_size_of_daily_usage(spark, sources, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "BUCKET_BYTES", 2**16)
+    source = sources(usage_daily=[{"account_id": n, "chain": "x" * 2000} for n in range(400)])
+    publish_catalog_tables(spark, source, output_dir=str(tmp_path), namespace="unpacked")
+    details = dict(row[:2] for row in spark.sql("DESC EXTENDED unpacked.current_usage").collect())
+    assert details["Num Buckets"] == "16" and details["Statistics"].endswith("400 rows")

@@ -82,7 +82,7 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
         for bit in range(bits)
         for place, rank in enumerate(reversed(ranks))
     )
-    curve = {"z_value": reduce(operator.add, digits), "z_split": F.spark_partition_id()}
+    curve = {"z_value": reduce(operator.add, digits), "z_split": F.monotonically_increasing_id()}
     order = "z_value", *columns, "z_split"
     spread = ranked.withColumns(curve).drop(*ranks).repartitionByRange(files, *order)
     return spread.sortWithinPartitions(*order).drop(*curve)

@@ -199,3 +199,10 @@ def test_the_buckets_follow_the_unpacked_size_of_daily_usage(spark, sources, tmp
     publish_catalog_tables(spark, source, output_dir=str(tmp_path), namespace="unpacked")
     details = dict(row[:2] for row in spark.sql("DESC EXTENDED unpacked.current_usage").collect())
     assert details["Num Buckets"] == "16" and details["Statistics"].endswith("400 rows")
+
+
+def test_one_region_from_one_file_is_sorted_by_many_tasks(spark, sources, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "256k")
+    rows = spark.range(0, 4000, 1, 1).selectExpr("'r' AS region_2", "repeat('x', 500) AS chain")
+    sizes = stored_file_rows(spark, sources(), tmp_path, "feature_adoption", rows)
+    assert sum(sizes) == 4000 and max(sizes) < 1000

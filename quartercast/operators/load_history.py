@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -19,12 +20,20 @@ from quartercast.operators.forecast_inputs import USAGE_MEASURES, of_grain
 from quartercast.operators.organisation import current_accounts
 from quartercast.operators.periods import Quarters, days_left
 from quartercast.operators.relational import stack, sum_by
-from quartercast.operators.snapshots import latest_amounts, latest_loads, latest_snapshot
+from quartercast.operators.snapshots import (
+    latest_amounts,
+    latest_loads,
+    latest_snapshot,
+    without_floods,
+)
 from quartercast.settings import Scope
 
 # Each trailing rate's days, and how many days before the last one they end.
 _RATE_WINDOWS = {"t7d": (7, 0), "t28d": (28, 0), "t7d_prev": (7, 7), "t28d_prev": (28, 28)}
 
+# The daily rows of one task, which keeps an entry in memory for each account and day.
+_TASK_ROWS = 2**19
+
 
 def _cutoffs(loads: DataFrame, fridays: Sequence[date]) -> list[date]:
     """The last usage date known on each Friday, or the Friday itself if nothing is known yet."""
@@ -96,13 +105,20 @@ def run_rate_history(
     )
 
 
+def _by_account(usage: DataFrame) -> DataFrame:
+    """The loaded amounts in partitions of whole accounts and about :data:`_TASK_ROWS` at most."""
+    loads = without_floods(usage.select("account_id", "usage_date", "loaded_at", "amount"))
+    cores = usage.sparkSession.sparkContext.defaultParallelism
+    return loads.repartition(max(cores, math.ceil(loads.count() / _TASK_ROWS)), "account_id")
+
+
 def reconcile_usage(
     usage_daily: DataFrame, usage_quarterly: DataFrame, quarters: Quarters, cutoff: Column
 ) -> DataFrame:
     """Per account and begun quarter, the figures that its days give, the booked ones and the gaps.
 
     A day is repeated only for the next quarter, and only where a trailing window reaches back to
-    it.
+    it. An account's days are brought together once, and leave that task as its quarters' sums.
     """
     reach = max(map(sum, _RATE_WINDOWS.values()))
     days = F.col("usage_date"), F.date_add("usage_date", reach - 1)
@@ -119,12 +135,14 @@ def reconcile_usage(
         begun = quarters.attach(rows, "quarter_start").where(F.col("quarter_start") <= cutoff)
         return begun.withColumns(columns).select("account_id", "fq", *columns)
 
-    daily = latest_amounts(usage_daily).withColumn("quarter_start", F.explode(starts))
+    daily = latest_amounts(_by_account(usage_daily)).withColumn("quarter_start", F.explode(starts))
     sides = [
-        side(daily, {**rebuilt, "found_in": F.when(is_own, "daily")}),
-        side(usage_quarterly, {**booked, "found_in": F.lit("booked")}),
+        side(daily, {**rebuilt, "is_daily": is_own}),
+        side(usage_quarterly, {**booked, "is_booked": F.lit(True)}),
     ]
-    found_in = F.when(F.min("found_in") != F.max("found_in"), "both").otherwise(F.max("found_in"))
+    # These are flags, because Spark sorts every row for an aggregate of texts.
+    in_days, in_books = F.bool_or("is_daily"), F.bool_or("is_booked")
+    found_in = F.when(in_days & in_books, "both").when(in_days, "daily").when(in_books, "booked")
     key = ["account_id", "fq"]
     sums = sum_by(stack(sides), key, [*rebuilt, *booked], found_in.alias("found_in"))
     lengths = {"actuals": 1} | {name: length for name, (length, _) in _RATE_WINDOWS.items()}

@@ -168,3 +168,9 @@ def test_a_name_with_many_parents_is_spread_over_tasks(spark, configure, monkeyp
     per_task = features._sum_by_parent(days, parents, []).groupBy(F.spark_partition_id()).count()
     shares = [row["count"] for row in per_task.collect()]
     assert sum(shares) == 200 * 99 and max(shares) < 100 * 99
+
+
+def test_reconciling_moves_the_days_by_account_and_sorts_nothing(plan):
+    text = plan("reconcile_usage")
+    assert "Sort" not in text and re.search(r"hashpartitioning\(account_id#\d+L, \d+\)", text)
+    assert not re.search(r"hashpartitioning\([^)]*usage_date", text)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quartercast.functions.money import zero_filled
 from quartercast.operators.relational import stack, sum_by
 from quartercast.plans.tables import present
-from quartercast.session import run_side_by_side
+from quartercast.session import WIDE_STAGE_CONFIG, run_side_by_side, with_config
 from quartercast.sources import extracts
 from quartercast.sources.paths import SharedPath
+from quartercast.sources.plain_csv import split_plain
 from quartercast.sources.schemas import MONEY, NEVER_NULL, SCHEMAS
 from quartercast.sources.scratch import materialize, removing_steps
 from quartercast.sources.store import TableStore
@@ -74,10 +75,15 @@ def load_extracts(
         table: extracts.read_lines(spark, (folder / f"{table}.{form}").uri, SCHEMAS[table], form)
         for table, form in forms.items()
     }
+    # Plain records go straight to their table. Only the rest is written down to be sorted out.
+    plain, rest = {}, dict(lines)
+    for table in tables:
+        if forms[table] == "csv":
+            plain[table], rest[table] = split_plain(lines[table], SCHEMAS[table], NEVER_NULL[table])
 
     def parse(table: str) -> DataFrame:
-        rows = extracts.parse_lines(lines[table], SCHEMAS[table], forms[table], NEVER_NULL[table])
-        return materialize(rows).withColumn("source", F.lit(table))
+        rows = extracts.parse_lines(rest[table], SCHEMAS[table], forms[table], NEVER_NULL[table])
+        return materialize(with_config(rows, WIDE_STAGE_CONFIG)).withColumn("source", F.lit(table))
 
     def load(table: str) -> None:
         def check(written: DataFrame) -> None:
@@ -86,6 +92,8 @@ def load_extracts(
                 raise RuntimeError(f"{table} has {given} records, but {stored} were stored")
 
         sound = parsed[table].where(F.col("fault").isNull()).select("record.*")
+        if table in plain:
+            sound = plain[table].unionByName(sound)
         store.table(table).replace(sound, check=check)
 
     with removing_steps():

@@ -70,8 +70,8 @@ def _unescaped(text: Column) -> Column:
     return F.when(text.contains("\\"), plain).otherwise(text)
 
 
-def to_lines(rows: DataFrame, form: str) -> DataFrame:
-    """Each row as the ``value`` of one line, ready for ``write.text``."""
+def to_lines(rows: DataFrame, form: str, *kept: Column) -> DataFrame:
+    """Each row as the ``value`` of one line, ready for ``write.text``, beside any ``kept``."""
     _check_format(form, rows.schema)
 
     def written(field: StructField) -> Column:
@@ -83,7 +83,7 @@ def to_lines(rows: DataFrame, form: str) -> DataFrame:
 
     fields = [written(field).alias(field.name) for field in rows.schema]
     line = F.to_json(F.struct(*fields)) if form == "json" else F.concat_ws(",", *fields)
-    return rows.select(line.alias("value"))
+    return rows.select(line.alias("value"), *kept)
 
 
 def read_lines(spark: SparkSession, path: str, schema: StructType, form: str) -> DataFrame:
@@ -92,14 +92,16 @@ def read_lines(spark: SparkSession, path: str, schema: StructType, form: str) ->
     return lines.where(F.col("value") != ",".join(schema.names)) if form == "csv" else lines
 
 
-def _split(lines: DataFrame, schema: StructType, form: str) -> tuple[DataFrame, Column]:
-    """The lines with their loosely typed ``fields``, and whether a line is one whole record."""
+def _split(
+    lines: DataFrame, schema: StructType, form: str
+) -> tuple[DataFrame, list[Column], Column]:
+    """The lines taken apart, their loosely typed fields, and whether one is a whole record."""
     line = F.col("value")
     if form == "csv":
         found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CSV_FIELD))
-        values = (_unquoted(F.get("found", at)).alias(name) for at, name in enumerate(schema.names))
+        values = [_unquoted(F.get("found", at)) for at in range(len(schema))]
         is_whole = (F.size("found") == len(schema)) & (F.array_join("found", ",") == line)
-        return lines.withColumn("found", found).withColumn("fields", F.struct(*values)), is_whole
+        return lines.withColumn("found", found), values, is_whole
 
     def loose(kind: DataType) -> DataType:
         if isinstance(kind, DecimalType):
@@ -112,7 +114,8 @@ def _split(lines: DataFrame, schema: StructType, form: str) -> tuple[DataFrame,
     # The parser stops after one object, and would lose a second one on the same line.
     is_single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
     is_whole = F.col("fields").isNotNull() & F.col("fields")[_UNPARSED].isNull() & is_single
-    return lines.withColumn("fields", fields), is_whole
+    values = [F.col("fields")[name] for name in schema.names]
+    return lines.withColumn("fields", fields), values, is_whole
 
 
 def _typed(value: Column, kind: DataType) -> Column:
@@ -124,6 +127,15 @@ def _typed(value: Column, kind: DataType) -> Column:
     return value.try_cast(kind)
 
 
+def _amount(text: Column, kind: DecimalType) -> Column:
+    """:func:`_typed` for a text, which is read just once if it has too few decimals to round."""
+    point = F.instr(text, ".")
+    is_short = (point == 0) | (F.octet_length(text) - point <= kind.scale)
+    is_exact = is_short & ~text.contains("e") & ~text.contains("E")
+    amount = F.when(is_exact, text.try_cast(kind)).otherwise(_typed(text, kind))
+    return F.when(text.isNotNull(), amount)
+
+
 def parse_lines(
     lines: DataFrame, schema: StructType, form: str, required: Collection[str] = ()
 ) -> DataFrame:
@@ -133,25 +145,35 @@ def parse_lines(
     if a value doesn't fit its type, or if a ``required`` one is null. Nothing is trimmed.
     """
     _check_format(form, schema)
-    split, is_whole = _split(lines, schema, form)
-    fields, record, fault = F.col("fields"), F.col("record"), F.col("fault")
-
-    def value_of(field: StructField) -> Column:
-        if form == "csv" and field.dataType == StringType():
-            return _unescaped(fields[field.name])
-        return _typed(fields[field.name], field.dataType)
-
-    first_fault = F.when(~F.is_valid_utf8("value"), "not UTF-8").when(~is_whole, "malformed record")
-    for field in schema:
+    split, values, is_whole = _split(lines, schema, form)
+    fault, places = F.col("fault"), list(enumerate(schema))
+
+    def typed(value: Column, kind: DataType) -> Column:
+        if form == "csv" and kind == StringType():
+            return _unescaped(value)
+        if form == "csv" and isinstance(kind, DecimalType):
+            return _amount(value, kind)
+        return _typed(value, kind)
+
+    first_fault = F.when(~F.is_valid_utf8("value"), "not UTF-8")
+    first_fault = first_fault.when(~F.col("is_whole"), "malformed record")
+    for at, field in places:
         name, kind = field.name, field.dataType.simpleString()
-        is_null = record[name].isNull()
+        is_null = F.isnull(f"typed_{at}")
         if kind != "string":
-            is_unreadable = is_null & fields[name].isNotNull()
-            first_fault = first_fault.when(is_unreadable, f"{name} is no {kind}")
+            first_fault = first_fault.when(is_null & F.col(f"given_{at}"), f"{name} is no {kind}")
         if name in required:
             first_fault = first_fault.when(is_null, f"{name} is missing")
-    typed = split.withColumn("record", F.struct(*(value_of(f).alias(f.name) for f in schema)))
-    return typed.withColumn("fault", first_fault).select(
+    record = F.struct(*(F.col(f"typed_{at}").alias(field.name) for at, field in places))
+    # Each step copies the row, so it passes on only flat columns, and only those still needed.
+    fields = (value.alias(f"field_{at}") for at, value in enumerate(values))
+    judged = split.select("value", is_whole.alias("is_whole"), *fields).select(
+        "value",
+        "is_whole",
+        *(typed(F.col(f"field_{at}"), field.dataType).alias(f"typed_{at}") for at, field in places),
+        *(F.isnotnull(f"field_{at}").alias(f"given_{at}") for at, _ in places),
+    )
+    return judged.withColumn("fault", first_fault).select(
         F.when(fault.isNull(), record).alias("record"),
         F.when(fault.isNotNull(), F.col("value")).alias("raw"),
         fault,

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from quartercast import cli
 from quartercast.plans import ingestion
 from quartercast.sources import extracts
+from quartercast.sources.plain_csv import split_plain
 from quartercast.sources.reader import open_sources
 from quartercast.sources.store import TableStore
 from tests.support import table_of
@@ -119,3 +120,66 @@ def test_an_extract_of_an_unknown_table_is_refused(spark, tmp_path):
     (tmp_path / "invoices.csv").write_text("")
     with pytest.raises(ValueError, match="known source table"):
         ingestion.load_extracts(spark, str(tmp_path))
+
+
+def test_parsing_stays_compilable_whatever_the_callers_session_allows(
+    spark, configure, parquet_writes, tmp_path
+):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    configure(limit, "65535")
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    (tmp_path / "deals.json").write_text('{"deal_id": 1}\n')
+    ingestion.load_extracts(spark, str(tmp_path))
+    parsing = parquet_writes[0].sparkSession.conf
+    assert (parsing.get(limit), spark.conf.get(limit)) == ("8000", "65535")
+    assert parsing.get("spark.sql.files.maxPartitionBytes") == "1m"
+
+
+def test_no_spelling_of_an_amount_is_rounded(spark):
+    exact = {text: Decimal(text) for text in ("12", "1.5", "-.25", "1.500", "1e2", "125E-2")}
+    refused = dict.fromkeys(("1.005", "1e-3", "1E-3", "1.2.3", "n/a", "1" * 17))
+    lines = table_of(spark, [(text,) for text in exact | refused], "value string")
+    parsed = extracts.parse_lines(lines, StructType.fromDDL("amount decimal(18,2)"), "csv")
+    found = [(row.record and row.record.amount, row.raw) for row in parsed.collect()]
+    assert found == [(value, None) for value in exact.values()] + [(None, t) for t in refused]
+
+
+def test_plain_lines_give_the_records_that_the_full_parser_gives(spark, tmp_path):
+    rng = Random(7)
+    texts = ["", '""', r"\N", r'"\N"', '"a,""b"""', " é𝄞 ", "\ufeffx", "NULL", '"a', "a\0", r"a\nb"]
+    spellings = [
+        ["1", "-007", "9" * 18, "9" * 19, ""],
+        texts,
+        ["", "-0.00", "1.5", "12", "9" * 16 + ".99", "9" * 17, "1.005"],
+        ["", r"\N", "1000-01-31", "1582-10-10", "2024-02-29", "2026-02-29", "2026-04-31"],
+        ["", "2026-03-29 02:30:00", "1500-01-01T00:00:00.1234", "2026-01-01 24:00:00"],
+        texts,
+    ]
+    written = [",".join(map(rng.choice, spellings)).encode() for _ in range(4000)]
+    (tmp_path / "extract").write_bytes(b"\n".join([*written, b"", b"1,\xff,,,,", b"1,,,,"]))
+    schema = StructType.fromDDL(FLAT)
+    lines = extracts.read_lines(spark, str(tmp_path / "extract"), schema, "csv")
+
+    def judged(some):
+        parsed = extracts.parse_lines(some, schema, "csv", ["id"])
+        return Counter(parsed.selectExpr("record", "hex(raw)", "fault").collect())
+
+    plain, rest = split_plain(lines, schema, ["id"])
+    records = Counter((row, None, None) for row in plain.collect())
+    assert records.total() > 200 and records + judged(rest) == judged(lines)
+
+
+def test_plain_records_are_written_only_once(spark, sources, tmp_path, monkeypatch):
+    def counting(rows, materialize=ingestion.materialize):
+        written_down.append(rows.count())
+        return materialize(rows)
+
+    written_down = []
+    monkeypatch.setattr(ingestion, "materialize", counting)
+    days = [{"account_id": n, "chain": "a,b" if n else "a\nb", "amount": n} for n in range(9)]
+    given = open_sources(spark, sources(usage_daily=days))["usage_daily"]
+    folder, output = tmp_path / "extracts", str(tmp_path / "loaded")
+    extracts.to_lines(given, "csv").write.text(str(folder / "usage_daily.csv"))
+    ingestion.load_extracts(spark, str(folder), output)
+    assert written_down == [1]
+    assert sorted(TableStore(spark, output).read("usage_daily").collect()) == given.collect()
